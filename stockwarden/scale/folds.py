@@ -1,0 +1,49 @@
+"""Step-by-step recurrences, for the few rules that no window function can express."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import stockwarden
+
+_ROWS_PER_BATCH = 10_000
+
+# Folds travel to the executors as code, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(stockwarden)
+
+
+def fold_in_order(
+    steps: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    fold: Callable[[Iterator[tuple]], Iterator[tuple]],
+    result: str,
+) -> DataFrame:
+    """Run `fold` over each key's `(*order, *values)` tuples in `order`.
+
+    `fold` yields tuples of the columns that the DDL string `result` declares; the key is put in
+    front of them. Spark sorts the steps and they stream through in constant memory, but a key
+    is still one task's work, so callers first condense their rows to as few steps as they can.
+    """
+    schema = StructType([*steps.select(*by).schema, *StructType.fromDDL(result)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    width = len(by)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = (
+            key + found
+            for key, group in groupby(rows, lambda row: row[:width])
+            for found in fold(row[width:] for row in group)
+        )
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    ordered = steps.select(*by, *order, *values).repartition(*by).sortWithinPartitions(*by, *order)
+    return ordered.mapInArrow(run, schema)

@@ -1,0 +1,42 @@
+"""Telling new rows of a feed from copies and from rows that come too late."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockwarden.scale.joins import lookup
+from stockwarden.session import materialize
+from stockwarden.sources.schemas import BIGINT, Table, memory
+from stockwarden.sources.warehouse import Warehouse, Writes, append
+
+
+def without_copies(changes: DataFrame, max_delay: str | None) -> DataFrame:
+    """Pass each change of a stream once, also when its copies are in different deliveries.
+
+    Exactness under any order of arrival means remembering every `seq`. If changes are known to
+    arrive within `max_delay` of being sent, such as "7 days", older ones are forgotten.
+    """
+    if max_delay is None:
+        return changes.dropDuplicates(["seq"])
+    return changes.withWatermark("sent_at", max_delay).dropDuplicatesWithinWatermark(["seq"])
+
+
+def progress_table(job: str, key: str) -> Table:
+    """The table in which `job` keeps the `last_seq` that it applied for each `key`."""
+    return memory(f"{job}_progress", **{key: BIGINT}, last_seq=BIGINT)
+
+
+def admit(warehouse: Warehouse, job: str, delivery: DataFrame, key: str) -> tuple[DataFrame, Writes]:
+    """The distinct rows of `delivery` above the last `seq` that `job` applied for their `key`.
+
+    The writes that come with them record the progress and set the other rows aside.
+    """
+    progress = progress_table(job, key)
+    applied = warehouse.table(progress, matching=delivery.select(key).distinct())
+    judged = materialize(lookup(delivery.distinct(), applied, key))
+    is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
+    fresh = judged.where(is_new).drop("last_seq")
+    reached = fresh.groupBy(key).agg(F.max("seq").alias("last_seq"))
+    return fresh, {
+        progress.name: warehouse.upsert(progress, reached),
+        f"{job}_set_aside": append(judged.where(~is_new)),
+    }
