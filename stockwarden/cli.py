@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.plans import predictions
+from stockwarden.plans import predictions, upkeep
 from stockwarden.plans.alerts import jobs as alert_jobs
 from stockwarden.plans.alerts import reports as alert_reports
 from stockwarden.plans.catalog import jobs as catalog_jobs
@@ -51,6 +51,7 @@ _MODULES = (
     rule_streams,
     stock_streams,
     notification_streams,
+    upkeep,
 )
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {

@@ -44,52 +44,55 @@ def json_fields(payload: Column) -> Column:
     )[0]
 
 
-def is_well_formed(field: Field, text: Column) -> Column:
-    """Whether `text` is written the way the type of a non-text `field` asks for."""
-    return text.rlike(rf"\A(?:{FORMS[type(field.type)]})\z")
+def typed_value(text: Column, data_type: T.DataType) -> Column:
+    """`text` as a value of `data_type`; null if it has the wrong form or does not fit."""
+    if data_type == TEXT:
+        return text
+    literal = F.concat(text, F.lit("Z")) if data_type == TIMESTAMP else text
+    return F.when(_is_well_formed(text, data_type), literal.try_cast(data_type))
 
 
-def typed_value(field: Field, text: Column) -> Column:
-    """`text` in the type of `field`; null if it has the wrong form or does not fit."""
-    if field.type == TEXT:
-        return F.upper(text) if field.values else text
-    literal = F.concat(text, F.lit("Z")) if field.type == TIMESTAMP else text
-    return F.when(is_well_formed(field, text), literal.try_cast(field.type))
+def form_problem(text: Column, data_type: T.DataType) -> Column:
+    """Why `text` is no value of a type other than text: FORM, RANGE, or null if it is one."""
+    is_number = F.lit(isinstance(data_type, T.NumericType))
+    reason = F.when(is_number & _is_well_formed(text, data_type), "RANGE").otherwise("FORM")
+    return F.when(text.isNotNull() & typed_value(text, data_type).isNull(), reason)
 
 
-def default_value(field: Field, now: Column) -> Column:
-    """What `field` holds when a row leaves it out."""
-    return now if field.default is NOW else F.lit(field.default).cast(field.type)
+def _is_well_formed(text: Column, data_type: T.DataType) -> Column:
+    return text.rlike(rf"\A(?:{FORMS[type(data_type)]})\z")
+
 
+def text_problem(text: Column, max_length: Column, listed: Column) -> Column:
+    """LENGTH, UNLISTED or null. Either limit may be null; `listed` is in lower case."""
+    is_unlisted = ~F.array_contains(listed, F.lower(text))
+    return F.when(F.length(text) > max_length, "LENGTH").when(is_unlisted, "UNLISTED")
 
-def is_restricted_text(field: Field) -> bool:
-    """Whether `field` is text with a length limit or a value list."""
-    return bool(field.max_length or field.values)
 
+def listed_values(field: Field) -> list[str] | None:
+    """The value list of `field` in lower case, if it has one."""
+    return [value.lower() for value in field.values] or None
 
-def value_problem(field: Field, text: Column) -> Column:
-    """Why `text` is no value for `field`: FORM, RANGE, LENGTH or UNLISTED. Null if it is one."""
-    if field.values:
-        return F.when(~F.lower(text).isin([value.lower() for value in field.values]), "UNLISTED")
-    if field.type == TEXT:
-        return F.when(F.length(text) > F.lit(field.max_length), "LENGTH")
-    too_big = is_well_formed(field, text) if isinstance(field.type, T.NumericType) else F.lit(False)
-    unreadable = text.isNotNull() & typed_value(field, text).isNull()
-    return F.when(unreadable, F.when(too_big, "RANGE").otherwise("FORM"))
+
+def default_value(field: Field, now: Column) -> Column:
+    """What `field` holds when a row leaves it out."""
+    return now if field.default is NOW else F.lit(field.default).cast(field.type)
 
 
-def comparable(field: Field, value: Column) -> Column:
-    """`value` as the text by which a unique `field` is compared; case does not count."""
-    return F.lower(value) if field.type == TEXT else value.cast("string")
+def column_problem(field: Field) -> Column:
+    """The rule that a typed row breaks in `field`: REQUIRED, LENGTH, UNLISTED or null."""
+    value = F.col(field.name)
+    missing = F.when(value.isNull() & F.lit(field.required), "REQUIRED")
+    if field.type != TEXT:
+        return missing
+    listed = F.lit(listed_values(field)).cast("array<string>")
+    return missing.otherwise(text_problem(value, F.lit(field.max_length), listed))
 
 
 def broken_rule(fields: list[Field]) -> Column:
     """The first kind of rule that a typed row breaks in `fields`: REQUIRED, DOMAIN or null."""
     missing = any_of(F.col(field.name).isNull() for field in fields if field.required)
-    invalid = any_of(
-        value_problem(field, F.col(field.name)).isNotNull()
-        for field in filter(is_restricted_text, fields)
-    )
+    invalid = any_of(column_problem(field).isNotNull() for field in fields if field.type == TEXT)
     return F.when(missing, "REQUIRED").when(invalid, "DOMAIN")
 
 

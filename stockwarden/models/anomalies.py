@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.clock import hour_of_day, utc_date
 from stockwarden.functions.stock import has_units, is_type, money, or_zero, wide
 from stockwarden.operators.rows import with_product
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import broadcast_if_small, lookup
 from stockwarden.scale.ordered import numbered
 from stockwarden.session import materialize
 
@@ -41,9 +41,9 @@ def unusual_movements(
     )
     batches = inventory.select("inventory_id", F.col("product_id").alias("owner"), "received_date")
     norms = with_product(_usual_sizes(movements), products, "unit_price", how="left")
-    described = lookup(movements, norms, _SIZE_KEY)
-    described = lookup(described, _habits(movements), ["staff", *_HABIT])
-    described = lookup(described, batches, "inventory_id")
+    described = lookup(movements, batches, "inventory_id")
+    described = lookup(described, broadcast_if_small(norms), _SIZE_KEY)
+    described = lookup(described, broadcast_if_small(_habits(movements)), ["staff", *_HABIT])
 
     signals = _signals()
     reasons = (
@@ -60,10 +60,13 @@ def unusual_movements(
         "quantity",
         F.round(F.exp("usual_size"), 1).alias("usual_quantity"),
         money(F.abs(wide("quantity")) * F.col("unit_price")).alias("value_at_stake"),
-        F.round(sum(map(or_zero, signals.values())), 3).alias("score"),
+        sum(map(or_zero, signals.values())).alias("score"),
         F.greatest(*reasons)["name"].alias("main_reason"),
     )
-    suspects = scored.where(F.col("score") >= min_score)
+    # Rounding hides the noise of floating-point sums, so that equal movements rank by their id.
+    suspects = materialize(
+        scored.where(F.col("score") >= min_score).withColumn("score", F.round("score", 3))
+    )
     return numbered(suspects, "suspicion_rank", [F.desc("score"), "transaction_id"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.clock import midnight, month_start, months_since, utc_date, utc_month
 from stockwarden.functions.stock import is_sale, or_zero, sum_if
 from stockwarden.operators.demand import by_calendar_month, sales_between
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import broadcast_if_small, lookup
 from stockwarden.session import materialize
 
 # In a product's level, each month weighs this much of the one after it.
@@ -32,7 +32,7 @@ def forecast(ledger: DataFrame, products: DataFrame, first_month: date, months:
     Each row also has the figures of the `BASELINES`.
     """
     history = _monthly_history(ledger, products, first_month)
-    described = lookup(history, _shared_patterns(history), "seasonality")
+    described = lookup(history, broadcast_if_small(_shared_patterns(history)), "seasonality")
     month, units = F.col("month"), F.col("units")
     index = F.element_at("pattern", F.col("month_no"))
     recency = F.pow(F.lit(LEVEL_DECAY), -month)

@@ -91,10 +91,9 @@ def segment(sales: DataFrame, segments: int, min_sales: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    fits = (
-        KMeans(k=segments, seed=start, tol=1e-3, predictionCol="segment").fit(points)
-        for start in range(_STARTS)
-    )
+    # The row solver also copes with fewer distinct profiles than segments.
+    kmeans = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
+    fits = (kmeans.setSeed(start).fit(points) for start in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

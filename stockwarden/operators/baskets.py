@@ -97,12 +97,12 @@ def _meetings(lines: DataFrame) -> DataFrame:
     across = blocks.where(F.col("block") > 0).withColumn(
         "other_block", F.explode(F.sequence(F.lit(0), F.col("block") - 1))
     )
-    block_pairs = lookup(across, others, ["order", "other_block"], "inner").unionByName(
-        blocks.withColumns({"other_block": F.col("block"), "those": F.col("these")})
-    )
+    block_pairs = lookup(across.hint("rebalance"), others, ["order", "other_block"], "inner")
+    with_themselves = blocks.withColumns({"other_block": F.col("block"), "those": F.col("these")})
     this, that = F.col("this"), F.col("that")
     return (
-        block_pairs.withColumn("this", F.explode("these"))
+        block_pairs.unionByName(with_themselves)
+        .withColumn("this", F.explode("these"))
         .withColumn("that", F.explode("those"))
         .where((F.col("block") != F.col("other_block")) | (this < that))
         .groupBy(F.least(this, that).alias("product_a"), F.greatest(this, that).alias("product_b"))

@@ -1,6 +1,6 @@
 """Changing the product master: merging requests by SKU, and deleting with a cascade."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.values import broken_rule
@@ -88,15 +88,15 @@ def judge_deletions(
     return named.join(blocked, "product_id", "left").fillna({"outcome": "DELETED"})
 
 
-def without_deleted(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """`rows` without those of the products whose `outcome` is DELETED."""
-    return lookup(rows, outcomes.where(F.col("outcome") == "DELETED"), "product_id", "left_anti")
+def is_deleted() -> Column:
+    """Whether the outcome of `judge_deletions` lets a product go."""
+    return F.col("outcome") == "DELETED"
 
 
 def with_removed_counts(outcomes: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add, under each name in `tables`, how many of its rows a product's deletion removes."""
     for name, rows in tables.items():
         counts = rows.groupBy("product_id").agg(F.count("*").alias(name))
-        removed = F.when(F.col("outcome") == "DELETED", F.col(name))
+        removed = F.when(is_deleted(), F.col(name))
         outcomes = outcomes.join(counts, "product_id", "left").withColumn(name, removed)
     return outcomes.fillna(0, list(tables))

@@ -9,32 +9,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.functions.values import comparable, is_restricted_text, value_problem
+from stockwarden.functions.values import column_problem
 from stockwarden.scale.joins import lookup
-from stockwarden.sources.schemas import STORED_TABLES, Field, Table
+from stockwarden.sources.schemas import STORED_TABLES, TEXT, Field, Table
 
 
 def broken_values(rows: DataFrame, table: Table) -> DataFrame:
     """Nulls in required columns (REQUIRED), and texts that break a LENGTH or are UNLISTED."""
-
-    def rule(field: Field) -> Column:
-        missing = F.when(F.col(field.name).isNull() & F.lit(field.required), "REQUIRED")
-        if is_restricted_text(field):
-            return missing.otherwise(value_problem(field, F.col(field.name)))
-        return missing
-
     entries = (
-        F.struct(rule(field).alias("rule"), F.lit(field.name).alias("column_name"))
+        F.struct(column_problem(field).alias("rule"), F.lit(field.name).alias("column_name"))
         for field in table.fields
-        if field.required or is_restricted_text(field)
+        if field.required or field.max_length or field.values
     )
     listed = rows.select(*_row_identity(table), F.inline(F.array(*entries)))
     return listed.where(F.col("rule").isNotNull())
 
 
 def duplicates(rows: DataFrame, table: Table, field: Field) -> DataFrame:
-    """Every row that shares its value of a unique `field` with another (DUPLICATE)."""
-    keyed = rows.withColumn("_value", comparable(field, F.col(field.name)))
+    """Every row that shares a unique `field` with another, ignoring case (DUPLICATE)."""
+    keyed = rows.withColumn("_value", (F.lower if field.type == TEXT else F.col)(field.name))
     repeated = keyed.dropna(subset="_value").groupBy("_value").count().where(F.col("count") > 1)
     return _violations(lookup(keyed, repeated, "_value", "left_semi"), table, field, "DUPLICATE")
 

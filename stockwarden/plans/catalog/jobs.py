@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.operators import catalog
 from stockwarden.operators.rows import with_available
+from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
 from stockwarden.sources.schemas import (
     ALERTS,
@@ -67,8 +68,10 @@ def delete_products(
             REORDER_POINTS.name: reorder_points,
             ALERTS.name: alerts,
         }
+        deleted = keys_of(outcomes.where(catalog.is_deleted()), "product_id")
         remaining = {
-            name: replace(catalog.without_deleted(rows, outcomes)) for name, rows in cascade.items()
+            name: replace(lookup(rows, deleted, "product_id", "left_anti"))
+            for name, rows in cascade.items()
         }
         return {**remaining, DELETIONS: append(report)}
 

@@ -1,10 +1,15 @@
-"""A join from facts to their details that stays balanced when one key dominates the facts."""
+"""Joins from facts to their details that stay balanced when one key dominates the facts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.session import materialize
+
+# At a few numbers per row, this many rows take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(
     facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -20,3 +25,18 @@ def lookup(
     twins = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return facts.join(details.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def broadcast_if_small(details: DataFrame) -> DataFrame:
+    """Compute narrow `details` now, and have them broadcast if a count shows that they are few.
+
+    Spark would find that out only after it had shuffled the facts as well.
+    """
+    details = materialize(details)
+    return F.broadcast(details) if details.count() <= MAX_BROADCAST_ROWS else details
+
+
+def keys_of(rows: DataFrame, *key: str) -> DataFrame:
+    """The `key` values of materialized `rows` for a semi-join, broadcast if the rows are few."""
+    keys = rows.select(*key)
+    return F.broadcast(keys) if rows.count() <= MAX_BROADCAST_ROWS else keys.distinct()

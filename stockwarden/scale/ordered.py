@@ -1,9 +1,8 @@
 """Row numbers and running values over keys of any size.
 
 A window sends all rows of a key to one task, which fails when one product has a third of the
-ledger. Here the sorted rows are cut into slices of similar size wherever the cuts fall, also
-inside a key. Each slice is worked on alone, and what it passes on to the next one is a single
-row, so the table that links the slices never has more rows than there are partitions.
+ledger. Here the rows of such a key are sorted and cut into slices of similar size. Each slice is
+worked on alone, and all that it passes on to the next one is a single row.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +13,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwarden.functions.stock import or_zero
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import broadcast_if_small, lookup
 from stockwarden.session import materialize
 
 SLICE = "_slice"
 OFFSET = "_offset"
 
+# A key with more rows than this setting says is hot, and is cut into slices.
+HOT_KEY_ROWS = "spark.stockwarden.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 50_000
+_SAMPLES_OF_A_HOT_KEY = 25
+
+_KEY = "_key"
+
 # `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
 _OFFSET_BITS = 33
 
@@ -40,7 +46,8 @@ def sliced(rows: DataFrame, order: Order) -> DataFrame:
 def numbered(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
     """Add the bigint column `name`, which counts from `after + 1` in `order` without gaps."""
     slices = sliced(rows, order)
-    sizes = dict(slices.groupBy(SLICE).count().collect())
+    is_cut = slices.rdd.getNumPartitions() > 1
+    sizes = dict(slices.groupBy(SLICE).count().collect()) if is_cut else {}
     counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.lit(list(accumulate(counts, initial=after + 1)))
     return slices.withColumn(name, starts[F.col(SLICE)] + F.col(OFFSET)).drop(SLICE, OFFSET)
@@ -51,7 +58,7 @@ def ranked(rows: DataFrame, name: str, by: Sequence[str], order: Order) -> DataF
     placed = numbered(rows, name, [*by, *order])
     groups = placed.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
     rank = F.col(name) - F.col("_first") + 1
-    return lookup(placed, groups, by, "inner").withColumn(name, rank).drop("_first")
+    return lookup(placed, broadcast_if_small(groups), by).withColumn(name, rank).drop("_first")
 
 
 @dataclass(frozen=True)
@@ -73,7 +80,7 @@ def sum_before(value: Column) -> Measure:
     """The sum of `value` over all earlier rows, zero for the first."""
     return Measure(
         value,
-        scan=lambda column, window: F.sum(column).over(_earlier(window)),
+        scan=lambda column, window: or_zero(F.sum(column).over(_earlier(window))),
         combine=lambda far, near: or_zero(far) + or_zero(near),
     )
 
@@ -126,47 +133,64 @@ def level(name: str, opening: Column) -> Column:
 def in_order(rows: DataFrame, by: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """Add one column per measure, computed within each key `by` along `order`.
 
-    Rows that tie in `order` stay in one slice, so it should end in a unique column.
+    Ordinary keys go through a plain window, and only hot ones pay for being sliced. Rows that tie
+    in `order` stay in one slice, so it should end in a unique column.
     """
     values = {name: measure.value for name, measure in measures.items()}
-    slices = sliced(rows.withColumns(values), [*by, *order])
-    within = Window.partitionBy(*by, SLICE).orderBy(OFFSET)
-    scanned = slices.withColumns(
-        {name: measure.scan(F.col(name), within) for name, measure in measures.items()}
-    )
-    carried = F.broadcast(_carried_over(slices, by, within, measures))
-    completed = {
-        name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
-        for name, measure in measures.items()
-    }
-    linked = lookup(scanned, carried, [*by, SLICE])
-    return linked.withColumns(completed).drop(SLICE, OFFSET, "_carried")
-
+    keyed = materialize(rows.withColumns({**values, _KEY: F.xxhash64(F.lit(0), *by)}))
+    key = [_KEY, *by]
+    whole = _scans(measures, Window.partitionBy(*key).orderBy(*order))
+    hot_keys = _hot_keys(keyed)
+    if not hot_keys:
+        return keyed.withColumns(whole).drop(_KEY)
+    is_hot = F.col(_KEY).isin(hot_keys)
+    hot = _across_slices(sliced(keyed.where(is_hot), [*key, *order]), key, measures)
+    return keyed.where(~is_hot).withColumns(whole).unionByName(hot).drop(_KEY)
+
+
+def _hot_keys(keyed: DataFrame) -> list[int]:
+    """The hashes of the keys that a sample shows to be hot. They affect speed, never the result.
+
+    There are at most as many as shuffle partitions, since any further key is smaller than a
+    partition's fair share.
+    """
+    settings = keyed.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    share = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
+    seen = keyed.sample(share, seed=0).groupBy(_KEY).count()
+    hottest = seen.where(F.col("count") > share * hot_rows).orderBy(F.desc("count"))
+    return [row[_KEY] for row in hottest.take(int(settings.get("spark.sql.shuffle.partitions")))]
 
-def _carried_over(
-    slices: DataFrame, by: Sequence[str], within: WindowSpec, measures: dict[str, Measure]
-) -> DataFrame:
-    """For each piece of a key that was cut, what the key's other pieces contribute.
 
-    A cut key comes first in some slice, so there are at most two such pieces per slice.
-    """
-    heads = slices.where((F.col(OFFSET) == 0) & (F.col(SLICE) > 0)).select(*by)
-    pieces = lookup(slices, F.broadcast(heads), by, "left_semi") if by else slices
+def _across_slices(slices: DataFrame, key: list[str], measures: dict[str, Measure]) -> DataFrame:
+    """Scan each piece of a key alone, then add what the key's other pieces contribute."""
+    within = Window.partitionBy(*key, SLICE).orderBy(OFFSET)
+    scans = _scans(measures, within)
 
     def summary(name: str, measure: Measure) -> Column:
         if measure.summary:
             return measure.summary(F.col(name), within)
-        return measure.combine(measure.scan(F.col(name), within), F.col(name))
+        return measure.combine(scans[name], F.col(name))
 
-    summaries = pieces.select(
-        *by,
+    pieces = slices.select(
+        *key,
         SLICE,
         *(summary(name, measure).alias(name) for name, measure in measures.items()),
         F.lead(OFFSET).over(within).isNull().alias("_is_last"),
     ).where("_is_last")
-    across = Window.partitionBy(*by).orderBy(SLICE)
-    scans = (measure.scan(F.col(name), across).alias(name) for name, measure in measures.items())
-    return summaries.select(*by, SLICE, F.struct(*scans).alias("_carried"))
+    across = pieces.withColumns(_scans(measures, Window.partitionBy(*key).orderBy(SLICE)))
+    # One row per slice and one per hot key at most, so twice the shuffle partitions.
+    carried = F.broadcast(across.select(*key, SLICE, F.struct(*measures).alias("_carried")))
+    completed = {
+        name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
+        for name, measure in measures.items()
+    }
+    linked = lookup(slices.withColumns(scans), carried, [*key, SLICE])
+    return linked.withColumns(completed).drop(SLICE, OFFSET, "_carried")
+
+
+def _scans(measures: dict[str, Measure], window: WindowSpec) -> dict[str, Column]:
+    return {name: measure.scan(F.col(name), window) for name, measure in measures.items()}
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from stockwarden.scale.joins import lookup
 from stockwarden.session import scratch_folder
 from stockwarden.sources.files import Location
-from stockwarden.sources.schemas import Table
+from stockwarden.sources.schemas import Table, memory
 
 # After this many upserts a table is written whole again, which bounds the cost of reading it.
 MAX_PENDING_UPSERTS = 16
@@ -127,7 +127,7 @@ class Warehouse:
     ) -> DataFrame:
         """A table as it stands now, or as it stood `before` a run.
 
-        `matching` holds distinct values of key columns. Only their rows are returned, and they
+        `matching` holds values of key columns. Only their rows are returned, and they
         are picked out before any upserts are merged.
         """
         parts = self._current_parts(table, before)
@@ -149,8 +149,18 @@ class Warehouse:
         return [self.table(table) for table in tables]
 
     def written(self, name: str, *runs: Run) -> DataFrame:
-        """The rows that `runs`, or else all runs, wrote to a table, with all their columns."""
-        return self._read(self._written_parts(name, runs or None))
+        """The rows that `runs` wrote to a table, or else all that jobs have made of it."""
+        if runs:
+            return self._read(self._written_parts(name, runs))
+        return self.table(self.describe(name))
+
+    def describe(self, name: str) -> Table:
+        """The columns of a table that jobs have written, for reading it by name."""
+        parts = self._written_parts(name)
+        if not parts:
+            raise ValueError(f"No run has written a table named {name}.")
+        schema = StructType.fromDDL(parts[-1].schema)
+        return memory(name, **{field.name: field.dataType for field in schema})
 
     def runs_of(self, job: str) -> list[Run]:
         """The finished runs that are named `<job>/...`."""
@@ -223,6 +233,11 @@ class Warehouse:
         location = str(self.feed_location(feed, path))
         return next((r for r in self.runs_of(job) if r.settings.get(feed.name) == location), None)
 
+    def compact(self, table: Table) -> Run:
+        """Write a table whole into one folder of evenly sized files; its rows do not change."""
+        whole = replace(self.table(table).hint("rebalance"))
+        return self.run_anew("compact", lambda: {table.name: whole})
+
     def _finished_runs(self) -> dict[str, Run]:
         folder = self.output / "_runs"
         runs = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.clock import micros, micros_between
 from stockwarden.operators import notifications
 from stockwarden.operators.notifications import TOPIC
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
 from stockwarden.sources.schemas import ALERT_RESOLUTIONS, ALERTS, BIGINT, TEXT, TIMESTAMP, memory
 from stockwarden.sources.warehouse import Warehouse, Writes, append, replace
@@ -46,7 +46,7 @@ def stream_alert_throttle(
         return alerts.select("alert_id", *TOPIC, "created_at")
 
     def step(alerts: DataFrame) -> Writes:
-        known = warehouse.table(LAST_NOTIFIED, matching=alerts.select(*TOPIC).distinct())
+        known = warehouse.table(LAST_NOTIFIED, matching=keys_of(alerts, *TOPIC))
         decided = materialize(notifications.throttle(alerts, known, quiet))
         sent = decided.where(F.col("alert_id").isNotNull())
         remembered = decided.where(F.col("alert_id").isNull()).drop("alert_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
 from stockwarden.sources.schemas import BIGINT, Table, memory
 from stockwarden.sources.warehouse import Warehouse, Writes, append
@@ -31,7 +31,7 @@ def admit(warehouse: Warehouse, job: str, delivery: DataFrame, key: str) -> tupl
     The writes that come with them record the progress and set the other rows aside.
     """
     progress = progress_table(job, key)
-    applied = warehouse.table(progress, matching=delivery.select(key).distinct())
+    applied = warehouse.table(progress, matching=keys_of(delivery, key))
     judged = materialize(lookup(delivery.distinct(), applied, key))
     is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
     fresh = judged.where(is_new).drop("last_seq")

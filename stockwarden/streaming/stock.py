@@ -7,6 +7,7 @@ from stockwarden.functions.changes import is_pick, new_available, worth_moved
 from stockwarden.operators import change_feed, fifo, ledger, stock_levels, updates, write_alerts
 from stockwarden.operators.position import live_totals, with_live_totals
 from stockwarden.operators.rows import with_available
+from stockwarden.scale.joins import keys_of
 from stockwarden.session import materialize
 from stockwarden.sources.schemas import (
     ALERTS,
@@ -135,7 +136,7 @@ def stream_apply_updates(
 
     def step(delivery: DataFrame) -> Writes:
         queued, writes = admit(warehouse, job, delivery, "product_id")
-        stock = warehouse.table(INVENTORY, matching=queued.select("product_id").distinct())
+        stock = warehouse.table(INVENTORY, matching=keys_of(queued, "product_id"))
         matches = materialize(updates.match_updates(queued, stock))
         changes = materialize(updates.derive_changes(matches))
         levels = changes.select(
@@ -174,7 +175,7 @@ def stream_reorder_crossings(
     def step(delivery: DataFrame) -> Writes:
         changes, writes = admit(warehouse, job, delivery, "product_id")
         moved = changes.groupBy("product_id").agg(F.sum(worth_moved()).alias("moved"))
-        known = warehouse.table(PRODUCT_TOTALS, matching=moved.select("product_id"))
+        known = warehouse.table(PRODUCT_TOTALS, matching=keys_of(changes, "product_id"))
         before = materialize(moved.join(known, "product_id", "left").fillna({"available": 0}))
         after = before.select("product_id", (F.col("available") + F.col("moved")).alias("available"))
         thresholds = warehouse.table(REORDER_POINTS).select("product_id", "reorder_point")
@@ -192,7 +193,7 @@ def stream_reorder_crossings(
 
 def _batches_changed(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """The stored batches that `changes` write to."""
-    return warehouse.table(INVENTORY, matching=changes.select("inventory_id").distinct())
+    return warehouse.table(INVENTORY, matching=keys_of(changes, "inventory_id"))
 
 
 def _merge(warehouse: Warehouse, batches: DataFrame, changes: DataFrame) -> Writes:
@@ -202,6 +203,6 @@ def _merge(warehouse: Warehouse, batches: DataFrame, changes: DataFrame) -> Writ
 
 def _out_of_order_picks(warehouse: Warehouse, changes: DataFrame, batches: DataFrame) -> DataFrame:
     """Judge picks against the changed `batches` and the other stock of the picked products."""
-    picked = changes.where(is_pick()).select("product_id").distinct()
+    picked = keys_of(changes.where(is_pick()), "product_id")
     idle = warehouse.table(INVENTORY, matching=picked).join(batches, "inventory_id", "left_anti")
     return fifo.out_of_order_picks(changes, materialize(idle.unionByName(batches)))
