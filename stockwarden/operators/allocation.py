@@ -1,16 +1,18 @@
 """Serving demand from the oldest batches first: queued picks, and sales still to come."""
 
+from collections import Counter
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockwarden.functions.clock import days_since
 from stockwarden.functions.stock import available, is_live, or_zero, wide
 from stockwarden.operators.demand import recent_sales
 from stockwarden.policy import RECENT_SALES_DAYS
-from stockwarden.scale.folds import fold_in_order
 from stockwarden.scale.joins import lookup
 from stockwarden.scale.ordered import (
     OFFSET,
@@ -22,10 +24,12 @@ from stockwarden.scale.ordered import (
     sliced,
     sum_before,
 )
-from stockwarden.session import materialize
 
 _ENDLESS_UNITS = 2**62
 
+# Units by product and slice. There are at most two entries per slice.
+_Starts = dict[tuple[int, int], int]
+
 
 def pick_list(updates: DataFrame, inventory: DataFrame, today: date) -> DataFrame:
     """Split each queued pick over its product's oldest usable batches.
@@ -87,9 +91,9 @@ def projected_waste(
 ) -> DataFrame:
     """How much of each perishable batch sells before it expires, at the recent rate of sales.
 
-    What a batch sells depends on what all older ones sold, so this is a fold. Neighbouring
-    batches that expire together act as one, and the fold steps over such runs only; the units
-    that a run sells are then shared out among its batches in parallel.
+    What a batch sells depends on what all older ones sold. The sorted batches are therefore cut
+    into slices that are sold off side by side, each from an assumed start. The assumptions are
+    corrected until every slice starts where the one before it ends, which makes the result exact.
     """
     perishables = inventory.where(is_live() & F.col("expiry_date").isNotNull() & (available() > 0))
     days_left = F.greatest(days_since(today, "expiry_date"), F.lit(0))
@@ -102,48 +106,66 @@ def projected_waste(
         demand.alias("demand"),
     )
 
-    run = ["product_id", SLICE, "run_start"]
-    queued = materialize(_in_runs(batches))
-    sales = fold_in_order(
-        queued.groupBy(*run, "demand").agg(F.sum("available").alias("units")),
-        by=["product_id"],
-        order=[SLICE, "run_start"],
-        values=["demand", "units"],
-        fold=_sell_runs,
-        result=f"{SLICE} int, run_start bigint, run_sold bigint",
-    )
-    left_over = or_zero("run_sold") - (F.col("start") - F.col("run_start"))
-    sold = F.least(F.greatest(left_over, F.lit(0)), "available")
-    return lookup(queued, sales, run).select(
+    slices = sliced(batches, ["product_id", "manufacturing_date", "inventory_id"])
+    return _sell(slices, _settled_starts(slices)).select(
         "inventory_id",
         "product_id",
         "available",
         F.col("demand").alias("demand_by_expiry"),
-        sold.alias("projected_sold"),
-        (F.col("available") - sold).alias("projected_waste"),
+        F.col("sold").alias("projected_sold"),
+        (F.col("available") - F.col("sold")).alias("projected_waste"),
     )
 
 
-def _in_runs(batches: DataFrame) -> DataFrame:
-    """Add the units before each batch in its slice (`start`) and before its run (`run_start`)."""
-    demand = F.col("demand")
-    # Batches without demand sell nothing wherever they stand, so they must not break up runs.
-    slices = sliced(batches, ["product_id", demand > 0, "manufacturing_date", "inventory_id"])
-    queue = Window.partitionBy("product_id", SLICE).orderBy(OFFSET)
-    placed = slices.withColumns(
-        {
-            "start": F.sum("available").over(queue) - F.col("available"),
-            "opens_run": ~demand.eqNullSafe(F.lag(demand).over(queue)),
-        }
-    )
-    run_start = F.max(F.when(F.col("opens_run"), F.col("start"))).over(queue)
-    return placed.withColumn("run_start", run_start).drop("opens_run", "manufacturing_date", OFFSET)
-
+def _settled_starts(slices: DataFrame) -> _Starts:
+    """The demand that earlier slices have served, for each piece of a product that was cut.
 
-def _sell_runs(runs: Iterator[tuple]) -> Iterator[tuple]:
-    served = 0
-    for slice_no, run_start, demand, units in runs:
-        if demand > served:
-            sold = min(demand - served, units)
-            served += sold
-            yield slice_no, run_start, sold
+    Every pass settles at least one more slice. Two are usually enough, because a wrong start
+    matters only if it changes which batches find any demand left.
+    """
+    heads = slices.where((F.col(OFFSET) == 0) & (F.col(SLICE) > 0)).select("product_id").collect()
+    cut = slices.where(F.col("product_id").isin([head.product_id for head in heads]))
+    starts: _Starts = {}
+    while heads:
+        ends = _sell(cut, starts).groupBy("product_id", SLICE).agg(
+            F.max("sellable"), F.max_by("ceiling", OFFSET)
+        )
+        served, corrected = Counter(), {}
+        for product_id, slice_no, sellable, ceiling in sorted(ends.collect()):
+            if start := served[product_id]:
+                corrected[product_id, slice_no] = start
+            served[product_id] = max(start, min(start + sellable, ceiling))
+        if corrected == starts:
+            break
+        starts = corrected
+    return starts
+
+
+def _sell(slices: DataFrame, starts: _Starts) -> DataFrame:
+    """Add the units `sold` of each batch, and what its piece up to there does to any start.
+
+    The batches that found demand add their `sellable` units to the start, but their expiry dates
+    keep the result from rising above a `ceiling`.
+    """
+    inputs = ("product_id", SLICE, "available", "demand")
+    outputs = ("sold", "sellable", "ceiling")
+
+    def sell(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = None
+        for chunk in filter(len, chunks):
+            results = []
+            for *key, units, demand in zip(*(chunk[name].to_numpy().tolist() for name in inputs)):
+                if key != piece:
+                    piece, sellable, ceiling = key, 0, _ENDLESS_UNITS
+                    served = starts.get(tuple(key), 0)
+                sold = max(0, min(demand - served, units))
+                if sold:
+                    served, sellable = served + sold, sellable + units
+                    ceiling = min(ceiling + units, demand)
+                results.append((sold, sellable, ceiling))
+            for name, column in zip(outputs, zip(*results)):
+                chunk = chunk.append_column(name, pa.array(column, pa.int64()))
+            yield chunk
+
+    added = (StructField(name, LongType()) for name in outputs)
+    return slices.mapInArrow(sell, StructType([*slices.schema, *added]))

@@ -1,63 +1,75 @@
 """Deciding when staff hear about an alert, and when an unanswered one is escalated."""
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.alerts import is_open
 from stockwarden.functions.clock import micros, micros_between
-from stockwarden.scale.folds import fold_in_order
+from stockwarden.operators.rows import stack
+from stockwarden.scale.chains import nodes_reached
 from stockwarden.scale.joins import lookup
+from stockwarden.scale.ordered import in_order, last_before, sum_before
+from stockwarden.session import materialize
 
 TOPIC = ("product_id", "alert_type")
 
 
-def throttle(alerts: DataFrame, memory: DataFrame, quiet: timedelta) -> DataFrame:
+def throttle(alerts: DataFrame, memory: DataFrame, quiet: timedelta) -> tuple[DataFrame, DataFrame]:
     """Let through the alerts that come at least `quiet` after their topic's last notification.
 
-    `memory` has each topic's last `notified_at` and the number of alerts `held` back since. The
-    result has a row per notified alert, with the number `held` before it, and for each topic a
-    row without `alert_id` that is its new memory.
+    `memory` has each topic's last `notified_at` and the number of alerts `held` back since.
+    Returns the notified alerts, each with the number `held` before it, and the new memory of
+    the topics in `alerts`.
 
-    Each notification depends on the one before, so this is a fold. Its steps are a topic's
-    distinct instants rather than its alerts.
+    Each alert points to the one that would be notified next after it. The notifications are the
+    chain of such pointers from where the memory leaves off.
     """
-    instants = (
-        alerts.where(F.col("created_at").isNotNull())
-        .groupBy(*TOPIC, F.unix_micros("created_at").alias("instant"))
-        .agg(F.min("alert_id").alias("alert_id"), F.count("*").alias("alerts"))
+    dated = alerts.where(F.col("created_at").isNotNull()).select(*TOPIC, "alert_id", "created_at")
+    topics = dated.groupBy(*TOPIC).count().join(memory, list(TOPIC), "left")
+    timeline = materialize(_timeline(dated, topics, quiet))
+    links = timeline.where(F.col("alert_id").isNull() & F.col("node").isNotNull())
+
+    # `remaining` counts the alerts after a notification, so its steps are the ones held back.
+    notified = timeline.dropna(subset="alert_id").join(
+        nodes_reached(links).toDF("alert_id"), "alert_id", "left_semi"
     )
-    remembered = memory.select(
-        *TOPIC, F.unix_micros("notified_at").alias("instant"), F.col("held").alias("alerts")
+    remembered = topics.dropna(subset="notified_at").withColumn(
+        "remaining", F.col("held") + F.col("count")
     )
-    steps = instants.unionByName(remembered, allowMissingColumns=True)
-    folded = fold_in_order(
-        steps.withColumn("is_new", F.col("alert_id").isNotNull()),
-        by=TOPIC,
-        order=["is_new", "instant"],
-        values=["alert_id", "alerts"],
-        fold=partial(_notify, quiet=micros(quiet)),
-        result="alert_id bigint, instant bigint, held bigint",
+    history = notified.withColumnRenamed("created_at", "notified_at").unionByName(
+        remembered, allowMissingColumns=True
     )
-    return folded.select(
-        "alert_id", *TOPIC, F.timestamp_micros("instant").alias("notified_at"), "held"
+    # A topic has at most one row per quiet period here.
+    order = Window.partitionBy(*TOPIC).orderBy("notified_at")
+    held_before = F.coalesce(F.lag("remaining").over(order) - F.col("remaining") - 1, F.lit(0))
+    sent = history.select("alert_id", *TOPIC, "notified_at", held_before.alias("held"))
+    new_memory = history.groupBy(*TOPIC).agg(
+        F.max("notified_at").alias("notified_at"), F.min("remaining").alias("held")
     )
+    return sent.dropna(subset="alert_id"), new_memory
+
+
+def _timeline(alerts: DataFrame, topics: DataFrame, quiet: timedelta) -> DataFrame:
+    """Alerts with the number `remaining` after them, and the ends of possible quiet periods.
 
+    Each end has the alert that would start its period (`origin`, null for the remembered one)
+    and the first alert that would then be let through (`node`).
+    """
+
+    def end_after(start: str) -> Column:
+        return (F.unix_micros(start) + micros(quiet)).alias("instant")
 
-def _notify(steps: Iterator[tuple], quiet: int) -> Iterator[tuple]:
-    notified, held = None, 0
-    for is_new, instant, alert_id, alerts in steps:
-        if not is_new:
-            notified, held = instant, alerts
-        elif notified is None or instant - notified >= quiet:
-            yield alert_id, instant, held
-            notified, held = instant, alerts - 1
-        else:
-            held += alerts
-    yield None, notified, held
+    ends = alerts.select(*TOPIC, F.col("alert_id").alias("origin"), end_after("created_at"))
+    first_ends = topics.select(*TOPIC, end_after("notified_at"))
+    return in_order(
+        stack(alerts.withColumn("instant", F.unix_micros("created_at")), ends, first_ends),
+        TOPIC,
+        [F.desc_nulls_last("instant"), F.desc_nulls_last("alert_id"), "origin"],
+        node=last_before(F.col("alert_id")),
+        remaining=sum_before(F.col("alert_id").isNotNull().cast("int")),
+    )
 
 
 def awaiting_answer(alerts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,11 @@ def as_new_rows(
     return with_defaults(numbered(rows, table.key, order, after_id), table, now, *extra)
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of `parts`, with null in the columns that a part does not have."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
 def updated_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns to `values`, nulls included, in the rows that meet `condition`."""
     return rows.withColumns(

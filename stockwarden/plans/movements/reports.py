@@ -88,9 +88,9 @@ def fifo_skipped_stock(spark: SparkSession, source: str) -> DataFrame:
 
 def derive_changes(spark: SparkSession, source: str) -> DataFrame:
     """Show what each queued update would do to each batch it reaches, as old and new values."""
-    matches = updates.match_updates(*read(spark, source, STOCK_UPDATES, INVENTORY))
+    changes = updates.derive_changes(*read(spark, source, STOCK_UPDATES, INVENTORY))
     images = (f"{side}_{part}" for part in IMAGE_NAMES.values() for side in ("old", "new"))
-    return updates.derive_changes(matches).select("seq", "inventory_id", "event_ts", *images)
+    return changes.select("seq", "inventory_id", "event_ts", *images)
 
 
 def change_feed_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -234,8 +234,8 @@ class Warehouse:
         return next((r for r in self.runs_of(job) if r.settings.get(feed.name) == location), None)
 
     def compact(self, table: Table) -> Run:
-        """Write a table whole into one folder of evenly sized files; its rows do not change."""
-        whole = replace(self.table(table).hint("rebalance"))
+        """Write a table whole into one folder, sorted by its key; its rows do not change."""
+        whole = replace(self.table(table).orderBy(table.key))
         return self.run_anew("compact", lambda: {table.name: whole})
 
     def _finished_runs(self) -> dict[str, Run]:

@@ -47,9 +47,7 @@ def stream_alert_throttle(
 
     def step(alerts: DataFrame) -> Writes:
         known = warehouse.table(LAST_NOTIFIED, matching=keys_of(alerts, *TOPIC))
-        decided = materialize(notifications.throttle(alerts, known, quiet))
-        sent = decided.where(F.col("alert_id").isNotNull())
-        remembered = decided.where(F.col("alert_id").isNull()).drop("alert_id")
+        sent, remembered = notifications.throttle(alerts, known, quiet)
         names = {"notified_at": "created_at", "held": "held_before"}
         return {
             NOTIFICATIONS: append(sent.withColumnsRenamed(names)),

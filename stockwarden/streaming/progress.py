@@ -9,15 +9,31 @@ from stockwarden.sources.schemas import BIGINT, Table, memory
 from stockwarden.sources.warehouse import Warehouse, Writes, append
 
 
-def without_copies(changes: DataFrame, max_delay: str | None) -> DataFrame:
-    """Pass each change of a stream once, also when its copies are in different deliveries.
+def without_recent_copies(changes: DataFrame, max_delay: str) -> DataFrame:
+    """Pass each change of a stream once, for feeds that arrive within `max_delay` of being sent.
 
-    Exactness under any order of arrival means remembering every `seq`. If changes are known to
-    arrive within `max_delay` of being sent, such as "7 days", older ones are forgotten.
+    Streaming deduplication does not combine rows before its shuffle. Doing it per input partition
+    first keeps a flood of copies of one change from all going to the same task.
     """
-    if max_delay is None:
-        return changes.dropDuplicates(["seq"])
-    return changes.withWatermark("sent_at", max_delay).dropDuplicatesWithinWatermark(["seq"])
+    return (
+        changes.withWatermark("sent_at", max_delay)
+        .withColumn("_partition", F.spark_partition_id())
+        .dropDuplicatesWithinWatermark(["seq", "_partition"])
+        .drop("_partition")
+        .dropDuplicatesWithinWatermark(["seq"])
+    )
+
+
+def not_yet_written(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """The `rows` whose `seq` the table `name` does not have, however late their change came.
+
+    The table is its own memory, so no state grows with the stream. Only the range of `seq` in
+    question is read, which Parquet's statistics narrow down to the latest files.
+    """
+    rows = materialize(rows)
+    lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
+    known = warehouse.table(memory(name, seq=BIGINT)).where(F.col("seq").between(lowest, highest))
+    return rows.join(known, "seq", "left_anti")
 
 
 def progress_table(job: str, key: str) -> Table:
@@ -25,7 +41,9 @@ def progress_table(job: str, key: str) -> Table:
     return memory(f"{job}_progress", **{key: BIGINT}, last_seq=BIGINT)
 
 
-def admit(warehouse: Warehouse, job: str, delivery: DataFrame, key: str) -> tuple[DataFrame, Writes]:
+def admit(
+    warehouse: Warehouse, job: str, delivery: DataFrame, key: str
+) -> tuple[DataFrame, Writes]:
     """The distinct rows of `delivery` above the last `seq` that `job` applied for their `key`.
 
     The writes that come with them record the progress and set the other rows aside.

@@ -22,7 +22,7 @@ from stockwarden.sources.schemas import (
     memory,
 )
 from stockwarden.sources.warehouse import Warehouse, Writes, append
-from stockwarden.streaming.progress import without_copies
+from stockwarden.streaming.progress import not_yet_written, without_recent_copies
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 
 HOURLY_MOVEMENTS = memory(
@@ -41,30 +41,19 @@ _AS_SENT = {STOCK_CHANGES: "sent_at"}
 
 
 def stream_receipt_alerts(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    max_delay: str | None = None,
-    options: StreamOptions = REPLAY,
+    spark: SparkSession, source: str, output: str | None = None, *, options: StreamOptions = REPLAY
 ) -> DataFrame:
     """Alert on expired and nearly expired goods as they come in. Returns all alerts so far."""
     warehouse, rules = Warehouse(spark, source, output), write_alerts.receipt_rules()
-    return _alert_on(warehouse, "receipt_alerts", rules, [PRODUCTS], max_delay, options)
+    return _alert_on(warehouse, "receipt_alerts", rules, [PRODUCTS], options)
 
 
 def stream_stock_alerts(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    max_delay: str | None = None,
-    options: StreamOptions = REPLAY,
+    spark: SparkSession, source: str, output: str | None = None, *, options: StreamOptions = REPLAY
 ) -> DataFrame:
     """Alert on short, empty and miscounted batches as updates come in. Returns all so far."""
     warehouse, rules = Warehouse(spark, source, output), write_alerts.update_rules()
-    details = [PRODUCTS, REORDER_POINTS]
-    return _alert_on(warehouse, "stock_alerts", rules, details, max_delay, options)
+    return _alert_on(warehouse, "stock_alerts", rules, [PRODUCTS, REORDER_POINTS], options)
 
 
 def _alert_on(
@@ -72,37 +61,31 @@ def _alert_on(
     job: str,
     rules: list[WriteRule],
     details: list[Table],
-    max_delay: str | None,
     options: StreamOptions,
 ) -> DataFrame:
     def prepare(changes: DataFrame) -> DataFrame:
-        return without_copies(changes.where(any_of(rule.screen for rule in rules)), max_delay)
+        return changes.where(any_of(rule.screen for rule in rules))
 
     def step(changes: DataFrame) -> Writes:
-        tables = warehouse.tables(*details)
-        raised = write_alerts.raise_alerts(changes, rules, *tables, has_copies=False)
-        return {job: append(raised.select(*REPORT_COLUMNS))}
+        raised = write_alerts.raise_alerts(changes, rules, *warehouse.tables(*details))
+        return {job: append(not_yet_written(warehouse, job, raised.select(*REPORT_COLUMNS)))}
 
     follow(warehouse, job, _AS_SENT, step, options, prepare)
     return warehouse.written(job)
 
 
 def stream_movement_ledger(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    max_delay: str | None = None,
-    options: StreamOptions = REPLAY,
+    spark: SparkSession, source: str, output: str | None = None, *, options: StreamOptions = REPLAY
 ) -> DataFrame:
     """Book each change of quantity or status once as it comes in. Returns all entries so far."""
     warehouse = Warehouse(spark, source, output)
 
     def prepare(changes: DataFrame) -> DataFrame:
-        return without_copies(changes.where(is_booked()), max_delay)
+        return changes.where(is_booked())
 
     def step(changes: DataFrame) -> Writes:
-        return {LEDGER_ENTRIES: append(ledger.book_changes(changes, has_copies=False))}
+        entries = not_yet_written(warehouse, LEDGER_ENTRIES, ledger.book_changes(changes))
+        return {LEDGER_ENTRIES: append(entries)}
 
     follow(warehouse, LEDGER_ENTRIES, _AS_SENT, step, options, prepare)
     return warehouse.written(LEDGER_ENTRIES)
@@ -114,13 +97,14 @@ def stream_hourly_movements(
     output: str | None = None,
     *,
     late_after_hours: int = 1,
-    max_delay: str | None = "7 days",
+    max_delay: str = "7 days",
     options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Keep hourly totals of units in and out per category current, and return them.
 
     Changes that were sent late are counted and set aside, but leave the units of their hour as
-    they were reported.
+    they were reported. The feed has to arrive in the order of `sent_at`, give or take `max_delay`;
+    a change further behind than that is taken for a copy.
     """
     warehouse = Warehouse(spark, source, output)
     allowed_delay = timedelta(hours=late_after_hours)
@@ -137,7 +121,7 @@ def stream_hourly_movements(
         }
 
     def prepare(changes: DataFrame) -> DataFrame:
-        return without_copies(changes, max_delay)
+        return without_recent_copies(changes, max_delay)
 
-    follow(warehouse, HOURLY_MOVEMENTS.name, _AS_SENT, step, options, prepare)
+    follow(warehouse, HOURLY_MOVEMENTS.name, _AS_SENT, step, options, prepare, stateful=True)
     return warehouse.table(HOURLY_MOVEMENTS)

@@ -46,11 +46,14 @@ def follow(
     step: Callable[[DataFrame], Writes],
     options: StreamOptions,
     prepare: Callable[..., DataFrame] = lambda stream: stream,
+    *,
+    stateful: bool = False,
 ) -> None:
     """Stream `feeds` through `prepare`, and store what `step` makes of each micro-batch.
 
     `feeds` gives for each feed the column in whose order a replay delivers it. Every micro-batch
     is one run of the warehouse, so one that Spark repeats after a stop has no second effect.
+    If `prepare` is `stateful`, its output is computed once rather than for each use.
     """
     spark = warehouse.spark
     home = warehouse.output / f"_streams/{job}"
@@ -61,7 +64,7 @@ def follow(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The union takes the rows out of the stream's own session, which may not adapt to skew.
-        delivery = nothing.unionByName(materialize(batch))
+        delivery = nothing.unionByName(materialize(batch) if stateful else batch)
         if not delivery.isEmpty():
             query_id = (progress / "metadata").read_json()["id"]
             warehouse.run_once(f"{job}/{query_id}/{batch_id}", lambda: step(delivery))

@@ -137,8 +137,7 @@ def stream_apply_updates(
     def step(delivery: DataFrame) -> Writes:
         queued, writes = admit(warehouse, job, delivery, "product_id")
         stock = warehouse.table(INVENTORY, matching=keys_of(queued, "product_id"))
-        matches = materialize(updates.match_updates(queued, stock))
-        changes = materialize(updates.derive_changes(matches))
+        changes = materialize(updates.derive_changes(queued, stock))
         levels = changes.select(
             "seq",
             "inventory_id",
@@ -150,7 +149,7 @@ def stream_apply_updates(
         return {
             **writes,
             job: append(levels),
-            f"{job}_unmatched": append(updates.unmatched(matches)),
+            f"{job}_unmatched": append(updates.unmatched(queued, changes)),
             **_merge(warehouse, _batches_changed(warehouse, changes), changes),
         }
 

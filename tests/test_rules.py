@@ -173,8 +173,8 @@ def test_relative_updates_build_on_the_last_absolute_one(rows):
         {"quantity_delta": 5},
         {"set_quantity": 1, "quantity_delta": -3},
     )
-    matches = updates.match_updates(queued, rows(INVENTORY, {"quantity": 50}))
-    assert values(updates.derive_changes(matches), "seq", "old_quantity", "new_quantity") == [
+    changes = updates.derive_changes(queued, rows(INVENTORY, {"quantity": 50}))
+    assert values(changes, "seq", "old_quantity", "new_quantity") == [
         (1, 50, 40),
         (2, 40, 20),
         (3, 20, 25),

@@ -2,15 +2,18 @@
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockwarden.operators import baskets
+from stockwarden.operators import allocation, baskets
 from stockwarden.scale import joins, ordered
+from stockwarden.scale.chains import nodes_reached
 from stockwarden.scale.components import component_roots
 from stockwarden.scale.series import dense_series
-from tests.tables import values
+from stockwarden.sources.schemas import INVENTORY, STOCK_LEDGER
+from tests.tables import NOON, TODAY, frame, values
 
 
 def final_plan(rows) -> str:
@@ -99,6 +102,27 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
     assert values(roots, "node", "root") == sorted(expected.items())
 
 
+def test_only_the_chains_with_a_start_are_walked(spark):
+    links = [(n, n + 3) for n in range(300)] + [(None, 1), (None, 1000), (500, 4)]
+    reached = nodes_reached(spark.createDataFrame(links, "origin long, node long"))
+    assert values(reached, "node") == [*range(1, 303, 3), 1000]
+
+
+def test_one_product_cut_into_many_slices_sells_as_if_it_were_whole(spark):
+    draw, session = random.Random(6), spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stock = [(draw.randint(1, 9), draw.randint(-20, 900)) for _ in range(600)]
+    batches = ({"quantity": units, "expiry_date": TODAY + timedelta(days)} for units, days in stock)
+    two_a_day = {"quantity": 180, "created_at": NOON - timedelta(1)}
+    projected = allocation.projected_waste(
+        frame(session, INVENTORY, *batches), frame(session, STOCK_LEDGER, two_a_day), TODAY
+    )
+    sold = []
+    for units, days in stock:
+        sold.append(max(0, min(2 * days - sum(sold), units)))
+    assert values(projected, "inventory_id", "projected_sold") == list(enumerate(sold, start=1))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
