@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("source", help="folder of the tables, or output folder of earlier jobs")
+        command.add_argument("source", help="opening tables, or the output folder of earlier jobs")
         _add_options(command, function)
         command.add_argument("--save-to", help="new folder in which to store the result as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")

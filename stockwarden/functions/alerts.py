@@ -90,7 +90,7 @@ RECEIVED_NEAR_EXPIRY = AlertText(
 PICKED_OUT_OF_ORDER = AlertText(
     "FIFO_WARNING",
     "WARNING",
-    "FIFO VIOLATION: Newer batch of {product_name} (Batch: {batch}) being picked before older stock",
+    "FIFO VIOLATION: Newer batch of {name} (Batch: {batch_number}) being picked before older stock",
     "Retrieve from older batches first. Check warehouse location.",
 )
 BATCH_MISCOUNTED = AlertText(

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.stock import or_zero
+from stockwarden.operators.rows import stack
 from stockwarden.scale.ordered import in_order, sum_before
 
 # Hashing needs no pass to list the categories, and copes with ones that training never saw.
-_HASHED_FEATURES = 4096
+_HASH_BUCKETS = 4096
 
 
 def fit(examples: DataFrame, features: Sequence[str], classes: int = 2) -> PipelineModel:
@@ -25,8 +26,7 @@ def fit(examples: DataFrame, features: Sequence[str], classes: int = 2) -> Pipel
     label = F.col("label").cast("double").alias("label")
     prior = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
     weighted = (
-        examples.select(*features, label)
-        .unionByName(prior.select(label), allowMissingColumns=True)
+        stack(examples.select(*features, label), prior.select(label))
         .groupBy(*features, "label")
         .agg(F.count("*").alias("weight"))
         .persist()
@@ -39,7 +39,7 @@ def fit(examples: DataFrame, features: Sequence[str], classes: int = 2) -> Pipel
             maxIter=30,
             tol=1e-4,
         )
-        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
         return Pipeline(stages=[hasher, regression]).fit(weighted)
     finally:
         weighted.unpersist()
@@ -47,11 +47,12 @@ def fit(examples: DataFrame, features: Sequence[str], classes: int = 2) -> Pipel
 
 def with_chances(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `chances`, the array of each class's probability."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability").alias("chances"))
+    chances = vector_to_array("probability").alias("chances")
+    return model.transform(rows).select(*rows.columns, chances)
 
 
 def ranking_quality(scored: DataFrame, outcome: str, score: str) -> DataFrame:
-    """One row that says how well `score` foretold `outcome`, with the exact area under the curve."""
+    """One row on how well `score` foretold `outcome`, with the exact area under the curve."""
     ties = scored.groupBy(score).agg(
         F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
     )

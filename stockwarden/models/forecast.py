@@ -65,7 +65,8 @@ def with_actuals(forecasts: DataFrame, ledger: DataFrame, start: date, end: date
         .groupBy("product_id", utc_month("created_at").alias("month_start"))
         .agg(F.sum("quantity").alias("actual_units"))
     )
-    return forecasts.join(actuals, ["product_id", "month_start"], "left").fillna({"actual_units": 0})
+    checked = forecasts.join(actuals, ["product_id", "month_start"], "left")
+    return checked.fillna({"actual_units": 0})
 
 
 def errors(checked: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def errors(checked: DataFrame) -> DataFrame:
 
 
 def _monthly_history(ledger: DataFrame, products: DataFrame, first_month: date) -> DataFrame:
-    """A row per product and `month` since its first sale; the last month before the forecast is -1."""
+    """A row per product and `month` since its first sale, counted so that the last is -1."""
     monthly = (
         ledger.where(is_sale() & (F.col("created_at") < midnight(first_month)))
         .groupBy("product_id", months_since(first_month, utc_date("created_at")).alias("month"))

@@ -15,6 +15,7 @@ from stockwarden.functions.clock import (
     utc_month,
 )
 from stockwarden.functions.stock import has_units, is_type, sum_if
+from stockwarden.operators.rows import stack
 from stockwarden.scale.joins import lookup
 from stockwarden.scale.ordered import in_order, last_before, level, level_before, ranked
 from stockwarden.scale.series import dense_series
@@ -128,9 +129,7 @@ def restocks_after_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
         .where(F.col("created_at") > F.col("since"))
         .select("product_id", "created_at", "transaction_type", "transaction_id", "quantity")
     )
-    timeline = raised.select("product_id", "created_at", "alert_id").unionByName(
-        movements, allowMissingColumns=True
-    )
+    timeline = stack(raised.select("product_id", "created_at", "alert_id"), movements)
     # Within one instant an alert is read first, so it sees nothing of that instant, and receipts
     # come last, so they cancel its sales. The receipt with the lowest id is the one left standing.
     turn = F.when(is_type("RECEIVED"), 2).when(is_type("SOLD"), 1).otherwise(0)

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stockwarden.functions.clock import days_since
 from stockwarden.functions.stock import available, is_live, or_zero, wide
 from stockwarden.operators.demand import recent_sales
+from stockwarden.operators.rows import stack
 from stockwarden.policy import RECENT_SALES_DAYS
 from stockwarden.scale.joins import lookup
 from stockwarden.scale.ordered import (
@@ -56,9 +57,8 @@ def pick_list(updates: DataFrame, inventory: DataFrame, today: date) -> DataFram
     shortages = requests.select(
         "product_id", F.lit(False).alias("is_request"), F.lit(_ENDLESS_UNITS).alias("units")
     )
-    demand = requests.unionByName(shortages, allowMissingColumns=True).distinct()
     laid_out = in_order(
-        offers.unionByName(demand, allowMissingColumns=True),
+        stack(offers, stack(requests, shortages).distinct()),
         ["product_id", "is_request"],
         [F.asc_nulls_last("manufacturing_date"), "id"],
         start=sum_before(F.col("units")),

@@ -13,6 +13,7 @@ from stockwarden.functions.clock import days_since, midnight, utc_date
 from stockwarden.functions.stock import available, has_units, is_live, is_summer_product, or_zero
 from stockwarden.operators.change_feed import as_batches
 from stockwarden.operators.health import is_low, is_over_capacity
+from stockwarden.operators.rows import stack
 from stockwarden.policy import EXPIRY_WINDOW_DAYS, OFF_SEASON_MONTHS
 
 _STATE = ("product_id", "expiry_date", "quantity", "reserved_quantity", "status")
@@ -39,7 +40,7 @@ def daily_findings(
         return rows.groupBy("day").agg(*(or_zero(F.sum(name)).alias(name) for name in _FINDINGS))
 
     moves = _finding_steps(steps.where(F.col("day") < days), catalog)
-    net = total_per_day(moves.unionByName(first, allowMissingColumns=True))
+    net = total_per_day(stack(moves, first))
     lasting = net.withColumn("day", F.explode(F.sequence("day", F.lit(days - 1))))
     check_date = F.date_add(F.lit(first_day), "day")
     in_winter = F.month(check_date).isin(*OFF_SEASON_MONTHS)
@@ -63,7 +64,7 @@ def _live_spans(inventory: DataFrame, changes: DataFrame, first_day: date, days:
     )
     # A batch has at most one row per day here. Its highest seq so far counts, whatever its date.
     timeline = Window.partitionBy("inventory_id").orderBy("day")
-    spans = closing.unionByName(opening, allowMissingColumns=True).select(
+    spans = stack(closing, opening).select(
         F.coalesce(F.max_by("state", "seq").over(timeline), "state").alias("state"),
         F.greatest("day", F.lit(0)).alias("start"),
         F.lead("day", default=days).over(timeline).alias("end"),
@@ -99,7 +100,7 @@ def _finding_steps(steps: DataFrame, catalog: DataFrame) -> DataFrame:
     """By how much each known product raises or lowers the `_FINDINGS` on a day."""
     starts = catalog.select("product_id", F.lit(0).alias("day"))
     daily = (
-        steps.unionByName(starts, allowMissingColumns=True)
+        stack(steps, starts)
         .groupBy("product_id", "day")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in _STEPS))
         .join(catalog, "product_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import month_number
 from stockwarden.functions.stock import available, is_live, or_zero
-from stockwarden.operators.rows import with_available, with_product
+from stockwarden.operators.rows import with_available, with_findings, with_product
 from stockwarden.scale.joins import lookup
 
 TOTALS = ("live_batches", "on_hand", "available")
@@ -63,6 +63,4 @@ def implausible_batches(inventory: DataFrame, products: DataFrame) -> DataFrame:
         "SHELF_LIFE_MISMATCH": months_to_expiry != shelf_life,
         "SHARED_BATCH_NUMBER": F.col("count").isNotNull(),
     }
-    found = F.array(*(F.when(applies, name) for name, applies in findings.items()))
-    listed = described.select("inventory_id", F.explode(found).alias("finding"), "product_id")
-    return listed.where(F.col("finding").isNotNull())
+    return with_findings(described, findings).select("inventory_id", "finding", "product_id")

@@ -16,7 +16,7 @@ from stockwarden.functions.stock import (
 )
 from stockwarden.operators.health import is_low
 from stockwarden.operators.position import with_live_totals
-from stockwarden.operators.rows import updated_where
+from stockwarden.operators.rows import updated_where, with_findings
 
 
 def _reviewed(point: Column, review_date: Column) -> Column:
@@ -61,6 +61,24 @@ def projected_reviews(
     )
 
 
+def threshold_findings(
+    products: DataFrame, inventory: DataFrame, reorder_points: DataFrame
+) -> DataFrame:
+    """One row per product and way in which its thresholds keep the stock alerts from working."""
+    point = F.col("reorder_point")
+    findings = {
+        "NO_THRESHOLDS": point.isNull(),
+        "NEVER_REORDERS": point <= 0,
+        "REORDERS_BELOW_SAFETY_STOCK": point < F.col("min_stock"),
+        "REORDERS_ABOVE_CAPACITY": point > F.col("max_stock"),
+        "SAFETY_STOCK_ABOVE_CAPACITY": F.col("min_stock") > F.col("max_stock"),
+    }
+    stock = with_live_totals(products.join(reorder_points, "product_id", "left"), inventory)
+    return with_findings(stock, findings).select(
+        "product_id", "finding", "min_stock", "reorder_point", "max_stock", "available"
+    )
+
+
 def with_inbound(per_product: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add the units that are `inbound` on each product's distinct queued receipts."""
     queued = receipts.where(has_units()).select("seq", "product_id", "quantity").distinct()

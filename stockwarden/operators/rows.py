@@ -1,4 +1,4 @@
-"""Shaping rows for the stored tables: defaults, derived columns, new ids and product details."""
+"""Small steps that many operators share: defaults, derived columns, new ids, product details."""
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -57,6 +57,12 @@ def updated_where(rows: DataFrame, condition: Column, values: Mapping[str, Colum
     )
 
 
+def with_findings(rows: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that it meets, with that condition's name as `finding`."""
+    names = F.array(*(F.when(applies, name) for name, applies in findings.items()))
+    return rows.withColumn("finding", F.explode(names)).dropna(subset="finding")
+
+
 def with_available(batches: DataFrame) -> DataFrame:
     """Derive `available_quantity` and put it after `reserved_quantity`."""
     columns = [name for name in batches.columns if name != "available_quantity"]

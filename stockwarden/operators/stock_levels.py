@@ -10,7 +10,7 @@ from stockwarden.functions.clock import days_since, micros, micros_between, utc_
 from stockwarden.functions.stock import or_zero, sum_if, wide
 from stockwarden.operators.health import is_low
 from stockwarden.operators.position import stock_position, with_live_totals
-from stockwarden.operators.rows import with_product
+from stockwarden.operators.rows import stack, with_product
 from stockwarden.scale.joins import lookup
 from stockwarden.scale.ordered import in_order, sum_before
 from stockwarden.scale.series import dense_series
@@ -100,7 +100,7 @@ def low_stock_episodes(changes: DataFrame, opening: DataFrame) -> DataFrame:
         "product_id", F.lit(1).alias("episode_no"), "available"
     )
     return (
-        moments.unionByName(low_from_start, allowMissingColumns=True)
+        stack(moments, low_from_start)
         .groupBy("product_id", "episode_no")
         .agg(
             F.max("started_at").alias("started_at"),

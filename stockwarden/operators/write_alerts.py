@@ -121,7 +121,7 @@ def raise_alerts(
 
 def out_of_order_alerts(picks: DataFrame, products: DataFrame) -> DataFrame:
     """One alert for each pick of a known product that passed over older stock."""
-    alert = texts.PICKED_OUT_OF_ORDER.render(batch=F.col("batch_number"))
+    alert = texts.PICKED_OUT_OF_ORDER.render(name=F.col("product_name"))
     return _fire(with_product(picks, products, "product_name"), {OUT_OF_ORDER: alert})
 
 

@@ -7,6 +7,8 @@ from stockwarden.operators import catalog
 from stockwarden.operators.rows import with_available
 from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
+from stockwarden.sources.deliveries import apply_once
+from stockwarden.sources.runs import Writes, append, replace
 from stockwarden.sources.schemas import (
     ALERTS,
     CATALOG_REQUESTS,
@@ -15,7 +17,7 @@ from stockwarden.sources.schemas import (
     REORDER_POINTS,
     STOCK_LEDGER,
 )
-from stockwarden.sources.warehouse import Warehouse, Writes, append, replace
+from stockwarden.sources.warehouse import Warehouse
 
 SKIPPED_REQUESTS = "skipped_requests"
 DELETIONS = "deletions"
@@ -37,7 +39,7 @@ def upsert_products(
         skipped = judged.where(F.col("reason").isNotNull())
         return {PRODUCTS.name: replace(merged), SKIPPED_REQUESTS: append(skipped)}
 
-    run = warehouse.apply_feeds("upsert_products", {CATALOG_REQUESTS: requests}, work)
+    run = apply_once(warehouse, "upsert_products", {CATALOG_REQUESTS: requests}, work)
     return warehouse.written(PRODUCTS.name, run).drop("sub_category", "weight_kg")
 
 
@@ -75,5 +77,5 @@ def delete_products(
         }
         return {**remaining, DELETIONS: append(report)}
 
-    run = warehouse.apply_feeds("delete_products", {CATALOG_REQUESTS: requests}, work)
+    run = apply_once(warehouse, "delete_products", {CATALOG_REQUESTS: requests}, work)
     return warehouse.written(DELETIONS, run)

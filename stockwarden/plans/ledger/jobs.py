@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stockwarden.functions.stock import or_zero
 from stockwarden.operators import sketches
 from stockwarden.sources.archive import MONTH, add_to_archive, read_archive
+from stockwarden.sources.runs import Writes, replace
 from stockwarden.sources.schemas import STOCK_LEDGER
-from stockwarden.sources.warehouse import Warehouse, Writes, replace
+from stockwarden.sources.warehouse import Warehouse
 
 LEDGER_ARCHIVE = "ledger_archive"
 MONTHLY_SKETCHES = "monthly_sketches"

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.operators import change_feed, fifo, ledger, write_alerts
 from stockwarden.operators.rows import with_available
+from stockwarden.sources.deliveries import apply_once, run_that_applied
+from stockwarden.sources.runs import Writes, append, replace
 from stockwarden.sources.schemas import (
     ALERTS,
     INVENTORY,
@@ -12,7 +14,7 @@ from stockwarden.sources.schemas import (
     STOCK_CHANGES,
     STOCK_LEDGER,
 )
-from stockwarden.sources.warehouse import Warehouse, Writes, append, replace
+from stockwarden.sources.warehouse import Warehouse
 
 BATCH_VERSIONS = "batch_versions"
 
@@ -34,7 +36,7 @@ def change_alerts(
         alerts = write_alerts.as_stored_alerts(raised, warehouse.highest_id(ALERTS))
         return {ALERTS.name: append(alerts)}
 
-    run = warehouse.apply_feeds("change_alerts", {STOCK_CHANGES: changes}, work)
+    run = apply_once(warehouse, "change_alerts", {STOCK_CHANGES: changes}, work)
     return warehouse.written(ALERTS.name, run).select("alert_id", *write_alerts.REPORT_COLUMNS)
 
 
@@ -51,7 +53,7 @@ def movement_ledger(
         entries = ledger.book_changes(feed, warehouse.highest_id(STOCK_LEDGER))
         return {STOCK_LEDGER.name: append(entries)}
 
-    run = warehouse.apply_feeds("movement_ledger", {STOCK_CHANGES: changes}, work)
+    run = apply_once(warehouse, "movement_ledger", {STOCK_CHANGES: changes}, work)
     return warehouse.written(STOCK_LEDGER.name, run)
 
 
@@ -65,7 +67,7 @@ def merge_change_feed(
         merged = change_feed.merge_changes(warehouse.table(INVENTORY), feed)
         return {INVENTORY.name: replace(with_available(merged))}
 
-    run = warehouse.apply_feeds(_MERGE, {STOCK_CHANGES: changes}, work)
+    run = apply_once(warehouse, _MERGE, {STOCK_CHANGES: changes}, work)
     return warehouse.written(INVENTORY.name, run).select(
         "inventory_id",
         "product_id",
@@ -88,14 +90,15 @@ def batch_version_history(
     """Store every version of every batch with its validity, so past stock can be looked up."""
     warehouse = Warehouse(spark, source, output)
 
-    def work(feed: DataFrame) -> Writes:
+    def work() -> Writes:
+        feed = warehouse.feed(STOCK_CHANGES, changes)
         versions = change_feed.version_history(_inventory_before(warehouse, changes), feed)
         return {BATCH_VERSIONS: replace(versions)}
 
-    run = warehouse.apply_feeds("version_history", {STOCK_CHANGES: changes}, work)
-    return warehouse.written(BATCH_VERSIONS, run)
+    return warehouse.written(BATCH_VERSIONS, warehouse.run_anew("version_history", work))
 
 
 def _inventory_before(warehouse: Warehouse, changes: str | None) -> DataFrame:
     """The inventory that a feed starts from, also when the feed has been merged already."""
-    return warehouse.table(INVENTORY, before=warehouse.run_with(_MERGE, STOCK_CHANGES, changes))
+    merge = run_that_applied(warehouse, _MERGE, {STOCK_CHANGES: changes})
+    return warehouse.table(INVENTORY, before=merge)

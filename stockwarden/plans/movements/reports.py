@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.functions.changes import IMAGE_NAMES
+from stockwarden.functions.clock import midnight
 from stockwarden.operators import (
     backfill,
     change_feed,
@@ -14,8 +15,9 @@ from stockwarden.operators import (
     updates,
     write_alerts,
 )
+from stockwarden.operators.rows import with_available
 from stockwarden.operators.write_alerts import REPORT_COLUMNS, WriteRule
-from stockwarden.policy import COUNT_TOLERANCE, EXPIRY_WINDOW_DAYS, OPENING_DATE
+from stockwarden.policy import COUNT_TOLERANCE, EXPIRY_WINDOW_DAYS, FIRST_CLOSE, OPENING_DATE
 from stockwarden.sources.schemas import (
     INVENTORY,
     PRODUCTS,
@@ -93,6 +95,13 @@ def derive_changes(spark: SparkSession, source: str) -> DataFrame:
     return changes.select("seq", "inventory_id", "event_ts", *images)
 
 
+def inventory_as_of(spark: SparkSession, source: str, *, day: date = FIRST_CLOSE) -> DataFrame:
+    """Rebuild the inventory as it stood at the start of a day, for an audit of a past date."""
+    inventory, changes = read(spark, source, INVENTORY, STOCK_CHANGES)
+    earlier = changes.where(changes["event_ts"] < midnight(day))
+    return with_available(change_feed.merge_changes(inventory, earlier))
+
+
 def change_feed_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find where the feed has lost changes, by images that do not follow from the state before."""
     return change_feed.audit_feed(*read(spark, source, INVENTORY, STOCK_CHANGES))

@@ -16,8 +16,9 @@ from stockwarden.models import anomalies, classifier, count_risk, forecast, seas
 from stockwarden.operators.demand import sales_between
 from stockwarden.policy import OPENING_DATE
 from stockwarden.session import materialize
+from stockwarden.sources.runs import replace
 from stockwarden.sources.schemas import ALERTS, INVENTORY, PRODUCTS, STOCK_CHANGES, STOCK_LEDGER
-from stockwarden.sources.warehouse import Warehouse, read, replace
+from stockwarden.sources.warehouse import Warehouse, read
 
 _LAST_QUARTER = month_start(OPENING_DATE, -3)
 _THIRD_MONTH = month_start(OPENING_DATE, 2)
@@ -162,5 +163,5 @@ def _publish_scores(
     path = str(warehouse.output / f"{name}_model/{uuid.uuid4().hex}")
     model.save(path)
     scored = materialize(scored)
-    report = classifier.ranking_quality(scored, outcome, score).withColumn("model_path", F.lit(path))
-    return _publish(warehouse, name, scored, report)
+    quality = classifier.ranking_quality(scored, outcome, score)
+    return _publish(warehouse, name, scored, quality.withColumn("model_path", F.lit(path)))

@@ -73,6 +73,18 @@ def reconcile_alerts(
     return counting.discrepancy_alerts(counting.reconcile(*tables, tolerance))
 
 
+def stock_take_recounts(
+    spark: SparkSession, source: str, *, tolerance: int = COUNT_TOLERANCE
+) -> DataFrame:
+    """List the products that the stock-take missed or on which its counters disagree."""
+    return counting.recount_list(*read(spark, source, STOCK_COUNTS, PRODUCTS, INVENTORY), tolerance)
+
+
+def threshold_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Find products whose missing or disordered thresholds silence or distort the stock alerts."""
+    return reorder.threshold_findings(*read(spark, source, PRODUCTS, INVENTORY, REORDER_POINTS))
+
+
 def replenishment_orders(spark: SparkSession, source: str) -> DataFrame:
     """Turn low stock into a priced purchase list, net of goods already queued for receipt."""
     tables = read(spark, source, PRODUCTS, INVENTORY, REORDER_POINTS, BATCH_RECEIPTS)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.sources.runs import replace
 from stockwarden.sources.schemas import STORED_TABLES
 from stockwarden.sources.warehouse import Warehouse
 
@@ -13,7 +14,8 @@ def show_table(spark: SparkSession, source: str, *, table: str = "alerts") -> Da
 
 
 def compact_table(spark: SparkSession, source: str, *, table: str = "alerts") -> DataFrame:
-    """Rewrite a table that many runs have added to as one folder, so that it reads faster."""
+    """Rewrite a table that many runs have added to as one sorted folder, so it reads faster."""
     warehouse = Warehouse(spark, source)
-    described = warehouse.describe(table)
-    return warehouse.written(table, warehouse.compact(STORED_TABLES.get(table, described)))
+    declared = STORED_TABLES.get(table, warehouse.describe(table))
+    whole = replace(warehouse.table(declared).orderBy(declared.key))
+    return warehouse.written(table, warehouse.run_anew("compact", lambda: {table: whole}))

@@ -7,6 +7,9 @@ from decimal import Decimal
 # rerun gives the same rows; pass `today` to work on another day.
 OPENING_DATE = date(2026, 1, 1)
 
+# The day on which the first period after that is closed.
+FIRST_CLOSE = date(2026, 2, 1)
+
 # A batch is near expiry from this many days ahead until the day before it expires.
 EXPIRY_WINDOW_DAYS = 60
 

@@ -164,6 +164,8 @@ def _hot_keys(keyed: DataFrame) -> list[int]:
 
 def _across_slices(slices: DataFrame, key: list[str], measures: dict[str, Measure]) -> DataFrame:
     """Scan each piece of a key alone, then add what the key's other pieces contribute."""
+    # Left to hashing, several slices would end up in the same task.
+    slices = slices.repartitionById(slices.rdd.getNumPartitions() or 1, SLICE)
     within = Window.partitionBy(*key, SLICE).orderBy(OFFSET)
     scans = _scans(measures, within)
 

@@ -1,5 +1,6 @@
 """Small file operations on any file system that the session can reach."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -23,14 +24,20 @@ class Location:
         return Location(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def fingerprint(self) -> str:
+        """A short text that changes when this file, or any file in this folder, does."""
+        entries = sorted(
+            (entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
+            for entry in self._files.listStatus(self._path)
+        )
+        return hashlib.sha256(json.dumps(entries).encode()).hexdigest()[:16]
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
@@ -48,6 +55,7 @@ class Location:
             raise OSError(f"Could not move {self} to {target}.")
 
     def read_json(self) -> Any:
+        """The value in this small JSON file."""
         stream = self._files.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -1,92 +1,23 @@
-"""The warehouse's tables: opening Parquet files plus what finished runs have written since.
+"""The warehouse's tables: opening Parquet files plus what finished runs have written since."""
 
-Plain Parquet cannot be changed in place, and one job often changes several tables that have to
-stay in agreement. So a run writes its rows to new folders, then creates one small receipt that
-names them:
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
-    output/alerts/000003-9f2c41d0/part-*.parquet
-    output/_runs/000003.json
-
-A run without a receipt never happened, and one with a receipt is not done again. Nothing is ever
-overwritten or deleted. An output folder takes one writer at a time.
-"""
-
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
-from enum import StrEnum
-from functools import reduce
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwarden.scale.joins import lookup
 from stockwarden.session import scratch_folder
+from stockwarden.sources import runs
 from stockwarden.sources.files import Location
+from stockwarden.sources.runs import Mode, Part, Run, Write, Writes
 from stockwarden.sources.schemas import Table, memory
 
 # After this many upserts a table is written whole again, which bounds the cost of reading it.
 MAX_PENDING_UPSERTS = 16
 
 
-class Mode(StrEnum):
-    """How written rows relate to those a table already has."""
-
-    APPEND = "append"
-    REPLACE = "replace"
-    UPSERT = "upsert"
-
-
-# Rows to store. Given as a function, they are computed alongside the run's other tables.
-Rows = DataFrame | Callable[[], DataFrame]
-
-
-@dataclass(frozen=True)
-class Write:
-    """Rows that a run is about to store."""
-
-    mode: Mode
-    rows: Rows
-    keys: Sequence[str] = ()
-
-
-Writes = Mapping[str, Write]
-
-
-def append(rows: Rows) -> Write:
-    """Add `rows` to a table."""
-    return Write(Mode.APPEND, rows)
-
-
-def replace(rows: Rows) -> Write:
-    """Make `rows` the whole of a table."""
-    return Write(Mode.REPLACE, rows)
-
-
-@dataclass(frozen=True)
-class Part:
-    """A Parquet folder that belongs to a table, with its schema as DDL."""
-
-    mode: Mode
-    path: str
-    schema: str
-    keys: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class Run:
-    """The receipt of a finished run."""
-
-    number: int
-    name: str
-    source: str
-    settings: dict[str, str]
-    parts: dict[str, Part]
-
-
 class Warehouse:
     """Reads the tables in `source` and stores changes to them in `output`.
 
@@ -97,38 +28,37 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source: str, output: str | None = None):
         self.spark = spark
-        self.source = str(Location(spark, source))
-        continues = (Location(spark, source) / "_runs").exists()
+        given = Location(spark, source)
+        continues = (given / runs.RECORDS).exists()
         self._output = output or (source if continues else None)
-        if continues and str(self.output) != self.source:
+        finished = runs.finished_runs(self.output) if self._output else []
+        self._runs = {run.name: run for run in finished}
+        self.source = finished[0].source if finished else str(given)
+        if continues and str(self.output) != str(given):
             raise ValueError(f"{source} holds earlier runs, so it is its own output folder.")
-        self._runs = self._finished_runs() if self._output else {}
-        if self._runs:
-            opening = next(iter(self._runs.values())).source
-            if not continues and opening != self.source:
-                raise ValueError(f"{output} continues the tables in {opening}, not {source}.")
-            self.source = opening
-
-    @property
+        if not continues and self.source != str(given):
+            raise ValueError(f"{output} continues the tables in {self.source}, not {source}.")
+
+    @cached_property
     def output(self) -> Location:
-        self._output = self._output or scratch_folder(self.spark)
-        return Location(self.spark, self._output)
+        """The folder that runs write to."""
+        return Location(self.spark, self._output or scratch_folder(self.spark))
 
-    def feed_location(self, feed: Table, path: str | None = None) -> Location:
-        """Where a feed lies: at `path`, or else beside the opening tables."""
-        return Location(self.spark, path or self._opening(feed).path)
+    def opening_path(self, table: Table) -> str:
+        """Where `table` lies among the opening files."""
+        return f"{self.source}/{table.name}.parquet"
 
     def feed(self, feed: Table, path: str | None = None) -> DataFrame:
-        """A feed as delivered, copies included, with its declared schema."""
-        return self.spark.read.schema(feed.schema).parquet(path or self._opening(feed).path)
+        """A feed as delivered at `path` or among the opening files, with its declared schema."""
+        return self.spark.read.schema(feed.schema).parquet(path or self.opening_path(feed))
 
     def table(
         self, table: Table, *, before: Run | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        """A table as it stands now, or as it stood `before` a run.
+        """A table with its declared columns, as it stands now or as it stood `before` a run.
 
-        `matching` holds values of key columns. Only their rows are returned, and they
-        are picked out before any upserts are merged.
+        `matching` holds values of key columns. Only their rows are returned, and they are picked
+        out before any upserts are merged.
         """
         parts = self._current_parts(table, before)
 
@@ -148,23 +78,23 @@ class Warehouse:
         """Several tables as they stand now."""
         return [self.table(table) for table in tables]
 
-    def written(self, name: str, *runs: Run) -> DataFrame:
-        """The rows that `runs` wrote to a table, or else all that jobs have made of it."""
-        if runs:
-            return self._read(self._written_parts(name, runs))
+    def written(self, name: str, *by: Run) -> DataFrame:
+        """The rows written to a table `by` some runs, or else all that jobs have made of it."""
+        if by:
+            return self._read([run.parts[name] for run in by if name in run.parts])
         return self.table(self.describe(name))
 
+    def was_written(self, name: str) -> bool:
+        """Whether any run has written to a table."""
+        return any(name in run.parts for run in self._runs.values())
+
     def describe(self, name: str) -> Table:
         """The columns of a table that jobs have written, for reading it by name."""
-        parts = self._written_parts(name)
-        if not parts:
-            raise ValueError(f"No run has written a table named {name}.")
-        schema = StructType.fromDDL(parts[-1].schema)
-        return memory(name, **{field.name: field.dataType for field in schema})
-
-    def runs_of(self, job: str) -> list[Run]:
-        """The finished runs that are named `<job>/...`."""
-        return [run for name, run in self._runs.items() if name.startswith(f"{job}/")]
+        for run in reversed(self._runs.values()):
+            if name in run.parts:
+                schema = StructType.fromDDL(run.parts[name].schema)
+                return memory(name, **{field.name: field.dataType for field in schema})
+        raise ValueError(f"No run has written a table named {name}.")
 
     def highest_id(self, table: Table, *, before: Run | None = None) -> int:
         """The id after which new rows of a table are numbered, zero if it is empty."""
@@ -183,19 +113,20 @@ class Warehouse:
         pending = sum(part.mode == Mode.UPSERT for part in self._current_parts(table))
         if pending < MAX_PENDING_UPSERTS:
             return Write(Mode.UPSERT, rows, keys)
-        return replace(_overlay(self.table(table), [rows.select(*table.columns)], keys))
+        return runs.replace(_overlay(self.table(table), [rows.select(*table.columns)], keys))
 
     def run_once(self, name: str, work: Callable[[], Writes], **settings: object) -> Run:
         """Store what `work` returns, all tables or none, unless the run `name` has finished.
 
-        `settings` describe the run's input. Repeating a run with other settings is refused, as
-        its earlier result would otherwise pass for a new one.
+        Repeating a run with other `settings` is refused, as its earlier result would otherwise
+        pass for a new one.
         """
         described = {key: str(value) for key, value in settings.items()}
         if name not in self._runs:
             number = len(self._runs) + 1
-            run = Run(number, name, self.source, described, self._store(number, work()))
-            (self.output / f"_runs/{number:06d}.json").create_json(asdict(run))
+            parts = runs.write_parts(self.spark, str(self.output), number, work())
+            run = Run(number, name, self.source, described, parts)
+            runs.finish(self.output, run)
             self._runs[name] = run
         run = self._runs[name]
         if run.settings != described:
@@ -203,68 +134,26 @@ class Warehouse:
         return run
 
     def run_anew(self, job: str, work: Callable[[], Writes]) -> Run:
-        """Store what `work` returns even if `job` has run before; for work that only replaces."""
+        """Store what `work` returns even if `job` has run before, which must then do no harm."""
         return self.run_once(f"{job}/{len(self._runs) + 1}", work)
 
-    def apply_feeds(
-        self,
-        job: str,
-        feeds: Mapping[Table, str | None],
-        work: Callable[..., Writes],
-        **settings: object,
-    ) -> Run:
-        """Have `job` apply a delivery of each feed exactly once; `work` gets their rows.
-
-        A delivery is known by its path, so new rows need a new path.
-        """
-        locations = {feed: self.feed_location(feed, path) for feed, path in feeds.items()}
-        name = f"{job}/{' and '.join(map(str, locations.values()))}"
-        for feed, location in locations.items():
-            earlier = self.run_with(job, feed, str(location))
-            if earlier and earlier.name != name:
-                raise ValueError(f"{location} has already been applied by {earlier.name}.")
-            settings |= {feed.name: location, f"{feed.name}_bytes": location.size()}
-        return self.run_once(
-            name, lambda: work(*(self.feed(feed, path) for feed, path in feeds.items())), **settings
-        )
-
-    def run_with(self, job: str, feed: Table, path: str | None) -> Run | None:
-        """The run in which `job` applied a delivery, if it has."""
-        location = str(self.feed_location(feed, path))
-        return next((r for r in self.runs_of(job) if r.settings.get(feed.name) == location), None)
-
-    def compact(self, table: Table) -> Run:
-        """Write a table whole into one folder, sorted by its key; its rows do not change."""
-        whole = replace(self.table(table).orderBy(table.key))
-        return self.run_anew("compact", lambda: {table.name: whole})
-
-    def _finished_runs(self) -> dict[str, Run]:
-        folder = self.output / "_runs"
-        runs = []
-        for file_name in folder.names():
-            receipt = (folder / file_name).read_json()
-            parts = {table: Part(**part) for table, part in receipt.pop("parts").items()}
-            runs.append(Run(**receipt, parts=parts))
-        return {run.name: run for run in sorted(runs, key=lambda run: run.number)}
-
-    def _opening(self, table: Table) -> Part:
-        return Part(Mode.REPLACE, f"{self.source}/{table.name}.parquet", _ddl(table.schema))
-
-    def _written_parts(self, name: str, runs: Sequence[Run] | None = None) -> list[Part]:
-        chosen = self._runs.values() if runs is None else runs
-        return [run.parts[name] for run in chosen if name in run.parts]
+    def runs_of(self, job: str) -> list[Run]:
+        """The finished runs that are named `<job>/...`, oldest first."""
+        return [run for name, run in self._runs.items() if name.startswith(f"{job}/")]
 
     def _current_parts(self, table: Table, before: Run | None = None) -> list[Part]:
-        runs = [run for run in self._runs.values() if not before or run.number < before.number]
-        parts = self._written_parts(table.name, runs)
+        earlier = (run for run in self._runs.values() if not before or run.number < before.number)
+        parts = [run.parts[table.name] for run in earlier if table.name in run.parts]
         wholes = [index for index, part in enumerate(parts) if part.mode == Mode.REPLACE]
         if wholes:
             return parts[wholes[-1] :]
-        if table.may_start_empty and not self.feed_location(table).exists():
+        opening = self.opening_path(table)
+        if table.may_start_empty and not Location(self.spark, opening).exists():
             return parts
-        return [self._opening(table), *parts]
+        return [Part(Mode.REPLACE, opening, runs.as_ddl(table.schema)), *parts]
 
     def _read(self, parts: list[Part], columns: Sequence[str] = ("*",)) -> DataFrame:
+        """One scan per schema, since a job may have widened a quantity to bigint."""
         paths: dict[str, list[str]] = {}
         for part in parts:
             paths.setdefault(part.schema, []).append(part.path)
@@ -274,24 +163,6 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, scans)
 
-    def _store(self, number: int, writes: Writes) -> dict[str, Part]:
-        """Write the tables side by side, so that small ones do not leave the cluster idle."""
-        folder_name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        output = str(self.output)
-
-        def store(name: str, write: Write) -> Part:
-            path = f"{output}/{name}/{folder_name}"
-            rows = write.rows if isinstance(write.rows, DataFrame) else write.rows()
-            rows.write.parquet(path)
-            return Part(write.mode, path, _ddl(rows.schema), write.keys)
-
-        with ThreadPoolExecutor() as pool:
-            pending = {
-                name: pool.submit(inheritable_thread_target(self.spark)(store), name, write)
-                for name, write in writes.items()
-            }
-            return {name: future.result() for name, future in pending.items()}
-
 
 def read(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
     """Tables and feeds of the warehouse in `source`, with their declared schemas."""
@@ -310,7 +181,3 @@ def _overlay(settled: DataFrame, upserts: list[DataFrame], keys: Sequence[str])
     newest = F.max_by(F.struct(*settled.columns), "_version").alias("newest")
     untouched = lookup(settled, changed.select(*keys), keys, "left_anti")
     return untouched.unionByName(changed.groupBy(*keys).agg(newest).select("newest.*"))
-
-
-def _ddl(schema: StructType) -> str:
-    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

@@ -1,6 +1,7 @@
 """Streams that decide who hears about an alert, and when."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,20 @@ from pyspark.sql import functions as F
 from stockwarden.functions.clock import micros, micros_between
 from stockwarden.operators import notifications
 from stockwarden.operators.notifications import TOPIC
+from stockwarden.operators.rows import stack
 from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
-from stockwarden.sources.schemas import ALERT_RESOLUTIONS, ALERTS, BIGINT, TEXT, TIMESTAMP, memory
-from stockwarden.sources.warehouse import Warehouse, Writes, append, replace
+from stockwarden.sources.runs import Writes, append, replace
+from stockwarden.sources.schemas import (
+    ALERT_RESOLUTIONS,
+    ALERTS,
+    BIGINT,
+    TEXT,
+    TIMESTAMP,
+    Table,
+    memory,
+)
+from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 
 NOTIFICATIONS = "notifications"
@@ -78,37 +89,7 @@ def stream_alert_escalation(
     wait, max_delay = timedelta(wait_days), timedelta(max_delay_days)
 
     def prepare(alerts: DataFrame, calls: DataFrame) -> DataFrame:
-        urgent = notifications.awaiting_answer(alerts)
-        return urgent.unionByName(calls.select(*WAITING_CALLS.columns), allowMissingColumns=True)
-
-    def step(delivery: DataFrame) -> Writes:
-        is_call = F.col("seq").isNotNull()
-        arrivals = {
-            WAITING_ALERTS: delivery.where(~is_call),
-            WAITING_CALLS: delivery.where(is_call),
-            STREAM_CLOCKS: delivery,
-        }
-        alerts, calls, times = (
-            warehouse.table(table).unionByName(rows.select(*table.columns))
-            for table, rows in arrivals.items()
-        )
-        clocks = materialize(times.agg(*(F.max(name).alias(name) for name in times.columns)))
-
-        def is_behind(instant: str, by: timedelta, clock: str) -> Column:
-            lag = micros_between(instant, clocks.select(clock).scalar())
-            return (lag > micros(by)).eqNullSafe(True)
-
-        is_due = is_behind("created_at", wait + max_delay, "event_ts")
-        waiting = alerts.where(~is_due)
-        # A call is kept while its alert is waiting, or could still arrive.
-        claimed = lookup(calls.distinct(), waiting.select("alert_id", "created_at"), "alert_id")
-        is_needed = F.col("created_at").isNotNull() | ~is_behind("event_ts", max_delay, "created_at")
-        return {
-            ESCALATIONS: append(notifications.escalations(alerts.where(is_due), calls, wait)),
-            WAITING_ALERTS.name: replace(waiting),
-            WAITING_CALLS.name: replace(claimed.where(is_needed).drop("created_at")),
-            STREAM_CLOCKS.name: replace(clocks),
-        }
+        return stack(notifications.awaiting_answer(alerts), calls.select(*WAITING_CALLS.columns))
 
     def run_out() -> Writes:
         alerts, calls = warehouse.tables(WAITING_ALERTS, WAITING_CALLS)
@@ -116,7 +97,39 @@ def stream_alert_escalation(
         return {ESCALATIONS: append(outcomes), WAITING_ALERTS.name: replace(alerts.limit(0))}
 
     feeds = {ALERTS: "created_at", ALERT_RESOLUTIONS: "event_ts"}
+    step = partial(_decide_due, warehouse, wait, max_delay)
     follow(warehouse, ESCALATIONS, feeds, step, options, prepare)
     if ended or options.inbox is None:
         warehouse.run_anew("end_of_waits", run_out)
     return warehouse.written(ESCALATIONS)
+
+
+def _decide_due(
+    warehouse: Warehouse, wait: timedelta, max_delay: timedelta, delivery: DataFrame
+) -> Writes:
+    """Take in new alerts and calls, and settle the alerts for which no more calls can come."""
+
+    def known_and(table: Table, arrived: DataFrame) -> DataFrame:
+        return warehouse.table(table).unionByName(arrived.select(*table.columns))
+
+    is_call = F.col("seq").isNotNull()
+    alerts = known_and(WAITING_ALERTS, delivery.where(~is_call))
+    calls = known_and(WAITING_CALLS, delivery.where(is_call)).distinct()
+    latest = (F.max(name).alias(name) for name in STREAM_CLOCKS.columns)
+    clocks = materialize(known_and(STREAM_CLOCKS, delivery).agg(*latest))
+
+    def is_behind(instant: str, clock: str, by: timedelta) -> Column:
+        lag = micros_between(instant, clocks.select(clock).scalar())
+        return (lag > micros(by)).eqNullSafe(True)
+
+    is_due = is_behind("created_at", clock="event_ts", by=wait + max_delay)
+    waiting = alerts.where(~is_due)
+    alert_may_come = ~is_behind("event_ts", clock="created_at", by=max_delay)
+    claimed = lookup(calls, waiting.select("alert_id", "created_at"), "alert_id")
+    needed = claimed.where(F.col("created_at").isNotNull() | alert_may_come).drop("created_at")
+    return {
+        ESCALATIONS: append(notifications.escalations(alerts.where(is_due), calls, wait)),
+        WAITING_ALERTS.name: replace(waiting),
+        WAITING_CALLS.name: replace(needed),
+        STREAM_CLOCKS.name: replace(clocks),
+    }

@@ -5,37 +5,28 @@ from pyspark.sql import functions as F
 
 from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
+from stockwarden.sources.runs import Writes, append
 from stockwarden.sources.schemas import BIGINT, Table, memory
-from stockwarden.sources.warehouse import Warehouse, Writes, append
+from stockwarden.sources.warehouse import Warehouse
+
+_SALTS = 1024
 
 
 def without_recent_copies(changes: DataFrame, max_delay: str) -> DataFrame:
     """Pass each change of a stream once, for feeds that arrive within `max_delay` of being sent.
 
-    Streaming deduplication does not combine rows before its shuffle. Doing it per input partition
-    first keeps a flood of copies of one change from all going to the same task.
+    Streaming deduplication does not combine rows before its shuffle. A salted first pass keeps
+    a flood of copies of one change from all going to the same task.
     """
     return (
-        changes.withWatermark("sent_at", max_delay)
-        .withColumn("_partition", F.spark_partition_id())
-        .dropDuplicatesWithinWatermark(["seq", "_partition"])
-        .drop("_partition")
+        changes.withColumn("_salt", F.col("_metadata.row_index") % _SALTS)
+        .withWatermark("sent_at", max_delay)
+        .dropDuplicatesWithinWatermark(["seq", "_salt"])
+        .drop("_salt")
         .dropDuplicatesWithinWatermark(["seq"])
     )
 
 
-def not_yet_written(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """The `rows` whose `seq` the table `name` does not have, however late their change came.
-
-    The table is its own memory, so no state grows with the stream. Only the range of `seq` in
-    question is read, which Parquet's statistics narrow down to the latest files.
-    """
-    rows = materialize(rows)
-    lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-    known = warehouse.table(memory(name, seq=BIGINT)).where(F.col("seq").between(lowest, highest))
-    return rows.join(known, "seq", "left_anti")
-
-
 def progress_table(job: str, key: str) -> Table:
     """The table in which `job` keeps the `last_seq` that it applied for each `key`."""
     return memory(f"{job}_progress", **{key: BIGINT}, last_seq=BIGINT)

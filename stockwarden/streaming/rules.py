@@ -1,4 +1,8 @@
-"""Streams in which each change speaks for itself, so the order of arrival does not matter."""
+"""Streams in which each change speaks for itself, so the order of arrival does not matter.
+
+Alerts and ledger entries keep the `seq` of their change. The output is therefore its own memory
+of what has been seen, and a copy is recognized however late it comes.
+"""
 
 from datetime import timedelta
 
@@ -11,6 +15,8 @@ from stockwarden.operators import ledger, stock_levels, write_alerts
 from stockwarden.operators.write_alerts import REPORT_COLUMNS, WriteRule
 from stockwarden.scale.joins import keys_of
 from stockwarden.session import materialize
+from stockwarden.sources.deliveries import without_known
+from stockwarden.sources.runs import Writes, append
 from stockwarden.sources.schemas import (
     BIGINT,
     PRODUCTS,
@@ -21,8 +27,8 @@ from stockwarden.sources.schemas import (
     Table,
     memory,
 )
-from stockwarden.sources.warehouse import Warehouse, Writes, append
-from stockwarden.streaming.progress import not_yet_written, without_recent_copies
+from stockwarden.sources.warehouse import Warehouse
+from stockwarden.streaming.progress import without_recent_copies
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 
 HOURLY_MOVEMENTS = memory(
@@ -67,8 +73,9 @@ def _alert_on(
         return changes.where(any_of(rule.screen for rule in rules))
 
     def step(changes: DataFrame) -> Writes:
-        raised = write_alerts.raise_alerts(changes, rules, *warehouse.tables(*details))
-        return {job: append(not_yet_written(warehouse, job, raised.select(*REPORT_COLUMNS)))}
+        fresh = without_known(warehouse, job, changes)
+        raised = write_alerts.raise_alerts(fresh, rules, *warehouse.tables(*details))
+        return {job: append(raised.select(*REPORT_COLUMNS))}
 
     follow(warehouse, job, _AS_SENT, step, options, prepare)
     return warehouse.written(job)
@@ -84,8 +91,8 @@ def stream_movement_ledger(
         return changes.where(is_booked())
 
     def step(changes: DataFrame) -> Writes:
-        entries = not_yet_written(warehouse, LEDGER_ENTRIES, ledger.book_changes(changes))
-        return {LEDGER_ENTRIES: append(entries)}
+        fresh = without_known(warehouse, LEDGER_ENTRIES, changes)
+        return {LEDGER_ENTRIES: append(ledger.book_changes(fresh))}
 
     follow(warehouse, LEDGER_ENTRIES, _AS_SENT, step, options, prepare)
     return warehouse.written(LEDGER_ENTRIES)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stockwarden.session import materialize
 from stockwarden.sources.files import Location
+from stockwarden.sources.runs import Writes
 from stockwarden.sources.schemas import Table
-from stockwarden.sources.warehouse import Warehouse, Writes, no_rows
+from stockwarden.sources.warehouse import Warehouse, no_rows
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.functions.changes import is_pick, new_available, worth_moved
+from stockwarden.functions.changes import IMAGE_NAMES, is_pick, new_available, worth_moved
 from stockwarden.operators import change_feed, fifo, ledger, stock_levels, updates, write_alerts
 from stockwarden.operators.position import live_totals, with_live_totals
 from stockwarden.operators.rows import with_available
 from stockwarden.scale.joins import keys_of
 from stockwarden.session import materialize
+from stockwarden.sources.runs import Writes, append, replace
 from stockwarden.sources.schemas import (
     ALERTS,
     BIGINT,
@@ -20,7 +21,7 @@ from stockwarden.sources.schemas import (
     STOCK_UPDATES,
     memory,
 )
-from stockwarden.sources.warehouse import Warehouse, Writes, append, replace
+from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.progress import admit, progress_table
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 
@@ -69,7 +70,9 @@ def _activity(warehouse: Warehouse, job: str) -> DataFrame:
     runs = warehouse.runs_of(job)
     entries = warehouse.written(STOCK_LEDGER.name, *runs)
     booked = entries.groupBy("product_id").agg(F.count("*").alias("ledger_rows"))
-    by_type = (F.count_if(F.col("alert_type") == kind).alias(n) for n, kind in _ALERT_COUNTS.items())
+    by_type = (
+        F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in _ALERT_COUNTS.items()
+    )
     raised = warehouse.written(ALERTS.name, *runs).groupBy("product_id").agg(*by_type)
     return (
         with_live_totals(*warehouse.tables(progress_table(job, "product_id"), INVENTORY))
@@ -119,9 +122,7 @@ def stream_inventory_upsert(
 
     follow(warehouse, job, {STOCK_CHANGES: "sent_at"}, step, options)
     inventory, applied = warehouse.tables(INVENTORY, progress_table(job, "inventory_id"))
-    levels = inventory.select(
-        "inventory_id", "product_id", "quantity", "reserved_quantity", "status", "last_physical_count"
-    )
+    levels = inventory.select("inventory_id", "product_id", *IMAGE_NAMES)
     return with_available(levels).join(applied, "inventory_id", "left")
 
 
@@ -176,7 +177,7 @@ def stream_reorder_crossings(
         moved = changes.groupBy("product_id").agg(F.sum(worth_moved()).alias("moved"))
         known = warehouse.table(PRODUCT_TOTALS, matching=keys_of(changes, "product_id"))
         before = materialize(moved.join(known, "product_id", "left").fillna({"available": 0}))
-        after = before.select("product_id", (F.col("available") + F.col("moved")).alias("available"))
+        after = before.withColumn("available", F.col("available") + F.col("moved")).drop("moved")
         thresholds = warehouse.table(REORDER_POINTS).select("product_id", "reorder_point")
         opening = before.drop("moved").join(thresholds, "product_id")
         return {

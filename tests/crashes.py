@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: its rows are written, but the run has no receipt yet."""
+"""Stopping a job at the worst moment: its rows are written, but the run has no record yet."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,10 +13,10 @@ def crash_in_run(number: int) -> Iterator[None]:
     """Expect the job in the block to die just before it finishes run `number`."""
     create_json = Location.create_json
 
-    def create_or_crash(location: Location, receipt: dict) -> None:
-        if receipt["number"] == number:
+    def create_or_crash(location: Location, record: dict) -> None:
+        if record["number"] == number:
             raise OSError("simulated crash")
-        create_json(location, receipt)
+        create_json(location, record)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Location, "create_json", create_or_crash)

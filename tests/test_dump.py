@@ -17,7 +17,7 @@ from stockwarden.plans.upkeep import show_table
 from stockwarden.sources.schemas import BOOLEAN, DATE, INT, INVENTORY, STORED_TABLES, TIMESTAMP
 from tests.tables import NOON, values, write_warehouse
 
-PRODUCT = {"product_id": 1, "sku": "a", "product_name": "Fan", "category": "filter", "unit_price": 2}
+PRODUCT = {"product_id": 1, "sku": "a", "product_name": "A", "category": "filter", "unit_price": 2}
 BATCH = {
     "inventory_id": 1,
     "product_id": 1,
@@ -131,8 +131,8 @@ def test_every_kind_of_violation_in_stored_tables_is_found(spark, tmp_path):
         inventory=[{"quantity": None}, {"product_id": 9}],
         stock_ledger=[{"transaction_id": 4, "inventory_id": 9}, {"transaction_id": 4}],
     )
-    found = values(check_stored_tables(spark, source), "table_name", "row_key", "rule", "column_name")
-    assert found == [
+    found = check_stored_tables(spark, source)
+    assert values(found, "table_name", "row_key", "rule", "column_name") == [
         ("inventory", 1, "REQUIRED", "quantity"),
         ("inventory", 2, "ORPHAN", "product_id"),
         ("products", 1, "DUPLICATE", "sku"),
@@ -152,4 +152,5 @@ def test_an_omitted_value_takes_its_default_but_a_null_stays_null(spark):
 
     partial = batches.select("quantity", "reserved_quantity")
     completed = with_defaults(partial, INVENTORY, F.lit(NOON))
-    assert values(completed, "reserved_quantity", "status") == [(None, "AVAILABLE"), (0, "AVAILABLE")]
+    assert values(completed, "reserved_quantity") == [None, 0]
+    assert values(completed, "status") == ["AVAILABLE", "AVAILABLE"]

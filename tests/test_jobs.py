@@ -14,8 +14,15 @@ from stockwarden.plans.movements.captured import change_alerts, merge_change_fee
 from stockwarden.plans.movements.queued import apply_stock_updates, receive_batches
 from stockwarden.plans.stock.jobs import daily_health_check, write_off_expired_batches
 from stockwarden.plans.upkeep import compact_table, show_table
-from stockwarden.sources.schemas import ALERTS, INVENTORY, STOCK_LEDGER, STORED_TABLES
-from stockwarden.sources.warehouse import Warehouse, read
+from stockwarden.sources import runs
+from stockwarden.sources.schemas import (
+    ALERTS,
+    INVENTORY,
+    STOCK_LEDGER,
+    STOCK_UPDATES,
+    STORED_TABLES,
+)
+from stockwarden.sources.warehouse import read
 from tests.compare import assert_matches_sql, assert_same_table
 from tests.crashes import crash_in_run
 from tests.tables import TODAY, values, write_warehouse
@@ -44,7 +51,7 @@ def test_repeating_a_job_gives_its_result_again_and_writes_nothing(
     spark, small, output, name, monkeypatch
 ):
     first = COMMANDS[name](spark, small, output).toArrow()
-    monkeypatch.setattr(Warehouse, "_store", lambda *_: pytest.fail("wrote again"))
+    monkeypatch.setattr(runs, "write_parts", lambda *_: pytest.fail("wrote again"))
     assert_same_table(COMMANDS[name](spark, small, output).toArrow(), first)
 
 
@@ -60,8 +67,17 @@ def test_a_close_that_crashes_in_every_stage_ends_like_an_undisturbed_one(spark,
     for table, got, wanted in pairs:
         assert_same_table(got, wanted)
         assert len(got[table.key].unique()) == got.num_rows
-    with pytest.raises(ValueError, match="already been applied"):
-        receive_batches(spark, bumpy)
+    assert receive_batches(spark, bumpy).isEmpty()
+
+
+def test_consecutive_overlapping_deliveries_give_the_stock_of_one(spark, awkward, tmp_path, output):
+    (queued,) = read(spark, awkward, STOCK_UPDATES)
+    folder = str(tmp_path / "updates")
+    for delivery in (queued.where("seq < 20"), queued.where("seq > -20")):
+        delivery.write.mode("append").parquet(folder)
+        in_steps = apply_stock_updates(spark, awkward, output, updates=folder)
+    at_once = apply_stock_updates(spark, awkward)
+    assert_same_table(*(stock.drop("ledger_rows").toArrow() for stock in (in_steps, at_once)))
 
 
 def test_each_day_adds_open_alerts_after_the_unchanged_stored_ones(spark, small, output):
@@ -104,7 +120,9 @@ def test_an_update_writes_its_batches_one_by_one(spark, tmp_path, output):
 
 def test_good_receipts_become_live_batches_and_the_others_are_set_aside(spark, tmp_path, output):
     receipts = [{"quantity": None}, {"batch_number": "b" * 51}, {"product_id": 9}, {}]
-    source = write_warehouse(tmp_path / "in", products=[{}], inventory=[{}], batch_receipts=receipts)
+    source = write_warehouse(
+        tmp_path / "opening", products=[{}], inventory=[{}], batch_receipts=receipts
+    )
     receive_batches(spark, source, output)
     (inventory,) = read(spark, output, INVENTORY)
     new = inventory.where("inventory_id = 2 AND created_at = updated_at")

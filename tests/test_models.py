@@ -28,7 +28,8 @@ def test_the_forecast_beats_both_baselines(spark, large, output):
     errors = dict(show_table(spark, output, table="demand_forecast_report").collect())
     assert np.isfinite(result.forecast_units).all() and (result.forecast_units >= 0).all()
     assert set(result.groupby("product_id").size()) == {3}
-    assert errors["forecast"] == pytest.approx(sum(abs(result.forecast_units - result.actual_units)))
+    misses = abs(result.forecast_units - result.actual_units)
+    assert errors["forecast"] == pytest.approx(misses.sum())
     assert errors["forecast"] < 0.95 * min(errors["last_quarter"], errors["last_year"])
 
 
@@ -49,7 +50,7 @@ def test_seasonality_is_recognized_in_a_year_the_model_has_not_seen(spark, large
     assert set(result.predicted_seasonality) == set(SEASONALITIES)
     assert result.sale_count.min() == 24 and result.confidence.between(1 / 3, 1).all()
     report = show_table(spark, output, table="seasonality_report")
-    assert dict(values(report, "stored_seasonality", "agreement"))["ALL"] == pytest.approx(agreement)
+    assert report.where("stored_seasonality = 'ALL'").first().agreement == pytest.approx(agreement)
 
 
 @pytest.mark.parametrize("size", ["medium", "large"])
@@ -75,8 +76,9 @@ def test_slow_alerts_are_foreseen_by_a_model_that_can_be_loaded_again(spark, med
     assert report.area_under_roc == pytest.approx(area)
 
     alerts, products = read(spark, medium, ALERTS, PRODUCTS)
-    fresh = alerts.join(scored, "alert_id", "semi").drop("is_resolved", "resolved_at", "resolved_by")
-    again = slow_alerts.score(predictions.saved_model(spark, output, "slow_alerts"), fresh, products)
+    unresolved = alerts.drop("is_resolved", "resolved_at", "resolved_by")
+    model = predictions.saved_model(spark, output, "slow_alerts")
+    again = slow_alerts.score(model, unresolved.join(scored, "alert_id", "semi"), products)
     columns = ["alert_id", "slow_probability"]
     assert_same_table(again.select(columns).toArrow(), scored.select(columns).toArrow())
 

@@ -94,7 +94,8 @@ def test_late_changes_are_counted_in_their_hour_and_kept_apart(spark, deliver, o
     late = {"seq": 2, "new_quantity": 99, "sent_at": NOON + timedelta(hours=1, seconds=1)}
     deliver("stream_hourly_movements", STOCK_CHANGES, timely)
     hours = deliver("stream_hourly_movements", STOCK_CHANGES, timely, late)
-    assert values(hours, "timely_changes", "late_changes", "units_in", "units_out") == [(1, 1, 0, 6)]
+    assert values(hours, "timely_changes", "late_changes") == [(1, 1)]
+    assert values(hours, "units_in", "units_out") == [(0, 6)]
     assert values(show_table(spark, output, table="late_changes"), "seq") == [2]
 
 

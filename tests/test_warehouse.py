@@ -7,8 +7,9 @@ import pytest
 from stockwarden import session
 from stockwarden.sources import warehouse as storage
 from stockwarden.sources.archive import add_to_archive, read_archive
+from stockwarden.sources.runs import append, replace
 from stockwarden.sources.schemas import ALERTS, INVENTORY, PRODUCTS, STOCK_LEDGER
-from stockwarden.sources.warehouse import Warehouse, append, read, replace
+from stockwarden.sources.warehouse import Warehouse, read
 from tests.compare import assert_same_table
 from tests.crashes import crash_in_run
 from tests.tables import frame, values, write_table, write_warehouse
