@@ -12,14 +12,14 @@ def dense_series(events: DataFrame, by: Sequence[str], periods: int, balance_of:
     All other columns of `events` are flows, which are summed and are zero in a quiet period.
     The added `balance` accumulates the flow `balance_of`, including periods before the first.
 
-    Only periods with events are shuffled, at most `periods + 1` rows per key. Each is then
+    Only periods with events are shuffled, at most `periods + 2` rows per key. Each is then
     stretched over the quiet periods that follow it.
     """
     flows = [name for name in events.columns if name not in (*by, "period")]
     period, filled = F.col("period"), F.col("_filled")
     totals = (
-        events.where(period < periods)
-        .groupBy(*by, F.greatest(period, F.lit(-1)).alias("period"))
+        events.dropna(subset="period")
+        .groupBy(*by, F.least(F.greatest(period, F.lit(-1)), F.lit(periods)).alias("period"))
         .agg(*(F.sum(flow).alias(flow) for flow in flows))
     )
     timeline = Window.partitionBy(*by).orderBy(period)
@@ -27,12 +27,12 @@ def dense_series(events: DataFrame, by: Sequence[str], periods: int, balance_of:
         {
             "balance": F.sum(balance_of).over(timeline),
             "_first": F.when(F.row_number().over(timeline) == 1, -1).otherwise(period),
-            "_last": F.lead(period, default=periods).over(timeline) - 1,
+            "_last": F.lead(period, default=periods + 1).over(timeline) - 1,
         }
     )
     return (
         spans.withColumn("_filled", F.explode(F.sequence("_first", "_last")))
-        .where(filled >= 0)
+        .where(filled.between(0, periods - 1))
         .select(
             *by,
             filled.alias("period"),

@@ -118,11 +118,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             | {"product_id": product}
             for n, product in enumerate(draw.sample(range(55), size))
         ]
+    idle_stock = rows(schemas.INVENTORY, range(200, 215), product_id=[70, 71, 72])
+    ledger += [
+        {"transaction_id": 5000 + n, "product_id": 70 + n}
+        | {"created_at": MIDNIGHT - timedelta(180) - n * TICK}
+        for n in (0, 1)
+    ]
     thresholds = rows(schemas.REORDER_POINTS, [*range(-1, 11), 99], reorder_id=[0])
     return {
         "products": rows(schemas.PRODUCTS, [*range(-2, 12), 70, 71, 72]),
         "reorder_points": [{**row, "reorder_id": n} for n, row in enumerate(thresholds)],
-        "inventory": rows(schemas.INVENTORY, range(-2, 110)),
+        "inventory": rows(schemas.INVENTORY, range(-2, 110)) + idle_stock,
         "stock_ledger": ledger,
         "alerts": rows(
             schemas.ALERTS, draw.sample(range(-5, 260), 220), created_at=recent, resolved_at=recent

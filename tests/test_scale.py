@@ -91,6 +91,7 @@ def test_a_series_fills_quiet_periods_and_carries_in_earlier_ones(spark):
         ("b", 0, 0, 0),
         ("b", 1, 0, 0),
         ("b", 2, 4, 4),
+        *(("c", period, 0, 0) for period in range(3)),
     ]
 
 
