@@ -64,6 +64,54 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
 
+# A parameter means the same in every command that has it.
+_HELP = {
+    "output": "folder in which jobs store their effects",
+    "today": "the date to work on, as yyyy-mm-dd",
+    "day": "the day at whose start the inventory is wanted",
+    "first_day": "the first day of the period",
+    "first_month": "a day in the first month to forecast",
+    "score_from": "the day that ends training and starts checking",
+    "days": "length of the period",
+    "months": "length of the period",
+    "counts": "delivery of stock counts, if not the one in the source",
+    "receipts": "delivery of batch receipts, if not the one in the source",
+    "updates": "delivery of stock updates, if not the one in the source",
+    "changes": "delivery of captured changes, if not the one in the source",
+    "calls": "delivery of resolution calls, if not the one in the source",
+    "requests": "delivery of catalogue requests, if not the one in the source",
+    "delivery": "ledger rows to archive, if not the whole ledger",
+    "tolerance": "units by which a count may be off",
+    "expiry_days": "days ahead within which a batch is near expiry",
+    "sales_days": "past days that give the rate of sales",
+    "interval_days": "days after which a batch is due for a count",
+    "max_idle_days": "days without a sale after which stock is dead",
+    "service_factor": "standard deviations of demand that safety stock covers",
+    "smoothing": "weight of the newest sale day",
+    "min_shared": "orders that two products must share",
+    "min_share": "share of the ledger from which a product is sure to be listed",
+    "min_sales": "sales that a product needs to be judged",
+    "min_score": "score from which a movement is listed",
+    "one_in": "the share that is sampled or required, as one in this many",
+    "seed": "another seed draws another sample",
+    "segments": "number of segments",
+    "count": "number of alerts",
+    "ids": "width of the range of ids",
+    "label": "name under which this purge happens once",
+    "table": "name of the table",
+    "inbox": "folder with a subfolder per feed; without it the stored feed is replayed",
+    "progress": "folder for the stream's checkpoint, if not inside the output",
+    "deliveries": "number of deliveries in a replay",
+    "interval": "keep running and look for files this often, such as '1 minute'",
+    "max_bytes": "most input per micro-batch, such as '50g'",
+    "max_delay": "how far the feed may be out of order",
+    "max_delay_days": "how far either feed may be out of order",
+    "late_after_hours": "delay from which a change is late",
+    "quiet_hours": "least time between two notifications",
+    "wait_days": "time within which an alert must be answered",
+    "ended": "the feeds are over, so let all waits run out",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, then store its result or show the first rows."""
@@ -101,10 +149,11 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         elif parameter.default is not parameter.empty:
             kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
             reading = {"type": date.fromisoformat if kind is date else kind}
+            shown_default = "" if parameter.default is None else " (default: %(default)s)"
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
                 required=parameter.name == "output",
-                help=None if parameter.default is None else "default: %(default)s",
+                help=_HELP[parameter.name] + shown_default,
                 **({"action": "store_true"} if kind is bool else reading),
             )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.stock import or_zero
 from stockwarden.operators.rows import stack
 from stockwarden.scale.ordered import in_order, sum_before
+from stockwarden.session import materialize
 
 # Hashing needs no pass to list the categories, and copes with ones that training never saw.
 _HASH_BUCKETS = 4096
@@ -25,24 +26,17 @@ def fit(examples: DataFrame, features: Sequence[str], classes: int = 2) -> Pipel
     """
     label = F.col("label").cast("double").alias("label")
     prior = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
-    weighted = (
-        stack(examples.select(*features, label), prior.select(label))
-        .groupBy(*features, "label")
-        .agg(F.count("*").alias("weight"))
-        .persist()
+    labelled = stack(examples.select(*features, label), prior.select(label))
+    weighted = materialize(labelled.groupBy(*features, "label").agg(F.count("*").alias("weight")))
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=1 / weighted.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
-    try:
-        regression = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / weighted.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            maxIter=30,
-            tol=1e-4,
-        )
-        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
-        return Pipeline(stages=[hasher, regression]).fit(weighted)
-    finally:
-        weighted.unpersist()
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def with_chances(model: PipelineModel, rows: DataFrame) -> DataFrame:

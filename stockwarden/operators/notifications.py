@@ -26,6 +26,8 @@ def throttle(alerts: DataFrame, memory: DataFrame, quiet: timedelta) -> tuple[Da
     Each alert points to the one that would be notified next after it. The notifications are the
     chain of such pointers from where the memory leaves off.
     """
+    if quiet <= timedelta(0):
+        raise ValueError("The quiet period must be positive.")
     dated = alerts.where(F.col("created_at").isNotNull()).select(*TOPIC, "alert_id", "created_at")
     topics = dated.groupBy(*TOPIC).count().join(memory, list(TOPIC), "left")
     timeline = materialize(_timeline(dated, topics, quiet))
@@ -38,9 +40,7 @@ def throttle(alerts: DataFrame, memory: DataFrame, quiet: timedelta) -> tuple[Da
     remembered = topics.dropna(subset="notified_at").withColumn(
         "remaining", F.col("held") + F.col("count")
     )
-    history = notified.withColumnRenamed("created_at", "notified_at").unionByName(
-        remembered, allowMissingColumns=True
-    )
+    history = stack(notified.withColumnRenamed("created_at", "notified_at"), remembered)
     # A topic has at most one row per quiet period here.
     order = Window.partitionBy(*TOPIC).orderBy("notified_at")
     held_before = F.coalesce(F.lag("remaining").over(order) - F.col("remaining") - 1, F.lit(0))

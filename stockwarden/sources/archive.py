@@ -1,4 +1,6 @@
-"""The ledger archive: plain Parquet with one folder per month."""
+"""The ledger archive: plain Parquet with a folder per month, and in that one per delivery."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ UNDATED = "undated"
 
 def read_archive(spark: SparkSession, folder: str, *months: str) -> DataFrame:
     """The archived rows with their `ledger_month`; given `months`, only those folders are read."""
-    rows = spark.read.schema(STOCK_LEDGER.schema.add(MONTH, "string")).parquet(folder)
+    schema = STOCK_LEDGER.schema.add(MONTH, "string").add("delivery", "string")
+    rows = spark.read.schema(schema).parquet(folder).drop("delivery")
     return rows.where(F.col(MONTH).isin(*months)) if months else rows
 
 
@@ -28,5 +31,10 @@ def add_to_archive(delivery: DataFrame, folder: str) -> None:
     if archive.names():
         months = [month for (month,) in rows.select(MONTH).distinct().collect()]
         rows = rows.join(read_archive(spark, folder, *months), STOCK_LEDGER.key, "left_anti")
+    # Appending in place would also commit whatever a killed attempt had left behind.
+    name = uuid.uuid4().hex
+    draft = archive / f"_draft-{name}"
     # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-    rows.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(folder)
+    rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(str(draft))
+    for month_folder in draft.names():
+        (draft / month_folder).move_to(archive / f"{month_folder}/delivery={name}")

@@ -1,6 +1,5 @@
 """Small file operations on any file system that the session can reach."""
 
-import hashlib
 import json
 import uuid
 from typing import Any
@@ -32,12 +31,10 @@ class Location:
         self._files.mkdirs(self._path)
 
     def fingerprint(self) -> str:
-        """A short text that changes when this file, or any file in this folder, does."""
-        entries = sorted(
-            (entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
-            for entry in self._files.listStatus(self._path)
-        )
-        return hashlib.sha256(json.dumps(entries).encode()).hexdigest()[:16]
+        """A short text that changes when this file does, or this folder gains or loses one."""
+        content = self._files.getContentSummary(self._path)
+        changed = self._files.getFileStatus(self._path).getModificationTime()
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""

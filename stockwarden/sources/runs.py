@@ -107,7 +107,11 @@ def write_parts(spark: SparkSession, output: str, number: int, writes: Writes) -
 
 def finish(output: Location, run: Run) -> None:
     """Create the record of `run`. This fails if another writer has taken its number."""
-    (output / f"{RECORDS}/{run.number:06d}.json").create_json(asdict(run))
+    record = asdict(run)
+    # Paths are kept relative, so that the output folder can be moved.
+    for part in record["parts"].values():
+        part["path"] = part["path"].removeprefix(f"{output}/")
+    (output / f"{RECORDS}/{run.number:06d}.json").create_json(record)
 
 
 def finished_runs(output: Location) -> list[Run]:
@@ -115,6 +119,9 @@ def finished_runs(output: Location) -> list[Run]:
     runs = []
     for file_name in (output / RECORDS).names():
         record = (output / f"{RECORDS}/{file_name}").read_json()
-        parts = {table: Part(**part) for table, part in record.pop("parts").items()}
+        parts = {
+            table: Part(**{**part, "path": f"{output}/{part['path']}"})
+            for table, part in record.pop("parts").items()
+        }
         runs.append(Run(**record, parts=parts))
     return sorted(runs, key=lambda run: run.number)

@@ -29,6 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str, output: str | None = None):
         self.spark = spark
         given = Location(spark, source)
+        if not given.exists():
+            raise FileNotFoundError(f"There is no warehouse in {source}.")
         continues = (given / runs.RECORDS).exists()
         self._output = output or (source if continues else None)
         finished = runs.finished_runs(self.output) if self._output else []

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.changes import IMAGE_NAMES, is_pick, new_available, worth_moved
+from stockwarden.functions.stock import available
 from stockwarden.operators import change_feed, fifo, ledger, stock_levels, updates, write_alerts
 from stockwarden.operators.position import live_totals, with_live_totals
 from stockwarden.operators.rows import with_available
@@ -205,4 +206,5 @@ def _out_of_order_picks(warehouse: Warehouse, changes: DataFrame, batches: DataF
     """Judge picks against the changed `batches` and the other stock of the picked products."""
     picked = keys_of(changes.where(is_pick()), "product_id")
     idle = warehouse.table(INVENTORY, matching=picked).join(batches, "inventory_id", "left_anti")
-    return fifo.out_of_order_picks(changes, materialize(idle.unionByName(batches)))
+    stock = materialize(idle.unionByName(batches).where(available() > 0))
+    return fifo.out_of_order_picks(changes, stock, has_copies=False)

@@ -7,8 +7,10 @@ disagree with `seq`, references dangle, and one product has about a third of eve
 
 import json
 import random
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 from stockwarden.sources import schemas
 from stockwarden.sources.schemas import STORED_TABLES, Table
@@ -83,56 +85,18 @@ _CHOICES = {
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table and feed."""
     draw = random.Random(seed)
-
-    def moments(*days: int) -> list[datetime]:
-        return [MIDNIGHT + timedelta(day) + time for day in days for time in _TIMES_OF_DAY]
-
-    def rows(table: Table, keys: list[int], **special: list) -> list[dict]:
-        choices = {**_CHOICES, **special}
-        filled = {field.name for field in table.fields if field.required}
-        filled |= {*_NEVER_NULL_IN_FEEDS, "new_quantity"}
-        if table is schemas.STOCK_CHANGES:
-            filled |= {*_NEVER_NULL_IN_CHANGES}
-
-        def value(name: str) -> object:
-            if name not in filled and draw.random() < (0.7 if name.startswith("set_") else 0.1):
-                return None
-            return draw.choice(choices.get(name) or moments(-1, 0, 1, 2, 29, 30, 58, 59, 89, 90))
-
-        first, *others = table.columns
-        return [{first: key, **{name: value(name) for name in others}} for key in keys]
-
-    def feed(table: Table, count: int, spread: int, **special: list) -> list[dict]:
-        once = rows(table, draw.sample(range(-spread, spread), count), **special)
-        delivered = once + draw.choices(once, k=count // 5) + once[:1] * (count // 3)
-        return draw.sample(delivered, len(delivered))
-
-    past = moments(-800, -731, -500, -365, -200, -181, -180, -92, -90, -40, -28, -8, -7, -2, -1, 0)
-    recent = moments(-366, -365, -120, -31, -30, -29, -3, -2, -1, 0, 1)
-    ledger = rows(schemas.STOCK_LEDGER, range(0, 1200, 2), created_at=past)
-    ledger += [{**row, "transaction_id": 2001 + n} for n, row in enumerate(ledger[:5] * 3)]
-    ledger += [{**row, "transaction_id": -1 - n, "notes": "x"} for n, row in enumerate(ledger[:8])]
-    for order, size in enumerate((50, 45, 30, 25, 18, 3, 3, 2, 2)):
-        ledger += [
-            {"transaction_id": 3000 + order * 100 + n, "reference_number": f"BULK-{order}"}
-            | {"product_id": product}
-            for n, product in enumerate(draw.sample(range(55), size))
-        ]
+    rows, feed = partial(_rows, draw), partial(_feed, draw)
+    recent = _moments(-366, -365, -120, -31, -30, -29, -3, -2, -1, 0, 1)
+    alert_ids = draw.sample(range(-5, 260), 220)
+    alerts = rows(schemas.ALERTS, alert_ids, created_at=recent, resolved_at=recent)
     idle_stock = rows(schemas.INVENTORY, range(200, 215), product_id=[70, 71, 72])
-    ledger += [
-        {"transaction_id": 5000 + n, "product_id": 70 + n}
-        | {"created_at": MIDNIGHT - timedelta(180) - n * TICK}
-        for n in (0, 1)
-    ]
     thresholds = rows(schemas.REORDER_POINTS, [*range(-1, 11), 99], reorder_id=[0])
     return {
         "products": rows(schemas.PRODUCTS, [*range(-2, 12), 70, 71, 72]),
         "reorder_points": [{**row, "reorder_id": n} for n, row in enumerate(thresholds)],
         "inventory": rows(schemas.INVENTORY, range(-2, 110)) + idle_stock,
-        "stock_ledger": ledger,
-        "alerts": rows(
-            schemas.ALERTS, draw.sample(range(-5, 260), 220), created_at=recent, resolved_at=recent
-        ),
+        "stock_ledger": _ledger(draw),
+        "alerts": [*alerts, {"alert_id": 270, "alert_type": "NEW_THIS_YEAR"}],
         "stock_changes": feed(schemas.STOCK_CHANGES, 450, 2**40, op=["UPDATE"] * 5 + ["INSERT"]),
         "stock_updates": feed(schemas.STOCK_UPDATES, 200, 120),
         "batch_receipts": feed(
@@ -152,10 +116,57 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             shelf_life_months=[6],
             seasonality=["SUMMER", "summer"] * 3 + ["SPRING"],
         ),
-        "import_records": _dump(draw, rows),
+        "import_records": _dump(draw),
     }
 
 
+def _moments(*days: int) -> list[datetime]:
+    return [MIDNIGHT + timedelta(day) + time for day in days for time in _TIMES_OF_DAY]
+
+
+def _rows(draw: random.Random, table: Table, keys: Iterable[int], **special: list) -> list[dict]:
+    """A row per key, with values from `special` or else from the usual choices."""
+    choices = {**_CHOICES, **special}
+    this_quarter = _moments(-1, 0, 1, 2, 29, 30, 58, 59, 89, 90)
+    filled = {field.name for field in table.fields if field.required} | {*_NEVER_NULL_IN_FEEDS}
+    if table is schemas.STOCK_CHANGES:
+        filled |= {*_NEVER_NULL_IN_CHANGES, "new_quantity"}
+
+    def value(name: str) -> object:
+        if name not in filled and draw.random() < (0.7 if name.startswith("set_") else 0.1):
+            return None
+        return draw.choice(choices.get(name, this_quarter))
+
+    first, *others = table.columns
+    return [{first: key, **{name: value(name) for name in others}} for key in keys]
+
+
+def _feed(draw: random.Random, table: Table, size: int, spread: int, **special: list) -> list[dict]:
+    """Shuffled rows with keys on both sides of zero, some of them twice and one many times."""
+    once = _rows(draw, table, draw.sample(range(-spread, spread), size), **special)
+    delivered = once + draw.choices(once, k=size // 5) + once[:1] * (size // 3)
+    return draw.sample(delivered, len(delivered))
+
+
+def _ledger(draw: random.Random) -> list[dict]:
+    past = _moments(-800, -731, -500, -365, -200, -181, -180, -92, -90, -40, -28, -8, -7, -2, -1, 0)
+    entries = _rows(draw, schemas.STOCK_LEDGER, range(0, 1200, 2), created_at=past)
+    doubles = [{**row, "transaction_id": 2001 + n} for n, row in enumerate(entries[:5] * 3)]
+    similar = [{**row, "transaction_id": -1 - n, "notes": "x"} for n, row in enumerate(entries[:8])]
+    bulk_orders = [
+        {"transaction_id": 3000 + 100 * order + product, "product_id": product}
+        | {"reference_number": f"BULK-{order}"}
+        for order, size in enumerate((50, 45, 30, 25, 18, 3, 3, 2, 2))
+        for product in draw.sample(range(55), size)
+    ]
+    last_sales = [
+        {"transaction_id": 5000 + n, "product_id": 70 + n}
+        | {"created_at": MIDNIGHT - timedelta(180) - n * TICK}
+        for n in (0, 1)
+    ]
+    return entries + doubles + similar + bulk_orders + last_sales
+
+
 # Raw JSON for values that are wrong, or right in an unusual way, in some kinds of column.
 _ODD_VALUES = (
     *("null", '""', "true", '"TRUE"', "7", '"7"', '"007"', '" 7"', '"+7"', '"7\\n"', '"٧"', "7.5"),
@@ -165,12 +176,12 @@ _ODD_VALUES = (
 )
 
 
-def _dump(draw: random.Random, rows) -> list[dict]:
+def _dump(draw: random.Random) -> list[dict]:
     records = []
     for table in STORED_TABLES.values():
         ids = list(range(25))
         columns = dict.fromkeys(("product_id", "inventory_id", "reorder_id"), ids)
-        for row in rows(table, draw.choices(ids, k=70), **columns):
+        for row in _rows(draw, table, draw.choices(ids, k=70), **columns):
             cells = {name: json.dumps(value, default=_as_text) for name, value in row.items()}
             if draw.random() < 0.4:
                 cells[draw.choice(table.columns)] = draw.choice(_ODD_VALUES)

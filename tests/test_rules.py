@@ -5,8 +5,18 @@ from functools import partial
 
 import pytest
 
-from stockwarden.operators import counting, fifo, health, ledger, reorder, updates, write_alerts
+from stockwarden.operators import (
+    alert_queue,
+    counting,
+    fifo,
+    health,
+    ledger,
+    reorder,
+    updates,
+    write_alerts,
+)
 from stockwarden.sources.schemas import (
+    ALERTS,
     INVENTORY,
     PRODUCTS,
     REORDER_POINTS,
@@ -193,6 +203,13 @@ def test_the_review_scales_summer_products_only_and_halves_go_away_from_zero(row
     assert values(reviewed, "product_id", "reorder_point") == [(1, point), (2, -point), (3, 75)]
 
 
+def test_undated_alerts_are_the_oldest_and_the_higher_id_wins_a_tie(rows):
+    alerts = rows(ALERTS, {}, {}, {"created_at": None})
+    newest_first = values(alert_queue.most_recent(alerts, 10), "list_position", "alert_id")
+    assert newest_first == [(1, 2), (2, 1), (3, 3)]
+    assert values(alert_queue.latest_by_type(alerts), "alert_id") == [2]
+
+
 def test_reviews_compound_through_the_year(rows):
     tables = rows(REORDER_POINTS, {"reorder_point": 100}), rows(PRODUCTS, {"seasonality": "SUMMER"})
     year = reorder.projected_reviews(*tables, rows(INVENTORY), TODAY, 12)

@@ -7,6 +7,7 @@ import pytest
 from stockwarden import session
 from stockwarden.sources import warehouse as storage
 from stockwarden.sources.archive import add_to_archive, read_archive
+from stockwarden.sources.files import Location
 from stockwarden.sources.runs import append, replace
 from stockwarden.sources.schemas import ALERTS, INVENTORY, PRODUCTS, STOCK_LEDGER
 from stockwarden.sources.warehouse import Warehouse, read
@@ -53,7 +54,12 @@ def test_an_old_result_never_passes_for_that_of_other_input(spark, source, outpu
     with pytest.raises(ValueError, match="already run"):
         Warehouse(spark, source, output).run_once("job/1", dict, tolerance=6)
     with pytest.raises(ValueError, match="continues the tables"):
-        Warehouse(spark, str(tmp_path / "elsewhere"), output)
+        Warehouse(spark, write_warehouse(tmp_path / "elsewhere"), output)
+
+
+def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read(spark, str(tmp_path / "nowhere"), STOCK_LEDGER)
 
 
 def test_upserts_replace_by_key_and_are_folded_in_after_a_while(spark, source, output, monkeypatch):
@@ -86,6 +92,21 @@ def test_the_archive_takes_overlapping_deliveries_and_returns_every_row(spark, a
     assert undated.count() == ledger.where("created_at IS NULL").count()
 
 
+def test_an_interrupted_delivery_is_completed_by_repeating_it(spark, awkward, output, monkeypatch):
+    (ledger,) = read(spark, awkward, STOCK_LEDGER)
+    move_to = Location.move_to
+
+    def move_then_crash(draft: Location, target: Location) -> None:
+        move_to(draft, target)
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Location, "move_to", move_then_crash)
+        add_to_archive(ledger, output)
+    add_to_archive(ledger, output)
+    assert values(read_archive(spark, output), "transaction_id") == values(ledger, "transaction_id")
+
+
 def test_scratch_output_goes_where_the_session_says(spark, tmp_path):
     configured = spark.newSession()
     configured.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
