@@ -48,7 +48,7 @@ def forecast(ledger: DataFrame, products: DataFrame, first_month: date, months:
         shared = F.max(F.element_at("pattern", month_start(first_month, ahead).month))
         return F.struct(
             F.lit(month_start(first_month, ahead)).alias("month_start"),
-            (recent_level * shared * own).alias("forecast_units"),
+            F.round(recent_level * shared * own, 4).alias("forecast_units"),
         )
 
     predicted = described.groupBy("product_id").agg(

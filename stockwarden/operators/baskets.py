@@ -16,14 +16,17 @@ _LINE = ("order", "product_id")
 
 
 def order_lines(ledger: DataFrame) -> DataFrame:
-    """The distinct products of each order, computed once for the steps that share them."""
+    """The distinct products of each order with its `size`, computed once for the later steps."""
     sold = ledger.where(is_type("SOLD") & F.col("reference_number").isNotNull())
-    return materialize(sold.select("reference_number", "product_id").toDF(*_LINE).distinct())
+    lines = sold.select("reference_number", "product_id").toDF(*_LINE).distinct()
+    sizes = lines.groupBy("order").agg(F.count("*").alias("size"))
+    return materialize(lookup(lines, sizes, "order"))
 
 
 def co_ordered(lines: DataFrame, min_shared: int) -> DataFrame:
     """The pairs of products that share at least `min_shared` orders, with their lift."""
-    all_orders = lines.agg(F.count_distinct("order")).scalar()
+    # The lines of all orders of one size, divided by that size, count them without a big shuffle.
+    all_orders = lines.groupBy("size").count().agg(F.sum(F.col("count") / F.col("size"))).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("shared_orders").cast("double") * all_orders / by_chance
     return _frequent_pairs(lines, min_shared).withColumn("lift", lift)
@@ -60,9 +63,7 @@ def _frequent_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
     set aside are merely probed for those. One order that holds the whole catalogue therefore
     costs no pairs at all.
     """
-    sizes = lines.groupBy("order").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(lookup(lines, sizes, "order", "inner"))
-    large = sized.where(F.col("size") > BLOCK_SIZE)
+    large = lines.where(F.col("size") > BLOCK_SIZE)
     # Spark applies this limit before the shuffle too, so a busy product sends few rows.
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order")
     set_aside = (
@@ -80,7 +81,7 @@ def _frequent_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
 
     skipped = products.select("product_id", F.explode("aside").alias("order"))
     kept = lookup(large, skipped, _LINE, "left_anti")
-    candidates = _meetings(sized.where(F.col("size") <= BLOCK_SIZE).unionByName(kept))
+    candidates = _meetings(lines.where(F.col("size").between(2, BLOCK_SIZE)).unionByName(kept))
     for side in "ab":
         details = products.toDF(f"product_{side}", f"orders_{side}", f"aside_{side}")
         candidates = lookup(candidates, details, f"product_{side}")

@@ -1,5 +1,7 @@
 """The command line passes its options through to the jobs."""
 
+from pathlib import Path
+
 import pytest
 
 from stockwarden.cli import COMMANDS, main
@@ -35,3 +37,8 @@ def test_the_help_lists_every_command(capsys):
         main(["--help"])
     listed = capsys.readouterr().out.split()
     assert set(COMMANDS) <= set(listed)
+
+
+def test_the_readme_lists_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in COMMANDS if f"`{name}`" not in readme] == []

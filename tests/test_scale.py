@@ -148,9 +148,9 @@ def test_broadcasts_depend_on_a_count(strained, monkeypatch, limit, is_broadcast
 
 def test_orders_that_hold_the_whole_catalogue_are_counted_without_being_paired_up(spark):
     # Pairing up either of the two large orders would make five billion rows.
-    whole_catalogue = spark.range(100_000).select(
-        F.explode(F.lit(["large-1", "large-2"])).alias("order"), F.col("id").alias("product_id")
-    )
-    small_order = spark.createDataFrame([("small", 4), ("small", 9)], whole_catalogue.schema)
-    pairs = baskets.co_ordered(whole_catalogue.union(small_order), min_shared=3)
+    two_large = spark.range(100_000).select(F.explode(F.lit(["large-1", "large-2"])), "id")
+    sold = two_large.union(spark.createDataFrame([("small", 4), ("small", 9)]))
+    lines = sold.toDF("reference_number", "product_id")
+    ledger = lines.withColumn("transaction_type", F.lit("SOLD"))
+    pairs = baskets.co_ordered(baskets.order_lines(ledger), min_shared=3)
     assert values(pairs, "product_a", "product_b", "shared_orders") == [(4, 9, 3)]
