@@ -106,6 +106,7 @@ _HELP = {
     "max_bytes": "most input per micro-batch, such as '50g'",
     "max_delay": "how far the feed may be out of order",
     "max_delay_days": "how far either feed may be out of order",
+    "hold_back_hours": "wait this long for late changes instead of setting them aside",
     "late_after_hours": "delay from which a change is late",
     "quiet_hours": "least time between two notifications",
     "wait_days": "time within which an alert must be answered",

@@ -76,14 +76,13 @@ def stream_alert_escalation(
     *,
     wait_days: int = 30,
     max_delay_days: int = 7,
-    ended: bool = False,
     options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Escalate the critical alerts that no resolution call answers in time.
 
     Returns the outcomes so far. An alert is decided once the calls, which may be `max_delay_days`
     out of order, have moved past its deadline, so either stream can run ahead of the other. When
-    the streams have `ended`, as a replay does, all remaining waits run out.
+    the streams have ended, as a replay does, all remaining waits run out.
     """
     warehouse = Warehouse(spark, source, output)
     wait, max_delay = timedelta(wait_days), timedelta(max_delay_days)
@@ -99,7 +98,7 @@ def stream_alert_escalation(
     feeds = {ALERTS: "created_at", ALERT_RESOLUTIONS: "event_ts"}
     step = partial(_decide_due, warehouse, wait, max_delay)
     follow(warehouse, ESCALATIONS, feeds, step, options, prepare)
-    if ended or options.inbox is None:
+    if options.has_ended:
         warehouse.run_anew("end_of_waits", run_out)
     return warehouse.written(ESCALATIONS)
 

@@ -21,7 +21,8 @@ class StreamOptions:
     `inbox` has a folder per feed, named after it, into which Parquet files are delivered. Without
     one, the warehouse's stored feed is replayed in the given number of `deliveries`. The job
     stops when it has caught up, unless it is given an `interval` such as "1 minute" at which to
-    keep looking. `max_bytes`, such as "50g", limits a micro-batch from an inbox.
+    keep looking. `max_bytes`, such as "50g", limits a micro-batch from an inbox. `ended` says
+    that nothing more will be delivered, so a job need not wait for late rows.
     """
 
     inbox: str | None = None
@@ -29,6 +30,12 @@ class StreamOptions:
     deliveries: int = 3
     interval: str | None = None
     max_bytes: str | None = None
+    ended: bool = False
+
+    @property
+    def has_ended(self) -> bool:
+        """Whether the feed is over once the job has caught up, as a replay always is."""
+        return self.ended or self.inbox is None
 
     def __post_init__(self) -> None:
         if self.inbox is None and (self.interval or self.max_bytes):

@@ -25,6 +25,7 @@ from stockwarden.sources.schemas import (
 from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.progress import admit, progress_table
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
+from stockwarden.streaming.sequencing import follow_in_order
 
 PRODUCT_TOTALS = memory("product_totals", product_id=BIGINT, available=BIGINT)
 
@@ -38,7 +39,12 @@ _ALERT_COUNTS = {
 
 
 def stream_inventory_monitor(
-    spark: SparkSession, source: str, output: str | None = None, *, options: StreamOptions = REPLAY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    hold_back_hours: int | None = None,
+    options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Keep inventory, ledger and alerts current and in agreement as changes come in.
 
@@ -63,7 +69,7 @@ def stream_inventory_monitor(
         effects = {STOCK_LEDGER.name: append(entries), ALERTS.name: append(alerts)}
         return {**writes, **effects, **_merge(warehouse, batches, changes)}
 
-    follow(warehouse, job, {STOCK_CHANGES: "seq"}, step, options)
+    follow_in_order(warehouse, job, step, options, hold_back_hours)
     return _activity(warehouse, job)
 
 
@@ -85,7 +91,12 @@ def _activity(warehouse: Warehouse, job: str) -> DataFrame:
 
 
 def stream_fifo_violations(
-    spark: SparkSession, source: str, output: str | None = None, *, options: StreamOptions = REPLAY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    hold_back_hours: int | None = None,
+    options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Warn of picks that pass over older stock as they happen. Returns all warnings so far.
 
@@ -104,7 +115,7 @@ def stream_fifo_violations(
 
         return {**writes, job: append(alerts), **_merge(warehouse, batches, changes)}
 
-    follow(warehouse, job, {STOCK_CHANGES: "seq"}, step, options)
+    follow_in_order(warehouse, job, step, options, hold_back_hours)
     return warehouse.written(job)
 
 
@@ -160,7 +171,12 @@ def stream_apply_updates(
 
 
 def stream_reorder_crossings(
-    spark: SparkSession, source: str, output: str | None = None, *, options: StreamOptions = REPLAY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    hold_back_hours: int | None = None,
+    options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Signal once when a product falls below its reorder point and once when it recovers.
 
@@ -188,7 +204,7 @@ def stream_reorder_crossings(
         }
 
     warehouse.run_once(f"{PRODUCT_TOTALS.name}/opening", open_totals)
-    follow(warehouse, job, {STOCK_CHANGES: "seq"}, step, options)
+    follow_in_order(warehouse, job, step, options, hold_back_hours)
     return warehouse.written(job)
 
 

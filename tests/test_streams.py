@@ -1,6 +1,7 @@
 """Streams across deliveries, copies, late rows, stops and restarts."""
 
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -25,11 +26,12 @@ def deliver(spark, tmp_path, output):
         reorder_points=[{"reorder_point": 15}],
         inventory=[OLD, {"batch_number": "B2"}],
     )
-    options = StreamOptions(inbox=str(tmp_path / "inbox"), progress=str(tmp_path / "progress"))
+    folders = {"inbox": str(tmp_path / "inbox"), "progress": str(tmp_path / "progress")}
     numbers = count()
 
-    def run(name, feed, *rows, **settings):
+    def run(name, feed, *rows, ended=False, **settings):
         write_table(tmp_path / "inbox" / feed.name / f"{next(numbers)}.parquet", feed, rows)
+        options = StreamOptions(**folders, ended=ended)
         return COMMANDS[name](spark, source, output, options=options, **settings)
 
     return run
@@ -46,6 +48,25 @@ def test_other_cuts_and_a_crash_do_not_change_the_result(spark, awkward, output,
     assert_matches_sql(COMMANDS[name](spark, awkward, output, options=options), name, awkward)
 
 
+def test_holding_back_puts_a_late_change_in_its_place(spark, deliver, output):
+    def sent(seq: int, happened: int, delay: int, **change: object) -> dict:
+        event_ts = NOON + timedelta(hours=happened)
+        return dict(change, seq=seq, event_ts=event_ts, sent_at=event_ts + timedelta(hours=delay))
+
+    pick = {"inventory_id": 2, "expiry_date": TODAY, "new_quantity": 9}
+    patiently = partial(deliver, "stream_fifo_violations", STOCK_CHANGES, hold_back_hours=5)
+    assert patiently(sent(1, 0, 0, **pick), sent(3, 2, 0, **pick)).isEmpty()
+    assert values(patiently(sent(2, 1, 5, **OLD, new_quantity=0)), "seq") == [1]
+    final = patiently(sent(4, 6, 0, **OLD), sent(5, 7, 0, **pick), ended=True)
+    assert values(final, "seq") == [1, 5]
+    assert show_table(spark, output, table="fifo_alerts_set_aside").isEmpty()
+
+
+def test_a_monitor_that_holds_back_can_take_the_feed_as_it_was_sent(spark, medium):
+    summary = COMMANDS["stream_inventory_monitor"](spark, medium, hold_back_hours=72)
+    assert_matches_sql(summary, "stream_inventory_monitor", medium)
+
+
 def test_the_ledger_books_a_late_change_but_not_a_copy(deliver):
     sale = {"seq": 5, "new_quantity": 4}
     late = {"seq": 1, "new_quantity": 12, "sent_at": NOON - timedelta(400)}
