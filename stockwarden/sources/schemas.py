@@ -50,13 +50,16 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in order."""
         return [field.name for field in self.fields]
 
     @property
     def schema(self) -> T.StructType:
+        """The Spark schema. Parquet does not enforce `required`, so all columns are nullable."""
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
     def field(self, name: str) -> Field:
+        """The column called `name`."""
         return self.fields[self.columns.index(name)]
 
 

@@ -146,6 +146,14 @@ def test_broadcasts_depend_on_a_count(strained, monkeypatch, limit, is_broadcast
         assert found.count() == 10
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(strained):
+    rows = ordered.numbered(strained.range(5000), "number", [F.xxhash64("id")])
+    first = values(rows, "id", "number")
+    environment = strained.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert values(rows, "id", "number") == first
+
+
 def test_orders_that_hold_the_whole_catalogue_are_counted_without_being_paired_up(spark):
     # Pairing up either of the two large orders would make five billion rows.
     two_large = spark.range(100_000).select(F.explode(F.lit(["large-1", "large-2"])), "id")
