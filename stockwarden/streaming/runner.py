@@ -74,8 +74,8 @@ def follow(
         # The union takes the rows out of the stream's own session, which may not adapt to skew.
         delivery = nothing.unionByName(materialize(batch) if stateful else batch)
         if not delivery.isEmpty():
-            query_id = (progress / "metadata").read_json()["id"]
-            warehouse.run_once(f"{job}/{query_id}/{batch_id}", lambda: step(delivery))
+            name = f"{_query_name(warehouse, job, progress)}/{batch_id}"
+            warehouse.run_once(name, lambda: step(delivery))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
@@ -96,15 +96,24 @@ def follow(
         warehouse.run_once(f"{job}/nothing-delivered", lambda: step(nothing))
 
 
+def _query_name(warehouse: Warehouse, job: str, progress: Location) -> str:
+    """Name the query whose progress this is, and make sure that the output is from no other."""
+    name = f"{job}/query/{(progress / 'metadata').read_json()['id']}"
+    if len(warehouse.runs_of(f"{job}/query")) > len(warehouse.runs_of(name)):
+        raise ValueError(f"{warehouse.output} was written with other progress than {progress}.")
+    return name
+
+
 def _read_stream(
     warehouse: Warehouse, feed: Table, inbox: Location, options: StreamOptions
 ) -> DataFrame:
     folder = inbox / feed.name
     folder.make_folder()
-    reader = warehouse.spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+    # By default Spark would ignore a file that is moved in over a week after it was written.
+    reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650d")
     if options.max_bytes:
         reader = reader.option("maxBytesPerTrigger", options.max_bytes)
-    return reader.parquet(str(folder))
+    return reader.schema(feed.schema).parquet(str(folder))
 
 
 def _replay(

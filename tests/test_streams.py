@@ -1,10 +1,13 @@
 """Streams across deliveries, copies, late rows, stops and restarts."""
 
+import os
+import time
 from datetime import date, timedelta
 from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stockwarden.cli import COMMANDS
 from stockwarden.plans.upkeep import show_table
@@ -148,6 +151,21 @@ def test_escalation_does_not_depend_on_which_stream_is_ahead(deliver, calls_firs
     assert values(final, "alert_id", "escalated") == [(1, False), (2, True), (3, True)]
 
 
+def test_an_old_file_is_read_but_lost_progress_is_refused(spark, empty, tmp_path, output):
+    def run(seq: int, age_days: int, progress: str):
+        path = tmp_path / "inbox" / STOCK_CHANGES.name / f"{seq}.parquet"
+        write_table(path, STOCK_CHANGES, [{"seq": seq, "new_quantity": 1}])
+        written_at = time.time() - timedelta(age_days).total_seconds()
+        os.utime(path, (written_at, written_at))
+        options = StreamOptions(str(tmp_path / "inbox"), str(tmp_path / progress))
+        return COMMANDS["stream_movement_ledger"](spark, empty, output, options=options)
+
+    run(1, age_days=0, progress="kept")
+    assert values(run(2, age_days=30, progress="kept"), "seq") == [1, 2]
+    with pytest.raises(StreamingQueryException, match="other progress"):
+        run(3, age_days=0, progress="new")
+
+
 def test_a_replay_cannot_be_asked_to_keep_running():
     with pytest.raises(ValueError, match="inbox"):
         StreamOptions(interval="1 minute")
