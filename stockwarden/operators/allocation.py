@@ -125,19 +125,19 @@ def _settled_starts(slices: DataFrame) -> _Starts:
     """
     heads = slices.where((F.col(OFFSET) == 0) & (F.col(SLICE) > 0)).select("product_id").collect()
     cut = slices.where(F.col("product_id").isin([head.product_id for head in heads]))
-    starts: _Starts = {}
+    starts, effects, unsettled = {}, {}, cut
     while heads:
-        ends = _sell(cut, starts).groupBy("product_id", SLICE).agg(
-            F.max("sellable"), F.max_by("ceiling", OFFSET)
-        )
-        served, corrected = Counter(), {}
-        for product_id, slice_no, sellable, ceiling in sorted(ends.collect()):
-            if start := served[product_id]:
-                corrected[product_id, slice_no] = start
+        pieces = _sell(unsettled, starts).groupBy("product_id", SLICE)
+        ends = pieces.agg(F.max("sellable"), F.max_by("ceiling", OFFSET))
+        effects |= {end[:2]: end[2:] for end in ends.collect()}
+        served, assumed, starts = Counter(), starts, {}
+        for (product_id, slice_no), (sellable, ceiling) in sorted(effects.items()):
+            start = starts[product_id, slice_no] = served[product_id]
             served[product_id] = max(start, min(start + sellable, ceiling))
-        if corrected == starts:
+        moved = [piece[1] for piece, start in starts.items() if start != assumed.get(piece, 0)]
+        if not moved:
             break
-        starts = corrected
+        unsettled = cut.where(F.col(SLICE).isin(moved))
     return starts
 
 
