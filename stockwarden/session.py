@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +58,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where the result outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where the result outlives any executor.
+
+    Nothing reads the shuffle files behind the result again, so Spark is told to free them at once.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        # Only a plan that is made while the setting holds takes it over.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
