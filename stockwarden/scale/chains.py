@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.scale.joins import lookup
-from stockwarden.session import materialize
+from stockwarden.session import materialize, materialize_pass
 
 
 def nodes_reached(links: DataFrame) -> DataFrame:
@@ -21,5 +21,5 @@ def nodes_reached(links: DataFrame) -> DataFrame:
         # A link moves on to the further node, while a node that was reached also stays reached.
         nodes = F.array_compact(F.array(F.when(~is_link, F.col("node")), "further"))
         jumped = lookup(links, jumps, "node").select("origin", F.explode(nodes).alias("node"))
-        links = materialize(jumped)
+        links = materialize_pass(jumped)
     return links.select("node")

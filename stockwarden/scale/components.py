@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.scale.joins import lookup
-from stockwarden.session import materialize
+from stockwarden.session import materialize, materialize_pass
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("low", "high"))
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_pass(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -71,3 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.select("*").checkpoint()
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+
+
+def materialize_pass(rows: DataFrame) -> DataFrame:
+    """`materialize` for what one pass of a loop hands to the next.
+
+    A checkpoint inherits its plan's estimated size, and each join multiplies such estimates. After
+    a dozen passes they have millions of digits and planning takes minutes, so they are left behind.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
