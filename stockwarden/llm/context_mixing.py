@@ -77,7 +77,7 @@ def _packed(data: np.ndarray) -> np.ndarray:
     places = np.arange(len(data))
     last_break = np.maximum.accumulate(places * ((data == ord(" ")) | (data == ord(END))))
     in_word = (places - last_break)[_WORD_BYTES - 1 : -1]
-    word = scrambled(words[:size] & _LOW_BYTES.take(in_word - 8, mode="clip"))
+    word = scrambled(words[:size] & _LOW_BYTES[:8].take(in_word - 8, mode="clip"))
     word += words[8 : size + 8] & _LOW_BYTES.take(in_word, mode="clip")
     return scrambled(word) & _CONTEXT_MASKS[-1] | words[9 : size + 9] & _LOW_BYTES[5]
 
