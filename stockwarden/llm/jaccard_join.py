@@ -25,7 +25,7 @@ from stockwarden.llm.columns import document_key, whole_text
 from stockwarden.llm.shingles import shingle_sets
 from stockwarden.scale.components import component_roots
 from stockwarden.scale.joins import lookup
-from stockwarden.session import materialize
+from stockwarden.session import materialize, materialize_pass
 
 # The first screening looks at this many percent of a set more than the shortest safe prefix.
 _MARGIN_PERCENT = 10
@@ -55,10 +55,12 @@ def near_duplicate_groups(
     profiles = materialize(_profiles(texts, min_percent, shingle_words))
     suspects = materialize(_suspects(profiles, min_percent))
     sets = materialize(_shared_shingles(_sets(texts, suspects, shingle_words), min_percent))
-    roots = _connect(sets, min_percent, fragments).join(suspects, "node")
+    roots = suspects.join(_connect(sets, min_percent, fragments), "node", "left").select(
+        "set_key", F.coalesce("root", "node").alias("root")
+    )
 
     group = F.coalesce(F.col("root").cast("string"), F.hex("set_key"), F.hex("document_key"))
-    members = lookup(profiles.drop("prefix"), roots.select("set_key", "root"), "set_key")
+    members = lookup(profiles.drop("prefix"), roots, "set_key")
     members = materialize(members.withColumn("group", group))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "document_key")
     firsts = members.groupBy("group").agg(F.min(rank).alias("first"))
@@ -207,7 +209,7 @@ def _connect(sets: DataFrame, min_percent: int, fragments: int) -> DataFrame:
             roots = component_roots(links.union(roots.select("root", "node")))
             regrouped = lookup(entries.drop("root"), roots, "node")
             entries = materialize(regrouped.withColumn("root", F.coalesce("root", "node")))
-        entries = materialize(_with_outside_probes(entries, min_percent, quota))
+        entries = materialize_pass(_with_outside_probes(entries, min_percent, quota))
     return roots
 
 
