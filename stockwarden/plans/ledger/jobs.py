@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.stock import or_zero
 from stockwarden.operators import sketches
-from stockwarden.sources.archive import MONTH, add_to_archive, read_archive
+from stockwarden.sources.archive import ARCHIVED_LEDGER, MONTH, add_to_archive, read_archive
 from stockwarden.sources.runs import Writes, replace
 from stockwarden.sources.schemas import STOCK_LEDGER
 from stockwarden.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def archive_ledger(
     """
     warehouse = Warehouse(spark, source, output)
     folder = str(warehouse.output / LEDGER_ARCHIVE)
-    rows = warehouse.feed(STOCK_LEDGER, delivery) if delivery else warehouse.table(STOCK_LEDGER)
+    rows = warehouse.feed(ARCHIVED_LEDGER, delivery) if delivery else warehouse.table(STOCK_LEDGER)
     add_to_archive(rows, folder)
     return (
         read_archive(spark, folder)

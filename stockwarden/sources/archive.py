@@ -1,21 +1,31 @@
 """The ledger archive: plain Parquet with a folder per month, and in that one per delivery."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import month_label
 from stockwarden.sources.files import Location
-from stockwarden.sources.schemas import STOCK_LEDGER
+from stockwarden.sources.schemas import BIGINT, STOCK_LEDGER
 
 MONTH = "ledger_month"
 UNDATED = "undated"
 
+# Jobs book the difference of two quantities, which needs a bigint. Narrower files read as one too.
+ARCHIVED_LEDGER = replace(
+    STOCK_LEDGER,
+    fields=tuple(
+        replace(field, type=BIGINT) if field.name == "quantity" else field
+        for field in STOCK_LEDGER.fields
+    ),
+)
+
 
 def read_archive(spark: SparkSession, folder: str, *months: str) -> DataFrame:
     """The archived rows with their `ledger_month`; given `months`, only those folders are read."""
-    schema = STOCK_LEDGER.schema.add(MONTH, "string").add("delivery", "string")
+    schema = ARCHIVED_LEDGER.schema.add(MONTH, "string").add("delivery", "string")
     rows = spark.read.schema(schema).parquet(folder).drop("delivery")
     return rows.where(F.col(MONTH).isin(*months)) if months else rows
 
@@ -27,7 +37,8 @@ def add_to_archive(delivery: DataFrame, folder: str) -> None:
     """
     spark = delivery.sparkSession
     archive = Location(spark, folder)
-    rows = delivery.withColumn(MONTH, F.coalesce(month_label("created_at"), F.lit(UNDATED)))
+    month = F.coalesce(month_label("created_at"), F.lit(UNDATED))
+    rows = delivery.to(ARCHIVED_LEDGER.schema).withColumn(MONTH, month)
     if archive.names():
         months = [month for (month,) in rows.select(MONTH).distinct().collect()]
         rows = rows.join(read_archive(spark, folder, *months), STOCK_LEDGER.key, "left_anti")
