@@ -104,8 +104,7 @@ _HELP = {
     "deliveries": "number of deliveries in a replay",
     "interval": "keep running and look for files this often, such as '1 minute'",
     "max_bytes": "most input per micro-batch, such as '50g'",
-    "max_delay": "how far the feed may be out of order",
-    "max_delay_days": "how far either feed may be out of order",
+    "max_delay_days": "decide alerts early, trusting calls to be at most this far out of order",
     "hold_back_hours": "wait this long for late changes instead of setting them aside",
     "late_after_hours": "delay from which a change is late",
     "quiet_hours": "least time between two notifications",

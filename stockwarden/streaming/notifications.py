@@ -6,37 +6,32 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.functions.clock import micros, micros_between
+from stockwarden.functions.clock import micros
 from stockwarden.operators import notifications
 from stockwarden.operators.notifications import TOPIC
 from stockwarden.operators.rows import stack
-from stockwarden.scale.joins import keys_of, lookup
-from stockwarden.session import materialize
+from stockwarden.scale.joins import keys_of
+from stockwarden.sources.deliveries import without_known
 from stockwarden.sources.runs import Writes, append, replace
-from stockwarden.sources.schemas import (
-    ALERT_RESOLUTIONS,
-    ALERTS,
-    BIGINT,
-    TEXT,
-    TIMESTAMP,
-    Table,
-    memory,
-)
+from stockwarden.sources.schemas import ALERT_RESOLUTIONS, ALERTS, BIGINT, TEXT, TIMESTAMP, memory
 from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 
 NOTIFICATIONS = "notifications"
 ESCALATIONS = "escalations"
+LATE_CALLS = "late_calls"
 
 LAST_NOTIFIED = memory(
     "last_notified", product_id=BIGINT, alert_type=TEXT, notified_at=TIMESTAMP, held=BIGINT
 )
-WAITING_ALERTS = memory("waiting_alerts", alert_id=BIGINT, product_id=BIGINT, created_at=TIMESTAMP)
-WAITING_CALLS = memory(
-    "waiting_calls", seq=BIGINT, event_ts=TIMESTAMP, alert_id=BIGINT, resolved_by=TEXT
+
+# Both only grow. An alert is still waiting as long as the clock has not passed its deadline.
+URGENT_ALERTS = memory("urgent_alerts", alert_id=BIGINT, product_id=BIGINT, created_at=TIMESTAMP)
+RECEIVED_CALLS = memory(
+    "received_calls", seq=BIGINT, event_ts=TIMESTAMP, alert_id=BIGINT, resolved_by=TEXT
 )
-# One row: the latest time that each of the two streams has reached.
-STREAM_CLOCKS = memory("stream_clocks", created_at=TIMESTAMP, event_ts=TIMESTAMP)
+# One row: all calls before this instant, in microseconds, are supposed to have come.
+CALL_CLOCK = memory("call_clock", complete_before=BIGINT)
 
 
 def stream_alert_throttle(
@@ -75,28 +70,31 @@ def stream_alert_escalation(
     output: str | None = None,
     *,
     wait_days: int = 30,
-    max_delay_days: int = 7,
+    max_delay_days: int | None = None,
     options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Escalate the critical alerts that no resolution call answers in time.
 
-    Returns the outcomes so far. An alert is decided once the calls, which may be `max_delay_days`
-    out of order, have moved past its deadline, so either stream can run ahead of the other. When
-    the streams have ended, as a replay does, all remaining waits run out.
+    Returns the outcomes so far. All waits run out when the streams have ended, as a replay does.
+    To have alerts decided sooner, promise that calls are at most `max_delay_days` out of order; a
+    call that breaks the promise is recorded in `late_calls`. Alerts may come in any order, and
+    either stream may be any distance ahead, because no call is ever forgotten.
     """
-    warehouse = Warehouse(spark, source, output)
-    wait, max_delay = timedelta(wait_days), timedelta(max_delay_days)
+    warehouse, wait = Warehouse(spark, source, output), timedelta(wait_days)
 
     def prepare(alerts: DataFrame, calls: DataFrame) -> DataFrame:
-        return stack(notifications.awaiting_answer(alerts), calls.select(*WAITING_CALLS.columns))
+        return stack(notifications.awaiting_answer(alerts), calls.select(*RECEIVED_CALLS.columns))
 
     def run_out() -> Writes:
-        alerts, calls = warehouse.tables(WAITING_ALERTS, WAITING_CALLS)
-        outcomes = notifications.escalations(alerts, calls, wait)
-        return {ESCALATIONS: append(outcomes), WAITING_ALERTS.name: replace(alerts.limit(0))}
+        alerts, calls = warehouse.tables(URGENT_ALERTS, RECEIVED_CALLS)
+        waiting = alerts.where(~_is_before("created_at", _call_clock(warehouse), wait))
+        outcomes = notifications.escalations(waiting, calls, wait)
+        return {ESCALATIONS: append(outcomes), URGENT_ALERTS.name: replace(alerts.limit(0))}
 
+    # Which alerts have been decided follows from the wait, so a restart must not change it.
+    warehouse.run_once("escalation_terms/first", dict, wait_days=wait_days)
     feeds = {ALERTS: "created_at", ALERT_RESOLUTIONS: "event_ts"}
-    step = partial(_decide_due, warehouse, wait, max_delay)
+    step = partial(_decide_due, warehouse, wait, max_delay_days)
     follow(warehouse, ESCALATIONS, feeds, step, options, prepare)
     if options.has_ended:
         warehouse.run_anew("end_of_waits", run_out)
@@ -104,31 +102,42 @@ def stream_alert_escalation(
 
 
 def _decide_due(
-    warehouse: Warehouse, wait: timedelta, max_delay: timedelta, delivery: DataFrame
+    warehouse: Warehouse, wait: timedelta, max_delay_days: int | None, delivery: DataFrame
 ) -> Writes:
-    """Take in new alerts and calls, and settle the alerts for which no more calls can come."""
-
-    def known_and(table: Table, arrived: DataFrame) -> DataFrame:
-        return warehouse.table(table).unionByName(arrived.select(*table.columns))
+    """Take in new alerts and calls, and settle the alerts for which no more calls can come.
 
+    Stored alerts and calls are read only for the stretch of time that is being settled.
+    """
     is_call = F.col("seq").isNotNull()
-    alerts = known_and(WAITING_ALERTS, delivery.where(~is_call))
-    calls = known_and(WAITING_CALLS, delivery.where(is_call)).distinct()
-    latest = (F.max(name).alias(name) for name in STREAM_CLOCKS.columns)
-    clocks = materialize(known_and(STREAM_CLOCKS, delivery).agg(*latest))
-
-    def is_behind(instant: str, clock: str, by: timedelta) -> Column:
-        lag = micros_between(instant, clocks.select(clock).scalar())
-        return (lag > micros(by)).eqNullSafe(True)
-
-    is_due = is_behind("created_at", clock="event_ts", by=wait + max_delay)
-    waiting = alerts.where(~is_due)
-    alert_may_come = ~is_behind("event_ts", clock="created_at", by=max_delay)
-    claimed = lookup(calls, waiting.select("alert_id", "created_at"), "alert_id")
-    needed = claimed.where(F.col("created_at").isNotNull() | alert_may_come).drop("created_at")
+    alerts = delivery.where(~is_call).select(*URGENT_ALERTS.columns)
+    calls = delivery.where(is_call).select(*RECEIVED_CALLS.columns)
+    calls = without_known(warehouse, RECEIVED_CALLS.name, calls).distinct()
+
+    clock = earlier_clock = _call_clock(warehouse)
+    if max_delay_days is not None:
+        promised = F.max(F.unix_micros("event_ts")) - micros(timedelta(max_delay_days))
+        clock = delivery.agg(F.greatest(promised, F.lit(earlier_clock))).first()[0]
+    waiting = warehouse.table(URGENT_ALERTS).where(~_is_before("created_at", earlier_clock, wait))
+    due = waiting.unionByName(alerts).where(_is_before("created_at", clock, wait))
+    since = due.agg(F.min(F.unix_micros("created_at"))).first()[0]
+    stored_calls = warehouse.table(RECEIVED_CALLS).where(~_is_before("event_ts", since))
     return {
-        ESCALATIONS: append(notifications.escalations(alerts.where(is_due), calls, wait)),
-        WAITING_ALERTS.name: replace(waiting),
-        WAITING_CALLS.name: replace(needed),
-        STREAM_CLOCKS.name: replace(clocks),
+        ESCALATIONS: append(notifications.escalations(due, stored_calls.unionByName(calls), wait)),
+        URGENT_ALERTS.name: append(alerts),
+        RECEIVED_CALLS.name: append(calls),
+        LATE_CALLS: append(calls.where(_is_before("event_ts", earlier_clock))),
+        CALL_CLOCK.name: replace(
+            warehouse.spark.range(1).select(F.lit(clock).cast("long").alias(CALL_CLOCK.key))
+        ),
     }
+
+
+def _call_clock(warehouse: Warehouse) -> int | None:
+    return next((instant for (instant,) in warehouse.table(CALL_CLOCK).collect()), None)
+
+
+def _is_before(name: str, clock: int | None, by: timedelta = timedelta(0)) -> Column:
+    """Whether a time lies more than `by` before `clock`, in a form that reaches the scan."""
+    if clock is None:
+        return F.lit(False)
+    return F.col(name) < F.timestamp_micros(F.lit(clock - micros(by)))

@@ -9,23 +9,6 @@ from stockwarden.sources.runs import Writes, append
 from stockwarden.sources.schemas import BIGINT, Table, memory
 from stockwarden.sources.warehouse import Warehouse
 
-_SALTS = 1024
-
-
-def without_recent_copies(changes: DataFrame, max_delay: str) -> DataFrame:
-    """Pass each change of a stream once, for feeds that arrive within `max_delay` of being sent.
-
-    Streaming deduplication does not combine rows before its shuffle. A salted first pass keeps
-    a flood of copies of one change from all going to the same task.
-    """
-    return (
-        changes.withColumn("_salt", F.col("_metadata.row_index") % _SALTS)
-        .withWatermark("sent_at", max_delay)
-        .dropDuplicatesWithinWatermark(["seq", "_salt"])
-        .drop("_salt")
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-
 
 def progress_table(job: str, key: str) -> Table:
     """The table in which `job` keeps the `last_seq` that it applied for each `key`."""

@@ -28,7 +28,6 @@ from stockwarden.sources.schemas import (
     memory,
 )
 from stockwarden.sources.warehouse import Warehouse
-from stockwarden.streaming.progress import without_recent_copies
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 
 HOURLY_MOVEMENTS = memory(
@@ -40,6 +39,7 @@ HOURLY_MOVEMENTS = memory(
     units_in=BIGINT,
     units_out=BIGINT,
 )
+COUNTED_CHANGES = "counted_changes"
 LATE_CHANGES = "late_changes"
 LEDGER_ENTRIES = "ledger_entries"
 
@@ -104,20 +104,19 @@ def stream_hourly_movements(
     output: str | None = None,
     *,
     late_after_hours: int = 1,
-    max_delay: str = "7 days",
     options: StreamOptions = REPLAY,
 ) -> DataFrame:
     """Keep hourly totals of units in and out per category current, and return them.
 
     Changes that were sent late are counted and set aside, but leave the units of their hour as
-    they were reported. The feed has to arrive in the order of `sent_at`, give or take `max_delay`;
-    a change further behind than that is taken for a copy.
+    they were reported. Each change counts once, however far behind the others it arrives.
     """
     warehouse = Warehouse(spark, source, output)
     allowed_delay = timedelta(hours=late_after_hours)
     key, totals = HOURLY_MOVEMENTS.columns[:2], HOURLY_MOVEMENTS.columns[2:]
 
-    def step(changes: DataFrame) -> Writes:
+    def step(delivery: DataFrame) -> Writes:
+        changes = materialize(without_known(warehouse, COUNTED_CHANGES, delivery).distinct())
         products = warehouse.table(PRODUCTS)
         added = materialize(stock_levels.hourly_flows(changes, products, allowed_delay))
         known = warehouse.table(HOURLY_MOVEMENTS, matching=keys_of(added, *key))
@@ -125,10 +124,8 @@ def stream_hourly_movements(
         return {
             HOURLY_MOVEMENTS.name: warehouse.upsert(HOURLY_MOVEMENTS, hours, *key),
             LATE_CHANGES: append(changes.where(stock_levels.is_late(allowed_delay))),
+            COUNTED_CHANGES: append(changes.select("seq")),
         }
 
-    def prepare(changes: DataFrame) -> DataFrame:
-        return without_recent_copies(changes, max_delay)
-
-    follow(warehouse, HOURLY_MOVEMENTS.name, _AS_SENT, step, options, prepare, stateful=True)
+    follow(warehouse, HOURLY_MOVEMENTS.name, _AS_SENT, step, options)
     return warehouse.table(HOURLY_MOVEMENTS)

@@ -1,18 +1,21 @@
 """Reading feeds as streams, and storing the effects of each micro-batch exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stockwarden.session import materialize
 from stockwarden.sources.files import Location
 from stockwarden.sources.runs import Writes
 from stockwarden.sources.schemas import Table
 from stockwarden.sources.warehouse import Warehouse, no_rows
 
+# Spark ignores files that are this much older than the newest. No two files are that far apart.
+_ANY_AGE = f"{2**62}ms"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -54,14 +57,11 @@ def follow(
     step: Callable[[DataFrame], Writes],
     options: StreamOptions,
     prepare: Callable[..., DataFrame] = lambda stream: stream,
-    *,
-    stateful: bool = False,
 ) -> None:
     """Stream `feeds` through `prepare`, and store what `step` makes of each micro-batch.
 
     `feeds` gives for each feed the column in whose order a replay delivers it. Every micro-batch
     is one run of the warehouse, so one that Spark repeats after a stop has no second effect.
-    If `prepare` is `stateful`, its output is computed once rather than for each use.
     """
     spark = warehouse.spark
     home = warehouse.output / f"_streams/{job}"
@@ -72,26 +72,25 @@ def follow(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The union takes the rows out of the stream's own session, which may not adapt to skew.
-        delivery = nothing.unionByName(materialize(batch) if stateful else batch)
-        if not delivery.isEmpty():
-            name = f"{_query_name(warehouse, job, progress)}/{batch_id}"
-            warehouse.run_once(name, lambda: step(delivery))
-
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
-
-    def catch_up() -> None:
-        query = writer.start(checkpointLocation=str(progress))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    if options.inbox:
-        catch_up()
+        delivery = nothing.unionByName(batch)
+        name = f"{_query_name(warehouse, job, progress)}/{batch_id}"
+        warehouse.run_once(name, lambda: step(delivery))
+
+    writer = stream.writeStream.foreachBatch(store)
+    if options.interval:
+        writer = writer.trigger(processingTime=options.interval)
+    elif options.inbox:
+        writer = writer.trigger(availableNow=True)
     else:
-        for _ in _replay(warehouse, feeds, home, options.deliveries):
-            catch_up()
+        _stage(warehouse, feeds, home, options.deliveries)
+    query = writer.start(checkpointLocation=str(progress))
+    try:
+        if options.inbox:
+            query.awaitTermination()
+        else:
+            _replay(query, feeds, home)
+    finally:
+        query.stop()
     if not warehouse.runs_of(job):
         warehouse.run_once(f"{job}/nothing-delivered", lambda: step(nothing))
 
@@ -109,31 +108,35 @@ def _read_stream(
 ) -> DataFrame:
     folder = inbox / feed.name
     folder.make_folder()
-    # By default Spark would ignore a file that is moved in over a week after it was written.
-    reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650d")
+    reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if options.max_bytes:
         reader = reader.option("maxBytesPerTrigger", options.max_bytes)
     return reader.schema(feed.schema).parquet(str(folder))
 
 
-def _replay(
+def _stage(
     warehouse: Warehouse, feeds: Mapping[Table, str], home: Location, deliveries: int
-) -> Iterator[str]:
-    """Move the stored feeds into the job's own inbox, pausing after each delivery."""
+) -> None:
+    """Cut the stored feeds into deliveries, unless an earlier start has done so."""
     for feed, order in feeds.items():
         if not (home / f"staged/{feed.name}").exists():
             draft = home / f"staged/_draft-{uuid.uuid4().hex}"
             rows = _with_delivery(warehouse.feed(feed), order, deliveries)
             rows.write.partitionBy("delivery").parquet(str(draft))
             draft.move_to(home / f"staged/{feed.name}")
-    pending = {name for feed in feeds for name in (home / f"staged/{feed.name}").names()}
-    # Even with nothing left to move, a stopped job may not have read the last delivery yet.
-    for name in sorted(pending) or ["none"]:
+
+
+def _replay(query: StreamingQuery, feeds: Mapping[Table, str], home: Location) -> None:
+    """Move the staged deliveries into the job's own inbox, each when the query has caught up."""
+    query.processAllAvailable()
+    for name in sorted({name for feed in feeds for name in (home / f"staged/{feed.name}").names()}):
         for feed in feeds:
             staged = home / f"staged/{feed.name}/{name}"
             if staged.exists():
                 staged.move_to(home / f"inbox/{feed.name}/{name.replace('=', '-')}")
-        yield name
+        # The first wait can be ended by a look at the inbox that began before the move.
+        query.processAllAvailable()
+        query.processAllAvailable()
 
 
 def _with_delivery(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
