@@ -1,8 +1,9 @@
 """Joins from facts to their details that stay balanced when one key dominates the facts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.session import materialize
@@ -10,6 +11,9 @@ from stockwarden.session import materialize
 # At a few numbers per row, this many rows take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 500_000
 
+# Up to this many key values are spelled out in a filter, so that a scan can skip other pages.
+MAX_PUSHED_KEYS = 256
+
 
 def lookup(
     facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -40,3 +44,36 @@ def keys_of(rows: DataFrame, *key: str) -> DataFrame:
     """The `key` values of materialized `rows` for a semi-join, broadcast if the rows are few."""
     keys = rows.select(*key)
     return F.broadcast(keys) if rows.count() <= MAX_BROADCAST_ROWS else keys.distinct()
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Picks out the rows whose `columns` hold certain values; `key_filter` makes one."""
+
+    columns: tuple[str, ...]
+    condition: Column
+    keys: DataFrame | None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(self.condition)
+        return rows if self.keys is None else lookup(rows, self.keys, self.columns, "left_semi")
+
+
+def key_filter(rows: DataFrame, *key: str) -> KeyFilter:
+    """A filter for the `key` values of materialized `rows`, whose first column is an id or a time.
+
+    If that column has few values, they become a condition that reaches the scan, which then reads
+    only their pages of a table sorted by it. Many values take a semi-join with the whole table.
+    """
+    values = rows.select(key[0]).distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[0].to_pylist()
+    if len(values) > MAX_PUSHED_KEYS:
+        return KeyFilter(key, F.lit(True), keys_of(rows, *key))
+    return KeyFilter(key, _is_among(F.col(key[0]), values), keys_of(rows, *key) if key[1:] else None)
+
+
+def _is_among(column: Column, values: list) -> Column:
+    """A balanced tree of equalities, since Parquet reduces a long IN list to its range."""
+    if len(values) < 2:
+        return column.eqNullSafe(values[0]) if values else F.lit(False)
+    half = len(values) // 2
+    return _is_among(column, values[:half]) | _is_among(column, values[half:])

@@ -15,9 +15,10 @@ class Location:
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
+        self._name = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._name
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")

@@ -12,6 +12,7 @@ overwritten or deleted. An output folder takes one writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -25,6 +26,12 @@ from stockwarden.sources.files import Location
 
 RECORDS = "_runs"
 
+# Every so many records, or upserts of a table, are folded into one, and so many of those again.
+FOLD = 8
+
+# Rows that are looked up by key are stored in pages this small, the least that a scan can read.
+_KEYED_PAGES = {"parquet.page.row.count.limit": 500}
+
 
 class Mode(StrEnum):
     """How written rows relate to those a table already has."""
@@ -40,11 +47,15 @@ Rows = DataFrame | Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Write:
-    """Rows that a run is about to store. An upsert matches them by `keys`."""
+    """Rows that a run is about to store, sorted by the `keys` that will match or find them.
+
+    An upsert includes the rows of the `absorbed` upserts just before it.
+    """
 
     mode: Mode
     rows: Rows
     keys: Sequence[str] = ()
+    absorbed: int = 0
 
 
 # What a run stores, by table name.
@@ -69,6 +80,7 @@ class Part:
     path: str
     schema: str
     keys: Sequence[str] = ()
+    absorbed: int = 0
 
 
 @dataclass(frozen=True)
@@ -94,8 +106,11 @@ def write_parts(spark: SparkSession, output: str, number: int, writes: Writes) -
     def write_part(name: str, write: Write) -> Part:
         path = f"{output}/{name}/{folder_name}"
         rows = write.rows if isinstance(write.rows, DataFrame) else write.rows()
-        rows.write.parquet(path)
-        return Part(write.mode, path, as_ddl(rows.schema), write.keys)
+        if write.keys:
+            rows.sortWithinPartitions(*write.keys).write.options(**_KEYED_PAGES).parquet(path)
+        else:
+            rows.write.parquet(path)
+        return Part(write.mode, path, as_ddl(rows.schema), write.keys, write.absorbed)
 
     with ThreadPoolExecutor() as pool:
         pending = {
@@ -105,23 +120,49 @@ def write_parts(spark: SparkSession, output: str, number: int, writes: Writes) -
         return {name: future.result() for name, future in pending.items()}
 
 
-def finish(output: Location, run: Run) -> None:
-    """Create the record of `run`. This fails if another writer has taken its number."""
+def folded_into(number: int) -> int:
+    """How many entries the one numbered `number` from 1 stands for, itself included."""
+    return FOLD * folded_into(number // FOLD) if number % FOLD == 0 else 1
+
+
+def finish(output: Location, runs: Sequence[Run]) -> None:
+    """Create the record of the last of `runs`. This fails if another writer took its number."""
+    *earlier, record = (_as_record(output, run) for run in runs[-folded_into(len(runs)) :])
+    _record_file(output, len(runs)).create_json({**record, "earlier": earlier})
+
+
+def finished_runs(output: Location) -> list[Run]:
+    """The runs recorded in `output`, oldest first, from a logarithmic number of files."""
+
+    def is_missing(number: int) -> bool:
+        return not _record_file(output, number).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    count = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+    records = []
+    while len(records) < count:
+        record = _record_file(output, count - len(records)).read_json()
+        records[:0] = [*record.pop("earlier", []), record]
+    return [_as_run(output, record) for record in records]
+
+
+def _record_file(output: Location, number: int) -> Location:
+    return output / f"{RECORDS}/{number:06d}.json"
+
+
+def _as_record(output: Location, run: Run) -> dict:
+    """Paths are kept relative, so that the output folder can be moved."""
     record = asdict(run)
-    # Paths are kept relative, so that the output folder can be moved.
     for part in record["parts"].values():
         part["path"] = part["path"].removeprefix(f"{output}/")
-    (output / f"{RECORDS}/{run.number:06d}.json").create_json(record)
+    return record
 
 
-def finished_runs(output: Location) -> list[Run]:
-    """The runs recorded in `output`, oldest first."""
-    runs = []
-    for file_name in (output / RECORDS).names():
-        record = (output / f"{RECORDS}/{file_name}").read_json()
-        parts = {
-            table: Part(**{**part, "path": f"{output}/{part['path']}"})
-            for table, part in record.pop("parts").items()
-        }
-        runs.append(Run(**record, parts=parts))
-    return sorted(runs, key=lambda run: run.number)
+def _as_run(output: Location, record: dict) -> Run:
+    parts = {
+        table: Part(**{**part, "path": f"{output}/{part['path']}"})
+        for table, part in record["parts"].items()
+    }
+    return Run(**{**record, "parts": parts})

@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import KeyFilter, key_filter, lookup
 from stockwarden.session import scratch_folder
 from stockwarden.sources import runs
 from stockwarden.sources.files import Location
 from stockwarden.sources.runs import Mode, Part, Run, Write, Writes
 from stockwarden.sources.schemas import Table, memory
 
-# After this many upserts a table is written whole again, which bounds the cost of reading it.
-MAX_PENDING_UPSERTS = 16
-
 
 class Warehouse:
     """Reads the tables in `source` and stores changes to them in `output`.
@@ -55,30 +52,43 @@ class Warehouse:
         return self.spark.read.schema(feed.schema).parquet(path or self.opening_path(feed))
 
     def table(
-        self, table: Table, *, before: Run | None = None, matching: DataFrame | None = None
+        self, table: Table, *, before: Run | None = None, matching: KeyFilter | None = None
     ) -> DataFrame:
         """A table with its declared columns, as it stands now or as it stood `before` a run.
 
-        `matching` holds values of key columns. Only their rows are returned, and they are picked
-        out before any upserts are merged.
+        Rows `matching` a filter are picked out before any upserts are merged, and from the table's
+        sorted copy if `keep_sorted` has made one.
         """
-        parts = self._current_parts(table, before)
-
-        def scan(some: list[Part]) -> DataFrame:
-            rows = self._read(some, table.columns) if some else no_rows(self.spark, table.schema)
-            if matching is None:
-                return rows
-            return lookup(rows, matching, matching.columns, "left_semi")
-
-        upserts = [part for part in parts if part.mode == Mode.UPSERT]
-        settled = scan([part for part in parts if part.mode != Mode.UPSERT])
+        settled, upserts = self._settled_and_upserts(table, before)
+        if matching and (copy := self._runs.get(_copy_name(settled, matching.columns[0]))):
+            settled = list(copy.parts.values())
+        rows = self._read(settled, table.columns) if settled else no_rows(self.spark, table.schema)
+        rows = matching(rows) if matching else rows
         if not upserts:
-            return settled
-        return _overlay(settled, [scan([part]) for part in upserts], upserts[0].keys)
-
-    def tables(self, *tables: Table) -> list[DataFrame]:
+            return rows
+        keys, versions = tuple(upserts[0].keys), self._versions(table, upserts)
+        if not matching:
+            return _overlay(rows, versions, keys)
+        if matching.columns == keys:
+            return _overlay(rows, list(map(matching, versions)), keys)
+        # A newer version of a matching row may no longer match, and must hide it all the same.
+        candidates = reduce(DataFrame.unionByName, map(matching, versions), rows)
+        return matching(_overlay(rows, list(map(key_filter(candidates, *keys), versions)), keys))
+
+    def tables(self, *tables: Table, matching: KeyFilter | None = None) -> list[DataFrame]:
         """Several tables as they stand now."""
-        return [self.table(table) for table in tables]
+        return [self.table(table, matching=matching) for table in tables]
+
+    def keep_sorted(self, table: Table, *keys: str) -> None:
+        """Store a copy of a table in the order of each key, so that a few rows are quickly found.
+
+        This happens once; upserts leave the copies valid.
+        """
+        settled, _ = self._settled_and_upserts(table)
+        for key in keys:
+            rows = self._read(settled, table.columns).repartitionByRange(key)
+            writes = {f"{table.name}_by_{key}": Write(Mode.REPLACE, rows, [key])}
+            self.run_once(_copy_name(settled, key), writes.copy)
 
     def written(self, name: str, *by: Run) -> DataFrame:
         """The rows written to a table `by` some runs, or else all that jobs have made of it."""
@@ -104,18 +114,27 @@ class Warehouse:
         def highest(rows: DataFrame) -> int | None:
             return rows.agg(F.max(table.key)).first()[0]
 
-        # Appended rows are numbered above all others, which saves scanning the whole table.
-        appended = [p for p in self._current_parts(table, before)[-1:] if p.mode == Mode.APPEND]
-        found = highest(self._read(appended)) if appended else None
-        return found or highest(self.table(table, before=before)) or 0
+        # Appended rows are numbered above all others, so the latest parts that have any suffice.
+        parts, latest = self._current_parts(table, before), 1
+        while latest < len(parts) and all(part.mode == Mode.APPEND for part in parts[-latest:]):
+            if found := highest(self._read(parts[-latest:], [table.key])):
+                return found
+            latest *= 2
+        return highest(self.table(table, before=before)) or 0
 
     def upsert(self, table: Table, rows: DataFrame, *keys: str) -> Write:
-        """Have `rows`, one per key, take the place of the table's rows with the same keys."""
+        """Have `rows`, one per key, take the place of the table's rows with the same keys.
+
+        Now and then earlier upserts are folded in, so that few have to be read. Rows that no
+        upsert has touched are never written again.
+        """
         keys = keys or (table.key,)
-        pending = sum(part.mode == Mode.UPSERT for part in self._current_parts(table))
-        if pending < MAX_PENDING_UPSERTS:
-            return Write(Mode.UPSERT, rows, keys)
-        return runs.replace(_overlay(self.table(table), [rows.select(*table.columns)], keys))
+        _, upserts = self._settled_and_upserts(table)
+        absorbed = runs.folded_into(len(upserts) + 1) - 1
+        if absorbed:
+            versions = [*self._versions(table, upserts[-absorbed:]), rows.select(*table.columns)]
+            rows = _newest(versions, keys).repartitionByRange(*keys)
+        return Write(Mode.UPSERT, rows, keys, absorbed)
 
     def run_once(self, name: str, work: Callable[[], Writes], **settings: object) -> Run:
         """Store what `work` returns, all tables or none, unless the run `name` has finished.
@@ -128,7 +147,7 @@ class Warehouse:
             number = len(self._runs) + 1
             parts = runs.write_parts(self.spark, str(self.output), number, work())
             run = Run(number, name, self.source, described, parts)
-            runs.finish(self.output, run)
+            runs.finish(self.output, [*self._runs.values(), run])
             self._runs[name] = run
         run = self._runs[name]
         if run.settings != described:
@@ -154,6 +173,20 @@ class Warehouse:
             return parts
         return [Part(Mode.REPLACE, opening, runs.as_ddl(table.schema)), *parts]
 
+    def _settled_and_upserts(
+        self, table: Table, before: Run | None = None
+    ) -> tuple[list[Part], list[Part]]:
+        parts = self._current_parts(table, before)
+        upserts = [part for part in parts if part.mode == Mode.UPSERT]
+        return [part for part in parts if part.mode != Mode.UPSERT], upserts
+
+    def _versions(self, table: Table, upserts: list[Part]) -> list[DataFrame]:
+        """The rows of those `upserts` that no later one has absorbed, oldest first."""
+        if not upserts:
+            return []
+        earlier = self._versions(table, upserts[: -1 - upserts[-1].absorbed])
+        return [*earlier, self._read(upserts[-1:], table.columns)]
+
     def _read(self, parts: list[Part], columns: Sequence[str] = ("*",)) -> DataFrame:
         """One scan per schema, since a job may have widened a quantity to bigint."""
         paths: dict[str, list[str]] = {}
@@ -177,9 +210,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _overlay(settled: DataFrame, upserts: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    versions = (rows.withColumn("_version", F.lit(index)) for index, rows in enumerate(upserts))
-    changed = reduce(DataFrame.unionByName, versions)
-    newest = F.max_by(F.struct(*settled.columns), "_version").alias("newest")
-    untouched = lookup(settled, changed.select(*keys), keys, "left_anti")
-    return untouched.unionByName(changed.groupBy(*keys).agg(newest).select("newest.*"))
+def _copy_name(settled: list[Part], key: str) -> str:
+    """The run that sorted these very parts by `key`, of which the last one tells them apart."""
+    return "/".join(["sorted", key, *(settled[-1].path.split("/")[-2:] if settled else [])])
+
+
+def _newest(versions: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(versions) == 1:
+        return versions[0]
+    numbered = (rows.withColumn("_version", F.lit(index)) for index, rows in enumerate(versions))
+    newest = F.max_by(F.struct(*versions[0].columns), "_version").alias("newest")
+    return reduce(DataFrame.unionByName, numbered).groupBy(*keys).agg(newest).select("newest.*")
+
+
+def _overlay(settled: DataFrame, versions: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    changed = reduce(DataFrame.unionByName, versions).select(*keys)
+    return lookup(settled, changed, keys, "left_anti").unionByName(_newest(versions, keys))

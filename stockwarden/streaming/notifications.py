@@ -10,7 +10,7 @@ from stockwarden.functions.clock import micros
 from stockwarden.operators import notifications
 from stockwarden.operators.notifications import TOPIC
 from stockwarden.operators.rows import stack
-from stockwarden.scale.joins import keys_of
+from stockwarden.scale.joins import key_filter
 from stockwarden.sources.deliveries import without_known
 from stockwarden.sources.runs import Writes, append, replace
 from stockwarden.sources.schemas import ALERT_RESOLUTIONS, ALERTS, BIGINT, TEXT, TIMESTAMP, memory
@@ -52,7 +52,7 @@ def stream_alert_throttle(
         return alerts.select("alert_id", *TOPIC, "created_at")
 
     def step(alerts: DataFrame) -> Writes:
-        known = warehouse.table(LAST_NOTIFIED, matching=keys_of(alerts, *TOPIC))
+        known = warehouse.table(LAST_NOTIFIED, matching=key_filter(alerts, *TOPIC))
         sent, remembered = notifications.throttle(alerts, known, quiet)
         names = {"notified_at": "created_at", "held": "held_before"}
         return {

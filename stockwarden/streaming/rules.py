@@ -13,7 +13,7 @@ from stockwarden.functions.changes import is_booked
 from stockwarden.functions.values import any_of
 from stockwarden.operators import ledger, stock_levels, write_alerts
 from stockwarden.operators.write_alerts import REPORT_COLUMNS, WriteRule
-from stockwarden.scale.joins import keys_of
+from stockwarden.scale.joins import key_filter
 from stockwarden.session import materialize
 from stockwarden.sources.deliveries import without_known
 from stockwarden.sources.runs import Writes, append
@@ -119,7 +119,7 @@ def stream_hourly_movements(
         changes = materialize(without_known(warehouse, COUNTED_CHANGES, delivery).distinct())
         products = warehouse.table(PRODUCTS)
         added = materialize(stock_levels.hourly_flows(changes, products, allowed_delay))
-        known = warehouse.table(HOURLY_MOVEMENTS, matching=keys_of(added, *key))
+        known = warehouse.table(HOURLY_MOVEMENTS, matching=key_filter(added, *key))
         hours = added.unionByName(known).groupBy(*key).agg(*(F.sum(n).alias(n) for n in totals))
         return {
             HOURLY_MOVEMENTS.name: warehouse.upsert(HOURLY_MOVEMENTS, hours, *key),

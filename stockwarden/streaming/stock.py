@@ -1,16 +1,20 @@
-"""Streams that keep track of the stock, and so depend on the `seq` order of their feed."""
+"""Streams that keep track of the stock, and so depend on the `seq` order of their feed.
+
+A micro-batch reads only the batches of its own products and writes only those that it changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.functions.changes import IMAGE_NAMES, is_pick, new_available, worth_moved
+from stockwarden.functions.changes import IMAGE_NAMES, new_available, worth_moved
 from stockwarden.functions.stock import available
 from stockwarden.operators import change_feed, fifo, ledger, stock_levels, updates, write_alerts
 from stockwarden.operators.position import live_totals, with_live_totals
 from stockwarden.operators.rows import with_available
-from stockwarden.scale.joins import keys_of
+from stockwarden.scale.joins import KeyFilter, key_filter, lookup
 from stockwarden.session import materialize
-from stockwarden.sources.runs import Writes, append, replace
+from stockwarden.sources.progress import admit, progress_name
+from stockwarden.sources.runs import Mode, Write, Writes, append
 from stockwarden.sources.schemas import (
     ALERTS,
     BIGINT,
@@ -23,7 +27,6 @@ from stockwarden.sources.schemas import (
     memory,
 )
 from stockwarden.sources.warehouse import Warehouse
-from stockwarden.streaming.progress import admit, progress_table
 from stockwarden.streaming.runner import REPLAY, StreamOptions, follow
 from stockwarden.streaming.sequencing import follow_in_order
 
@@ -61,14 +64,16 @@ def stream_inventory_monitor(
             return ledger.book_changes(changes, after_id, has_copies=False)
 
         def alerts() -> DataFrame:
-            picks = _out_of_order_picks(warehouse, changes, batches)
-            details = warehouse.tables(PRODUCTS, REORDER_POINTS)
+            products = key_filter(changes, "product_id")
+            picks = _out_of_order_picks(warehouse, changes, batches, products)
+            details = warehouse.tables(PRODUCTS, REORDER_POINTS, matching=products)
             raised = write_alerts.all_alerts(changes, picks, *details, has_copies=False)
             return write_alerts.as_stored_alerts(raised, warehouse.highest_id(ALERTS))
 
         effects = {STOCK_LEDGER.name: append(entries), ALERTS.name: append(alerts)}
         return {**writes, **effects, **_merge(warehouse, batches, changes)}
 
+    _prepare_lookups(warehouse, options, "inventory_id", "product_id")
     follow_in_order(warehouse, job, step, options, hold_back_hours)
     return _activity(warehouse, job)
 
@@ -82,7 +87,7 @@ def _activity(warehouse: Warehouse, job: str) -> DataFrame:
     )
     raised = warehouse.written(ALERTS.name, *runs).groupBy("product_id").agg(*by_type)
     return (
-        with_live_totals(*warehouse.tables(progress_table(job, "product_id"), INVENTORY))
+        with_live_totals(warehouse.written(progress_name(job)), warehouse.table(INVENTORY))
         .select("product_id", "on_hand")
         .join(booked, "product_id", "left")
         .join(raised, "product_id", "left")
@@ -109,12 +114,15 @@ def stream_fifo_violations(
         batches = materialize(_batches_changed(warehouse, changes))
 
         def alerts() -> DataFrame:
-            picks = _out_of_order_picks(warehouse, changes, batches)
-            raised = write_alerts.out_of_order_alerts(picks, warehouse.table(PRODUCTS))
+            products = key_filter(changes, "product_id")
+            picks = _out_of_order_picks(warehouse, changes, batches, products)
+            names = warehouse.table(PRODUCTS, matching=products)
+            raised = write_alerts.out_of_order_alerts(picks, names)
             return raised.select(*write_alerts.REPORT_COLUMNS)
 
         return {**writes, job: append(alerts), **_merge(warehouse, batches, changes)}
 
+    _prepare_lookups(warehouse, options, "inventory_id", "product_id")
     follow_in_order(warehouse, job, step, options, hold_back_hours)
     return warehouse.written(job)
 
@@ -132,8 +140,9 @@ def stream_inventory_upsert(
         changes, writes = admit(warehouse, job, delivery, "inventory_id")
         return {**writes, **_merge(warehouse, _batches_changed(warehouse, changes), changes)}
 
+    _prepare_lookups(warehouse, options, "inventory_id")
     follow(warehouse, job, {STOCK_CHANGES: "sent_at"}, step, options)
-    inventory, applied = warehouse.tables(INVENTORY, progress_table(job, "inventory_id"))
+    inventory, applied = warehouse.table(INVENTORY), warehouse.written(progress_name(job))
     levels = inventory.select("inventory_id", "product_id", *IMAGE_NAMES)
     return with_available(levels).join(applied, "inventory_id", "left")
 
@@ -149,8 +158,9 @@ def stream_apply_updates(
 
     def step(delivery: DataFrame) -> Writes:
         queued, writes = admit(warehouse, job, delivery, "product_id")
-        stock = warehouse.table(INVENTORY, matching=keys_of(queued, "product_id"))
-        changes = materialize(updates.derive_changes(queued, stock))
+        stock = materialize(warehouse.table(INVENTORY, matching=key_filter(queued, "product_id")))
+        changes = materialize(updates.derive_changes(queued, stock, has_copies=False))
+        reached = lookup(stock, changes.select("inventory_id").distinct(), "inventory_id", "semi")
         levels = changes.select(
             "seq",
             "inventory_id",
@@ -163,9 +173,10 @@ def stream_apply_updates(
             **writes,
             job: append(levels),
             f"{job}_unmatched": append(updates.unmatched(queued, changes)),
-            **_merge(warehouse, _batches_changed(warehouse, changes), changes),
+            **_merge(warehouse, reached, changes),
         }
 
+    _prepare_lookups(warehouse, options, "product_id")
     follow(warehouse, job, {STOCK_UPDATES: "seq"}, step, options)
     return warehouse.written(job)
 
@@ -186,13 +197,14 @@ def stream_reorder_crossings(
     warehouse, job = Warehouse(spark, source, output), "reorder_crossings"
 
     def open_totals() -> Writes:
-        totals = live_totals(warehouse.table(INVENTORY))
-        return {PRODUCT_TOTALS.name: replace(totals.select(*PRODUCT_TOTALS.columns))}
+        totals = live_totals(warehouse.table(INVENTORY)).select(*PRODUCT_TOTALS.columns)
+        by_product = Write(Mode.REPLACE, totals.repartitionByRange("product_id"), ["product_id"])
+        return {PRODUCT_TOTALS.name: by_product}
 
     def step(delivery: DataFrame) -> Writes:
         changes, writes = admit(warehouse, job, delivery, "product_id")
         moved = changes.groupBy("product_id").agg(F.sum(worth_moved()).alias("moved"))
-        known = warehouse.table(PRODUCT_TOTALS, matching=keys_of(changes, "product_id"))
+        known = warehouse.table(PRODUCT_TOTALS, matching=key_filter(changes, "product_id"))
         before = materialize(moved.join(known, "product_id", "left").fillna({"available": 0}))
         after = before.withColumn("available", F.col("available") + F.col("moved")).drop("moved")
         thresholds = warehouse.table(REORDER_POINTS).select("product_id", "reorder_point")
@@ -208,9 +220,15 @@ def stream_reorder_crossings(
     return warehouse.written(job)
 
 
+def _prepare_lookups(warehouse: Warehouse, options: StreamOptions, *keys: str) -> None:
+    """Sort the inventory once for a live feed. The few deliveries of a replay read it all anyway."""
+    if options.inbox:
+        warehouse.keep_sorted(INVENTORY, *keys)
+
+
 def _batches_changed(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """The stored batches that `changes` write to."""
-    return warehouse.table(INVENTORY, matching=keys_of(changes, "inventory_id"))
+    return warehouse.table(INVENTORY, matching=key_filter(changes, "inventory_id"))
 
 
 def _merge(warehouse: Warehouse, batches: DataFrame, changes: DataFrame) -> Writes:
@@ -218,9 +236,10 @@ def _merge(warehouse: Warehouse, batches: DataFrame, changes: DataFrame) -> Writ
     return {INVENTORY.name: warehouse.upsert(INVENTORY, merged)}
 
 
-def _out_of_order_picks(warehouse: Warehouse, changes: DataFrame, batches: DataFrame) -> DataFrame:
-    """Judge picks against the changed `batches` and the other stock of the picked products."""
-    picked = keys_of(changes.where(is_pick()), "product_id")
-    idle = warehouse.table(INVENTORY, matching=picked).join(batches, "inventory_id", "left_anti")
+def _out_of_order_picks(
+    warehouse: Warehouse, changes: DataFrame, batches: DataFrame, products: KeyFilter
+) -> DataFrame:
+    """Judge picks against the changed `batches` and the other stock of their `products`."""
+    idle = warehouse.table(INVENTORY, matching=products).join(batches, "inventory_id", "left_anti")
     stock = materialize(idle.unionByName(batches).where(available() > 0))
     return fifo.out_of_order_picks(changes, stock, has_copies=False)
