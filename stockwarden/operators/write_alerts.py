@@ -18,9 +18,9 @@ from stockwarden.functions.changes import (
 from stockwarden.functions.clock import utc_date
 from stockwarden.functions.stock import wide
 from stockwarden.functions.values import any_of
-from stockwarden.operators.alert_queue import fire
-from stockwarden.operators.rows import as_new_rows, with_product
+from stockwarden.operators.rows import stack, with_defaults, with_product
 from stockwarden.policy import COUNT_TOLERANCE, EXPIRY_WINDOW_DAYS
+from stockwarden.scale.ordered import numbered
 from stockwarden.sources.schemas import ALERTS
 
 # The alerts of one write are numbered in this order of rules.
@@ -37,13 +37,15 @@ class WriteRule:
     """A rule about one change.
 
     `screen` is the part of its condition that needs nothing but the change's columns in `reads`.
-    It runs before any shuffle; `alert` runs once the product's details have been added.
+    It runs before any shuffle. `alert`, and the rest of the condition in `confirm`, may also use
+    the product's details.
     """
 
     number: int
     reads: tuple[str, ...]
     screen: Column
     alert: Column
+    confirm: Column | bool = True
 
 
 def batch_low() -> WriteRule:
@@ -51,7 +53,7 @@ def batch_low() -> WriteRule:
     units = new_available()
     alert = texts.BATCH_LOW.render(available=units, order_units=2 * wide("reorder_point") - units)
     is_short = units < F.col("reorder_point")
-    return WriteRule(LOW, _LEVEL, is_update() & (units > 0), F.when(is_short, alert))
+    return WriteRule(LOW, _LEVEL, is_update() & (units > 0), alert, confirm=is_short)
 
 
 def batch_empty() -> WriteRule:
@@ -107,43 +109,72 @@ def raise_alerts(
     Only `batch_low` needs `reorder_points`. Changes that are known to be distinct can skip a
     shuffle with `has_copies=False`.
     """
-    reads = dict.fromkeys(name for rule in rules for name in rule.reads)
-    suspects = changes.where(any_of(rule.screen for rule in rules)).select(
-        *WRITE_ORDER, "product_id", "event_ts", *reads
-    )
-    details = ["product_name"]
-    if reorder_points is not None:
-        products = products.join(reorder_points, "product_id", "left")
-        details.append("reorder_point")
-    described = with_product(suspects.distinct() if has_copies else suspects, products, *details)
-    return _fire(described, {rule.number: F.when(rule.screen, rule.alert) for rule in rules})
+    hits = _hits(_suspects(changes, rules, has_copies), rules, products, reorder_points)
+    return _rendered(hits, rules)
 
 
 def out_of_order_alerts(picks: DataFrame, products: DataFrame) -> DataFrame:
     """One alert for each pick of a known product that passed over older stock."""
-    alert = texts.PICKED_OUT_OF_ORDER.render(name=F.col("product_name"))
-    return _fire(with_product(picks, products, "product_name"), {OUT_OF_ORDER: alert})
+    return raise_alerts(_marked(picks), [_out_of_order()], products, has_copies=False)
 
 
-def _fire(changes: DataFrame, rules: dict[int, Column]) -> DataFrame:
-    return fire(changes, rules, *WRITE_ORDER, "product_id", F.col("event_ts").alias("created_at"))
-
-
-def all_alerts(
+def stored_alerts(
     changes: DataFrame,
     out_of_order_picks: DataFrame,
     products: DataFrame,
     reorder_points: DataFrame,
+    after_id: int,
     *,
     has_copies: bool = True,
 ) -> DataFrame:
-    """Everything that `changes` raise: the rules about one batch and the first-in-first-out one."""
-    rules = [*update_rules(), *receipt_rules()]
-    raised = raise_alerts(changes, rules, products, reorder_points, has_copies=has_copies)
-    return raised.unionByName(out_of_order_alerts(out_of_order_picks, products))
+    """All that `changes` raise as open alerts, numbered in firing order, each with its `seq`.
+
+    The texts are written last, so that they are neither sorted nor checkpointed.
+    """
+    own_rules = [*update_rules(), *receipt_rules()]
+    suspects = stack(_suspects(changes, own_rules, has_copies), _marked(out_of_order_picks))
+    rules = [_out_of_order(), *own_rules]
+    hits = _hits(suspects, rules, products, reorder_points)
+    alerts = _rendered(numbered(hits, ALERTS.key, [*WRITE_ORDER, "rule_no"], after_id), rules)
+    return with_defaults(alerts, ALERTS, F.col("created_at"), "seq")
+
+
+def _out_of_order() -> WriteRule:
+    alert = texts.PICKED_OUT_OF_ORDER.render(name=F.col("product_name"))
+    return WriteRule(OUT_OF_ORDER, ("batch_number", "skips_stock"), F.col("skips_stock"), alert)
+
+
+def _marked(picks: DataFrame) -> DataFrame:
+    marked = picks.withColumn("skips_stock", F.lit(True))
+    return _suspects(marked, [_out_of_order()], has_copies=False)
+
+
+def _suspects(changes: DataFrame, rules: Sequence[WriteRule], has_copies: bool) -> DataFrame:
+    reads = dict.fromkeys(name for rule in rules for name in rule.reads)
+    suspects = changes.where(any_of(rule.screen for rule in rules)).select(
+        *WRITE_ORDER, "product_id", "event_ts", *reads
+    )
+    return suspects.distinct() if has_copies else suspects
+
+
+def _hits(
+    suspects: DataFrame,
+    rules: Sequence[WriteRule],
+    products: DataFrame,
+    reorder_points: DataFrame | None,
+) -> DataFrame:
+    """Each suspect with its product's details, once per `rule_no` that applies to it."""
+    details = ["product_name"]
+    if reorder_points is not None:
+        products = products.join(reorder_points, "product_id", "left")
+        details.append("reorder_point")
+    numbers = F.array(*(F.when(rule.screen & rule.confirm, rule.number) for rule in rules))
+    described = with_product(suspects, products, *details)
+    return described.withColumn("rule_no", F.explode(numbers)).dropna(subset="rule_no")
 
 
-def as_stored_alerts(raised: DataFrame, after_id: int) -> DataFrame:
-    """Open alerts, numbered in firing order. Each keeps the `seq` of its write."""
-    order = [*WRITE_ORDER, "rule_no"]
-    return as_new_rows(raised, ALERTS, order, after_id, F.col("created_at"), "seq")
+def _rendered(hits: DataFrame, rules: Sequence[WriteRule]) -> DataFrame:
+    alert = F.coalesce(*(F.when(F.col("rule_no") == rule.number, rule.alert) for rule in rules))
+    return hits.withColumns({"_alert": alert, "created_at": F.col("event_ts")}).select(
+        *hits.columns, "created_at", "_alert.*"
+    )

@@ -8,6 +8,7 @@ from stockwarden.operators.rows import with_available
 from stockwarden.scale.joins import keys_of, lookup
 from stockwarden.session import materialize
 from stockwarden.sources.deliveries import apply_once
+from stockwarden.sources.progress import admit
 from stockwarden.sources.runs import Writes, append, replace
 from stockwarden.sources.schemas import (
     ALERTS,
@@ -28,16 +29,19 @@ def upsert_products(
 ) -> DataFrame:
     """Add and change products as the catalogue requests ask, matching them by SKU.
 
-    Returns all products afterwards. Invalid requests are set aside with the reason.
+    Returns all products afterwards. Invalid requests are set aside with the reason. One that
+    arrives after a delivery with a newer request for its SKU goes to `upserts_set_aside`.
     """
     warehouse = Warehouse(spark, source, output)
 
     def work(feed: DataFrame) -> Writes:
         judged = catalog.judge_upserts(feed)
+        valid = judged.where(F.col("reason").isNull()).withColumn("sku_key", F.lower("sku"))
+        newer, writes = admit(warehouse, "upserts", valid, "sku_key")
         after_id = warehouse.highest_id(PRODUCTS)
-        merged = catalog.upsert_products(warehouse.table(PRODUCTS), judged, after_id)
+        merged = catalog.upsert_products(warehouse.table(PRODUCTS), newer, after_id)
         skipped = judged.where(F.col("reason").isNotNull())
-        return {PRODUCTS.name: replace(merged), SKIPPED_REQUESTS: append(skipped)}
+        return {**writes, PRODUCTS.name: replace(merged), SKIPPED_REQUESTS: append(skipped)}
 
     run = apply_once(warehouse, "upsert_products", {CATALOG_REQUESTS: requests}, work)
     return warehouse.written(PRODUCTS.name, run).drop("sub_category", "weight_kg")

@@ -1,23 +1,32 @@
 """Jobs that follow a feed of changes captured from another system."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwarden.operators import change_feed, fifo, ledger, write_alerts
-from stockwarden.operators.rows import with_available
+from stockwarden.operators.rows import stack, with_available
+from stockwarden.session import materialize
 from stockwarden.sources.deliveries import apply_once, run_that_applied
 from stockwarden.sources.runs import Writes, append, replace
 from stockwarden.sources.schemas import (
     ALERTS,
+    BIGINT,
     INVENTORY,
     PRODUCTS,
     REORDER_POINTS,
     STOCK_CHANGES,
     STOCK_LEDGER,
+    memory,
 )
 from stockwarden.sources.warehouse import Warehouse
 
 BATCH_VERSIONS = "batch_versions"
 
+# What each job remembers of its earlier deliveries.
+BATCH_STATES = "batch_states"
+MERGE_MARKS = memory("merge_marks", inventory_id=BIGINT, last_seq=BIGINT, altered_seq=BIGINT)
+LAST_JUDGED = memory("last_judged", **{field.name: field.type for field in STOCK_CHANGES.fields})
+
 _MERGE = "merge_changes"
 
 
@@ -26,15 +35,28 @@ def change_alerts(
 ) -> DataFrame:
     """Run every write-time rule over the change feed and store the alerts in firing order.
 
-    Returns the new alerts. Neither they nor their ids depend on the order of arrival.
+    Returns the new alerts. Neither they nor their ids depend on the order within a delivery, or
+    on how the feed is cut into consecutive ones. A pick that arrives after a delivery of newer
+    changes is judged against the stock that those left.
     """
     warehouse = Warehouse(spark, source, output)
 
     def work(feed: DataFrame) -> Writes:
-        picks = fifo.out_of_order_picks(feed, _inventory_before(warehouse, changes))
-        raised = write_alerts.all_alerts(feed, picks, *warehouse.tables(PRODUCTS, REORDER_POINTS))
-        alerts = write_alerts.as_stored_alerts(raised, warehouse.highest_id(ALERTS))
-        return {ALERTS.name: append(alerts)}
+        stock, steps = _inventory_before(warehouse, changes), feed
+        if warehouse.was_written(LAST_JUDGED.name):
+            earlier = warehouse.table(LAST_JUDGED)
+            stock = change_feed.merge_changes(stock, earlier)
+            touched = earlier.join(feed.select("inventory_id").distinct(), "inventory_id", "semi")
+            # Without an old quantity they are no picks, but they still override a late change.
+            steps = materialize(feed.unionByName(touched.withColumn("old_quantity", F.lit(None))))
+
+        def alerts() -> DataFrame:
+            details = warehouse.tables(PRODUCTS, REORDER_POINTS)
+            picks = fifo.out_of_order_picks(steps, stock)
+            return write_alerts.stored_alerts(feed, picks, *details, warehouse.highest_id(ALERTS))
+
+        remembered = warehouse.upsert(LAST_JUDGED, change_feed.last_changes(steps), "inventory_id")
+        return {ALERTS.name: append(alerts), LAST_JUDGED.name: remembered}
 
     run = apply_once(warehouse, "change_alerts", {STOCK_CHANGES: changes}, work)
     return warehouse.written(ALERTS.name, run).select("alert_id", *write_alerts.REPORT_COLUMNS)
@@ -60,12 +82,18 @@ def movement_ledger(
 def merge_change_feed(
     spark: SparkSession, source: str, output: str | None = None, *, changes: str | None = None
 ) -> DataFrame:
-    """Bring the inventory up to date with captured inserts and updates, and return it."""
+    """Bring the inventory up to date with captured inserts and updates, and return it.
+
+    The result is the same in whatever order and in however many deliveries the changes come.
+    """
     warehouse = Warehouse(spark, source, output)
 
     def work(feed: DataFrame) -> Writes:
-        merged = change_feed.merge_changes(warehouse.table(INVENTORY), feed)
-        return {INVENTORY.name: replace(with_available(merged))}
+        inventory, marks = warehouse.tables(INVENTORY, MERGE_MARKS)
+        merged = change_feed.merge_changes(inventory, feed, marks)
+        highest = (F.max(name).alias(name) for name in ("last_seq", "altered_seq"))
+        marks = marks.union(change_feed.merge_marks(feed)).groupBy("inventory_id").agg(*highest)
+        return {INVENTORY.name: replace(with_available(merged)), MERGE_MARKS.name: replace(marks)}
 
     run = apply_once(warehouse, _MERGE, {STOCK_CHANGES: changes}, work)
     return warehouse.written(INVENTORY.name, run).select(
@@ -87,15 +115,24 @@ def merge_change_feed(
 def batch_version_history(
     spark: SparkSession, source: str, output: str | None = None, *, changes: str | None = None
 ) -> DataFrame:
-    """Store every version of every batch with its validity, so past stock can be looked up."""
-    warehouse = Warehouse(spark, source, output)
+    """Store every version of every batch with its validity, so past stock can be looked up.
 
-    def work() -> Writes:
-        feed = warehouse.feed(STOCK_CHANGES, changes)
-        versions = change_feed.version_history(_inventory_before(warehouse, changes), feed)
-        return {BATCH_VERSIONS: replace(versions)}
+    The history is drawn from the states of all deliveries so far, so a late change finds its place.
+    """
+    warehouse = Warehouse(spark, source, output)
 
-    return warehouse.written(BATCH_VERSIONS, warehouse.run_anew("version_history", work))
+    def work(feed: DataFrame) -> Writes:
+        inventory, earlier = _inventory_before(warehouse, changes), []
+        if warehouse.was_written(BATCH_STATES):
+            earlier = [warehouse.written(BATCH_STATES)]
+            known = earlier[0].select("inventory_id").distinct()
+            inventory = inventory.join(known, "inventory_id", "left_anti")
+        states = materialize(change_feed.batch_states(inventory, feed))
+        versions = change_feed.version_history(stack(states, *earlier))
+        return {BATCH_STATES: append(states), BATCH_VERSIONS: replace(versions)}
+
+    apply_once(warehouse, "version_history", {STOCK_CHANGES: changes}, work)
+    return warehouse.written(BATCH_VERSIONS)
 
 
 def _inventory_before(warehouse: Warehouse, changes: str | None) -> DataFrame:

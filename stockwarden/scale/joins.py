@@ -60,9 +60,9 @@ class KeyFilter:
 
 
 def key_filter(rows: DataFrame, *key: str) -> KeyFilter:
-    """A filter for the `key` values of materialized `rows`, whose first column is an id or a time.
+    """A filter for the `key` values of `rows`, which should be cheap to read again.
 
-    If that column has few values, they become a condition that reaches the scan, which then reads
+    If the first column has few values, they become a condition that reaches the scan, which reads
     only their pages of a table sorted by it. Many values take a semi-join with the whole table.
     """
     values = rows.select(key[0]).distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[0].to_pylist()

@@ -33,7 +33,7 @@ def apply_once(
             name = f"{job}_seen_{feed.name}"
             rows = without_known(warehouse, name, warehouse.feed(feed, path), feed.key)
             fresh.append(rows)
-            seen[name] = append(rows.select(feed.key).distinct())
+            seen[name] = append(rows.select(feed.key))
         return {**work(*fresh), **seen}
 
     return warehouse.run_once(_run_name(warehouse, job, deliveries), work_on_new_rows, **settings)
@@ -55,7 +55,8 @@ def without_known(warehouse: Warehouse, name: str, rows: DataFrame, key: str = "
         return rows
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     known = warehouse.table(memory(name, **{key: BIGINT}))
-    return lookup(rows, known.where(F.col(key).between(lowest, highest)), key, "left_anti")
+    nearby = known.where(F.col(key).between(lowest, highest)).distinct()
+    return lookup(rows, nearby, key, "left_anti")
 
 
 def _run_name(warehouse: Warehouse, job: str, deliveries: Deliveries) -> str:

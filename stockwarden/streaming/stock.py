@@ -67,8 +67,8 @@ def stream_inventory_monitor(
             products = key_filter(changes, "product_id")
             picks = _out_of_order_picks(warehouse, changes, batches, products)
             details = warehouse.tables(PRODUCTS, REORDER_POINTS, matching=products)
-            raised = write_alerts.all_alerts(changes, picks, *details, has_copies=False)
-            return write_alerts.as_stored_alerts(raised, warehouse.highest_id(ALERTS))
+            after_id = warehouse.highest_id(ALERTS)
+            return write_alerts.stored_alerts(changes, picks, *details, after_id, has_copies=False)
 
         effects = {STOCK_LEDGER.name: append(entries), ALERTS.name: append(alerts)}
         return {**writes, **effects, **_merge(warehouse, batches, changes)}
