@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwarden.functions.stock import or_zero
@@ -130,36 +130,65 @@ def level(name: str, opening: Column) -> Column:
     return F.coalesce(F.col(f"{name}.base"), opening) + F.col(f"{name}.moved")
 
 
-def in_order(rows: DataFrame, by: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
+@dataclass(frozen=True)
+class HotKeys:
+    """The `hashes` of the values of `key` that are hot. They affect speed, never the result."""
+
+    key: Order
+    hashes: list[int]
+
+
+def hot_keys(rows: DataFrame, key: Order) -> HotKeys:
+    """The keys that a sample of `rows` shows to be hot.
+
+    There are at most as many as shuffle partitions, since any further key is smaller than a
+    partition's fair share.
+    """
+    settings = rows.sparkSession.conf
+    hot_rows = hot_key_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
+    seen = rows.sample(share, seed=0).groupBy(_hashed(key).alias(_KEY)).count()
+    hottest = seen.where(F.col("count") > share * hot_rows).orderBy(F.desc("count"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    return HotKeys(key, [row[_KEY] for row in hottest.take(partitions)])
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def in_order(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    hot: HotKeys | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, computed within each key `by` along `order`.
 
     Ordinary keys go through a plain window, and only hot ones pay for being sliced. Rows that tie
     in `order` stay in one slice, so it should end in a unique column.
+
+    To find the hot keys, `rows` are stored and sampled. A caller can save that by finding them in
+    a cheaper input; the key of `hot` must then be the same for all rows that are equal in `by`.
     """
     values = {name: measure.value for name, measure in measures.items()}
-    keyed = materialize(rows.withColumns({**values, _KEY: F.xxhash64(F.lit(0), *by)}))
+    keyed = rows.withColumns({**values, _KEY: _hashed(by)})
+    if hot is None or hot.hashes:
+        keyed = materialize(keyed)
+    hot = hot or hot_keys(keyed, by)
     key = [_KEY, *by]
     whole = _scans(measures, Window.partitionBy(*key).orderBy(*order))
-    hot_keys = _hot_keys(keyed)
-    if not hot_keys:
+    if not hot.hashes:
         return keyed.withColumns(whole).drop(_KEY)
-    is_hot = F.col(_KEY).isin(hot_keys)
-    hot = _across_slices(sliced(keyed.where(is_hot), [*key, *order]), key, measures)
-    return keyed.where(~is_hot).withColumns(whole).unionByName(hot).drop(_KEY)
-
+    is_hot = _hashed(hot.key).isin(hot.hashes)
+    slices = _across_slices(sliced(keyed.where(is_hot), [*key, *order]), key, measures)
+    return keyed.where(~is_hot).withColumns(whole).unionByName(slices).drop(_KEY)
 
-def _hot_keys(keyed: DataFrame) -> list[int]:
-    """The hashes of the keys that a sample shows to be hot. They affect speed, never the result.
 
-    There are at most as many as shuffle partitions, since any further key is smaller than a
-    partition's fair share.
-    """
-    settings = keyed.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
-    seen = keyed.sample(share, seed=0).groupBy(_KEY).count()
-    hottest = seen.where(F.col("count") > share * hot_rows).orderBy(F.desc("count"))
-    return [row[_KEY] for row in hottest.take(int(settings.get("spark.sql.shuffle.partitions")))]
+def _hashed(key: Order) -> Column:
+    return F.xxhash64(F.lit(0), *key)
 
 
 def _across_slices(slices: DataFrame, key: list[str], measures: dict[str, Measure]) -> DataFrame:
@@ -180,8 +209,11 @@ def _across_slices(slices: DataFrame, key: list[str], measures: dict[str, Measur
         *(summary(name, measure).alias(name) for name, measure in measures.items()),
         F.lead(OFFSET).over(within).isNull().alias("_is_last"),
     ).where("_is_last")
-    across = pieces.withColumns(_scans(measures, Window.partitionBy(*key).orderBy(SLICE)))
-    # One row per slice and one per hot key at most, so twice the shuffle partitions.
+    of_key = Window.partitionBy(*key)
+    across = pieces.withColumns(
+        {**_scans(measures, of_key.orderBy(SLICE)), "_is_cut": F.count("*").over(of_key) > 1}
+    ).where("_is_cut")
+    # Only the first and last key of a slice can be cut, so this is two rows per slice at most.
     carried = F.broadcast(across.select(*key, SLICE, F.struct(*measures).alias("_carried")))
     completed = {
         name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
