@@ -127,14 +127,22 @@ def stored_alerts(
     *,
     has_copies: bool = True,
 ) -> DataFrame:
-    """All that `changes` raise as open alerts, numbered in firing order, each with its `seq`.
-
-    The texts are written last, so that they are neither sorted nor checkpointed.
-    """
+    """All that `changes` raise as open alerts, numbered in firing order, each with its `seq`."""
     own_rules = [*update_rules(), *receipt_rules()]
     suspects = stack(_suspects(changes, own_rules, has_copies), _marked(out_of_order_picks))
     rules = [_out_of_order(), *own_rules]
-    hits = _hits(suspects, rules, products, reorder_points)
+    return _as_stored(_hits(suspects, rules, products, reorder_points), rules, after_id)
+
+
+def stored_receipt_alerts(inserts: DataFrame, products: DataFrame, after_id: int) -> DataFrame:
+    """`stored_alerts` for distinct inserts, to which only the rules about expiry apply."""
+    rules = receipt_rules()
+    hits = _hits(_suspects(inserts, rules, has_copies=False), rules, products, None)
+    return _as_stored(hits, rules, after_id)
+
+
+def _as_stored(hits: DataFrame, rules: Sequence[WriteRule], after_id: int) -> DataFrame:
+    """The texts are written last, so that they are neither sorted nor checkpointed."""
     alerts = _rendered(numbered(hits, ALERTS.key, [*WRITE_ORDER, "rule_no"], after_id), rules)
     return with_defaults(alerts, ALERTS, F.col("created_at"), "seq")
 
