@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -14,10 +14,11 @@ from stockwarden.functions.stock import available, is_live, or_zero, wide
 from stockwarden.operators.demand import recent_sales
 from stockwarden.operators.rows import stack
 from stockwarden.policy import RECENT_SALES_DAYS
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import broadcast_if_small, lookup
 from stockwarden.scale.ordered import (
     OFFSET,
     SLICE,
+    hot_key_rows,
     in_order,
     last_before,
     level,
@@ -25,9 +26,14 @@ from stockwarden.scale.ordered import (
     sliced,
     sum_before,
 )
+from stockwarden.session import materialize
 
 _ENDLESS_UNITS = 2**62
 
+# A fold copies its results so far at every step, so longer series are cut into slices instead.
+_MAX_FOLDED_BATCHES = 2000
+_OLDEST_FIRST = ("manufacturing_date", "inventory_id")
+
 # Units by product and slice. There are at most two entries per slice.
 _Starts = dict[tuple[int, int], int]
 
@@ -91,9 +97,8 @@ def projected_waste(
 ) -> DataFrame:
     """How much of each perishable batch sells before it expires, at the recent rate of sales.
 
-    What a batch sells depends on what all older ones sold. The sorted batches are therefore cut
-    into slices that are sold off side by side, each from an assumed start. The assumptions are
-    corrected until every slice starts where the one before it ends, which makes the result exact.
+    What a batch sells depends on what all older ones sold. For an ordinary product that is a fold
+    over its batches in the JVM; only one with thousands of them is spread over many tasks.
     """
     perishables = inventory.where(is_live() & F.col("expiry_date").isNotNull() & (available() > 0))
     days_left = F.greatest(days_since(today, "expiry_date"), F.lit(0))
@@ -106,8 +111,16 @@ def projected_waste(
         demand.alias("demand"),
     )
 
-    slices = sliced(batches, ["product_id", "manufacturing_date", "inventory_id"])
-    return _sell(slices, _settled_starts(slices)).select(
+    most = min(_MAX_FOLDED_BATCHES, hot_key_rows(inventory.sparkSession))
+    sizes = perishables.groupBy("product_id").count()
+    busy = broadcast_if_small(sizes.where(F.col("count") > most).select("product_id"))
+    if busy.isEmpty():
+        sales = _folded_sales(batches)
+    else:
+        batches = materialize(batches)
+        ordinary, hot = (lookup(batches, busy, "product_id", how) for how in ("anti", "semi"))
+        sales = stack(_folded_sales(ordinary), _sliced_sales(hot))
+    return sales.select(
         "inventory_id",
         "product_id",
         "available",
@@ -117,11 +130,51 @@ def projected_waste(
     )
 
 
+def _folded_sales(batches: DataFrame) -> DataFrame:
+    """Add the units `sold` of each batch, for products whose batches fit in one array."""
+
+    def serve(served: Column, batch: Column) -> Column:
+        so_far = F.element_at(served, -1)
+        reachable = F.least(so_far + batch["available"], batch["demand"])
+        return F.array_append(served, F.greatest(so_far, reachable))
+
+    queue = F.sort_array(F.collect_list(F.struct(*_OLDEST_FIRST, "available", "demand")))
+    queues = batches.groupBy("product_id").agg(queue.alias("queue"))
+    totals = queues.withColumn("served", F.aggregate("queue", F.lit([0]).cast("array<long>"), serve))
+    before, after = (F.slice("served", start, F.size("queue")) for start in (1, 2))
+    sold = F.zip_with(after, before, lambda now, earlier: now - earlier).alias("sold")
+    sales = totals.select("product_id", F.inline(F.arrays_zip("queue", sold)))
+    return sales.select("product_id", "queue.*", "sold")
+
+
+def _sliced_sales(batches: DataFrame) -> DataFrame:
+    """Add the units `sold` of each batch, for products of any size.
+
+    Consecutive batches of equal demand sell like one lot, and a running sum shares its sales out
+    again. Where expiry follows manufacture, that leaves about one lot per day. The lots are cut
+    into slices that are sold off side by side, each from an assumed start, and the assumptions are
+    corrected until every slice starts where the one before it ends.
+    """
+    slices = sliced(batches, ["product_id", *_OLDEST_FIRST])
+    slices = slices.repartitionById(slices.rdd.getNumPartitions() or 1, SLICE)
+    piece = Window.partitionBy(SLICE, "product_id").orderBy(OFFSET)
+    opens_lot = ~F.col("demand").eqNullSafe(F.lag("demand").over(piece))
+    lot = F.struct(SLICE, F.max(F.when(opens_lot, F.col(OFFSET))).over(piece).alias(OFFSET))
+    up_to_here = F.sum("available").over(Window.partitionBy(SLICE, "lot").orderBy(OFFSET))
+    members = slices.withColumn("lot", lot).withColumn("ahead", up_to_here - F.col("available"))
+    members = materialize(members)
+    lots = members.groupBy("lot", "product_id", "demand").agg(F.sum("available").alias("available"))
+    lots = sliced(lots, ["lot"])
+    lot_sales = _sell(lots, _settled_starts(lots)).select("lot", "sold")
+    share = F.greatest(F.least(F.col("sold") - F.col("ahead"), "available"), F.lit(0))
+    return lookup(members, lot_sales, "lot").withColumn("sold", share)
+
+
 def _settled_starts(slices: DataFrame) -> _Starts:
     """The demand that earlier slices have served, for each piece of a product that was cut.
 
     Every pass settles at least one more slice. Two are usually enough, because a wrong start
-    matters only if it changes which batches find any demand left.
+    matters only if it changes which lots find any demand left.
     """
     heads = slices.where((F.col(OFFSET) == 0) & (F.col(SLICE) > 0)).select("product_id").collect()
     cut = slices.where(F.col("product_id").isin([head.product_id for head in heads]))
@@ -142,9 +195,9 @@ def _settled_starts(slices: DataFrame) -> _Starts:
 
 
 def _sell(slices: DataFrame, starts: _Starts) -> DataFrame:
-    """Add the units `sold` of each batch, and what its piece up to there does to any start.
+    """Add the units `sold` of each lot, and what its piece up to there does to any start.
 
-    The batches that found demand add their `sellable` units to the start, but their expiry dates
+    The lots that found demand add their `sellable` units to the start, but their expiry dates
     keep the result from rising above a `ceiling`.
     """
     inputs = ("product_id", SLICE, "available", "demand")
