@@ -18,7 +18,10 @@ _LINE = ("order", "product_id")
 def order_lines(ledger: DataFrame) -> DataFrame:
     """The distinct products of each order with its `size`, computed once for the later steps."""
     sold = ledger.where(is_type("SOLD") & F.col("reference_number").isNotNull())
-    lines = sold.select("reference_number", "product_id").toDF(*_LINE).distinct()
+    return _with_sizes(sold.select("reference_number", "product_id").toDF(*_LINE).distinct())
+
+
+def _with_sizes(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("order").agg(F.count("*").alias("size"))
     return materialize(lookup(lines, sizes, "order"))
 
@@ -37,32 +40,41 @@ def slotting_groups(lines: DataFrame, min_shared: int, one_in: int) -> DataFrame
 
     Two products are linked if they share `min_shared` orders, and those are at least one in
     `one_in` of the orders of each.
+
+    Products with too few orders are never paired. Those with the very same orders are linked to
+    each other and to the same others, so the lowest stands for all; a 128-bit digest finds them.
     """
-    links = _frequent_pairs(lines, min_shared).where(
-        F.col("shared_orders") * one_in >= F.greatest("orders_a", "orders_b")
-    )
-    roots = component_roots(links.withColumnsRenamed({"product_a": "low", "product_b": "high"}))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "order")) for seed in (0, 1)))
+    products = lines.groupBy("product_id").agg(F.count("*").alias("orders"), digest.alias("digest"))
+    products = materialize(products)
+    linkable = products.where(F.col("orders") >= min_shared)
+    leaders = linkable.groupBy("digest").agg(F.min("product_id").alias("low"))
+    twins = lookup(linkable, leaders, "digest").select("low", F.col("product_id").alias("high"))
+    leading = lookup(lines, leaders.select(F.col("low").alias("product_id")), "product_id", "semi")
+    links = _frequent_pairs(_with_sizes(leading.select(*_LINE)), min_shared, one_in)
+    roots = component_roots(twins.where("low < high").union(links.select(*_PAIR)))
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(
         (F.count("*") + 1).alias("group_size")
     )
-    members = (
-        lines.select("product_id")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "product_id"), "product_id", "left")
-        .select("product_id", F.coalesce("root", "product_id").alias("group_id"))
-    )
+    rooted = products.join(roots.withColumnRenamed("node", "product_id"), "product_id", "left")
+    members = rooted.select("product_id", F.coalesce("root", "product_id").alias("group_id"))
     return lookup(members, sizes, "group_id").fillna({"group_size": 1})
 
 
-def _frequent_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
+def _frequent_pairs(lines: DataFrame, min_shared: int, one_in: int | None = None) -> DataFrame:
     """Count shared orders exactly, without pairing up everything in a large order.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each product sets aside its
     `min_shared - 1` largest orders, if they are large. A pair that shares `min_shared` orders
     still meets in the smallest of them, so only pairs that meet are candidates, and the orders
     set aside are merely probed for those. One order that holds the whole catalogue therefore
-    costs no pairs at all.
+    costs no pairs at all. With `one_in`, a pair must also share that part of either's orders.
     """
+
+    def suffices(shared: Column) -> Column:
+        is_large_part = one_in is None or shared * one_in >= F.greatest("orders_a", "orders_b")
+        return (shared >= min_shared) & is_large_part
+
     large = lines.where(F.col("size") > BLOCK_SIZE)
     # Spark applies this limit before the shuffle too, so a busy product sends few rows.
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order")
@@ -86,8 +98,8 @@ def _frequent_pairs(lines: DataFrame, min_shared: int) -> DataFrame:
         details = products.toDF(f"product_{side}", f"orders_{side}", f"aside_{side}")
         candidates = lookup(candidates, details, f"product_{side}")
     at_most = F.col("shared_orders") + F.size(F.array_union("aside_a", "aside_b"))
-    counted = _with_orders_set_aside(materialize(candidates.where(at_most >= min_shared)), large)
-    return counted.where(F.col("shared_orders") >= min_shared)
+    hopeful = materialize(candidates.where(suffices(F.least(at_most, "orders_a", "orders_b"))))
+    return _with_orders_set_aside(hopeful, large).where(suffices(F.col("shared_orders")))
 
 
 def _meetings(lines: DataFrame) -> DataFrame:
