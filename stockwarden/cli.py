@@ -8,11 +8,11 @@ import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.plans import predictions, upkeep
+from stockwarden.plans import manual, predictions, upkeep
 from stockwarden.plans.alerts import jobs as alert_jobs
 from stockwarden.plans.alerts import reports as alert_reports
 from stockwarden.plans.catalog import jobs as catalog_jobs
@@ -51,6 +51,7 @@ _MODULES = (
     rule_streams,
     stock_streams,
     notification_streams,
+    manual,
     upkeep,
 )
 
@@ -97,7 +98,12 @@ _HELP = {
     "segments": "number of segments",
     "count": "number of alerts",
     "ids": "width of the range of ids",
-    "label": "name under which this purge happens once",
+    "label": "a job happens once per label, so a new one makes it run again",
+    "product_id": "id of the product",
+    "physical_count": "units that were found",
+    "alert_id": "id of the alert",
+    "resolved_by": "who dealt with it",
+    "at": "when it happened, as yyyy-mm-ddThh:mm:ss, in UTC unless an offset follows",
     "table": "name of the table",
     "inbox": "folder with a subfolder per feed; without it the stored feed is replayed",
     "progress": "folder for the stream's checkpoint, if not inside the output",
@@ -146,14 +152,16 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for parameter in inspect.signature(target).parameters.values():
         if parameter.annotation is StreamOptions:
             _add_options(command, StreamOptions)
-        elif parameter.default is not parameter.empty:
+        elif parameter.name not in ("spark", "source"):
+            has_default = parameter.default is not parameter.empty
+            default = parameter.default if has_default else None
             kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-            reading = {"type": date.fromisoformat if kind is date else kind}
-            shown_default = "" if parameter.default is None else " (default: %(default)s)"
+            reading = {"type": kind.fromisoformat if kind in (date, datetime) else kind}
+            shown_default = "" if default is None else " (default: %(default)s)"
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                required=parameter.name == "output",
+                default=default,
+                required=parameter.name == "output" or not has_default,
                 help=_HELP[parameter.name] + shown_default,
                 **({"action": "store_true"} if kind is bool else reading),
             )

@@ -23,9 +23,15 @@ def stock_position(spark: SparkSession, source: str) -> DataFrame:
     return position.stock_position(*read(spark, source, PRODUCTS, INVENTORY))
 
 
-def product_batches(spark: SparkSession, source: str) -> DataFrame:
-    """List all batches of the products in the stock-take, so counters know where to look."""
-    return position.product_batches(*read(spark, source, INVENTORY, STOCK_COUNTS))
+def product_batches(
+    spark: SparkSession, source: str, *, product_id: int | None = None
+) -> DataFrame:
+    """List all batches of one product, or else of those in the stock-take, to show where to look."""
+    if product_id is None:
+        return position.product_batches(*read(spark, source, INVENTORY, STOCK_COUNTS))
+    (inventory,) = read(spark, source, INVENTORY)
+    batches = inventory.where(inventory["product_id"] == product_id)
+    return position.product_batches(batches, batches)
 
 
 def batch_plausibility_audit(spark: SparkSession, source: str) -> DataFrame:

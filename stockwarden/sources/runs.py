@@ -94,6 +94,11 @@ class Run:
     parts: dict[str, Part]
 
 
+def run_name(*parts: object) -> str:
+    """The name of a run from its job and whatever sets it apart; parts that are None drop out."""
+    return "/".join(str(part) for part in parts if part is not None)
+
+
 def as_ddl(schema: StructType) -> str:
     """`schema` as text, with every column nullable as it is when read back."""
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

@@ -26,6 +26,29 @@ def test_stream_options_are_options_too(spark, tmp_path, output, capsys):
     assert (tmp_path / "progress" / "commits").exists()
 
 
+def test_single_lookups_counts_and_resolutions_need_no_delivery(spark, tmp_path, output, capsys):
+    stock = [{}, {"product_id": 2, "batch_number": "OTHER"}]
+    source = write_warehouse(tmp_path / "opening", products=[{}, {}], inventory=stock, alerts=[{}])
+    main(["product_batches", source, "--product-id", "2"], spark)
+    listed = capsys.readouterr().out
+    assert "OTHER" in listed and "B1" not in listed
+
+    common = [source, "--output", output, "--at", "2026-01-02T09:30:00"]
+    for _ in range(2):
+        main(["reconcile_product", *common, "--product-id", "1", "--physical-count", "4"], spark)
+        main(["resolve_alert", *common, "--alert-id", "1", "--resolved-by", "clerk"], spark)
+    main(["resolve_alert", *common, "--alert-id", "99", "--resolved-by", "clerk"], spark)
+    main(["reconcile_product", *common, "--product-id", "2", "--physical-count", "20"], spark)
+    alerts = COMMANDS["show_table"](spark, output).selectExpr(
+        "alert_id", "message", "resolved_by", "string(resolved_at)"
+    )
+    assert values(alerts, *alerts.columns) == [
+        (1, "Low", "clerk", "2026-01-02 09:30:00"),
+        (2, "INVENTORY DISCREPANCY: Fan System: 10, Physical: 4", None, None),
+        (3, "INVENTORY DISCREPANCY: Fan System: 10, Physical: 20", None, None),
+    ]
+
+
 def test_a_job_insists_on_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         main(["daily_health_check", "tables"])

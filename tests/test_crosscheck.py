@@ -6,13 +6,14 @@ import pytest
 
 from stockwarden.cli import COMMANDS
 from stockwarden.crosscheck import has_sql
-from stockwarden.plans import upkeep
+from stockwarden.plans import manual, upkeep
 from tests.compare import assert_matches_sql
 
 # Small jobs mostly wait for each other's planning, so several are checked at a time.
 CONCURRENT_CHECKS = 5
 
-INEXACT = [name for name in COMMANDS if not has_sql(name) and not hasattr(upkeep, name)]
+QUERIES = [name for name in COMMANDS if not hasattr(upkeep, name) and not hasattr(manual, name)]
+INEXACT = [name for name in QUERIES if not has_sql(name)]
 
 
 @pytest.fixture(scope="module")
