@@ -10,7 +10,7 @@ off backwards. The time is linear in the text, however long a word is, and nothi
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -25,9 +25,8 @@ from stockwarden.llm.byte_level import piece_pattern, token_bytes
 from stockwarden.llm.columns import whole_text
 
 _BYTES = 256
-_CHUNK_BYTES = 8 << 20
-_CHUNK_TOKENS = 1 << 20
-_REMEMBERED_PAIRS = 1 << 18
+_CHUNK_TOKENS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class BytePairTokenizer:
@@ -170,22 +169,29 @@ def read_tokenizer(path: str) -> BytePairTokenizer:
     )
 
 
-def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: BytePairTokenizer, round_trip: bool = False
+) -> DataFrame:
     """One row per row of `docs`, in the same order: its `doc_id` and the `ids` of its `text`.
 
     A null or empty text has no ids, and no text is truncated or padded. The spelling of a special
     token becomes that token; none is added. Null and repeated `doc_id`s pass through, other
     columns are ignored, and no rows give no rows.
+
+    `round_trip` adds the ids `decoded` again, without the second Python process that a task would
+    need for the function of that name.
     """
 
     def encode(batches: Batches) -> Batches:
         compatible = lru_cache(_REMEMBERED_PAIRS)(tokenizer.compatible)
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in chunks(batches, "text"):
             ids = tokenizer.encode(chunk["text"], compatible)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
+            texts = {"decoded": _spelled(ids, tokenizer.spellings)} if round_trip else {}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, **texts})
 
+    schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts.mapInArrow(encode, schema)
 
 
 def decoded(ids: Column, tokenizer: BytePairTokenizer) -> Column:
@@ -194,24 +200,26 @@ def decoded(ids: Column, tokenizer: BytePairTokenizer) -> Column:
     Null and unknown ids spell nothing, as does a null array. Bytes that are not UTF-8, such as
     half a character at the end of a cut sequence, become U+FFFD.
     """
-    spellings = pa.concat_arrays([tokenizer.spellings, pa.array([b""])])
-    nothing = len(spellings) - 1
-
-    def spell(lists: pa.ListArray) -> Iterator[str]:
-        numbers = lists.flatten().fill_null(nothing).to_numpy()
-        tokens = spellings.take(np.where((numbers < 0) | (numbers > nothing), nothing, numbers))
-        joined = pc.binary_join(as_lists(tokens, offsets_of(lists.value_lengths())), b"")
-        return (text.decode(errors="replace") for text in joined.to_pylist())
+    spellings = tokenizer.spellings
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        bounds = chunk_bounds(lists.value_lengths().to_numpy(), _CHUNK_TOKENS)
-        texts = (text for start, stop in bounds for text in spell(lists[start:stop]))
-        return pa.array(texts, pa.string(), size=len(lists))
+    def decode(sequences: pa.Array) -> pa.Array:
+        return _spelled(sequences, spellings)
 
     return decode(F.coalesce(ids.cast("array<int>"), F.array()))
 
 
+def _spelled(sequences: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    texts = []
+    for start, stop in chunk_bounds(sequences.value_lengths().to_numpy(), _CHUNK_TOKENS):
+        ids = sequences[start:stop].flatten().fill_null(-1).to_numpy()
+        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+        offsets = offsets_of(sequences[start:stop].value_lengths().to_numpy())
+        joined = pc.binary_join(as_lists(tokens.fill_null(b""), offsets), b"")
+        texts += [text.decode(errors="replace") for text in joined.to_pylist()]
+    return pa.array(texts, pa.string())
+
+
 def _shared_length(first: bytes, second: bytes) -> int:
     size = min(len(first), len(second))
     difference = int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])

@@ -32,11 +32,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Each document's BPE `ids`, with digests of them and of the text that they decode to."""
     tokenizer = bpe.read_tokenizer(tokenizer_file(BYTE_PAIR_FILE, tokenizer_dir))
     ids = F.col("ids")
-    return bpe.encode_documents(docs, tokenizer).select(
+    return bpe.encode_documents(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         _sha256(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(bpe.decoded(ids, tokenizer)).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
         ids,
     )
 

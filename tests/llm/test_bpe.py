@@ -77,8 +77,7 @@ def test_any_merge_list_gives_what_merging_step_by_step_gives(seed):
 def test_odd_and_long_documents_survive_the_round_trip(spark, ours, library):
     long_texts = [prose(random.Random(1), 100_000), "ab" * 100_000, " " * 50_000 + "x"]
     rows = with_odd_rows(["Hello  world<|endoftext|> it's\n\n", *long_texts])
-    ids = bpe.encode_documents(documents(spark, rows), ours)
-    found = ids.withColumn("text", bpe.decoded(F.col("ids"), ours)).collect()
+    found = bpe.encode_documents(documents(spark, rows), ours, round_trip=True).collect()
     wanted = [(doc_id, *expected(library, [text or ""]), text or "") for doc_id, text in rows]
     assert in_any_order(found) == in_any_order(wanted)
 
