@@ -10,8 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockwarden.cli import COMMANDS
+from stockwarden.functions.changes import is_pick
 from stockwarden.plans.upkeep import show_table
-from stockwarden.sources.schemas import ALERT_RESOLUTIONS, ALERTS, STOCK_CHANGES, STOCK_UPDATES
+from stockwarden.sources.schemas import (
+    ALERT_RESOLUTIONS,
+    ALERTS,
+    INVENTORY,
+    STOCK_CHANGES,
+    STOCK_UPDATES,
+)
+from stockwarden.sources.warehouse import read
 from stockwarden.streaming.runner import StreamOptions
 from tests.compare import assert_matches_sql
 from tests.crashes import crash_in_run
@@ -144,26 +152,82 @@ def test_escalation_does_not_depend_on_which_stream_is_ahead(deliver, calls_firs
         {"alert_id": None, "event_ts": deadline + timedelta(10)},
     )
     first, second = (calls, alerts) if calls_first else (alerts, calls)
-    assert deliver("stream_alert_escalation", *first).isEmpty()
-    so_far = deliver("stream_alert_escalation", *second)
+    assert deliver("stream_alert_escalation", *first, max_delay_days=7).isEmpty()
+    so_far = deliver("stream_alert_escalation", *second, max_delay_days=7)
     assert values(so_far, "alert_id", "escalated") == [(1, False), (2, True)]
     final = deliver("stream_alert_escalation", ALERTS, ended=True)
     assert values(final, "alert_id", "escalated") == [(1, False), (2, True), (3, True)]
 
 
+@pytest.mark.parametrize("max_delay_days", [None, 7])
+@pytest.mark.parametrize("calls_first", [False, True])
+def test_a_call_waits_for_an_alert_that_arrives_out_of_order(deliver, calls_first, max_delay_days):
+    answer = {"alert_id": 1, "event_ts": NOON + timedelta(hours=1)}
+    calls = [(ALERT_RESOLUTIONS, answer, {"event_ts": NOON + timedelta(99)})]
+    alerts = [(ALERTS, {"alert_id": 2, "created_at": NOON + timedelta(10)}), (ALERTS, {})]
+    for delivery in calls + alerts if calls_first else alerts + calls:
+        deliver("stream_alert_escalation", *delivery, max_delay_days=max_delay_days)
+    final = deliver("stream_alert_escalation", ALERTS, ended=True)
+    assert values(final, "alert_id", "escalated") == [(1, False), (2, True)]
+
+
+@pytest.mark.parametrize(("max_delay_days", "late"), [(None, []), (7, [2])])
+def test_a_late_call_counts_or_is_recorded_as_breaking_the_promise(
+    spark, deliver, output, max_delay_days, late
+):
+    escalate = partial(deliver, "stream_alert_escalation", max_delay_days=max_delay_days)
+    escalate(ALERTS, {})
+    escalate(ALERT_RESOLUTIONS, {"event_ts": NOON + timedelta(400)})
+    final = escalate(ALERT_RESOLUTIONS, {"seq": 2, "alert_id": 1}, ended=True)
+    assert values(final, "escalated") == [bool(late)]
+    assert values(show_table(spark, output, table="late_calls"), "seq") == late
+
+
+def test_changes_count_once_however_far_behind_they_arrive(deliver):
+    times = [NOON, NOON - timedelta(400), NOON.replace(1969, 12, 31)]
+    newest, *old = ({"seq": seq, "event_ts": at, "sent_at": at} for seq, at in enumerate(times))
+    deliver("stream_hourly_movements", STOCK_CHANGES, newest)
+    deliver("stream_hourly_movements", STOCK_CHANGES, *old, *old)
+    hours = deliver("stream_hourly_movements", STOCK_CHANGES, newest, *old, {**old[1], "seq": 9})
+    assert [count for _, count in values(hours, "hour_start", "timely_changes")] == [2, 1, 1]
+
+
+def test_a_batch_that_moved_to_another_product_is_no_longer_its_older_stock(deliver):
+    pick = {"inventory_id": 2, "expiry_date": TODAY, "new_quantity": 9}
+    deliver("stream_fifo_violations", STOCK_CHANGES, pick, {**OLD, "product_id": 2})
+    alerts = deliver("stream_fifo_violations", STOCK_CHANGES, {**pick, "seq": 3})
+    assert values(alerts, "seq") == [1]
+
+
+def test_one_change_reads_a_small_share_of_the_inventory(spark, large, tmp_path, output):
+    def rows_read() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        metrics = context.env().metricsSystem().getSourcesByName("executor").head()
+        return metrics.metricRegistry().counter("recordsRead").getCount()
+
+    inventory, changes = read(spark, large, INVENTORY, STOCK_CHANGES)
+    options = StreamOptions(str(tmp_path / "inbox"))
+    for change in changes.where(is_pick()).distinct().orderBy("seq").limit(2).toArrow().to_pylist():
+        inbox = tmp_path / "inbox" / STOCK_CHANGES.name
+        write_table(inbox / f"{change['seq']}.parquet", STOCK_CHANGES, [change])
+        before = rows_read()
+        COMMANDS["stream_fifo_violations"](spark, large, output, options=options)
+    assert 0 < rows_read() - before < inventory.count() / 5
+
+
 def test_an_old_file_is_read_but_lost_progress_is_refused(spark, empty, tmp_path, output):
-    def run(seq: int, age_days: int, progress: str):
+    def run(seq: int, written_at: float, progress: str):
         path = tmp_path / "inbox" / STOCK_CHANGES.name / f"{seq}.parquet"
         write_table(path, STOCK_CHANGES, [{"seq": seq, "new_quantity": 1}])
-        written_at = time.time() - timedelta(age_days).total_seconds()
         os.utime(path, (written_at, written_at))
         options = StreamOptions(str(tmp_path / "inbox"), str(tmp_path / progress))
         return COMMANDS["stream_movement_ledger"](spark, empty, output, options=options)
 
-    run(1, age_days=0, progress="kept")
-    assert values(run(2, age_days=30, progress="kept"), "seq") == [1, 2]
+    run(1, time.time(), progress="kept")
+    assert values(run(2, written_at=0, progress="kept"), "seq") == [1, 2]
     with pytest.raises(StreamingQueryException, match="other progress"):
-        run(3, age_days=0, progress="new")
+        run(3, time.time(), progress="new")
 
 
 def test_a_replay_cannot_be_asked_to_keep_running():

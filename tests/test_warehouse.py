@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from stockwarden import session
-from stockwarden.sources import warehouse as storage
+from stockwarden.sources import runs
 from stockwarden.sources.archive import add_to_archive, read_archive
 from stockwarden.sources.files import Location
 from stockwarden.sources.runs import append, replace
@@ -62,16 +62,28 @@ def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
         read(spark, str(tmp_path / "nowhere"), STOCK_LEDGER)
 
 
-def test_upserts_replace_by_key_and_are_folded_in_after_a_while(spark, source, output, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 2)
-    warehouse, expected, modes = Warehouse(spark, source, output), {1: 10, 2: 10}, []
-    for batch, quantity in [(1, 4), (1, 5), (3, 6), (2, 7)]:
+def test_upserts_replace_by_key_and_are_folded_without_the_untouched_rows(
+    spark, source, output, monkeypatch
+):
+    monkeypatch.setattr(runs, "FOLD", 2)
+    warehouse, expected, written = Warehouse(spark, source, output), {1: 10, 2: 10}, []
+    for batch, quantity in [(1, 4), (3, 5), (1, 6), (4, 7), (3, 8)]:
         rows = frame(spark, INVENTORY, {"inventory_id": batch, "quantity": quantity})
-        writes = {INVENTORY.name: warehouse.upsert(INVENTORY, rows)}
-        modes.append(warehouse.run_anew("job", writes.copy).parts[INVENTORY.name].mode)
+        run = warehouse.run_anew("job", {INVENTORY.name: warehouse.upsert(INVENTORY, rows)}.copy)
+        written.append(values(warehouse.written(INVENTORY.name, run), "inventory_id"))
         expected[batch] = quantity
-        assert dict(values(*read(spark, output, INVENTORY), "inventory_id", "quantity")) == expected
-    assert modes == ["upsert", "upsert", "replace", "upsert"]
+        stock = values(*read(spark, output, INVENTORY), "inventory_id", "quantity")
+        assert stock == sorted(expected.items())
+    assert written == [[1], [1, 3], [1], [1, 3, 4], [3]]
+
+
+def test_many_runs_are_read_from_a_few_records(spark, source, output, monkeypatch):
+    warehouse = Warehouse(spark, source, output)
+    finished = [warehouse.run_anew("job", dict) for _ in range(74)]
+    opened, read_json = [], Location.read_json
+    monkeypatch.setattr(Location, "read_json", lambda file: opened.append(file) or read_json(file))
+    assert Warehouse(spark, output).runs_of("job") == finished
+    assert len(opened) == 4
 
 
 def test_alerts_and_ledger_may_be_missing_at_first_but_the_catalogue_may_not(spark, tmp_path):
@@ -87,7 +99,8 @@ def test_the_archive_takes_overlapping_deliveries_and_returns_every_row(spark, a
     later = ledger.where("transaction_id > 400")
     for delivery in (ledger.where("transaction_id < 600"), later, later):
         add_to_archive(delivery, output)
-    assert_same_table(read_archive(spark, output).drop("ledger_month").toArrow(), ledger.toArrow())
+    widened = ledger.withColumn("quantity", ledger["quantity"].cast("long"))
+    assert_same_table(read_archive(spark, output).drop("ledger_month").toArrow(), widened.toArrow())
     undated = read_archive(spark, output, "undated")
     assert undated.count() == ledger.where("created_at IS NULL").count()
 
