@@ -16,11 +16,12 @@ from stockwarden.operators.demand import by_calendar_month, sales_between
 from stockwarden.scale.joins import broadcast_if_small, lookup
 from stockwarden.session import materialize
 
+# Both constants were chosen on July to September 2025, before the quarter that is scored.
 # In a product's level, each month weighs this much of the one after it.
-LEVEL_DECAY = 0.8
+LEVEL_DECAY = 0.7
 
 # A shared pattern counts as much as this many sales that speak against it.
-PRIOR_SALES = 30
+PRIOR_SALES = 10
 
 # The naive forecasts to beat: each repeats the monthly mean of this many past months.
 BASELINES = {"last_quarter": 3, "last_year": 12}

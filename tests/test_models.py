@@ -7,16 +7,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwarden.functions.clock import past_months
-from stockwarden.models import count_risk, forecast, seasonality, slow_alerts
-from stockwarden.operators.demand import sales_between
+from stockwarden.models import count_risk, forecast, slow_alerts
 from stockwarden.plans import predictions
 from stockwarden.plans.upkeep import show_table
 from stockwarden.sources.schemas import ALERTS, INVENTORY, PRODUCTS, SEASONALITIES, STOCK_LEDGER
 from stockwarden.sources.warehouse import read
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, connect
 from tests.tables import NOON, TODAY, values, write_warehouse
 
+SALES = "FROM stock_ledger WHERE transaction_type = 'SOLD' AND quantity > 0"
+
+
+def plain(folder: str, sql: str):
+    """What is known about the data without any of the code under test."""
+    with connect(folder) as database:
+        return database.sql(sql).df()
+
 
 def area_under_roc(outcomes, scores) -> float:
     margins = scores[outcomes].to_numpy()[:, None] - scores[~outcomes].to_numpy()
@@ -30,6 +36,20 @@ def test_the_forecast_beats_both_baselines(spark, large, output):
     assert set(result.groupby("product_id").size()) == {3}
     misses = abs(result.forecast_units - result.actual_units)
     assert errors["forecast"] == pytest.approx(misses.sum())
+    known = plain(
+        large,
+        f"""SELECT product_id, month,
+            sum(quantity * (year(created_at) = 2025 AND month(created_at) = month)::INT) AS sold,
+            sum(quantity * (created_at::DATE BETWEEN '2025-07-01' AND '2025-09-30')::INT) / 3
+                AS last_quarter,
+            sum(quantity * (created_at::DATE BETWEEN '2024-10-01' AND '2025-09-30')::INT) / 12
+                AS last_year
+        FROM (SELECT *, unnest([10, 11, 12]) AS month {SALES}) SEMI JOIN products USING (product_id)
+        GROUP BY ALL HAVING min(created_at) < '2025-10-01' ORDER BY product_id, month""",
+    )
+    assert list(result.sort_values(["product_id", "month_start"]).actual_units) == list(known.sold)
+    for baseline in ("last_quarter", "last_year"):
+        assert errors[baseline] == pytest.approx(abs(known[baseline] - known.sold).sum())
     assert errors["forecast"] < 0.95 * min(errors["last_quarter"], errors["last_year"])
 
 
@@ -54,21 +74,40 @@ def test_seasonality_is_recognized_in_a_year_the_model_has_not_seen(spark, large
 
 
 @pytest.mark.parametrize("size", ["medium", "large"])
-def test_segments_explain_much_of_how_sales_years_differ(request, spark, size):
-    (ledger,) = read(spark, request.getfixturevalue(size), STOCK_LEDGER)
-    result = seasonality.segment(sales_between(ledger, *past_months(TODAY, 24)), 4, 24).toPandas()
+def test_segments_explain_much_of_how_sales_years_differ(request, spark, output, size):
+    folder = request.getfixturevalue(size)
+    months = ", ".join(f"sum(quantity * (month(created_at) = {n})::INT)" for n in range(1, 13))
+    known = plain(
+        folder,
+        f"""SELECT product_id, [{months}]::DOUBLE[] AS sold {SALES}
+        AND year(created_at) IN (2024, 2025) GROUP BY ALL HAVING count(*) >= 24 ORDER BY 1""",
+    )
+    profiles = np.stack([sold / sold.sum() for sold in known.sold])
+    segments = predictions.product_demand_segments(spark, folder, output)
+    result = segments.orderBy("product_id").toPandas()
+    assert list(result.product_id) == list(known.product_id)
+    assert list(result.peak_month) == list(profiles.argmax(axis=1) + 1)
 
-    def scatter(rows) -> float:
-        return np.stack(rows.profile).var(axis=0).sum() * len(rows)
+    def scatter(rows: np.ndarray) -> float:
+        return rows.var(axis=0).sum() * len(rows)
 
-    assert set(result.segment) == {0, 1, 2, 3}
-    assert sum(scatter(rows) for _, rows in result.groupby("segment")) <= 0.7 * scatter(result)
-    assert (np.stack(result.profile).argmax(axis=1) + 1 == result.peak_month).all()
+    members = [profiles[result.segment == number] for number in range(4)]
+    assert sum(map(scatter, members)) <= 0.7 * scatter(profiles)
+    described = sorted(show_table(spark, output, table="demand_segments_report").collect())
+    for (_, count, mean), rows in zip(described, members, strict=True):
+        assert count == len(rows) > 0 and mean == pytest.approx(rows.mean(axis=0))
 
 
 def test_slow_alerts_are_foreseen_by_a_model_that_can_be_loaded_again(spark, medium, output):
     scored = predictions.slow_alert_model(spark, medium, output)
     result = scored.toPandas()
+    known = plain(
+        medium,
+        """SELECT alert_id, (is_resolved AND resolved_at BETWEEN created_at
+            AND created_at + INTERVAL 24 HOUR) IS NOT TRUE AS is_slow
+        FROM alerts WHERE created_at::DATE BETWEEN '2025-10-01' AND '2025-12-30'""",
+    )
+    assert dict(zip(result.alert_id, result.is_slow)) == dict(zip(known.alert_id, known.is_slow))
     area = area_under_roc(result.is_slow, result.slow_probability)
     assert area >= 0.75
     assert abs(result.slow_probability.mean() - result.is_slow.mean()) <= 0.05
@@ -85,7 +124,13 @@ def test_slow_alerts_are_foreseen_by_a_model_that_can_be_loaded_again(spark, med
 
 def test_count_risk_ranks_later_counts_and_scores_stored_batches(spark, large, output):
     result = predictions.count_discrepancy_risk(spark, large, output).toPandas()
-    assert result.seq.is_unique
+    known = plain(
+        large,
+        """SELECT DISTINCT seq, abs(new_quantity - old_quantity) > 5 AS is_off FROM stock_changes
+        WHERE op = 'UPDATE' AND old_quantity IS NOT NULL AND event_ts >= '2026-03-01'
+            AND new_count_date > coalesce(old_count_date, DATE '0001-01-01')""",
+    )
+    assert sorted(zip(result.seq, result.is_discrepancy)) == sorted(zip(known.seq, known.is_off))
     assert area_under_roc(result.is_discrepancy, result.risk) >= 0.7
 
     inventory, products = read(spark, large, INVENTORY, PRODUCTS)
