@@ -140,7 +140,8 @@ def _folded_sales(batches: DataFrame) -> DataFrame:
 
     queue = F.sort_array(F.collect_list(F.struct(*_OLDEST_FIRST, "available", "demand")))
     queues = batches.groupBy("product_id").agg(queue.alias("queue"))
-    totals = queues.withColumn("served", F.aggregate("queue", F.lit([0]).cast("array<long>"), serve))
+    nothing_yet = F.lit([0]).cast("array<long>")
+    totals = queues.withColumn("served", F.aggregate("queue", nothing_yet, serve))
     before, after = (F.slice("served", start, F.size("queue")) for start in (1, 2))
     sold = F.zip_with(after, before, lambda now, earlier: now - earlier).alias("sold")
     sales = totals.select("product_id", F.inline(F.arrays_zip("queue", sold)))

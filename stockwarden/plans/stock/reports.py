@@ -26,7 +26,7 @@ def stock_position(spark: SparkSession, source: str) -> DataFrame:
 def product_batches(
     spark: SparkSession, source: str, *, product_id: int | None = None
 ) -> DataFrame:
-    """List all batches of one product, or else of those in the stock-take, to show where to look."""
+    """List the batches of one product, or of all in the stock-take, to show where to look."""
     if product_id is None:
         return position.product_batches(*read(spark, source, INVENTORY, STOCK_COUNTS))
     (inventory,) = read(spark, source, INVENTORY)

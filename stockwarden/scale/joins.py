@@ -68,7 +68,8 @@ def key_filter(rows: DataFrame, *key: str) -> KeyFilter:
     values = rows.select(key[0]).distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[0].to_pylist()
     if len(values) > MAX_PUSHED_KEYS:
         return KeyFilter(key, F.lit(True), keys_of(rows, *key))
-    return KeyFilter(key, _is_among(F.col(key[0]), values), keys_of(rows, *key) if key[1:] else None)
+    whole_keys = keys_of(rows, *key) if len(key) > 1 else None
+    return KeyFilter(key, _is_among(F.col(key[0]), values), whole_keys)
 
 
 def _is_among(column: Column, values: list) -> Column:

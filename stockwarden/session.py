@@ -1,6 +1,7 @@
 """Session settings and the shared folder that holds checkpoints and scratch output."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,13 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        # Only a plan that is made while the setting holds takes it over.
-        return rows.select("*").checkpoint()
-    finally:
+    with _SETTING_LOCK:
+        setting = spark.conf.get(_FREE_SHUFFLE_FILES)
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        # A plan takes the setting over when it is made, so the session's own can go back at once.
+        freeing = rows.select("*")
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+    return freeing.checkpoint()
 
 
 def materialize_pass(rows: DataFrame) -> DataFrame:

@@ -221,7 +221,7 @@ def stream_reorder_crossings(
 
 
 def _prepare_lookups(warehouse: Warehouse, options: StreamOptions, *keys: str) -> None:
-    """Sort the inventory once for a live feed. The few deliveries of a replay read it all anyway."""
+    """Sort the inventory once for a live feed. Each delivery of a replay reads it all anyway."""
     if options.inbox:
         warehouse.keep_sorted(INVENTORY, *keys)
 

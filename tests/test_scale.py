@@ -1,8 +1,10 @@
 """The building blocks give what a simple loop gives, and really do spread a hot key."""
 
 import random
+import time
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from stockwarden.scale import joins, ordered
 from stockwarden.scale.chains import nodes_reached
 from stockwarden.scale.components import component_roots
 from stockwarden.scale.series import dense_series
+from stockwarden.session import materialize
 from stockwarden.sources.schemas import INVENTORY, STOCK_LEDGER
 from tests.tables import NOON, TODAY, frame, values
 
@@ -162,3 +165,25 @@ def test_orders_that_hold_the_whole_catalogue_are_counted_without_being_paired_u
     ledger = lines.withColumn("transaction_type", F.lit("SOLD"))
     pairs = baskets.co_ordered(baskets.order_lines(ledger), min_shared=3)
     assert values(pairs, "product_a", "product_b", "shared_orders") == [(4, 9, 3)]
+
+
+def test_equal_orders_of_the_whole_catalogue_form_one_group_without_being_paired_up(spark):
+    sold = spark.range(100_000).select(F.explode(F.lit(["first", "second", "third"])), "id")
+    lines = sold.toDF("reference_number", "product_id")
+    ledger = lines.withColumn("transaction_type", F.lit("SOLD"))
+    groups = baskets.slotting_groups(baskets.order_lines(ledger), min_shared=3, one_in=10)
+    members = groups.groupBy("group_id", "group_size").count()
+    assert values(members, *members.columns) == [(0, 100_000, 100_000)]
+
+
+def test_a_checkpoint_leaves_no_shuffle_files_behind(spark):
+    def shuffle_files() -> set[Path]:
+        manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for top in manager.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    stored = materialize(spark.range(1000).repartition(3))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and stored.count() == 1000

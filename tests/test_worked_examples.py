@@ -26,8 +26,9 @@ def report(spark, tmp_path):
 
     def rows_of(name: str, *columns: str, **tables: list[dict]) -> list[tuple]:
         result = COMMANDS[name](spark, write_warehouse(tmp_path, **tables))
-        result = result.select(*columns or result.columns)
-        return [tuple(row.values()) for row in result.orderBy(*result.columns).toArrow().to_pylist()]
+        columns = columns or result.columns
+        rows = result.select(*columns).orderBy(*columns).toArrow().to_pylist()
+        return [tuple(row.values()) for row in rows]
 
     return rows_of
 
