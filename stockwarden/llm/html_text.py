@@ -8,6 +8,7 @@ article begins and dive to nothing where it ends. No tree is built and nothing i
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,28 +45,49 @@ _FURNITURE_TAGS = frozenset(
 
 # Words in a class, id or role that mark what is not the article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
+    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disqus footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe toolbar".split()
+    "dialog disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply respond share sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 # A name such as `has-sidebar` or `tag-social` describes the article rather than replacing it.
 _DESCRIBING = frozenset("category has no tag with without".split())
 
 _PAGE, _LINK, _ARTICLE, _FORM, _FURNITURE = range(5)
 _BLANKS_PER_EDGE = 2
+# The text under the title counts this many times, so that long comments do not outweigh it.
+_TITLE_WEIGHT = 8
 
 
-class _Lines:
-    """A page without its markup: the `texts` of its lines and the `lengths` that count."""
+class _Element(NamedTuple):
+    """An open element. Blocks that are nested and named alike have the same `style`."""
+
+    tag: str
+    zone: int
+    style: int = 0
+    block: int = 0
+    parent_block: int = 0
+
+
+class _Line(NamedTuple):
+    text: str = ""
+    style: int = -1
+    parent_block: int = -1
+    in_article: bool = False
+    is_title: bool = False
+
+
+class _Stripper:
+    """Turns the markup of one page into its `lines`."""
 
     def __init__(self, html: str) -> None:
-        self.texts: list[str] = []
-        self._in_article: list[bool] = []
-        self._open = [("", _PAGE)]
+        self.lines = [_Line()]
+        self._open = [_Element("", _PAGE)]
         self._open_tags: Counter[str] = Counter()
+        self._styles: dict[tuple, int] = {}
         self._parts: list[tuple[str, int]] = []
-        position = 0
+        self._blocks = self._edges = position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
             position = markup.end()
@@ -73,17 +95,14 @@ class _Lines:
                 self._add_tag(markup["tag"].lower(), markup["attributes"], bool(markup["closing"]))
         self._add_text(html[position:])
         self._end_line()
-        self.lengths = np.array([len(text) for text in self.texts], np.int64)
-        if any(self._in_article):
-            self.lengths *= self._in_article
 
     def _add_text(self, text: str) -> None:
-        zone = self._open[-1][1]
+        zone = self._open[-1].zone
         if text and zone not in (_FORM, _FURNITURE):
             self._parts.append((_decoded(text), zone))
 
     def _add_tag(self, tag: str, attributes: str, closing: bool) -> None:
-        before = self._open[-1][1]
+        before = self._open[-1].zone
         if tag in _BLOCKS and before != _FURNITURE:
             self._end_line()
         if closing:
@@ -91,32 +110,50 @@ class _Lines:
         elif tag not in _VOID:
             if tag in _BLOCKS:
                 self._close("p")
-            if tag in _ENDED_BY_SIBLING and self._open[-1][0] == tag:
-                self._close(tag)
+            if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
+                self._add_tag(tag, "", closing=True)
             if attributes != "/" and not attributes.endswith((" /", '"/', "'/")):
-                self._open.append((tag, _zone(tag, attributes, self._open[-1][1])))
-                self._open_tags[tag] += 1
-        if tag in _LAYOUT and _PAGE in (before, self._open[-1][1]):
-            self._add_line("", False, _BLANKS_PER_EDGE)
+                self._enter(tag, attributes)
+        self._edges += tag in _LAYOUT and _PAGE in (before, self._open[-1].zone)
+
+    def _enter(self, tag: str, attributes: str) -> None:
+        outer = self._open[-1]
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        names = _names(values)
+        place = outer[2:]
+        if tag in _BLOCKS:
+            style = self._styles.setdefault((outer.style, tag, names), len(self._styles) + 1)
+            self._blocks += 1
+            place = style, self._blocks, outer.block
+        self._open.append(_Element(tag, _zone(tag, values, names, outer.zone), *place))
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         """End the innermost open `tag`, if there is one, and all that was left open inside it."""
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed, _ = self._open.pop()
+            closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
     def _end_line(self) -> None:
-        parts, self._parts = self._parts, []
-        if text := " ".join("".join(part for part, _ in parts).split()):
-            linked = sum(len(part.strip()) for part, zone in parts if zone == _LINK)
-            unlinked = sum(len(part.strip()) for part, zone in parts if zone != _LINK)
-            is_menu = linked > 3 * unlinked
-            self._add_line("" if is_menu else text, any(zone == _ARTICLE for _, zone in parts))
+        """Add the text so far, after blanks for the layout edges since the line before.
 
-    def _add_line(self, text: str, in_article: bool, times: int = 1) -> None:
-        self.texts += [text] * times
-        self._in_article += [in_article] * times
+        A line of links is a blank itself. Like blocks side by side are paragraphs of one text,
+        whatever their tag, and have no blanks between them.
+        """
+        parts, self._parts = self._parts, []
+        if not (text := " ".join("".join(part for part, _ in parts).split())):
+            return
+        linked = sum(len(part.strip()) for part, zone in parts if zone == _LINK)
+        unlinked = sum(len(part.strip()) for part, zone in parts if zone != _LINK)
+        block, last = self._open[-1], self.lines[-1]
+        is_alike = (block.style, block.parent_block) == (last.style, last.parent_block)
+        if not (is_alike and block.parent_block and block.tag != "td"):
+            self.lines += [_Line()] * (_BLANKS_PER_EDGE * self._edges)
+        self._edges = 0
+        in_article = any(zone == _ARTICLE for _, zone in parts)
+        line = _Line(text, block.style, block.parent_block, in_article, self._open_tags["h1"] > 0)
+        self.lines.append(_Line() if linked > 3 * unlinked else line)
 
 
 def _decoded(text: str) -> str:
@@ -127,16 +164,17 @@ def _decoded(text: str) -> str:
         return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
+def _names(values: dict[str, str]) -> frozenset[str]:
+    """The words in an element's class, id and role."""
+    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    words = ({part.lower() for part in _NAME_PART.findall(label)} for label in labels)
+    return frozenset().union(*(parts for parts in words if parts.isdisjoint(_DESCRIBING)))
+
+
+def _zone(tag: str, values: dict[str, str], names: frozenset[str], outer: int) -> int:
     """What the content of an element is, given what the element lies in."""
     if tag in ("html", "body"):
         return outer
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = set()
-    for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_PART.findall(label)}
-        if parts.isdisjoint(_DESCRIBING):
-            names |= parts
     if tag == "main" or values.get("role") == "main":
         return _ARTICLE if outer == _ARTICLE else _PAGE
     if (
@@ -157,22 +195,41 @@ def _zone(tag: str, attributes: str, outer: int) -> int:
 
 
 def main_text(html: str, window_lines: int = 3, surge_chars: int = 160) -> str:
-    """The lines from the foot of the first surge to the dive after the last one.
+    """The lines from the foot of the article's first surge to the dive after its last one.
 
-    A surge is a window with `surge_chars` characters, or with half of those of the fullest window
-    if the page has little text. A dive is a window without any. Lines of links and furniture are
-    blank, and where a page marks its article, the lines outside it have no length.
+    A dive is a window without text. A run of lines between two dives surges if a window in it has
+    `surge_chars` characters, or half of those of the fullest window on a page with little text.
+    The article is the weightiest such run, with the others that are styled like it and the title.
     """
-    lines = _Lines(html.removeprefix("﻿"))
-    if not lines.lengths.any():
+    lines = _Stripper(html.removeprefix("\ufeff")).lines
+    lengths = _lengths(lines)
+    if not lengths.any():
         return ""
     # The window at index i ends in line i, so a run of windows with text begins at its first line.
-    sums = np.convolve(lines.lengths, np.ones(window_lines, np.int64))
-    surges = np.flatnonzero(sums >= min(surge_chars, sums.max() / 2))
-    dives = np.flatnonzero(sums == 0)
-    start = dives[dives < surges[0]].max(initial=-1) + 1
-    stop = dives[dives > surges[-1]].min(initial=len(sums))
-    return "\n".join(lines.texts[start + i] for i in np.flatnonzero(lines.lengths[start:stop]))
+    sums = np.convolve(lengths, np.ones(window_lines, np.int64))
+    turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
+    runs = [slice(start, stop) for start, stop in turns.reshape(-1, 2)]
+    surge = min(surge_chars, sums.max() / 2)
+    surging = [run for run in runs if sums[run].max() >= surge]
+
+    title = next((at for at, line in enumerate(lines) if line.is_title and lengths[at]), len(sums))
+    titled = next((run for run in surging if run.stop > title), None)
+    weights = [lengths[run].sum() * (_TITLE_WEIGHT if run == titled else 1) for run in surging]
+    styles = {line.style for line in lines[surging[np.argmax(weights)]] if line.text}
+    alike = [run for run in surging if any(line.style in styles for line in lines[run])]
+    start, stop = alike[0].start, alike[-1].stop
+    if alike[0] == titled and np.count_nonzero(lengths[title:start]) <= window_lines:
+        start = min(start, title)
+    return "\n".join(lines[start + at].text for at in np.flatnonzero(lengths[start:stop]))
+
+
+def _lengths(lines: list[_Line]) -> np.ndarray:
+    """Only the marked article counts, unless the title and most text show it to be a teaser."""
+    lengths = np.array([len(line.text) for line in lines])
+    marked = lengths * [line.in_article for line in lines]
+    titles = {line.in_article for line in lines if line.is_title}
+    is_teaser = titles == {False} and 2 * marked.sum() < lengths.sum()
+    return marked if marked.any() and not is_teaser else lengths
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_chars: int = 160) -> DataFrame:

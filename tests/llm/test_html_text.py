@@ -6,7 +6,7 @@ from stockwarden.llm.html_text import extract_main_text, main_text
 from tests.llm.corpus import with_clashing_columns
 
 FIRST = "The harbour opened again on Monday after a week of storms. " * 4 + "Boats went out."
-SECOND = "Fishers said that the catch was the best that they had seen in years. " * 3 + "Prices fell."
+SECOND = "Fishers said that the catch was the best they had seen in years. " * 3 + "Prices fell."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
 
 
@@ -22,6 +22,20 @@ def test_an_article_goes_on_after_a_gap():
     assert main_text(html) == f"{FIRST}\n{SECOND}"
 
 
+def test_long_notices_and_comments_with_meaningless_names_are_left_out():
+    comments = f'<div class="qz"><p>{SECOND * 2}</p></div>' * 9
+    html = f"""<div class="xa"><p>{SECOND}</p></div>
+        <div class="xb"><div class="xc"><h1>Harbour</h1></div><div><p>{FIRST}</p></div></div>
+        <div class="xd">{comments}</div><article><p>Read this too</p></article>"""
+    assert main_text(html) == f"Harbour\n{FIRST}"
+
+
+def test_paragraphs_may_be_divisions_and_columns_may_be_cells():
+    divisions = f"<div><div>Hi.</div><div>{FIRST}</div><div>Bye.</div></div><div>Imprint</div>"
+    cells = f"<table><tr><td>Left<td>Hi.<br>{FIRST}<br>Bye.<td>Right</table>"
+    assert main_text(divisions) == main_text(cells) == f"Hi.\n{FIRST}\nBye."
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
