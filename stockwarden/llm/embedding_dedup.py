@@ -35,7 +35,7 @@ def embedding_groups(
     """One row per row of `vectors`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two rows link if their `label` is equal and the cosine of their `embedding` reaches `threshold`.
-    `component_id` is the lowest `vec_id` that links lead to, and `kept` marks the rows that have it.
+    `component_id` is the lowest `vec_id` that links lead to, and `kept` marks the rows with it.
     A row links with nothing if its label is null, or its vector is null, empty, zero or not finite
     throughout; nor do vectors of different lengths link. Repeated rows are vectors of their own.
     A row without a `vec_id` links like any other, but names no component and is not kept. Other
@@ -43,8 +43,9 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine.")
-    content = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (0, 1)))
-    rows = vectors.select("vec_id", "label", "embedding", F.when(_usable(), content).alias("content"))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (0, 1)))
+    content = F.when(_usable(), digest).alias("content")
+    rows = vectors.select("vec_id", "label", "embedding", content)
     distinct = materialize(
         rows.dropna(subset="content")
         .groupBy("content")
@@ -95,8 +96,8 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(np.tril(moments))
         yield pa.record_batch({"cell": cells, "moment": moments.ravel()[cells]})
 
-    partial_sums = vectors.select("embedding").mapInArrow(second_moments, "cell long, moment double")
-    totals = partial_sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
+    sums = vectors.select("embedding").mapInArrow(second_moments, "cell long, moment double")
+    totals = sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
     moments = np.zeros(width * width)
     moments[totals["cell"].to_numpy()] = totals["moment"].to_numpy()
     return np.linalg.eigh(moments.reshape(width, width)).eigenvectors[:, ::-1].copy()

@@ -12,6 +12,7 @@ Three steps, none of which can lose a link, keep the pairs that get so far few:
    only the holders outside a shingle's largest group still have to meet the others.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -100,8 +101,8 @@ def _profiles(texts: DataFrame, min_percent: int, shingle_words: int) -> DataFra
     """Per row the `size` and a digest of its set, and the `prefix` of its lowest hashes."""
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
-        size = len(shingles)
-        return shingles[: size + size * -min_percent // 100 - size * -_MARGIN_PERCENT // 100]
+        may_lack = len(shingles) * (100 - min_percent) // 100
+        return shingles[: may_lack + math.ceil(len(shingles) * _MARGIN_PERCENT / 100)]
 
     def describe(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
@@ -164,10 +165,12 @@ def _sets(texts: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFram
 
 
 def _shared_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Per `node` its `size`, the `shingles` that others hold too, rarest first, and `typicality`."""
-    held = sets.select(
-        "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    """Per `node` its `size`, its `typicality`, and the `shingles` that others hold too.
+
+    Those come rarest first. A set is the more typical the more holders its shingles have.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    held = sets.select("node", size, F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     return (

@@ -7,6 +7,7 @@ does, so long runs of letters or digits take linear time and no stack.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.35, 0.3
 # Words that announce a number which identifies a thing rather than a person.
 _DOUBTING_WORDS = "order|invoice|serial|version|sku|isbn|tracking|part|batch"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,8 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         hint="[0-9]",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}[0-9]|[A-Z0-9]{1,3})?\b",
+        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}"
+        r"(?: ?[A-Z0-9]{0,2}[0-9]|[A-Z0-9]{1,3})?\b",
         is_valid=_passes_mod_97,
         score=0.8,
         context="iban|account|bank|transfer|compte|konto|cuenta",
@@ -159,7 +161,7 @@ def personal_data(
     A span has a `kind`, that kind's `rank` among `recognizers`, a `score`, and a `start` and an
     exclusive `end` in code points. Spans of one kind never overlap, but those of two kinds may.
     """
-    found = (_spans(text, recognizer, rank, min_score) for rank, recognizer in enumerate(recognizers))
+    found = (_spans(text, kind, rank, min_score) for rank, kind in enumerate(recognizers))
     return F.sort_array(F.concat(*found))
 
 
@@ -215,7 +217,7 @@ def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) ->
         return F.filter(spans, lambda found: found["score"] >= lowest)
 
     def confirmed(matches: Column) -> Column:
-        spans = evaluated_once(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        spans = evaluated_once(F.split(text, recognizer.pattern), partial(located, matches))
         return F.when(F.size(matches) > 0, spans)
 
     proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)

@@ -55,7 +55,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model that has learned from six sevenths of them."""
     docs = read_table(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scores = lm_scoring.score_documents(docs, lm_scoring.train_language_model(docs.where(~held_out)))
+    model = lm_scoring.train_language_model(docs.where(~held_out))
+    scores = lm_scoring.score_documents(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

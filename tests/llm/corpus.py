@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tra", "é", "ßo", "vin", "qu"]
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï ÇODE 😀 a b\x1cc\x00", "twin text", "twin text"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï ÇODE 😀 a\xa0b\x1cc\x00", "twin text", "twin text"]
 
 # Names that the operators use for columns of their own.
 CLASHING = (

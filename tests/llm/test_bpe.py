@@ -1,6 +1,7 @@
 import json
 import random
 import sys
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -32,12 +33,13 @@ def expected(library: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x1c", "\x85", "'s", "'LL", "'", "a", "the", "12", "²"]
-FRAGMENTS += ["!", "<|endoftext|>", "<|endof", "é", "😀", "𝒜", "中", "́"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'LL", "'", "a", "the", "12", "²"]
+FRAGMENTS += ["!", "<|endoftext|>", "<|endof", "é", "😀", "𝒜", "中", "\u0301"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_ids_are_those_of_the_library(ours, library, texts):
     assert encoded(ours, texts) == expected(library, texts)
 
@@ -62,10 +64,8 @@ def test_any_merge_list_gives_what_merging_step_by_step_gives(seed):
 
     def merged(text: str) -> list[int]:
         parts = [character.encode() for character in text]
-        while found := [
-            (merges.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in merges
-        ]:
-            at = min(found)[1]
+        while possible := [merge for merge in merges if merge in pairwise(parts)]:
+            at = list(pairwise(parts)).index(possible[0])
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [vocabulary[part] for part in parts]
 

@@ -44,7 +44,7 @@ def test_odd_vectors_have_defined_results(spark):
     rows += [(30, None, [1.0, 0.0]), (31, None, [1.0, 0.0]), (32, 2, [1.0, 0.0])]
     rows += [(33, 1, [1.0]), (34, 1, [1.0, *[0.0] * 5000])]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(2, 1, [1e300, 0.0]), (2, 1, [1e300, 0.0]), (3, 1, [1e-300, 0.0]), (None, 1, [1.0, 0.1])]
+    rows += [(2, 1, [1e300, 0.0])] * 2 + [(3, 1, [1e-300, 0.0]), (None, 1, [1.0, 0.1])]
     together = [(2, 3, 2, True), (2, 3, 2, True), (3, 3, 2, False), (None, 3, 2, False)]
     found = embedding_groups(vectors(spark, [*rows, (None, 1, [0.0, 1.0])])).collect()
     assert in_any_order(found) == in_any_order([*alone, *together, (None, 0, None, False)])

@@ -20,7 +20,8 @@ def brute_force(rows: list[tuple], min_percent: int = 75, size: int = 5) -> list
     sets = []
     for _, text in rows:
         words = words_of(lowered(text))
-        sets.append({tuple(words[at : at + size]) for at in range(len(words))[: max(1, len(words) - size + 1)]})
+        starts = range(max(1, len(words) - size + 1)) if words else []
+        sets.append({tuple(words[at : at + size]) for at in starts})
     groups = [{place} for place in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         overlap = len(sets[one] & sets[other])
@@ -62,21 +63,25 @@ def test_groups_are_those_of_comparing_all_pairs(strained, min_percent, size):
 def test_links_that_the_typical_holder_lacks_are_found_in_later_passes(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_GROWTH", 4)
     chance = random.Random(9)
-    rows = [(n, " ".join(chance.sample("abcdefghijklmnop", chance.randint(5, 9)))) for n in range(250)]
+    sets = (chance.sample("abcdefghijklmnop", chance.randint(5, 9)) for _ in range(250))
+    rows = list(enumerate(map(" ".join, sets)))
     assert outcome(spark, rows, 75, 1) == brute_force(rows, 75, 1)
 
 
 def test_the_threshold_itself_links_and_case_and_spacing_do_not_count(spark):
-    texts = ["a b c d e f g h", "A  b\nc d e f g", "p q r s t u v", "p q r s t u", "É x", "é x", "É X"]
-    found = outcome(spark, list(enumerate(texts)))
+    texts = ["a b c d e f g h", "A  b\nc d e f g", "p q r s t u v", "p q r s t u"]
+    found = outcome(spark, list(enumerate([*texts, "É x", "é x", "É X"])))
     assert found == [(0, 4, 0), (1, 3, 0), (2, 3, 2), (3, 2, 3), (4, 1, 4), (5, 1, 5), (6, 1, 4)]
 
 
 def test_a_crowd_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     compared, links = [], jaccard_join._links
-    monkeypatch.setattr(
-        jaccard_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest)
-    )
+
+    def counted_links(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted_links)
     chance = random.Random(10)
     original = invented_words(chance, 200)
     rows = [(n, " ".join(edited(chance, original, n % 4))) for n in range(3000)]

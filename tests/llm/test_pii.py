@@ -41,8 +41,8 @@ def spans_of(spark, texts: list[str]) -> list[list]:
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark):
     chance = random.Random(6)
-    parts = ["a@b.c", "@", "_x", ".", ".", "-", " ", "+", "+1 (", ")", "0", "1.2", "255", "256", "007"]
-    parts += ["4111 1111 1111 1111", "555-0100", "10.0.0.1", "😀", "é", "\n"]
+    parts = ["a@b.c", "@", "_x", ".", ".", "-", " ", "+", "+1 (", ")", "0", "1.2", "255"]
+    parts += ["256", "007", "4111 1111 1111 1111", "555-0100", "10.0.0.1", "😀", "é", "\n"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(3000)]
     rows = with_odd_rows(["a@b.c_d@e.f 1.2.3.4.5.6.7.8 000255.0.00.1", *texts])
     found = find_personal_data(documents(spark, rows))
@@ -88,7 +88,7 @@ def test_long_runs_and_many_spans_are_searched_whole(spark):
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
     cases = {
-        "😀 a@b.example﻿, 10.0.0.1": "😀 <EMAIL>﻿, <IP>",
+        "😀 a@b.example\ufeff, 10.0.0.1": "😀 <EMAIL>\ufeff, <IP>",
         "+1 202 555 0100 or 4111111111111111@bank.example!": "<PHONE> or <EMAIL>!",
         "a@b.c_d@e.f": "<EMAIL><EMAIL>",
         "é a@b.example " * 30_000: "é <EMAIL> " * 30_000,

@@ -45,7 +45,7 @@ def test_each_rule_names_what_it_caught(spark):
         " ".join(words[:74] + words[:25]): ["repetitive"],
         " | ".join(words): ["symbols"],
         " ".join(words).upper(): ["capitals"],
-        "\nx\n".join([" ".join(words[:50]), "x", " ".join(words[50:]), "x", ""]): ["repeated_lines"],
+        " ".join(words) + "\nmore" * 4: ["repeated_lines"],
     }
     found = judge_documents(documents(spark, [(n, text, None) for n, text in enumerate(cases)]))
     assert [(row.failed_rules, row.kept) for row in found.orderBy("doc_id").collect()] == [
@@ -56,7 +56,8 @@ def test_each_rule_names_what_it_caught(spark):
 def test_a_large_bad_host_is_blocked_and_a_small_one_gets_the_doubt(strained):
     good = prose(random.Random(4), 60)
     records = {f"site{number}.example": (40, 2 + number % 5) for number in range(20)}
-    records |= {"https://WWW.Farm.example/a": (5, 45), "farm.example": (1, 0), "new.example": (1, 2)}
+    records |= {"https://WWW.Farm.example/a": (5, 45), "farm.example": (1, 0)}
+    records |= {"new.example": (1, 2)}
     rows = [
         (0, text, source)
         for source, (passing, failing) in records.items()
@@ -81,7 +82,7 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
 
 def test_verdicts_agree_with_the_labels(spark, large):
     labelled = quality_verdicts(spark, large).join(read_table(spark, large, "labels"), "doc_id")
-    verdicts = Counter((row.quality, row.kept) for row in labelled.where("not base_failed").collect())
+    verdicts = Counter((row.quality, row.kept) for row in labelled.collect() if not row.base_failed)
     assert verdicts[1, False] <= 0.002 * verdicts[1, True]
     assert verdicts[0, True] <= 0.02 * verdicts[0, False]
 

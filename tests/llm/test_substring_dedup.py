@@ -36,7 +36,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
             if doc_id is not None and first_seen[data[start : start + size]] < doc_id:
                 gone[start : start + size] = b"\x01" * size
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
-        results.append((doc_id, len(data), [run.span() for run in re.finditer(b"\x01+", gone)], kept))
+        removed = [run.span() for run in re.finditer(b"\x01+", gone)]
+        results.append((doc_id, len(data), removed, kept))
     return in_any_order(results)
 
 
