@@ -21,6 +21,7 @@ from stockwarden.functions.values import any_of
 from stockwarden.operators.rows import stack, with_defaults, with_product
 from stockwarden.policy import COUNT_TOLERANCE, EXPIRY_WINDOW_DAYS
 from stockwarden.scale.ordered import numbered
+from stockwarden.session import materialize
 from stockwarden.sources.schemas import ALERTS
 
 # The alerts of one write are numbered in this order of rules.
@@ -129,7 +130,9 @@ def stored_alerts(
 ) -> DataFrame:
     """All that `changes` raise as open alerts, numbered in firing order, each with its `seq`."""
     own_rules = [*update_rules(), *receipt_rules()]
-    suspects = stack(_suspects(changes, own_rules, has_copies), _marked(out_of_order_picks))
+    # Numbering samples its input first, which would find the picks a second time.
+    picks = materialize(_marked(out_of_order_picks))
+    suspects = stack(_suspects(changes, own_rules, has_copies), picks)
     rules = [_out_of_order(), *own_rules]
     return _as_stored(_hits(suspects, rules, products, reorder_points), rules, after_id)
 

@@ -134,8 +134,12 @@ def level(name: str, opening: Column) -> Column:
 class HotKeys:
     """The `hashes` of the values of `key` that are hot. They affect speed, never the result."""
 
-    key: Order
-    hashes: list[int]
+    key: Order = ()
+    hashes: Sequence[int] = ()
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return _hashed(self.key).isin(*self.hashes)
 
 
 def hot_keys(rows: DataFrame, key: Order) -> HotKeys:
@@ -182,7 +186,7 @@ def in_order(
     whole = _scans(measures, Window.partitionBy(*key).orderBy(*order))
     if not hot.hashes:
         return keyed.withColumns(whole).drop(_KEY)
-    is_hot = _hashed(hot.key).isin(hot.hashes)
+    is_hot = hot.is_hot()
     slices = _across_slices(sliced(keyed.where(is_hot), [*key, *order]), key, measures)
     return keyed.where(~is_hot).withColumns(whole).unionByName(slices).drop(_KEY)
 
