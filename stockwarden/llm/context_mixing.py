@@ -10,12 +10,13 @@ so far, the four bytes before, and the byte itself. So equal events are worked o
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockwarden.llm.batches import eight_bytes, packed_bytes, scrambled
+from stockwarden.llm.batches import eight_bytes, offsets_of, packed_bytes, scrambled
 
 END = "\n"
 
@@ -32,7 +33,8 @@ _MAX_LOGIT = 12
 _REFINER_STEPS = 12
 _PSEUDO_COUNT = np.float32(0.2)
 _MAX_STEP = 0.25
-_PIECE_BYTES = 6 << 20
+_REMEMBERED_BITS = 22
+_ODD_FACTORS = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 # Arrays of these lengths stay in the processor's cache.
 _CACHED_BYTES = 1 << 15
 _BATCH_EVENTS = 2048
@@ -52,12 +54,12 @@ def spelled_out(words: pa.ListArray) -> pa.Array:
     return pc.binary_join_element_wise(pc.binary_join(words, " "), END, "")
 
 
-def events_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The events of all bytes of `texts` in bounded pieces, each with its count per text."""
+def events_of(texts: pa.Array, piece_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The events of all bytes of `texts` piece by piece, each with its count per text."""
     data, offsets = packed_bytes(texts)
     padded = np.concatenate([np.full(_WORD_BYTES, ord(END), np.uint8), data])
-    for start in range(0, len(data), _PIECE_BYTES):
-        size = min(_PIECE_BYTES, len(data) - start)
+    for start in range(0, len(data), piece_bytes):
+        size = min(piece_bytes, len(data) - start)
         piece = padded[start : start + size + _WORD_BYTES]
         events = np.empty(size, np.uint64)
         for at in range(0, size, _CACHED_BYTES):
@@ -77,9 +79,9 @@ def _packed(data: np.ndarray) -> np.ndarray:
     places = np.arange(len(data))
     last_break = np.maximum.accumulate(places * ((data == ord(" ")) | (data == ord(END))))
     in_word = (places - last_break)[_WORD_BYTES - 1 : -1]
-    word = scrambled(words[:size] & _LOW_BYTES[:8].take(in_word - 8, mode="clip"))
+    word = (words[:size] & _LOW_BYTES[:8].take(in_word - 8, mode="clip")) * _ODD_FACTORS[0]
     word += words[8 : size + 8] & _LOW_BYTES.take(in_word, mode="clip")
-    return scrambled(word) & _CONTEXT_MASKS[-1] | words[9 : size + 9] & _LOW_BYTES[5]
+    return word * _ODD_FACTORS[1] & _CONTEXT_MASKS[-1] | words[9 : size + 9] & _LOW_BYTES[5]
 
 
 def home_slots(events: np.ndarray, slot_bits: int) -> np.ndarray:
@@ -90,10 +92,16 @@ def home_slots(events: np.ndarray, slot_bits: int) -> np.ndarray:
 
 
 def count_block(homes: np.ndarray, byte: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The zeros and ones in each slot of a block, from how often each byte followed each home."""
+    """The zeros and ones of each slot of a block, from how often each byte followed each home."""
     slots = (homes[:, None] ^ _NODE_SLOTS[byte]) & (1 << BLOCK_BITS) - 1
     cells = 2 * slots + _BITS[byte].astype(np.int64)
-    return np.bincount(cells.ravel(), np.repeat(times, 8), 2 << BLOCK_BITS).astype(np.float32)
+    return np.bincount(cells.ravel(), np.repeat(times, 8), 2 << BLOCK_BITS).reshape(-1, 2)
+
+
+def as_counters(counted: np.ndarray) -> np.ndarray:
+    """Each slot's two counts in four bytes, as the upper halves of floats: exact up to 256."""
+    zeros, ones = counted.astype(np.float32).view(np.uint32).T
+    return ones & 0xFFFF0000 | zeros >> 16
 
 
 class GatedLayer:
@@ -135,7 +143,7 @@ class GatedLayer:
 
 
 class Mixer:
-    """The weights that turn a table of `counts`, with zeros and ones per slot, into predictions."""
+    """The weights that turn a table of `counts`, packed by `as_counters`, into predictions."""
 
     def __init__(self) -> None:
         self.mixing = GatedLayer(_CONFIDENCE_LEVELS**2, [1 / PREDICTORS] * PREDICTORS)
@@ -180,14 +188,42 @@ class Mixer:
         self.refining.adopt(refining)
 
 
+class Coder:
+    """Measures texts with a frozen model, remembering the code lengths of recent events."""
+
+    def __init__(self, mixer: Mixer, counts: np.ndarray) -> None:
+        self._compute = partial(mixer.bits, counts)
+        self._events = np.zeros(1 << _REMEMBERED_BITS, np.int64)
+        self._lengths = np.full(len(self._events), self._compute(self._events[:1]), np.float32)
+
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """The code length of each text."""
+        totals = np.zeros(len(texts))
+        for events, sizes in events_of(texts, 4 * _CACHED_BYTES):
+            rows = np.flatnonzero(sizes)
+            starts = offsets_of(sizes[rows])[:-1]
+            totals[rows] += np.add.reduceat(self._lengths_of(events), starts, dtype=np.float64)
+        return totals
+
+    def _lengths_of(self, events: np.ndarray) -> np.ndarray:
+        places = (events.view(np.uint64) * _ODD_FACTORS[0] >> 64 - _REMEMBERED_BITS).view(np.int64)
+        lengths = self._lengths.take(places)
+        missed = np.flatnonzero(self._events.take(places) != events)
+        new, repeats = np.unique(events[missed], return_inverse=True)
+        lengths[missed] = self._compute(new)[repeats]
+        self._events[places[missed]] = events[missed]
+        self._lengths[places[missed]] = lengths[missed]
+        return lengths
+
+
 def _opinions(
     counts: np.ndarray, events: np.ndarray, leave_out: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's log odds for each bit of `events`, and each bit's gate."""
     byte = events & 0xFF
     homes = home_slots(events, (len(counts) // PREDICTORS).bit_length() - 1)
-    seen = counts.take((homes[:, :, None] ^ _NODE_SLOTS[byte]).reshape(PREDICTORS, -1), axis=0)
-    zeros, ones = seen[:, :, 0], seen[:, :, 1]
+    seen = counts.take((homes[:, :, None] ^ _NODE_SLOTS[byte]).reshape(PREDICTORS, -1))
+    zeros, ones = (seen << 16).view(np.float32), (seen & 0xFFFF0000).view(np.float32)
     if leave_out:
         bits = _BITS[byte].ravel()
         zeros, ones = zeros - (1 - bits), ones - bits

@@ -1,7 +1,7 @@
 """Scoring documents with a context-mixing language model, beside a unigram baseline.
 
 Training reduces the corpus to its distinct events and words with their counts, so a frequent
-phrase or a thousand copies of a text cost one row. From all of those, Spark sums the predictors'
+phrase or a thousand copies of a text cost one entry. From all of those, Spark sums the predictors'
 counters block by block. The mixing weights are then learned online in shards of the events, and
 averaged. The model is frozen for scoring, so a score does not depend on the order of the rows.
 """
@@ -30,16 +30,22 @@ from stockwarden.llm.context_mixing import (
     BLOCK_BITS,
     END,
     PREDICTORS,
+    Coder,
     Mixer,
+    as_counters,
     count_block,
     events_of,
     home_slots,
     spelled_out,
 )
+from stockwarden.llm.tallies import TALLY_ROWS, added_up, as_rows, merged, tallies_in
 from stockwarden.scale.joins import lookup
 from stockwarden.session import materialize
 
-_SHARD_EVENTS = 250_000
+# Distinct events grow with the vocabulary, by about a quarter of a million for this much of it.
+_SHARD_WORD_BYTES = 1 << 20
+_ROW_EVENTS = 1 << 16
+_PIECE_BYTES = 5 << 20
 _MAX_COMMON_WORD_BYTES = 64
 _SCORES = (
     "doc_id long, n_words long, n_known long, log_counts double, rare_words array<string>, "
@@ -60,17 +66,17 @@ def train_language_model(docs: DataFrame, max_slot_bits: int = 21) -> LanguageMo
     """Learn from the whole `text` of every row, with A to Z in lower case and null as empty.
 
     The counter tables grow with the corpus up to `2**max_slot_bits` slots per predictor, which is
-    84 MB in all by default. Beyond that more contexts share a slot, but none is left out. Repeated
+    42 MB in all by default. Beyond that more contexts share a slot, but none is left out. Repeated
     rows count each time. A model of no rows gives every byte eight bits.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = _totals(texts.mapInArrow(_word_counts, "word string, count long"), "word")
-    events = _totals(texts.mapInArrow(_event_counts, "event long, count long"), "event")
-    distinct = events.count()
-    slot_bits = max(BLOCK_BITS, min((8 * distinct).bit_length(), max_slot_bits))
+    words = texts.mapInArrow(_word_counts, "word string, count long")
+    vocabulary = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
+    word_bytes = vocabulary.agg(F.sum(F.octet_length("word"))).first()[0] or 1
+    events = materialize(_event_shards(texts, math.ceil(word_bytes / _SHARD_WORD_BYTES)))
+    slot_bits = max(BLOCK_BITS, min((4 * word_bytes).bit_length(), max_slot_bits))
     counts = docs.sparkSession.sparkContext.broadcast(_counter_table(events, slot_bits))
-    mixer = _learn_mixer(events, counts, math.ceil(distinct / _SHARD_EVENTS))
-    return LanguageModel(vocabulary, counts, mixer)
+    return LanguageModel(vocabulary, counts, _learn_mixer(events, counts))
 
 
 def score_documents(
@@ -97,11 +103,17 @@ def score_documents(
     counts, mixer = model.counts, model.mixer
 
     def score(batches: Batches) -> Batches:
+        coder = Coder(mixer, counts.value)
         for chunk in chunks(batches, "text"):
             words = _words(chunk)
-            unigrams = _unigram_sums(words, common.value)
-            lengths = _code_lengths(spelled_out(words), counts.value, mixer)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **unigrams, **lengths})
+            spelled = spelled_out(words)
+            columns = {
+                "doc_id": chunk["doc_id"],
+                **_unigram_sums(words, common.value),
+                "n_bytes": pc.binary_length(spelled).cast(pa.int64()),
+                "bits": coder.bits(spelled),
+            }
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     scored = texts.mapInArrow(score, _SCORES).withColumn("row", F.monotonically_increasing_id())
@@ -135,72 +147,78 @@ def _word_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"word": [END], "count": [len(chunk)]})
 
 
-def _event_counts(batches: Batches) -> Batches:
-    for chunk in chunks(batches, "text"):
-        for events, _ in events_of(spelled_out(_words(chunk))):
-            yield pa.record_batch(list(np.unique(events, return_counts=True)), ["event", "count"])
+def _event_shards(texts: DataFrame, shards: int) -> DataFrame:
+    """The counts of all events, with one partition per shard.
+
+    Shard and order follow a hash of the context, so that its outcomes are learned from together.
+    """
+
+    def context_hash(events: np.ndarray) -> np.ndarray:
+        return scrambled(events.view(np.uint64) >> 8)
+
+    def count(batches: Batches) -> Batches:
+        pieces = (
+            np.unique(events, return_counts=True)
+            for chunk in chunks(batches, "text")
+            for events, _ in events_of(spelled_out(_words(chunk)), _PIECE_BYTES)
+        )
+        for events, times in merged(pieces):
+            yield as_rows(events, times, context_hash(events) % shards)
 
+    def gather(batches: Batches) -> Batches:
+        for events, times in merged(tallies_in(batches)):
+            order = np.argsort(context_hash(events), kind="stable")
+            yield as_rows(events[order], times[order], np.arange(len(order)) // _ROW_EVENTS)
 
-def _totals(counts: DataFrame, key: str) -> DataFrame:
-    return materialize(counts.groupBy(key).agg(F.sum("count").alias("count")))
+    counted = texts.mapInArrow(count, TALLY_ROWS)
+    return counted.repartitionById(shards, "bucket").mapInArrow(gather, TALLY_ROWS)
 
 
 def _counter_table(events: DataFrame, slot_bits: int) -> np.ndarray:
-    """The zeros and ones of every slot. A block gets at most one row per slot and byte."""
+    """The counters of every slot, summed block by block. Only the finished table is fetched."""
 
-    def per_predictor(batches: Batches) -> Batches:
-        for batch in batches:
-            packed = batch["event"].to_numpy()
-            cells = home_slots(packed, slot_bits) << 8 | packed & 0xFF
-            times = np.tile(batch["count"].to_numpy(), PREDICTORS)
-            yield pa.record_batch({"cell": cells.ravel(), "count": times})
+    def per_block(batches: Batches) -> Batches:
+        for packed, times in tallies_in(batches):
+            for homes in home_slots(packed, slot_bits):
+                cells, totals = added_up(homes << 8 | packed & 0xFF, times)
+                yield as_rows(cells, totals, cells >> 8 + BLOCK_BITS)
 
-    def counters(rows: pa.Table) -> pa.Table:
-        cells = rows["cell"].to_numpy()
-        counted = count_block(cells >> 8, cells & 0xFF, rows["count"].to_numpy())
-        return pa.table({"block": rows["block"][:1], "counters": [counted.tobytes()]})
+    def counters(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        counted = sum(count_block(cells >> 8, cells & 0xFF, n) for cells, n in tallies_in(batches))
+        packed = as_counters(counted).tobytes()
+        yield pa.record_batch({"block": pa.array(key), "counters": [packed]})
 
     blocks = (
-        events.mapInArrow(per_predictor, "cell long, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("block", F.shiftright("cell", 8 + BLOCK_BITS))
-        .groupBy("block")
-        .applyInArrow(counters, "block long, counters binary")
+        events.mapInArrow(per_block, TALLY_ROWS)
+        .groupBy("bucket")
+        .applyInArrow(counters, "block int, counters binary")
         .toArrow()
     )
-    table = np.zeros((PREDICTORS << slot_bits - BLOCK_BITS, 2 << BLOCK_BITS), np.float32)
+    table = np.zeros((PREDICTORS << slot_bits - BLOCK_BITS, 1 << BLOCK_BITS), np.uint32)
     for block, counted in zip(blocks["block"].to_pylist(), blocks["counters"]):
-        table[block] = np.frombuffer(counted.as_buffer(), np.float32)
-    return table.reshape(-1, 2)
+        table[block] = np.frombuffer(counted.as_buffer(), np.uint32)
+    return table.ravel()
 
 
-def _learn_mixer(events: DataFrame, counts: Broadcast, shards: int) -> Mixer:
-    """Shards and their order follow a hash of the context, so its outcomes are seen together."""
-    mixer = Mixer()
-    if not shards:
-        return mixer
+def _learn_mixer(events: DataFrame, counts: Broadcast) -> Mixer:
+    """Let a mixer learn online from each shard, and average them by their certainty."""
 
     def learn(batches: Batches) -> Batches:
-        if not (shard := list(batches)):
-            return
-        rows = pa.Table.from_batches(shard)
-        packed = rows["event"].to_numpy()
-        order = np.lexsort([packed, scrambled(packed.view(np.uint64) >> 8)])
         learner = Mixer()
-        learner.learn(counts.value, packed[order], rows["count"].to_numpy()[order])
+        for packed, times in tallies_in(batches):
+            learner.learn(counts.value, packed, times)
         evidence = learner.evidence()
         yield pa.record_batch({"place": np.arange(len(evidence)), "evidence": evidence})
 
-    context = F.xxhash64(F.shiftright("event", 8))
     totals = (
-        events.repartitionById(shards, F.pmod(context, F.lit(shards)).cast("int"))
-        .mapInArrow(learn, "place long, evidence double")
+        events.mapInArrow(learn, "place long, evidence double")
         .groupBy("place")
         .agg(F.sum("evidence").alias("evidence"))
         .toArrow()
     )
-    mixer.adopt(totals.sort_by("place")["evidence"].to_numpy())
+    mixer = Mixer()
+    if len(totals):
+        mixer.adopt(totals.sort_by("place")["evidence"].to_numpy())
     return mixer
 
 
@@ -229,14 +247,3 @@ def _unigram_sums(words: pa.ListArray, common: pa.Table) -> dict[str, pa.Array |
         "log_counts": sum_per_list(np.log10(counts + 1), words),
         "rare_words": as_lists(words.flatten().filter(is_rare), rare_offsets),
     }
-
-
-def _code_lengths(
-    texts: pa.Array, counts: np.ndarray, mixer: Mixer
-) -> dict[str, pa.Array | np.ndarray]:
-    bits = np.zeros(len(texts))
-    for events, sizes in events_of(texts):
-        coded = pc.dictionary_encode(events)
-        per_byte = mixer.bits(counts, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-        bits[sizes > 0] += np.add.reduceat(per_byte, offsets_of(sizes)[:-1][sizes > 0])
-    return {"n_bytes": pc.binary_length(texts).cast(pa.int64()), "bits": bits}

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockwarden.llm import context_mixing
-from stockwarden.llm.context_mixing import Mixer, events_of
+from stockwarden.llm import context_mixing, tallies
+from stockwarden.llm.context_mixing import Coder, Mixer, events_of
 from stockwarden.llm.lm_scoring import LanguageModel, score_documents, train_language_model
 from stockwarden.llm.queries import read_table
 from tests.llm.corpus import documents, lowered, prose, with_odd_rows, words_of
@@ -45,7 +45,7 @@ def test_unigram_scores_are_those_of_plain_counting(strained):
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    events, _ = next(events_of(pa.array(["the and of zq\n"])))
+    events, _ = next(events_of(pa.array(["the and of zq\n"]), 100))
     for event in events:
         bits = model.mixer.bits(model.counts.value, event & ~0xFF | np.arange(256))
         assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
@@ -73,14 +73,30 @@ def test_scrambled_text_costs_more_and_a_score_ignores_the_other_rows(spark, cor
     assert first.score == pytest.approx(third.score, rel=1e-9)
 
 
-def test_events_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
+def test_events_do_not_depend_on_where_a_long_text_is_cut():
     texts = pa.array(["a" * 40 + " word\n", "\n", "ab\n", prose(random.Random(14), 50) + "\n"])
-    [(whole, sizes)] = events_of(texts)
-    monkeypatch.setattr(context_mixing, "_PIECE_BYTES", 7)
-    pieces, piece_sizes = zip(*events_of(texts))
+    [(whole, sizes)] = events_of(texts, 10_000)
+    pieces, piece_sizes = zip(*events_of(texts, 7))
     assert np.array_equal(np.concatenate(pieces), whole) and np.array_equal(sum(piece_sizes), sizes)
 
 
+def test_remembered_code_lengths_are_those_computed_afresh(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_REMEMBERED_BITS", 8)
+    texts = pa.array(["\0\0\0 " + prose(random.Random(15), 60_000) + "\n"])
+    [(events, _)] = events_of(texts, 10**6)
+    afresh = model.mixer.bits(model.counts.value, events).sum()
+    assert Coder(model.mixer, model.counts.value).bits(texts) == pytest.approx([afresh])
+
+
+def test_tallies_that_outgrow_their_memory_lose_no_count(monkeypatch):
+    monkeypatch.setattr(tallies, "_HELD_KEYS", 40)
+    pieces = np.random.default_rng(16).integers(-50, 50, size=(30, 9))
+    totals = Counter()
+    for keys, counts in tallies.merged((keys, np.ones(9, int)) for keys in pieces):
+        totals.update(dict(zip(keys, counts)))
+    assert totals == Counter(pieces.ravel())
+
+
 def test_an_empty_corpus_gives_eight_bits_per_byte_and_no_rows(spark):
     untrained = train_language_model(documents(spark, []))
     found = score_documents(documents(spark, [(1, "two words")]), untrained).first()
