@@ -16,16 +16,16 @@ from stockwarden.scale.joins import lookup
 from stockwarden.scale.ordered import numbered
 
 
-def fire(rows: DataFrame, rules: Mapping[int, Column], *keep: Column | str) -> DataFrame:
-    """Test all `rules` in one pass, giving a row of `keep`, `rule_no` and the alert per hit.
-
-    A rule is a column that holds a rendered alert where it applies and is null elsewhere.
-    """
-    numbers, alerts = F.lit(list(rules)), F.array(*rules.values())
-    hits = rows.select("*", F.posexplode(alerts).alias("_rule", "_alert"))
-    return hits.where(F.col("_alert").isNotNull()).select(
-        *keep, numbers[F.col("_rule")].alias("rule_no"), "_alert.*"
-    )
+def fire(rows: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
+    """Test all rules in one pass, giving each row once for every `rule_no` that it meets."""
+    numbers = F.array(*(F.when(applies, number) for number, applies in conditions.items()))
+    return rows.withColumn("rule_no", F.explode(numbers)).dropna(subset="rule_no")
+
+
+def with_texts(hits: DataFrame, alerts: Mapping[int, Column]) -> DataFrame:
+    """Add the type, severity and texts of the rendered alert that each row's `rule_no` names."""
+    own = F.coalesce(*(F.when(F.col("rule_no") == number, text) for number, text in alerts.items()))
+    return hits.withColumn("_alert", own).select(*hits.columns, "_alert.*")
 
 
 def active_alerts(alerts: DataFrame, products: DataFrame, today: date) -> DataFrame:

@@ -73,11 +73,21 @@ def busiest_products(ledger: DataFrame, min_share: float) -> DataFrame:
 
     A frequent-items sketch of m counters is off by under 4/m of the rows. It is sized to keep
     that below a quarter of `min_share`, and the cut lies midway between the two promises.
+    The sketches of the input splits are merged in two levels, so that no task gets them all.
     """
     listed, counters = int(2 / min_share) + 1, int(16 / min_share) + 1
-    summary = ledger.agg(
-        F.expr(f"approx_top_k(product_id, {listed}, {counters})").alias("busiest"),
-        F.count("*").alias("total_rows"),
+    partitions = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(counters))
+    lots = ledger.withColumn("lot", F.spark_partition_id() % partitions).groupBy("lot")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    # Grouping by a constant gives an empty ledger no row, and so no sketch of nothing.
+    summary = (
+        lots.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {listed})").alias("busiest"),
+            F.sum("rows").alias("total_rows"),
+        )
     )
     estimates = summary.select(
         F.inline("busiest").alias("product_id", "estimated_rows"), "total_rows"

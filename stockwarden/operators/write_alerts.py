@@ -18,6 +18,7 @@ from stockwarden.functions.changes import (
 from stockwarden.functions.clock import utc_date
 from stockwarden.functions.stock import wide
 from stockwarden.functions.values import any_of
+from stockwarden.operators.alert_queue import fire, with_texts
 from stockwarden.operators.rows import stack, with_defaults, with_product
 from stockwarden.policy import COUNT_TOLERANCE, EXPIRY_WINDOW_DAYS
 from stockwarden.scale.ordered import numbered
@@ -179,13 +180,10 @@ def _hits(
     if reorder_points is not None:
         products = products.join(reorder_points, "product_id", "left")
         details.append("reorder_point")
-    numbers = F.array(*(F.when(rule.screen & rule.confirm, rule.number) for rule in rules))
-    described = with_product(suspects, products, *details)
-    return described.withColumn("rule_no", F.explode(numbers)).dropna(subset="rule_no")
+    conditions = {rule.number: rule.screen & rule.confirm for rule in rules}
+    return fire(with_product(suspects, products, *details), conditions)
 
 
 def _rendered(hits: DataFrame, rules: Sequence[WriteRule]) -> DataFrame:
-    alert = F.coalesce(*(F.when(F.col("rule_no") == rule.number, rule.alert) for rule in rules))
-    return hits.withColumns({"_alert": alert, "created_at": F.col("event_ts")}).select(
-        *hits.columns, "created_at", "_alert.*"
-    )
+    dated = hits.withColumn("created_at", F.col("event_ts"))
+    return with_texts(dated, {rule.number: rule.alert for rule in rules})

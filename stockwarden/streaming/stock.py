@@ -204,10 +204,11 @@ def stream_reorder_crossings(
     def step(delivery: DataFrame) -> Writes:
         changes, writes = admit(warehouse, job, delivery, "product_id")
         moved = changes.groupBy("product_id").agg(F.sum(worth_moved()).alias("moved"))
-        known = warehouse.table(PRODUCT_TOTALS, matching=key_filter(changes, "product_id"))
+        products = key_filter(changes, "product_id")
+        known, thresholds = warehouse.tables(PRODUCT_TOTALS, REORDER_POINTS, matching=products)
         before = materialize(moved.join(known, "product_id", "left").fillna({"available": 0}))
         after = before.withColumn("available", F.col("available") + F.col("moved")).drop("moved")
-        thresholds = warehouse.table(REORDER_POINTS).select("product_id", "reorder_point")
+        thresholds = thresholds.select("product_id", "reorder_point")
         opening = before.drop("moved").join(thresholds, "product_id")
         return {
             **writes,

@@ -73,3 +73,7 @@ def test_reports_shuffle_no_more_than_they_must(plan_of, name, shuffles):
 
 def test_a_payload_is_parsed_once(plan_of):
     assert plan_of("check_value_domains").count("from_json") == 1
+
+
+def test_the_waste_of_ordinary_products_is_projected_without_python(plan_of):
+    assert not re.search("Python|Arrow", plan_of("expiry_waste_projection"))
