@@ -257,23 +257,25 @@ def _with_outside_probes(entries: DataFrame, min_percent: int, quota: int) -> Da
 
 
 def _candidates(entries: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs `low`, `high` of a probe and a holder in another group that could still link."""
+    """The pairs of a `node` and a `probe` from another group that could still link."""
     probes = entries.where("is_probe").select("shingle", F.struct("*").alias("probe"))
     at_most = F.least("rest", "probe.rest")
     return (
         lookup(entries, probes, "shingle", "inner")
         .where(F.col("root") != F.col("probe.root"))
+        .where(~F.col("is_probe") | (F.col("node") < F.col("probe.node")))
         .where(_suffices(at_most, F.col("size"), F.col("probe.size"), min_percent))
-        .select(
-            F.least("node", "probe.node").alias("low"),
-            F.greatest("node", "probe.node").alias("high"),
-        )
+        .select("node", F.col("probe.node").alias("probe"))
         .distinct()
     )
 
 
 def _links(pairs: DataFrame, sets: DataFrame, min_percent: int, fragments: int) -> DataFrame:
-    """The `pairs` whose overlaps, counted fragment by fragment, add up to a link."""
+    """The `pairs`, as `low` and `high`, whose overlaps in all fragments add up to a link.
+
+    A probe may be in a third of the pairs. Its segments are joined last, when the rows already
+    carry the other side's, so that their bytes show Spark which partitions to split.
+    """
 
     def lies_in(fragment: int) -> Callable[[Column], Column]:
         start = -(2**63) + 2**64 * fragment // fragments
@@ -283,13 +285,13 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int, fragments: int)
     cut = F.array(*(F.filter("shingles", lies_in(fragment)) for fragment in range(fragments)))
     segments = sets.select("node", "size", F.posexplode_outer(cut).alias("fragment", "segment"))
     segments = segments.where(F.size("segment") > 0)
-    lows = segments.toDF("low", "low_size", "fragment", "low_segment")
-    highs = segments.toDF("high", "high_size", "fragment", "high_segment")
-    meetings = lookup(lookup(pairs, lows, "low", "inner"), highs, ["high", "fragment"], "inner")
-    partial_overlap = F.size(F.array_intersect("low_segment", "high_segment"))
+    probes = segments.toDF("probe", "probe_size", "fragment", "probe_segment")
+    halves = lookup(pairs, segments, "node", "inner")
+    partial_overlap = F.size(F.array_intersect("segment", "probe_segment"))
     return (
-        meetings.groupBy("low", "high", "low_size", "high_size")
+        lookup(halves, probes, ["probe", "fragment"], "inner")
+        .groupBy("node", "probe", "size", "probe_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
-        .where(_suffices(F.col("overlap"), F.col("low_size"), F.col("high_size"), min_percent))
-        .select("low", "high")
+        .where(_suffices(F.col("overlap"), F.col("size"), F.col("probe_size"), min_percent))
+        .select(F.least("node", "probe").alias("low"), F.greatest("node", "probe").alias("high"))
     )
