@@ -1,38 +1,11 @@
 import random
-from itertools import combinations
 
 import pytest
 
 from stockwarden.llm import jaccard_join
 from stockwarden.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import (
-    documents,
-    in_any_order,
-    invented_words,
-    lowered,
-    prose,
-    with_odd_rows,
-    words_of,
-)
-
-
-def brute_force(rows: list[tuple], min_percent: int = 75, size: int = 5) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = words_of(lowered(text))
-        starts = range(max(1, len(words) - size + 1)) if words else []
-        sets.append({tuple(words[at : at + size]) for at in starts})
-    groups = [{place} for place in range(len(rows))]
-    for one, other in combinations(range(len(rows)), 2):
-        overlap = len(sets[one] & sets[other])
-        if overlap and 100 * overlap >= min_percent * len(sets[one] | sets[other]):
-            joined = groups[one] | groups[other]
-            for place in joined:
-                groups[place] = joined
-    ids = [{rows[place][0] for place in group} - {None} for group in groups]
-    return in_any_order(
-        (row[0], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids)
-    )
+from tests.llm.corpus import documents, in_any_order, invented_words, prose, with_odd_rows
+from tests.llm.plain import plain_groups
 
 
 def outcome(spark, rows: list[tuple], *options) -> list[tuple]:
@@ -57,7 +30,7 @@ def test_groups_are_those_of_comparing_all_pairs(strained, min_percent, size):
     while len(texts) < 400:
         texts.append(edited(chance, chance.choice(texts), chance.randint(0, 4)))
     rows = with_odd_rows([" ".join(words) for words in texts])
-    assert outcome(strained, rows, min_percent, size) == brute_force(rows, min_percent, size)
+    assert outcome(strained, rows, min_percent, size) == plain_groups(rows, min_percent, size)
 
 
 def test_links_that_the_typical_holder_lacks_are_found_in_later_passes(spark, monkeypatch):
@@ -65,7 +38,7 @@ def test_links_that_the_typical_holder_lacks_are_found_in_later_passes(spark, mo
     chance = random.Random(9)
     sets = (chance.sample("abcdefghijklmnop", chance.randint(5, 9)) for _ in range(250))
     rows = list(enumerate(map(" ".join, sets)))
-    assert outcome(spark, rows, 75, 1) == brute_force(rows, 75, 1)
+    assert outcome(spark, rows, 75, 1) == plain_groups(rows, 75, 1)
 
 
 def test_the_threshold_itself_links_and_case_and_spacing_do_not_count(spark):

@@ -1,37 +1,10 @@
 """All addresses and numbers in these tests are made up, or are published test values."""
 
 import random
-import re
 
 from stockwarden.llm.pii import find_personal_data, redact_documents
 from tests.llm.corpus import documents, in_any_order, uses_python, with_odd_rows
-
-
-def digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
-
-
-def is_card(match: str) -> bool:
-    terms = [sum(divmod(digit << at % 2, 10)) for at, digit in enumerate(digits(match)[::-1])]
-    return 12 <= len(terms) <= 19 and sum(terms) % 10 == 0
-
-
-PLAIN = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
-}
-
-
-def plain_spans(text: str | None) -> list[tuple]:
-    spans = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-    return sorted(spans, key=lambda span: span[1])
+from tests.llm.plain import CERTAIN, plain_spans
 
 
 def spans_of(spark, texts: list[str]) -> list[list]:
@@ -48,7 +21,7 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark):
     found = find_personal_data(documents(spark, rows))
     assert not uses_python(found)
     certain = [
-        (doc_id, [(span.kind, span.start, span.end) for span in spans if span.kind in PLAIN])
+        (doc_id, [(span.kind, span.start, span.end) for span in spans if span.kind in CERTAIN])
         for doc_id, spans in found.collect()
     ]
     assert in_any_order(certain) == in_any_order((key, plain_spans(text)) for key, text in rows)
@@ -71,7 +44,7 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
         "call +1 (202) 555-0100": [],
     }
     for (text, wanted), spans in zip(cases.items(), spans_of(spark, list(cases))):
-        assert [(s.kind, text[s.start : s.end]) for s in spans if s.kind not in PLAIN] == wanted
+        assert [(s.kind, text[s.start : s.end]) for s in spans if s.kind not in CERTAIN] == wanted
 
 
 def test_context_moves_the_score_but_never_drops_a_certain_span(spark):

@@ -5,34 +5,19 @@ import pytest
 
 from stockwarden.llm.quality import beta_prior, judge_documents, keep_good_documents
 from stockwarden.llm.queries import quality_verdicts, read_table
-from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows, words_of
+from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
+from tests.llm.plain import plain_measures
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def measures(text: str | None) -> tuple:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeated = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        len(words) < 50 or 2 * len(repeated) > len(words),
-    )
-
-
 def test_measures_are_those_of_plain_counting(spark):
     chance = random.Random(3)
     parts = ["a", "A", "b", "#", "<&>", "😀", " ", " ", " ", "\n", "\n", "\r", "\x0b"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 300))) for _ in range(300)]
     rows = with_odd_rows([*texts, "a a a", "a a a a", prose(chance, 200_000), "b\n" * 200_000])
     found = judge_documents(documents(spark, rows)).select("doc_id", *MEASURES).collect()
-    assert in_any_order(found) == in_any_order((doc_id, *measures(text)) for doc_id, text in rows)
+    assert in_any_order(found) == in_any_order((key, *plain_measures(text)) for key, text in rows)
 
 
 def test_each_rule_names_what_it_caught(spark):

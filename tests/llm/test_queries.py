@@ -11,10 +11,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stockwarden.llm import queries
 from stockwarden.llm.__main__ import main
-from tests.llm import test_jaccard_join, test_substring_dedup
 from tests.llm.corpus import documents, in_any_order, with_odd_rows, words_of
-from tests.llm.test_pii import PLAIN, plain_spans
-from tests.llm.test_quality import measures
+from tests.llm.plain import CERTAIN, plain_groups, plain_measures, plain_removals, plain_spans
 
 
 def digest(value: str | bytes) -> str:
@@ -38,7 +36,7 @@ def test_the_round_trip_digests_ids_and_texts(spark, small, rows):
 def test_repeated_passages_are_summed_up_per_document(spark, small, rows):
     wanted = [
         (doc_id, size, size - len(kept), len(removed), digest(kept))
-        for doc_id, size, removed, kept in test_substring_dedup.brute_force(rows, 50)
+        for doc_id, size, removed, kept in plain_removals(rows, 50)
     ]
     assert in_any_order(queries.repeated_passages(spark, small).collect()) == in_any_order(wanted)
 
@@ -48,13 +46,13 @@ def test_personal_data_is_counted_and_listed(spark, small, rows):
     for (doc_id, text), found in zip(rows, results, strict=True):
         spans = plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in PLAIN)
+        counts = (sum(span[0] == kind for span in spans) for kind in CERTAIN)
         assert tuple(found) == (doc_id, *counts, digest(listed), listed)
 
 
 def test_shingle_duplicates_are_those_of_comparing_all_pairs(spark, small, rows):
     found = queries.shingle_duplicates(spark, small).drop("kept").collect()
-    assert in_any_order(found) == test_jaccard_join.brute_force(rows)
+    assert in_any_order(found) == plain_groups(rows)
 
 
 def test_a_seventh_of_the_documents_is_scored_but_not_learned_from(spark, small, rows):
@@ -89,9 +87,9 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, smal
     assert all(stage.dtypes == queries.read_table(spark, small).dtypes for stage in stages)
     good, unique, redacted, mixed = (sorted(row[:2] for row in stage.collect()) for stage in stages)
 
-    assert set(good) <= {row for row in rows if not measures(row[1])[-1]}
+    assert set(good) <= {row for row in rows if not plain_measures(row[1])[-1]}
     assert len(good) > 0.7 * len(rows)
-    firsts = {component for _, _, component in test_jaccard_join.brute_force(good)}
+    firsts = {component for _, _, component in plain_groups(good)}
     assert unique == [row for row in good if row[0] in firsts]
     for before, after in zip(unique, redacted, strict=True):
         assert (before != after) == bool(plain_spans(before[1])) and not plain_spans(after[1])

@@ -1,5 +1,4 @@
 import random
-import re
 
 import numpy as np
 import pytest
@@ -9,6 +8,7 @@ from hypothesis import strategies as st
 from stockwarden.llm.substring_dedup import remove_repeated_passages
 from stockwarden.llm.suffix_sort import sort_suffixes
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
+from tests.llm.plain import plain_removals
 
 BLOCKS = [b"\x00", b"\xff", b"a", b"ab" * 12, b"a" * 30, b"the same long passage"]
 
@@ -23,24 +23,6 @@ def test_suffixes_are_sorted_as_plain_comparison_sorts_them(data, depth):
     assert list(differs) == [this != last for this, last in zip(windows, [None, *windows])]
 
 
-def brute_force(rows: list[tuple], size: int) -> list[tuple]:
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    first_seen = {}
-    for doc_id, data in sorted(row for row in texts if row[0] is not None):
-        for start in range(len(data) - size + 1):
-            first_seen.setdefault(data[start : start + size], doc_id)
-    results = []
-    for doc_id, data in texts:
-        gone = bytearray(len(data))
-        for start in range(len(data) - size + 1):
-            if doc_id is not None and first_seen[data[start : start + size]] < doc_id:
-                gone[start : start + size] = b"\x01" * size
-        kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
-        removed = [run.span() for run in re.finditer(b"\x01+", gone)]
-        results.append((doc_id, len(data), removed, kept))
-    return in_any_order(results)
-
-
 def outcome(spark, rows: list[tuple], **options) -> list[tuple]:
     found = remove_repeated_passages(documents(spark, rows), **options).collect()
     return in_any_order((*row[:2], list(map(tuple, row.removed)), bytes(row.kept)) for row in found)
@@ -49,8 +31,9 @@ def outcome(spark, rows: list[tuple], **options) -> list[tuple]:
 @pytest.mark.parametrize(
     "options", [{}, {"waves": 1, "hot_anchor_rows": 2}, {"min_bytes": 16}, {"min_bytes": 70}]
 )
-def test_removals_are_those_of_brute_force(strained, options):
-    chance = random.Random(7)
+def test_removals_are_those_of_brute_force(spark, options):
+    session, chance = spark.newSession(), random.Random(7)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     passages = [prose(chance, 30) for _ in range(8)] + ["=" * 200, "ab" * 100]
 
     def part() -> str:
@@ -60,7 +43,7 @@ def test_removals_are_those_of_brute_force(strained, options):
 
     rows = with_odd_rows(["".join(part() for _ in range(chance.randint(1, 5))) for _ in range(300)])
     chance.shuffle(rows)
-    assert outcome(strained, rows, **options) == brute_force(rows, options.get("min_bytes", 50))
+    assert outcome(session, rows, **options) == plain_removals(rows, options.get("min_bytes", 50))
 
 
 def test_fifty_bytes_from_one_earlier_document_go_and_nothing_else(spark):
