@@ -1,17 +1,63 @@
-"""Jobs that store the ledger by month, in full or as summaries."""
+"""Jobs that repair the ledger, or store it by month, in full or as summaries."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.stock import or_zero
-from stockwarden.operators import sketches
+from stockwarden.operators import ledger, sketches
+from stockwarden.operators.rows import stack
+from stockwarden.policy import OPENING_DATE
+from stockwarden.scale.joins import broadcast_if_small
 from stockwarden.sources.archive import ARCHIVED_LEDGER, MONTH, add_to_archive, read_archive
-from stockwarden.sources.runs import Writes, replace
-from stockwarden.sources.schemas import STOCK_LEDGER
+from stockwarden.sources.runs import Writes, append, replace, run_name
+from stockwarden.sources.schemas import INVENTORY, STOCK_LEDGER
 from stockwarden.sources.warehouse import Warehouse
 
 LEDGER_ARCHIVE = "ledger_archive"
 MONTHLY_SKETCHES = "monthly_sketches"
+REMOVED_POSTINGS = "removed_postings"
+REPAIR_ENTRIES = "repair_entries"
+
+
+def repair_ledger(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    today: date = OPENING_DATE,
+    label: str | None = None,
+) -> DataFrame:
+    """Make the ledger explain the stock: remove double postings, then book what still differs.
+
+    Returns the rows removed and added. Removed rows are kept in `removed_postings` with the id of
+    the posting that they repeat. This happens once per date and `label`.
+    """
+    warehouse = Warehouse(spark, source, output)
+
+    def work() -> Writes:
+        stored, inventory = warehouse.tables(STOCK_LEDGER, INVENTORY)
+        doubles = ledger.double_postings(stored).select("transaction_id", "original_id")
+        doubles = broadcast_if_small(doubles)
+        remaining = stored.join(doubles, "transaction_id", "left_anti")
+        after_id = warehouse.highest_id(STOCK_LEDGER)
+        added = ledger.repair_entries(remaining, inventory, today, after_id)
+        return {
+            STOCK_LEDGER.name: replace(stack(remaining, added)),
+            REMOVED_POSTINGS: append(stored.join(doubles, "transaction_id")),
+            REPAIR_ENTRIES: append(added),
+        }
+
+    run = warehouse.run_once(run_name("repair_ledger", today, label), work)
+    written = warehouse.written(STOCK_LEDGER.name, run), warehouse.table(INVENTORY, before=run)
+    if not ledger.unexplained_balances(*written).dropna(subset="stored_quantity").isEmpty():
+        raise RuntimeError(f"The ledger in {warehouse.output} does not explain the stock.")
+    removed = warehouse.written(REMOVED_POSTINGS, run).withColumn("action", F.lit("REMOVED"))
+    added = warehouse.written(REPAIR_ENTRIES, run).withColumn("action", F.lit("ADDED"))
+    return stack(removed, added).select(
+        "transaction_id", "action", "product_id", "inventory_id", "transaction_type", "quantity"
+    )
 
 
 def archive_ledger(

@@ -34,6 +34,11 @@ def expired_sales_trace(spark: SparkSession, source: str) -> DataFrame:
     return ledger.sales_past_expiry(*read(spark, source, STOCK_LEDGER, INVENTORY))
 
 
+def return_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Show how much of each product's sales of a month came back, and how soon."""
+    return ledger.return_rates(*read(spark, source, STOCK_LEDGER))
+
+
 def approx_age_at_sale(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how old goods are when they sell, to see whether the stock is being rotated."""
     return sketches.age_at_sale(*read(spark, source, STOCK_LEDGER, INVENTORY, PRODUCTS))
