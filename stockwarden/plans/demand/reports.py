@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.functions.clock import past_months
-from stockwarden.operators import allocation, baskets, demand
+from stockwarden.operators import allocation, backtest, baskets, demand
 from stockwarden.policy import OPENING_DATE, RECENT_SALES_DAYS
 from stockwarden.sources.schemas import INVENTORY, PRODUCTS, REORDER_POINTS, STOCK_LEDGER
 from stockwarden.sources.warehouse import read
@@ -90,6 +90,14 @@ def intermittent_demand_rate(
     return demand.croston_rates(*tables, *past_months(today, months), smoothing)
 
 
+def reorder_policy_backtest(
+    spark: SparkSession, source: str, *, today: date = OPENING_DATE
+) -> DataFrame:
+    """Compare ordering up to the reorder point with ordering twice that, on last year's demand."""
+    tables = read(spark, source, REORDER_POINTS, STOCK_LEDGER)
+    return backtest.replay_policies(*tables, *past_months(today, 12), multiples=(1, 2))
+
+
 def co_ordered_products(spark: SparkSession, source: str, *, min_shared: int = 3) -> DataFrame:
     """Find the pairs of products that are ordered together, so they can be restocked together."""
     return baskets.co_ordered(baskets.order_lines(*read(spark, source, STOCK_LEDGER)), min_shared)
