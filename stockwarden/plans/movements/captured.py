@@ -1,10 +1,13 @@
 """Jobs that follow a feed of changes captured from another system."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.operators import change_feed, fifo, ledger, write_alerts
+from stockwarden.operators import change_feed, fifo, ledger, restatement, write_alerts
 from stockwarden.operators.rows import stack, with_available
+from stockwarden.policy import OPENING_DATE
 from stockwarden.session import materialize
 from stockwarden.sources.deliveries import apply_once, run_that_applied
 from stockwarden.sources.runs import Writes, append, replace
@@ -21,6 +24,8 @@ from stockwarden.sources.schemas import (
 from stockwarden.sources.warehouse import Warehouse
 
 BATCH_VERSIONS = "batch_versions"
+CLOSING_FIGURES = "closing_figures"
+RESTATEMENTS = "restatements"
 
 # What each job remembers of its earlier deliveries.
 BATCH_STATES = "batch_states"
@@ -135,6 +140,37 @@ def batch_version_history(
     return warehouse.written(BATCH_VERSIONS)
 
 
+def late_change_restatements(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    changes: str | None = None,
+    first_day: date = OPENING_DATE,
+    days: int = 90,
+) -> DataFrame:
+    """Keep each day's closing stock current, and log how late changes alter published days.
+
+    Returns the whole log. Changes count as delivered on the day they were sent, and a run may
+    take any number of such days. The period's products and opening stock are those of its first
+    run, and `closing_figures` carries the latest figure forward over the days still to come.
+    """
+    warehouse = Warehouse(spark, source, output)
+    period = first_day, first_day + timedelta(days - 1)
+
+    def work(feed: DataFrame) -> Writes:
+        if warehouse.was_written(CLOSING_FIGURES):
+            figures = warehouse.written(CLOSING_FIGURES)
+        else:
+            opening = warehouse.table(PRODUCTS), _inventory_before(warehouse, changes)
+            figures = restatement.opening_figures(*opening, *period)
+        current, log = restatement.restate(figures, feed, *period)
+        return {CLOSING_FIGURES: replace(current), RESTATEMENTS: append(log)}
+
+    apply_once(warehouse, "restating", {STOCK_CHANGES: changes}, work, first=first_day, days=days)
+    return warehouse.written(RESTATEMENTS)
+
+
 def _inventory_before(warehouse: Warehouse, changes: str | None) -> DataFrame:
     """The inventory that a feed starts from, also when the feed has been merged already."""
     merge = run_that_applied(warehouse, _MERGE, {STOCK_CHANGES: changes})
