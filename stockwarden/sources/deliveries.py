@@ -36,12 +36,13 @@ def apply_once(
             seen[name] = append(rows.select(feed.key).distinct())
         return {**work(*fresh), **seen}
 
-    return warehouse.run_once(_run_name(warehouse, job, deliveries), work_on_new_rows, **settings)
+    name = delivery_name(warehouse, job, deliveries)
+    return warehouse.run_once(name, work_on_new_rows, **settings)
 
 
 def run_that_applied(warehouse: Warehouse, job: str, deliveries: Deliveries) -> Run | None:
     """The run in which `job` applied these very files, if it has."""
-    name = _run_name(warehouse, job, deliveries)
+    name = delivery_name(warehouse, job, deliveries)
     return next((run for run in warehouse.runs_of(job) if run.name == name), None)
 
 
@@ -58,7 +59,8 @@ def without_known(warehouse: Warehouse, name: str, rows: DataFrame, key: str = "
     return lookup(rows, known.where(F.col(key).between(lowest, highest)), key, "left_anti")
 
 
-def _run_name(warehouse: Warehouse, job: str, deliveries: Deliveries) -> str:
+def delivery_name(warehouse: Warehouse, job: str, deliveries: Deliveries) -> str:
+    """The name of the run in which `job` takes these files, as they are now."""
     locations = (
         Location(warehouse.spark, path or warehouse.opening_path(feed))
         for feed, path in deliveries.items()
