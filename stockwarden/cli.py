@@ -24,6 +24,7 @@ from stockwarden.plans.movements import captured, queued
 from stockwarden.plans.movements import reports as movement_reports
 from stockwarden.plans.quality import jobs as quality_jobs
 from stockwarden.plans.quality import reports as quality_reports
+from stockwarden.plans.routines import jobs as routines
 from stockwarden.plans.stock import jobs as stock_jobs
 from stockwarden.plans.stock import reports as stock_reports
 from stockwarden.session import build_session
@@ -44,6 +45,7 @@ _MODULES = (
     alert_reports,
     catalog_jobs,
     close_jobs,
+    routines,
     ledger_jobs,
     ledger_reports,
     demand_reports,
@@ -81,6 +83,7 @@ _HELP = {
     "changes": "delivery of captured changes, if not the one in the source",
     "calls": "delivery of resolution calls, if not the one in the source",
     "requests": "delivery of catalogue requests, if not the one in the source",
+    "records": "the dump, if not the one in the source",
     "delivery": "ledger rows to archive, if not the whole ledger",
     "tolerance": "units by which a count may be off",
     "expiry_days": "days ahead within which a batch is near expiry",
@@ -103,6 +106,7 @@ _HELP = {
     "physical_count": "units that were found",
     "alert_id": "id of the alert",
     "resolved_by": "who dealt with it",
+    "notes": "what was done about it",
     "at": "when it happened, as yyyy-mm-ddThh:mm:ss, in UTC unless an offset follows",
     "table": "name of the table",
     "inbox": "folder with a subfolder per feed; without it the stored feed is replayed",

@@ -1,4 +1,7 @@
-"""Single entries that someone makes by hand, with plain arguments instead of a delivery."""
+"""Single entries that someone makes by hand, with plain arguments instead of a delivery.
+
+An entry is dated now unless `at` says otherwise. Only with `at` can a retry be recognized as one.
+"""
 
 from datetime import UTC, datetime
 
@@ -21,12 +24,12 @@ def reconcile_product(
     *,
     product_id: int,
     physical_count: int,
-    at: datetime,
+    at: datetime | None = None,
     tolerance: int = COUNT_TOLERANCE,
 ) -> DataFrame:
     """Hold one count of one product against the books, and raise an alert if it is off.
 
-    Returns its row of the report. A product's count at one moment is recorded only once.
+    Returns its row of the report, with the id of any new alert.
     """
     warehouse, at = Warehouse(spark, source, output), _in_utc(at)
     count = _one_row(
@@ -38,7 +41,9 @@ def reconcile_product(
 
     name = run_name("single_count", product_id, at)
     run = warehouse.run_once(name, work, physical_count=physical_count, tolerance=tolerance)
-    return warehouse.written(RECONCILIATION, run).drop("count_id")
+    raised = warehouse.written(ALERTS.name, run).select("alert_id").scalar()
+    report = warehouse.written(RECONCILIATION, run).drop("count_id")
+    return report.withColumn("new_alert_id", raised)
 
 
 def resolve_alert(
@@ -48,11 +53,13 @@ def resolve_alert(
     *,
     alert_id: int,
     resolved_by: str,
-    at: datetime,
+    notes: str | None = None,
+    at: datetime | None = None,
 ) -> DataFrame:
     """Mark one alert as resolved, without rewriting the others.
 
     Returns the alert, or no row if there is none with that id. An earlier resolution is replaced.
+    The `notes` are kept in the record of the run.
     """
     warehouse, at = Warehouse(spark, source, output), _in_utc(at)
     outcome = _one_row(spark, ALERTS, alert_id=alert_id, resolved_at=at, resolved_by=resolved_by)
@@ -62,10 +69,12 @@ def resolve_alert(
         return {ALERTS.name: warehouse.upsert(ALERTS, alert_queue.mark_resolved(alert, outcome))}
 
     name = run_name("single_resolution", alert_id, at)
-    return warehouse.written(ALERTS.name, warehouse.run_once(name, work, resolved_by=resolved_by))
+    run = warehouse.run_once(name, work, resolved_by=resolved_by, notes=notes)
+    return warehouse.written(ALERTS.name, run)
 
 
-def _in_utc(at: datetime) -> datetime:
+def _in_utc(at: datetime | None) -> datetime:
+    at = at or datetime.now(UTC)
     return at.astimezone(UTC) if at.tzinfo else at.replace(tzinfo=UTC)
 
 

@@ -13,8 +13,10 @@ from stockwarden.sources.schemas import (
     BATCH_RECEIPTS,
     CATALOG_REQUESTS,
     STOCK_CHANGES,
+    STOCK_COUNTS,
     STOCK_UPDATES,
 )
+from stockwarden.sources.warehouse import read
 from tests.compare import assert_matches_sql, assert_same_table
 from tests.tables import NOON, TODAY, values, write_table, write_warehouse
 
@@ -23,6 +25,7 @@ OPTIONS = {
     BATCH_RECEIPTS: "receipts",
     CATALOG_REQUESTS: "requests",
     STOCK_CHANGES: "changes",
+    STOCK_COUNTS: "counts",
     STOCK_UPDATES: "updates",
 }
 OLD = {"inventory_id": 1, "manufacturing_date": date(2025, 1, 1)}
@@ -92,6 +95,24 @@ def test_alerts_and_history_go_on_from_the_last_delivery(spark, awkward, output,
     assert_matches_sql(history, "batch_version_history", awkward)
 
 
+def test_restatements_do_not_depend_on_how_days_are_grouped(spark, small, tmp_path, output):
+    (changes,) = read(spark, small, STOCK_CHANGES)
+    folder = str(tmp_path / "changes")
+    for until in ("2026-01-20", "2026-02-11", "2099-01-01"):
+        changes.where(changes["sent_at"] < until).write.mode("append").parquet(folder)
+        log = COMMANDS["late_change_restatements"](spark, small, output, changes=folder)
+    assert_matches_sql(log, "late_change_restatements", small)
+    figures = show_table(spark, output, table="closing_figures")
+    final = COMMANDS["daily_stock_levels"](spark, small).select(*figures.columns)
+    assert_same_table(figures.toArrow(), final.toArrow())
+
+
+def test_a_count_that_arrives_after_a_newer_one_is_not_posted(deliver):
+    assert not deliver("post_stock_take", STOCK_COUNTS, {"physical_count": 50}).isEmpty()
+    older = {"count_id": 2, "physical_count": 1, "counted_at": NOON - timedelta(1)}
+    assert deliver("post_stock_take", STOCK_COUNTS, older).isEmpty()
+
+
 def test_a_late_refill_does_not_bring_an_emptied_batch_back(deliver):
     pick = {"seq": 10, "inventory_id": 2, "expiry_date": TODAY, "new_quantity": 9}
     deliver("change_alerts", STOCK_CHANGES, {**OLD, "seq": 9, "new_quantity": 0})

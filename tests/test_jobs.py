@@ -45,6 +45,10 @@ def stored_tables(spark, folder):
         "purge_recent_alerts",
         "upsert_products",
         "delete_products",
+        "repair_ledger",
+        "post_stock_take",
+        "merge_warehouse_dump",
+        "late_change_restatements",
     ],
 )
 def test_repeating_a_job_gives_its_result_again_and_writes_nothing(
@@ -70,6 +74,52 @@ def test_a_close_that_crashes_in_every_stage_ends_like_an_undisturbed_one(spark,
     assert receive_batches(spark, bumpy).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["handle_next_alert", "health_check_rerun"])
+def test_a_routine_that_crashes_in_every_step_repeats_none(spark, small, output, name):
+    for step in range(1, 4):
+        with crash_in_run(step):
+            COMMANDS[name](spark, small, output)
+    for _ in range(2):
+        assert_matches_sql(COMMANDS[name](spark, small, output), name, small)
+    ids = values(show_table(spark, output), "alert_id")
+    assert len(set(ids)) == len(ids)
+
+
+def test_a_repaired_ledger_explains_the_stock_and_needs_no_second_repair(spark, small, output):
+    assert not COMMANDS["repair_ledger"](spark, small, output).isEmpty()
+    assert ledger_balance_audit(spark, output).dropna(subset="stored_quantity").isEmpty()
+    assert COMMANDS["repair_ledger"](spark, output, label="again").isEmpty()
+
+
+def test_a_posted_stock_take_agrees_with_the_floor_and_the_ledger(spark, tmp_path, output):
+    counts = [(1, 3), (2, 26), (3, 6), (4, 15)]
+    source = write_warehouse(
+        tmp_path / "opening",
+        products=[{}] * 4,
+        inventory=[{"reserved_quantity": 4}, {}, *({"product_id": n} for n in (2, 2, 4))],
+        stock_counts=[{"product_id": product, "physical_count": n} for product, n in counts],
+    )
+    posted = COMMANDS["post_stock_take"](spark, source, output)
+    assert values(posted, "inventory_id", "value_change") == [(1, -60), (2, -70), (4, 60)]
+    inventory, ledger = read(spark, output, INVENTORY, STOCK_LEDGER)
+    assert values(inventory, "quantity", "last_physical_count")[:2] == [(3, TODAY), (4, TODAY)]
+    assert values(ledger, "inventory_id", "transaction_type", "quantity") == [
+        (1, "SOLD", 6),
+        (2, "SOLD", 7),
+        (4, "RECEIVED", 6),
+    ]
+    assert values(show_table(spark, output, table="unposted_counts"), "product_id") == [3]
+
+
+def test_a_merged_dump_breaks_no_constraint_and_changes_no_stored_row(spark, small, output):
+    ids = COMMANDS["merge_warehouse_dump"](spark, small, output)
+    added = dict(ids.where("outcome = 'ADDED'").groupBy("target_table").count().collect())
+    assert COMMANDS["check_stored_tables"](spark, output).isEmpty()
+    for name, table in STORED_TABLES.items():
+        (before,), (after,) = read(spark, small, table), read(spark, output, table)
+        assert before.exceptAll(after).isEmpty() and after.count() == before.count() + added[name]
+
+
 def test_consecutive_overlapping_deliveries_give_the_stock_of_one(spark, awkward, tmp_path, output):
     (queued,) = read(spark, awkward, STOCK_UPDATES)
     folder = str(tmp_path / "updates")
