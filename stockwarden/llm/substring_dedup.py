@@ -37,7 +37,6 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 _ANCHOR_BYTES = 16
 _SEGMENT_WINDOWS = 64
 _SLICE_BYTES = 1 << 20
-_SORTED_ROWS = 8192
 _MAX_HOT_ANCHORS = 1_000_000
 _SAMPLES_OF_A_HOT_ANCHOR = 200
 
@@ -68,7 +67,7 @@ def remove_repeated_passages(
     def findings_of(wave: int) -> DataFrame:
         cut = partial(_cut_segments, window=min_bytes, hot=hot, wave=wave, waves=waves)
         segments = slices.mapInArrow(cut, _SEGMENTS)
-        grouped = segments.repartition("anchor").sortWithinPartitions("anchor")
+        grouped = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
         return materialize(grouped.mapInArrow(partial(_find_repeats, window=min_bytes), _FINDINGS))
 
     findings = reduce(DataFrame.union, map(findings_of, range(waves)))
@@ -208,20 +207,24 @@ def _findings(
 
 
 def _find_repeats(batches: Batches, window: int) -> Batches:
-    """Sort the suffixes of a few thousand segments at a time, never parting those of an anchor."""
-    waiting = None
+    """Sort the suffixes of a few thousand segments at a time.
+
+    Segments come by anchor and then by `doc_id`. So all that an anchor hands on to its next chunk
+    is the first segment of each content, however many copies there are.
+    """
+    handed_on = []
     for batch in batches:
         yield batch.filter(batch["bytes"].is_null()).drop_columns(["anchor", "bytes"])
-        batch = batch.filter(batch["bytes"].is_valid())
-        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-        if len(waiting) >= _SORTED_ROWS:
-            anchors = waiting["anchor"].to_numpy()
-            complete = int(np.searchsorted(anchors, anchors[-1]))
-            yield _repeats_among(waiting.slice(0, complete), window)
-            waiting, copies = _without_later_copies(waiting.slice(complete))
-            yield copies
-    if waiting is not None:
-        yield _repeats_among(waiting, window)
+        for chunk in chunks([batch.filter(batch["bytes"].is_valid())], "bytes", _SLICE_BYTES):
+            segments = pa.concat_batches([*handed_on, chunk])
+            anchors, doc_ids = (segments[name].to_numpy() for name in ("anchor", "doc_id"))
+            bounds = np.flatnonzero(np.diff(anchors, prepend=np.nan, append=np.nan))
+            # The suffixes of an anchor that only one document has need no order.
+            is_shared = doc_ids[bounds[:-1]] != doc_ids[bounds[1:] - 1]
+            yield _repeats_among(segments.filter(np.repeat(is_shared, np.diff(bounds))), window)
+            last = segments.slice(bounds[-2])
+            contents = last["bytes"].dictionary_encode().indices
+            handed_on = [last.take(np.unique(contents, return_index=True)[1])]
 
 
 def _repeats_among(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -257,10 +260,11 @@ def _cut_out(batches: Batches) -> Batches:
         stretches = np.diff(edges, prepend=0, append=len(data))
         is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         firsts = np.searchsorted(rows, np.arange(len(chunk) + 1))
+        removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         columns = {
             "doc_id": chunk["doc_id"],
             "n_bytes": np.diff(offsets),
-            "removed": as_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), firsts),
+            "removed": as_lists(removed, firsts),
             "kept": _binaries(data[is_kept], offsets - offsets_of(ends - starts)[firsts]),
         }
         yield pa.record_batch(columns)
