@@ -23,6 +23,27 @@ _SUPPORT, _DOUBT = 0.35, 0.3
 _DOUBTING_WORDS = "order|invoice|serial|version|sku|isbn|tracking|part|batch"
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -56,6 +77,16 @@ def _passes_luhn(match: Column) -> Column:
     return F.length(_digits(match)).between(12, 19) & (total % 10 == 0)
 
 
+def _iban_pattern() -> str:
+    """A known length tells the last group from a following word; other countries are guessed."""
+    known = (
+        f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    )
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}[0-9]|[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(known)}|{other})\b"
+
+
 def _passes_mod_97(match: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
@@ -119,8 +150,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         hint="[0-9]",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}"
-        r"(?: ?[A-Z0-9]{0,2}[0-9]|[A-Z0-9]{1,3})?\b",
+        pattern=_iban_pattern(),
         is_valid=_passes_mod_97,
         score=0.8,
         context="iban|account|bank|transfer|compte|konto|cuenta",

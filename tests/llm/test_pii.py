@@ -31,6 +31,10 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
     cases = {
         "pay to GB82 WEST 1234 5698 7654 32 now": [("iban", "GB82 WEST 1234 5698 7654 32")],
         "BE68 5390 0754 7034 EUR": [("iban", "BE68 5390 0754 7034")],
+        "BE68 5390 0754 7034 ONLY": [("iban", "BE68 5390 0754 7034")],
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S.": [
+            ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S")
+        ],
         "pay to GB83WEST12345698765432 now": [],
         "DNI 12345678Z": [("dni", "12345678Z")],
         "DNI 12345678A": [],
