@@ -35,7 +35,9 @@ _FINDINGS = "doc_id long, text_hash long, start int, size int"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _ANCHOR_BYTES = 16
-_SEGMENT_WINDOWS = 64
+_SEGMENT_WINDOWS = 40
+# Hashing this many bytes at a time keeps its arrays in the processor's cache.
+_CACHED_BYTES = 1 << 15
 _SLICE_BYTES = 1 << 20
 _MAX_HOT_ANCHORS = 1_000_000
 _SAMPLES_OF_A_HOT_ANCHOR = 200
@@ -102,8 +104,7 @@ def _cut_segments(batches: Batches, window: int, hot: np.ndarray, wave: int, wav
     """Turn slices into the segments of one wave, and settle those that are equal as a whole."""
     for chunk in chunks(batches, "bytes", _SLICE_BYTES):
         data, offsets = packed_bytes(chunk["bytes"])
-        words = eight_bytes(data)
-        starts, counts, anchors = _anchored_runs(words, offsets, window)
+        starts, counts, anchors = _anchored_runs(data, offsets, window)
         own = anchors % waves == wave
         starts, counts, anchors = starts[own], counts[own], anchors[own]
 
@@ -114,26 +115,27 @@ def _cut_segments(batches: Batches, window: int, hot: np.ndarray, wave: int, wav
         skipped = ranges(np.zeros_like(parts), parts) * steps[runs]
         sizes = np.minimum(counts[runs] - skipped, steps[runs]) + window - 1
         starts, anchors, is_hot = starts[runs] + skipped, anchors[runs], is_hot[runs]
-        anchors[is_hot] = _window_hashes(words, starts[is_hot], window)
+        contents = _bytes_from(data, starts, _SEGMENT_WINDOWS + window - 1)
+        anchors[is_hot] = _window_hashes(contents[is_hot, :window])
 
         rows = np.searchsorted(offsets, starts, side="right") - 1
+        is_inside = np.tri(_SEGMENT_WINDOWS, contents.shape[1], window - 1, bool)[sizes - window]
         columns = {
             "anchor": anchors,
             "doc_id": chunk["doc_id"].take(rows),
             "text_hash": chunk["text_hash"].take(rows),
             "start": (chunk["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
             "size": sizes.astype(np.int32),
-            "bytes": _binaries(data[ranges(starts, sizes)], offsets_of(sizes)),
+            "bytes": _binaries(contents[is_inside], offsets_of(sizes)),
         }
         segments, copies = _without_later_copies(pa.record_batch(columns))
         yield segments
         yield _as_segment_rows(copies)
 
 
-def _anchored_runs(
-    words: np.ndarray, offsets: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, number of windows and anchor of each run of windows with the same anchor."""
+def _anchors(data: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of every window in `data`, as a sliding minimum of doubling width."""
+    words = eight_bytes(data)[:-7]
     hashes = words[:-8] * 0x9E3779B97F4A7C15
     hashes ^= hashes >> 32
     hashes += words[8:]
@@ -143,7 +145,16 @@ def _anchored_runs(
     while covered < width:
         shift = min(covered, width - covered)
         anchors, covered = np.minimum(anchors[:-shift], anchors[shift:]), covered + shift
+    return anchors
 
+
+def _anchored_runs(
+    data: np.ndarray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, number of windows and anchor of each run of windows with the same anchor."""
+    firsts = range(0, len(data) - window + 1, _CACHED_BYTES)
+    pieces = (data[first : first + _CACHED_BYTES + window - 1] for first in firsts)
+    anchors = np.concatenate([_anchors(piece, window) for piece in pieces])
     ends = offsets[1:] - window + 1
     is_cut = np.zeros(offsets[-1] + 1, bool)
     is_cut[1 : len(anchors)] = anchors[1:] != anchors[:-1]
@@ -154,10 +165,14 @@ def _anchored_runs(
     return starts[fits], counts[fits], anchors[starts[fits]]
 
 
-def _window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in (*range(0, window - 8, 8), window - 8):
-        hashes = scrambled(hashes + words[starts + offset])
+def _bytes_from(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, size)), size)[starts]
+
+
+def _window_hashes(windows: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(windows), np.uint64)
+    for words in np.pad(windows, [(0, 0), (0, -windows.shape[1] % 8)]).view(np.uint64).T:
+        hashes = scrambled(hashes + words)
     return hashes.astype(np.int32)
 
 
