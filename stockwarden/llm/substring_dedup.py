@@ -41,6 +41,7 @@ _CACHED_BYTES = 1 << 15
 _SLICE_BYTES = 1 << 20
 _MAX_HOT_ANCHORS = 1_000_000
 _SAMPLES_OF_A_HOT_ANCHOR = 200
+_FEWEST_TELLING_SAMPLES = 20
 
 
 def remove_repeated_passages(
@@ -54,8 +55,8 @@ def remove_repeated_passages(
     stay. A null text is empty, and a row without a `doc_id` neither loses nor causes anything.
     Other columns are ignored, and no rows give no rows.
 
-    More `waves` need less disk and more scans. An anchor with over `hot_anchor_rows` segments is
-    split up by window. Neither changes the result.
+    More `waves` need less disk and more scans. An anchor with over `hot_anchor_rows` segments, or
+    over a task's fair share, is split up by window. Neither changes the result.
     """
     if min_bytes < _ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {_ANCHOR_BYTES}.")
@@ -64,7 +65,7 @@ def remove_repeated_passages(
         F.col("doc_id").cast("long"), F.xxhash64(content).alias("text_hash"), content.alias("bytes")
     )
     slices = _overlapping_slices(texts, min_bytes)
-    hot = _hot_anchors(slices, min_bytes, hot_anchor_rows)
+    hot = _hot_anchors(texts, min_bytes, hot_anchor_rows, waves)
 
     def findings_of(wave: int) -> DataFrame:
         cut = partial(_cut_segments, window=min_bytes, hot=hot, wave=wave, waves=waves)
@@ -91,13 +92,17 @@ def _overlapping_slices(texts: DataFrame, window: int) -> DataFrame:
     return texts.where(has_windows).select("doc_id", "text_hash", F.inline_outer(slices))
 
 
-def _hot_anchors(slices: DataFrame, window: int, hot_rows: int) -> np.ndarray:
+def _hot_anchors(texts: DataFrame, window: int, hot_rows: int, waves: int) -> np.ndarray:
     """The anchors that a sample shows to be hot, of which at most four megabytes are fetched."""
     share = min(1.0, _SAMPLES_OF_A_HOT_ANCHOR / hot_rows)
     cut = partial(_cut_segments, window=window, hot=np.empty(0, np.int32), wave=0, waves=1)
-    segments = slices.sample(share, seed=0).mapInArrow(cut, _SEGMENTS).dropna(subset="bytes")
-    counts = segments.groupBy("anchor").count().where(F.col("count") > share * hot_rows)
-    return counts.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()["anchor"].to_numpy()
+    segments = _overlapping_slices(texts.sample(share, seed=0), window).mapInArrow(cut, _SEGMENTS)
+    counts = materialize(segments.dropna(subset="bytes").groupBy("anchor").count())
+    tasks = waves * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (counts.agg(F.sum("count")).first()[0] or 0) / tasks
+    limit = min(share * hot_rows, max(fair_share, _FEWEST_TELLING_SAMPLES))
+    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS)
+    return hottest.select("anchor").toArrow()["anchor"].to_numpy()
 
 
 def _cut_segments(batches: Batches, window: int, hot: np.ndarray, wave: int, waves: int) -> Batches:
