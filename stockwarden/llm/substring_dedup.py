@@ -60,10 +60,7 @@ def remove_repeated_passages(
     """
     if min_bytes < _ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {_ANCHOR_BYTES}.")
-    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64(content).alias("text_hash"), content.alias("bytes")
-    )
+    texts = _keyed_bytes(docs)
     slices = _overlapping_slices(texts, min_bytes)
     hot = _hot_anchors(texts, min_bytes, hot_anchor_rows, waves)
 
@@ -79,17 +76,23 @@ def remove_repeated_passages(
     return lookup(texts, per_text, ["doc_id", "text_hash"]).mapInArrow(_cut_out, _RESULT)
 
 
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    """`text_hash` tells apart the texts of one id. If no id repeats, zeros are cheaper to send."""
+    doc_id = F.col("doc_id").cast("long")
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    ids_are_unique = docs.groupBy(doc_id).count().where(F.col("count") > 1).isEmpty()
+    text_hash = F.lit(0).cast("long") if ids_are_unique else F.xxhash64(content)
+    return docs.select(doc_id, text_hash.alias("text_hash"), content.alias("bytes"))
+
+
 def _overlapping_slices(texts: DataFrame, window: int) -> DataFrame:
     """Cut texts to a bounded size, such that each window lies in exactly one slice."""
     last_start = F.length("bytes") - window
     starts = F.sequence(F.lit(0), last_start, F.lit(_SLICE_BYTES))
-    size = F.lit(_SLICE_BYTES + window - 1)
-    slices = F.transform(
-        starts,
-        lambda at: F.struct(at.alias("start"), F.substr("bytes", at + 1, size).alias("bytes")),
-    )
     has_windows = F.col("doc_id").isNotNull() & (last_start >= 0)
-    return texts.where(has_windows).select("doc_id", "text_hash", F.inline_outer(slices))
+    part = F.substr("bytes", F.col("start") + 1, F.lit(_SLICE_BYTES + window - 1))
+    slices = texts.withColumn("start", F.explode_outer(F.when(has_windows, starts)))
+    return slices.dropna(subset="start").withColumn("bytes", part)
 
 
 def _hot_anchors(texts: DataFrame, window: int, hot_rows: int, waves: int) -> np.ndarray:
