@@ -41,6 +41,15 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(
+    data: np.ndarray, offsets: np.ndarray, is_valid: np.ndarray | None = None
+) -> pa.Array:
+    """One binary value of `data` per pair of `offsets`, without a copy; null unless `is_valid`."""
+    validity = None if is_valid is None else pa.py_buffer(np.packbits(is_valid, bitorder="little"))
+    buffers = [validity, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def packed_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all `values` back to back, without a copy, and the offsets of each."""
     values = values.cast(pa.large_binary())

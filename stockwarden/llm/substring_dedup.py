@@ -6,9 +6,14 @@ Equal windows have the same anchor: the lowest hash of the short strings in them
 travel as one segment, which makes the shuffle a few times the text instead of fifty times. It is
 done in waves, each for a part of the anchors, so that only one wave is on disk at a time. Hashes
 only route the windows; what is removed is decided by comparing bytes.
+
+Anchors are dealt to buckets of a few megabytes, each of which a task sorts in memory. A bucket that
+turns out too large for that is sorted by Spark instead, and streamed.
 """
 
+import math
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.llm.batches import (
     Batches,
+    as_binaries,
     as_lists,
     chunks,
     eight_bytes,
@@ -25,12 +31,11 @@ from stockwarden.llm.batches import (
     ranges,
     scrambled,
 )
+from stockwarden.llm.segment_blocks import BLOCKS, SEGMENTS, as_blocks, segments_in
 from stockwarden.llm.suffix_sort import sort_suffixes, tied_places
 from stockwarden.scale.joins import lookup
 from stockwarden.session import materialize
 
-# A row without `bytes` is a finding: the `size` bytes from `start` on are to be removed.
-_SEGMENTS = "anchor int, doc_id long, text_hash long, start int, size int, bytes binary"
 _FINDINGS = "doc_id long, text_hash long, start int, size int"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -39,13 +44,19 @@ _SEGMENT_WINDOWS = 40
 # Hashing this many bytes at a time keeps its arrays in the processor's cache.
 _CACHED_BYTES = 1 << 15
 _SLICE_BYTES = 1 << 20
+_SORTED_BYTES = 1 << 17
+_BUCKET_SEGMENTS = 1 << 16
 _MAX_HOT_ANCHORS = 1_000_000
 _SAMPLES_OF_A_HOT_ANCHOR = 200
 _FEWEST_TELLING_SAMPLES = 20
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, waves: int = 3, hot_anchor_rows: int = 50_000
+    docs: DataFrame,
+    min_bytes: int = 50,
+    waves: int = 3,
+    hot_anchor_rows: int = 50_000,
+    max_bucket_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Cut every byte out of `text` that lies in `min_bytes` bytes which a lower `doc_id` has too.
 
@@ -56,21 +67,33 @@ def remove_repeated_passages(
     Other columns are ignored, and no rows give no rows.
 
     More `waves` need less disk and more scans. An anchor with over `hot_anchor_rows` segments, or
-    over a task's fair share, is split up by window. Neither changes the result.
+    over a task's fair share, is split up by window. A bucket of over `max_bucket_bytes` is not
+    held in memory. None of the three changes the result.
     """
     if min_bytes < _ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {_ANCHOR_BYTES}.")
     texts = _keyed_bytes(docs)
     slices = _overlapping_slices(texts, min_bytes)
-    hot = _hot_anchors(texts, min_bytes, hot_anchor_rows, waves)
-
-    def findings_of(wave: int) -> DataFrame:
-        cut = partial(_cut_segments, window=min_bytes, hot=hot, wave=wave, waves=waves)
-        segments = slices.mapInArrow(cut, _SEGMENTS)
-        grouped = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-        return materialize(grouped.mapInArrow(partial(_find_repeats, window=min_bytes), _FINDINGS))
-
-    findings = reduce(DataFrame.union, map(findings_of, range(waves)))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot, n_segments = _sample_anchors(texts, min_bytes, hot_anchor_rows, waves * partitions)
+    buckets = partitions * max(1, math.ceil(n_segments / (waves * partitions * _BUCKET_SEGMENTS)))
+
+    def settle(blocks: Batches) -> Batches:
+        return _settle_bucket(map(segments_in, blocks), min_bytes, max_bucket_bytes)
+
+    def outcome_of(wave: int) -> DataFrame:
+        def cut(batches: Batches) -> Batches:
+            return as_blocks(_cut_segments(batches, min_bytes, hot, wave, waves), buckets)
+
+        blocks = slices.mapInArrow(cut, BLOCKS).repartitionById(partitions, "bucket")
+        return materialize(blocks.groupBy("bucket").applyInArrow(settle, SEGMENTS))
+
+    outcomes = reduce(DataFrame.union, map(outcome_of, range(waves)))
+    unsettled = outcomes.dropna(subset="bytes").repartition("anchor")
+    streamed = unsettled.sortWithinPartitions("anchor", "doc_id").mapInArrow(
+        partial(_find_repeats, window=min_bytes), _FINDINGS
+    )
+    findings = outcomes.where(F.col("bytes").isNull()).select(streamed.columns).union(streamed)
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("size")
     per_text = findings.groupBy("doc_id", "text_hash").agg(F.collect_set(packed).alias("findings"))
     return lookup(texts, per_text, ["doc_id", "text_hash"]).mapInArrow(_cut_out, _RESULT)
@@ -95,17 +118,18 @@ def _overlapping_slices(texts: DataFrame, window: int) -> DataFrame:
     return slices.dropna(subset="start").withColumn("bytes", part)
 
 
-def _hot_anchors(texts: DataFrame, window: int, hot_rows: int, waves: int) -> np.ndarray:
-    """The anchors that a sample shows to be hot, of which at most four megabytes are fetched."""
+def _sample_anchors(
+    texts: DataFrame, window: int, hot_rows: int, tasks: int
+) -> tuple[np.ndarray, float]:
+    """The anchors that a sample shows to be hot, four megabytes at most, and the segments in all."""
     share = min(1.0, _SAMPLES_OF_A_HOT_ANCHOR / hot_rows)
     cut = partial(_cut_segments, window=window, hot=np.empty(0, np.int32), wave=0, waves=1)
-    segments = _overlapping_slices(texts.sample(share, seed=0), window).mapInArrow(cut, _SEGMENTS)
+    segments = _overlapping_slices(texts.sample(share, seed=0), window).mapInArrow(cut, SEGMENTS)
     counts = materialize(segments.dropna(subset="bytes").groupBy("anchor").count())
-    tasks = waves * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = (counts.agg(F.sum("count")).first()[0] or 0) / tasks
-    limit = min(share * hot_rows, max(fair_share, _FEWEST_TELLING_SAMPLES))
+    sampled = counts.agg(F.sum("count")).first()[0] or 0
+    limit = min(share * hot_rows, max(sampled / tasks, _FEWEST_TELLING_SAMPLES))
     hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS)
-    return hottest.select("anchor").toArrow()["anchor"].to_numpy()
+    return hottest.select("anchor").toArrow()["anchor"].to_numpy(), sampled / share
 
 
 def _cut_segments(batches: Batches, window: int, hot: np.ndarray, wave: int, waves: int) -> Batches:
@@ -134,7 +158,7 @@ def _cut_segments(batches: Batches, window: int, hot: np.ndarray, wave: int, wav
             "text_hash": chunk["text_hash"].take(rows),
             "start": (chunk["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
             "size": sizes.astype(np.int32),
-            "bytes": _binaries(contents[is_inside], offsets_of(sizes)),
+            "bytes": as_binaries(contents[is_inside], offsets_of(sizes)),
         }
         segments, copies = _without_later_copies(pa.record_batch(columns))
         yield segments
@@ -184,11 +208,6 @@ def _window_hashes(windows: np.ndarray) -> np.ndarray:
     return hashes.astype(np.int32)
 
 
-def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _without_later_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Keep equal segments only for their lowest `doc_id`, and make findings of the others.
 
@@ -229,6 +248,27 @@ def _findings(
     return pa.record_batch(columns)
 
 
+def _settle_bucket(batches: Batches, window: int, max_bytes: int) -> Batches:
+    """The findings of one bucket or, if they exceed `max_bytes`, its segments as they came."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > max_bytes:
+            yield from chain(held, batches)
+            return
+    segments = pa.concat_batches(held)
+    is_finding = segments["bytes"].is_null().to_numpy(zero_copy_only=False)
+    yield segments.filter(is_finding)
+
+    anchors, doc_ids = (segments[name].to_numpy() for name in ("anchor", "doc_id"))
+    rows = np.flatnonzero(~is_finding)
+    keys = np.sort(anchors[rows].astype(np.int64) << 32 | rows)
+    rows = keys[tied_places(np.diff(keys >> 32, prepend=1 << 32) != 0)] & 0xFFFFFFFF
+    ordered = segments.take(rows[np.lexsort((doc_ids[rows], anchors[rows]))])
+    yield from map(_as_segment_rows, _find_repeats([ordered], window))
+
+
 def _find_repeats(batches: Batches, window: int) -> Batches:
     """Sort the suffixes of a few thousand segments at a time.
 
@@ -236,18 +276,16 @@ def _find_repeats(batches: Batches, window: int) -> Batches:
     is the first segment of each content, however many copies there are.
     """
     handed_on = []
-    for batch in batches:
-        yield batch.filter(batch["bytes"].is_null()).drop_columns(["anchor", "bytes"])
-        for chunk in chunks([batch.filter(batch["bytes"].is_valid())], "bytes", _SLICE_BYTES):
-            segments = pa.concat_batches([*handed_on, chunk])
-            anchors, doc_ids = (segments[name].to_numpy() for name in ("anchor", "doc_id"))
-            bounds = np.flatnonzero(np.diff(anchors, prepend=np.nan, append=np.nan))
-            # The suffixes of an anchor that only one document has need no order.
-            is_shared = doc_ids[bounds[:-1]] != doc_ids[bounds[1:] - 1]
-            yield _repeats_among(segments.filter(np.repeat(is_shared, np.diff(bounds))), window)
-            last = segments.slice(bounds[-2])
-            contents = last["bytes"].dictionary_encode().indices
-            handed_on = [last.take(np.unique(contents, return_index=True)[1])]
+    for chunk in chunks(batches, "bytes", _SORTED_BYTES):
+        segments = pa.concat_batches([*handed_on, chunk])
+        anchors, doc_ids = (segments[name].to_numpy() for name in ("anchor", "doc_id"))
+        bounds = np.flatnonzero(np.diff(anchors, prepend=np.nan, append=np.nan))
+        # The suffixes of an anchor that only one document has need no order.
+        is_shared = doc_ids[bounds[:-1]] != doc_ids[bounds[1:] - 1]
+        yield _repeats_among(segments.filter(np.repeat(is_shared, np.diff(bounds))), window)
+        last = segments.slice(bounds[-2])
+        contents = last["bytes"].dictionary_encode().indices
+        handed_on = [last.take(np.unique(contents, return_index=True)[1])]
 
 
 def _repeats_among(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -288,6 +326,6 @@ def _cut_out(batches: Batches) -> Batches:
             "doc_id": chunk["doc_id"],
             "n_bytes": np.diff(offsets),
             "removed": as_lists(removed, firsts),
-            "kept": _binaries(data[is_kept], offsets - offsets_of(ends - starts)[firsts]),
+            "kept": as_binaries(data[is_kept], offsets - offsets_of(ends - starts)[firsts]),
         }
         yield pa.record_batch(columns)

@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockwarden.llm.segment_blocks import SEGMENTS, as_blocks, segments_in
 from stockwarden.llm.substring_dedup import remove_repeated_passages
 from stockwarden.llm.suffix_sort import sort_suffixes
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
@@ -23,13 +25,34 @@ def test_suffixes_are_sorted_as_plain_comparison_sorts_them(data, depth):
     assert list(differs) == [this != last for this, last in zip(windows, [None, *windows])]
 
 
+@given(
+    st.lists(st.tuples(st.integers(-(2**31), 2**31 - 1), st.none() | st.binary(min_size=1))),
+    st.sampled_from([1, 7, 10**9]),
+)
+@settings(deadline=None, database=None)
+def test_segments_come_out_of_their_blocks_as_they_went_in(contents, buckets):
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema((name, types[kind]) for name, kind in map(str.split, SEGMENTS.split(",")))
+    rows = [(anchor, n, -n, 3, len(own or "gone"), own) for n, (anchor, own) in enumerate(contents)]
+    batches = (pa.record_batch([[value] for value in row], schema) for row in rows)
+    unpacked = [segments_in(blocks).to_pylist() for blocks in as_blocks(batches, buckets)]
+    assert in_any_order(tuple(row.values()) for row in sum(unpacked, [])) == in_any_order(rows)
+
+
 def outcome(spark, rows: list[tuple], **options) -> list[tuple]:
     found = remove_repeated_passages(documents(spark, rows), **options).collect()
     return in_any_order((*row[:2], list(map(tuple, row.removed)), bytes(row.kept)) for row in found)
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"waves": 1, "hot_anchor_rows": 2}, {"min_bytes": 16}, {"min_bytes": 70}]
+    "options",
+    [
+        {},
+        {"waves": 1, "hot_anchor_rows": 2},
+        {"min_bytes": 16},
+        {"min_bytes": 70},
+        {"waves": 1, "max_bucket_bytes": 0},
+    ],
 )
 def test_removals_are_those_of_brute_force(spark, options):
     session, chance = spark.newSession(), random.Random(7)
