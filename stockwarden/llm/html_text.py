@@ -65,6 +65,7 @@ class _Element(NamedTuple):
 
     tag: str
     zone: int
+    number: int = 0
     style: int = 0
     block: int = 0
     parent_block: int = 0
@@ -79,15 +80,21 @@ class _Line(NamedTuple):
 
 
 class _Stripper:
-    """Turns the markup of one page into its `lines`."""
+    """Turns the markup of one page into its `lines`.
 
-    def __init__(self, html: str) -> None:
+    Elements are numbered as they open, and the names of those in `unnamed` count for nothing.
+    `wrappers` are the elements that hid the first headline of an article.
+    """
+
+    def __init__(self, html: str, unnamed: frozenset[int] = frozenset()) -> None:
         self.lines = [_Line()]
+        self.wrappers: frozenset[int] = frozenset()
+        self._unnamed = unnamed
         self._open = [_Element("", _PAGE)]
         self._open_tags: Counter[str] = Counter()
         self._styles: dict[tuple, int] = {}
         self._parts: list[tuple[str, int]] = []
-        self._blocks = self._edges = position = 0
+        self._elements = self._blocks = self._edges = position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
             position = markup.end()
@@ -119,13 +126,18 @@ class _Stripper:
     def _enter(self, tag: str, attributes: str) -> None:
         outer = self._open[-1]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = _names(values)
-        place = outer[2:]
+        self._elements += 1
+        names = frozenset() if self._elements in self._unnamed else _names(values)
+        is_headline = tag == "h1" and self._open_tags["article"]
+        if is_headline and outer.zone == _FURNITURE and not self.wrappers:
+            self.wrappers = frozenset(element.number for element in self._open)
+        place = outer.style, outer.block, outer.parent_block
         if tag in _BLOCKS:
             style = self._styles.setdefault((outer.style, tag, names), len(self._styles) + 1)
             self._blocks += 1
             place = style, self._blocks, outer.block
-        self._open.append(_Element(tag, _zone(tag, values, names, outer.zone), *place))
+        zone = _zone(tag, values, names, outer.zone)
+        self._open.append(_Element(tag, zone, self._elements, *place))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -201,7 +213,7 @@ def main_text(html: str, window_lines: int = 3, surge_chars: int = 160) -> str:
     `surge_chars` characters, or half of those of the fullest window on a page with little text.
     The article is the weightiest such run, with the others that are styled like it and the title.
     """
-    lines = _Stripper(html.removeprefix("\ufeff")).lines
+    lines = _page_lines(html.removeprefix("\ufeff"))
     lengths = _lengths(lines)
     if not lengths.any():
         return ""
@@ -223,6 +235,19 @@ def main_text(html: str, window_lines: int = 3, surge_chars: int = 160) -> str:
     return "\n".join(lines[start + at].text for at in np.flatnonzero(lengths[start:stop]))
 
 
+def _page_lines(html: str) -> list[_Line]:
+    """Strip a page, and again if a name such as `content-sidebar-wrap` hid its only article.
+
+    The second reading counts if it shows most of the page's text, as a teaser would not.
+    """
+    first = _Stripper(html)
+    if not first.wrappers or any(line.in_article or line.is_title for line in first.lines):
+        return first.lines
+    second = _Stripper(html, unnamed=first.wrappers)
+    before, after = (sum(len(line.text) for line in page.lines) for page in (first, second))
+    return second.lines if after > 2 * before else first.lines
+
+
 def _lengths(lines: list[_Line]) -> np.ndarray:
     """Only the marked article counts, unless the title and most text show it to be a teaser."""
     lengths = np.array([len(line.text) for line in lines])

@@ -30,6 +30,19 @@ def test_long_notices_and_comments_with_meaningless_names_are_left_out():
     assert main_text(html) == f"Harbour\n{FIRST}"
 
 
+def test_a_wrapper_that_is_named_after_its_sidebar_does_not_hide_the_article():
+    html = f"""<div class="content-sidebar-wrap"><article class="post comments-open">
+        <h1>Harbour</h1><p>{FIRST}</p><div class="share">Tell a friend</div></article>
+        <div class="sidebar"><p>{SECOND}</p></div></div>"""
+    assert main_text(html) == f"Harbour\n{FIRST}"
+
+
+def test_a_teaser_with_a_headline_stays_in_its_sidebar():
+    teaser = "<article><h1>Read this too</h1><p>Biscuits are back.</p></article>"
+    assert main_text(f'<div><p>{FIRST}</p></div><div class="sidebar">{teaser}</div>') == FIRST
+    assert main_text(f"<aside>{teaser}</aside>") == ""
+
+
 def test_paragraphs_may_be_divisions_and_columns_may_be_cells():
     divisions = f"<div><div>Hi.</div><div>{FIRST}</div><div>Bye.</div></div><div>Imprint</div>"
     cells = f"<table><tr><td>Left<td>Hi.<br>{FIRST}<br>Bye.<td>Right</table>"
