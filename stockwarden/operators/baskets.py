@@ -10,6 +10,10 @@ from stockwarden.session import materialize
 
 # An order with more products than this is large, and is cut into blocks of about this size.
 BLOCK_SIZE = 16
+# Beyond this many products, probing an order for a product's partners beats pairing it up.
+_HUGE_SIZE = 256
+# The orders that a product sets aside share one row. Any further ones are paired up as usual.
+_MAX_SET_ASIDE = 256
 
 _PAIR = ("product_a", "product_b")
 _LINE = ("order", "product_id")
@@ -68,7 +72,8 @@ def _frequent_pairs(lines: DataFrame, min_shared: int, one_in: int | None = None
     `min_shared - 1` largest orders, if they are large. A pair that shares `min_shared` orders
     still meets in the smallest of them, so only pairs that meet are candidates, and the orders
     set aside are merely probed for those. One order that holds the whole catalogue therefore
-    costs no pairs at all. With `one_in`, a pair must also share that part of either's orders.
+    costs no pairs at all. With `one_in`, a pair must also share that part of either's orders, so
+    a busy product may set aside one fewer than that part, and does so with its huge orders.
     """
 
     def suffices(shared: Column) -> Column:
@@ -78,17 +83,21 @@ def _frequent_pairs(lines: DataFrame, min_shared: int, one_in: int | None = None
     large = lines.where(F.col("size") > BLOCK_SIZE)
     # Spark applies this limit before the shuffle too, so a busy product sends few rows.
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order")
+    in_place = F.sort_array(F.collect_list(F.struct("place", "order")))["order"]
     set_aside = (
         large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_shared)
+        .where(F.col("place") <= (_MAX_SET_ASIDE if one_in else min_shared - 1))
+        .where((F.col("place") < min_shared) | (F.col("size") > _HUGE_SIZE))
         .groupBy("product_id")
-        .agg(F.collect_list("order").alias("aside"))
+        .agg(in_place.alias("aside"))
     )
+    part = F.ceil(F.col("orders") / one_in) if one_in else F.lit(1)
+    spare = F.least(F.greatest(F.lit(min_shared), part) - 1, F.lit(_MAX_SET_ASIDE)).cast("int")
     products = materialize(
         lines.groupBy("product_id")
         .agg(F.count("*").alias("orders"))
         .join(set_aside, "product_id", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
+        .withColumn("aside", F.coalesce(F.slice("aside", 1, spare), F.array()))
     )
 
     skipped = products.select("product_id", F.explode("aside").alias("order"))

@@ -176,6 +176,18 @@ def test_equal_orders_of_the_whole_catalogue_form_one_group_without_being_paired
     assert values(members, *members.columns) == [(0, 100_000, 100_000)]
 
 
+def test_huge_orders_that_fall_short_of_a_tenth_pair_nobody(spark):
+    # All products share three of their forty orders. Below 100, two neighbours share a fourth.
+    product, turn = F.floor(F.col("id") / 40), F.col("id") % 40
+    buyer = F.when(turn < 3, 0).when((turn == 3) & (product < 100), F.floor(product / 2))
+    order = F.concat_ws("-", turn, buyer.otherwise(product))
+    lines = spark.range(400_000).select(order, product).toDF("reference_number", "product_id")
+    ledger = lines.withColumn("transaction_type", F.lit("SOLD"))
+    groups = baskets.slotting_groups(baskets.order_lines(ledger), min_shared=3, one_in=10)
+    expected = [(n, n - n % 2, 2) if n < 100 else (n, n, 1) for n in range(10_000)]
+    assert sorted(values(groups, "product_id", "group_id", "group_size")) == expected
+
+
 def test_a_checkpoint_leaves_no_shuffle_files_behind(spark):
     def shuffle_files() -> set[Path]:
         manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
