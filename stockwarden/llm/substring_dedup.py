@@ -121,7 +121,7 @@ def _overlapping_slices(texts: DataFrame, window: int) -> DataFrame:
 def _sample_anchors(
     texts: DataFrame, window: int, hot_rows: int, tasks: int
 ) -> tuple[np.ndarray, float]:
-    """The anchors that a sample shows to be hot, four megabytes at most, and the segments in all."""
+    """From a sample: the hot anchors, four megabytes at most, and the number of all segments."""
     share = min(1.0, _SAMPLES_OF_A_HOT_ANCHOR / hot_rows)
     cut = partial(_cut_segments, window=window, hot=np.empty(0, np.int32), wave=0, waves=1)
     segments = _overlapping_slices(texts.sample(share, seed=0), window).mapInArrow(cut, SEGMENTS)
