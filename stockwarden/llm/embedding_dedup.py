@@ -1,13 +1,16 @@
 """Exact near-duplicate groups of embeddings, by tiled comparison in the order of principal axes.
 
 Equal vectors are folded into one. The rest are sorted along the first axis within their label and
-cut into tiles, and only tiles that lie close enough on that axis meet, each pair on its own. There
-the products are accumulated from the leading axes on. The remaining axes can add no more than the
-product of their norms, so a vector leaves the comparison once it can reach nobody.
+cut into blocks, and only blocks that lie close enough on that axis meet, each pair on its own and
+tile by tile. There the products are accumulated from the leading axes on. The remaining axes can
+add no more than the product of their norms, so a vector leaves the comparison once it can reach
+nobody. Blocks are large, so that a vector is seldom sent; tiles are small, to bound memory.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,12 @@ _MAX_ROTATED = 1024
 _FIRST_STEP_AXES = 16
 # Bounds are loosened by this much, far more than rotating can lose by rounding.
 _SLACK = 1e-9
+_SINGLE_PRECISION_SLACK = 1e-4
+# A block has so many tiles at most, and fewer if that would exceed one tile of the widest vectors.
+_BLOCK_TILES = 16
+_WIDEST = 2048
 
-_TILE = ["label", "length", "tile"]
+_BLOCK = ["label", "length", "block"]
 
 
 def embedding_groups(
@@ -65,10 +72,11 @@ def embedding_groups(
 
     placed = distinct.withColumn("lead", along_first_axis("embedding"))
     nodes = numbered(placed, "node", ["label", "length", "lead", "content"])
-    nodes = nodes.withColumn("tile", F.floor(F.col("node") / tile_rows))
-    compare = partial(_compare_tiles, axes=axes, threshold=threshold)
+    tiles = F.least(F.lit(_BLOCK_TILES), F.greatest(F.lit(1), F.floor(_WIDEST / F.col("length"))))
+    nodes = nodes.withColumn("block", F.floor(F.col("node") / (tiles * tile_rows)))
+    compare = partial(_compare_blocks, axes=axes, threshold=threshold, tile_rows=tile_rows)
     linked = materialize(
-        _tile_pairs(nodes, threshold).mapInArrow(compare, "node long, links long, lowest long")
+        _block_pairs(nodes, threshold).mapInArrow(compare, "node long, links long, lowest long")
     )
     outcomes = _outcomes(nodes, linked)
     component = F.coalesce("component_id", "vec_id")
@@ -121,11 +129,11 @@ def _unit_rows(embeddings: pa.Array, width: int) -> np.ndarray:
     return units
 
 
-def _tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
-    """The `left` and `right` members of every two tiles that can hold a link, each pair once.
+def _block_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The `left` and `right` members of every two blocks that can hold a link, each pair once.
 
-    Linked unit vectors are at most `reach` apart on any axis. A tile is filed under the band of
-    that width in which it begins, and looks for later tiles in the bands that it can reach.
+    Linked unit vectors are at most `reach` apart on any axis. A block is filed under the band of
+    that width in which it begins, and looks for later blocks in the bands that it can reach.
     """
     reach = math.sqrt(2 - 2 * threshold + _SLACK)
     band_width = max(reach, 0.01)
@@ -133,47 +141,84 @@ def _tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     def band(position: Column) -> Column:
         return F.floor(position / band_width)
 
-    spans = nodes.groupBy(*_TILE).agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
+    spans = nodes.groupBy(*_BLOCK).agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
     bands = F.sequence(band(F.col("low")), band(F.col("high") + reach))
-    looking = spans.select(*_TILE, "high", F.explode(bands).alias("band"))
+    looking = spans.select(*_BLOCK, "high", F.explode(bands).alias("band"))
     filed = spans.select(
-        "label", "length", F.col("tile").alias("other"), "low", band(F.col("low")).alias("band")
+        "label", "length", F.col("block").alias("other"), "low", band(F.col("low")).alias("band")
     )
     pairs = looking.join(filed, ["label", "length", "band"]).where(
-        (F.col("tile") <= F.col("other")) & (F.col("low") <= F.col("high") + reach)
+        (F.col("block") <= F.col("other")) & (F.col("low") <= F.col("high") + reach)
     )
     members = F.collect_list(F.struct("node", "copies", "embedding"))
-    tiles = nodes.groupBy(*_TILE).agg(members.alias("members"))
-    with_left = lookup(pairs, tiles, _TILE, "inner").select(
-        "label", "length", F.col("other").alias("tile"), F.col("members").alias("left")
+    blocks = nodes.groupBy(*_BLOCK).agg(members.alias("members"))
+    with_left = lookup(pairs, blocks, _BLOCK, "inner").select(
+        "label", "length", F.col("other").alias("block"), F.col("members").alias("left")
     )
-    return lookup(with_left, tiles, _TILE, "inner").select("left", F.col("members").alias("right"))
+    with_both = lookup(with_left, blocks, _BLOCK, "inner")
+    return with_both.select("left", F.col("members").alias("right"))
 
 
-def _compare_tiles(batches: Batches, axes: np.ndarray, threshold: float) -> Batches:
-    """Per pair of tiles and linked `node`: its `links` there and the `lowest` node they lead to.
+def _compare_blocks(
+    batches: Batches, axes: np.ndarray, threshold: float, tile_rows: int
+) -> Batches:
+    for batch in batches:
+        for pair in zip(batch["left"], batch["right"]):
+            left, right = (block.values.sort(by="node") for block in pair)
+            for ours, theirs in _hopeful_tiles(left, right, axes, threshold, tile_rows):
+                yield _links_between(ours, theirs, axes, threshold)
+
+
+def _hopeful_tiles(
+    left: pa.StructArray, right: pa.StructArray, axes: np.ndarray, threshold: float, tile_rows: int
+) -> Iterator[tuple[pa.StructArray, pa.StructArray]]:
+    """For every two tiles of two sorted blocks, the members that the leading axes leave a chance.
+
+    With the norm of the other axes as one more coordinate, a single product gives the bound.
+    """
+
+    def heads(members: pa.StructArray) -> np.ndarray:
+        units, rest = _rotated(_matrix(members), axes)
+        leading = units[:, :_FIRST_STEP_AXES]
+        return np.column_stack([leading, rest[:, leading.shape[1]]]).astype(np.float32)
+
+    ours, theirs = heads(left), heads(right)
+    our_nodes, their_nodes = left.field("node").to_numpy(), right.field("node").to_numpy()
+    for top, side in product(range(0, len(left), tile_rows), range(0, len(right), tile_rows)):
+        if our_nodes[top] > their_nodes[side]:
+            continue
+        best = ours[top : top + tile_rows] @ theirs[side : side + tile_rows].T
+        can_reach = best >= threshold - _SINGLE_PRECISION_SLACK
+        if our_nodes[top] == their_nodes[side]:
+            can_reach = np.triu(can_reach, 1)
+        rows = np.flatnonzero(can_reach.any(axis=1))
+        if len(rows):
+            columns = np.flatnonzero(can_reach[rows].any(axis=0))
+            yield left.take(top + rows), right.take(side + columns)
+
+
+def _links_between(
+    left: pa.StructArray, right: pa.StructArray, axes: np.ndarray, threshold: float
+) -> pa.RecordBatch:
+    """Per linked `node` of two tiles: its `links` there and the `lowest` node they lead to.
 
     So a dense group yields a row per vector and pair of tiles, not a row per link.
     """
-    for batch in batches:
-        for pair in zip(batch["left"], batch["right"]):
-            left, right = (tile.values for tile in pair)
-            ours, theirs = close_pairs(_matrix(left), _matrix(right), axes, threshold)
-            members = pa.concat_arrays([left, right])
-            nodes, first, local = np.unique(members.field("node"), True, True)
-            ours, theirs = local[ours], local[theirs + len(left)]
-            # A tile that meets itself has each link twice, and each vector with itself.
-            ours, theirs = ours[ours < theirs], theirs[ours < theirs]
-            copies = members.field("copies").to_numpy()[first]
-            links = np.bincount(ours, copies[theirs], len(nodes))
-            links = (links + np.bincount(theirs, copies[ours], len(nodes))).astype(np.int64)
-            lowest = nodes[_lowest_reachable(len(nodes), ours, theirs)]
-            found = pa.record_batch({"node": nodes, "links": links, "lowest": lowest})
-            yield found.filter(links > 0)
+    ours, theirs = close_pairs(_matrix(left), _matrix(right), axes, threshold)
+    members = pa.concat_arrays([left, right])
+    nodes, first, local = np.unique(members.field("node"), True, True)
+    ours, theirs = local[ours], local[theirs + len(left)]
+    # A tile that meets itself can have a link twice, and a vector with itself.
+    ours, theirs = ours[ours < theirs], theirs[ours < theirs]
+    copies = members.field("copies").to_numpy()[first]
+    links = np.bincount(ours, copies[theirs], len(nodes))
+    links = (links + np.bincount(theirs, copies[ours], len(nodes))).astype(np.int64)
+    lowest = nodes[_lowest_reachable(len(nodes), ours, theirs)]
+    return pa.record_batch({"node": nodes, "links": links, "lowest": lowest}).filter(links > 0)
 
 
 def _matrix(members: pa.StructArray) -> np.ndarray:
-    """A tile's vectors, scaled by powers of two so that no square overflows and no bit is lost."""
+    """The vectors, scaled by powers of two so that no square overflows and no bit is lost."""
     values = members.field("embedding").flatten().to_numpy().astype(np.float64)
     values = values.reshape(len(members), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
