@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from stockwarden.llm.batches import Batches, as_lists, chunks, offsets_of
 from stockwarden.llm.columns import document_key, whole_text
+from stockwarden.llm.key_holders import keys_held_alone, shared_keys
 from stockwarden.llm.shingles import shingle_sets
 from stockwarden.scale.components import component_roots
-from stockwarden.scale.joins import lookup
+from stockwarden.scale.joins import broadcast_if_small, lookup
 from stockwarden.session import materialize, materialize_pass
 
 # The first screening looks at this many percent of a set more than the shortest safe prefix.
@@ -55,7 +56,8 @@ def near_duplicate_groups(
     )
     profiles = materialize(_profiles(texts, min_percent, shingle_words))
     suspects = materialize(_suspects(profiles, min_percent))
-    sets = materialize(_shared_shingles(_sets(texts, suspects, shingle_words), min_percent))
+    sets = _shared_shingles(_sets(texts, suspects, shingle_words), _total(suspects, F.col("size")))
+    sets = materialize(sets.where(F.size("shingles") >= _percent_of(F.col("size"), min_percent)))
     roots = suspects.join(_connect(sets, min_percent, fragments), "node", "left").select(
         "set_key", F.coalesce("root", "node").alias("root")
     )
@@ -93,6 +95,10 @@ def _percent_of(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / 100)
 
 
+def _total(rows: DataFrame, number: Column) -> int:
+    return rows.agg(F.sum(number)).first()[0] or 0
+
+
 def _concatenated(sets: list[np.ndarray]) -> pa.ListArray:
     return as_lists(np.concatenate(sets), offsets_of([len(shingles) for shingles in sets]))
 
@@ -125,18 +131,11 @@ def _suspects(profiles: DataFrame, min_percent: int) -> DataFrame:
     """One `node` for each distinct set that shares enough of its prefix to have a link.
 
     If prefixes are k shingles longer than what a set may lack of a partner, then the first k common
-    shingles lie in both (Wang et al., 2012). What a set has alone is counted by aggregates only.
+    shingles lie in both (Wang et al., 2012). What a set has alone is counted without any pairs.
     """
     sets = profiles.dropna(subset="set_key").groupBy("set_key")
-    prefixes = sets.agg(F.min("node").alias("node"), F.first("prefix").alias("prefix"))
-    alone = (
-        prefixes.select("node", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("alone"))
-    )
+    prefixes = sets.agg(F.min("node").alias("node"), F.first("prefix").alias("keys"))
+    alone = keys_held_alone(prefixes, _total(profiles, F.size("prefix")))
     nodes = sets.agg(
         F.min("node").alias("node"),
         F.min("document_key").alias("document_key"),
@@ -147,7 +146,7 @@ def _suspects(profiles: DataFrame, min_percent: int) -> DataFrame:
     return (
         nodes.join(alone, "node", "left")
         .where(F.col("looked_at") - F.zeroifnull("alone") >= needed)
-        .select("node", "set_key", "document_key")
+        .select("node", "set_key", "document_key", "size")
     )
 
 
@@ -157,28 +156,22 @@ def _sets(texts: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFram
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             sets = _concatenated(shingle_sets(chunk["text"], shingle_words))
-            yield pa.record_batch({"node": chunk["node"], "shingles": sets})
+            yield pa.record_batch({"node": chunk["node"], "keys": sets})
 
-    wanted = lookup(texts, suspects, "document_key", "inner").select("node", "text")
-    sets = wanted.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles array<long>")
+    nodes = broadcast_if_small(suspects.select("node", "document_key"))
+    wanted = lookup(texts, nodes, "document_key", "inner").select("node", "text")
+    sets = wanted.dropDuplicates(["node"]).mapInArrow(shingle, "node long, keys array<long>")
     return materialize(sets)
 
 
-def _shared_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+def _shared_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
     """Per `node` its `size`, its `typicality`, and the `shingles` that others hold too.
 
     Those come rarest first. A set is the more typical the more holders its shingles have.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    held = sets.select("node", size, F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-    return (
-        lookup(held, holders, "shingle", "inner")
-        .repartition("node")
-        .groupBy("node", "size")
-        .agg(rarest_first.alias("shingles"), (F.sum("holders") / F.col("size")).alias("typicality"))
-        .where(F.size("shingles") >= _percent_of(F.col("size"), min_percent))
+    typicality = F.col("holders") / F.col("size")
+    return shared_keys(sets, n_shingles).select(
+        "node", "size", F.col("keys").alias("shingles"), typicality.alias("typicality")
     )
 
 

@@ -4,7 +4,7 @@ A corpus has many times more distinct contexts than documents. A task adds up it
 each bucket one row with all its keys; rows of sixteen bytes would cost more to move than to make.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +22,28 @@ _HELD_KEYS = 2_000_000
 def added_up(keys: np.ndarray, counts: np.ndarray) -> Tally:
     """Each key once, in order, with the sum of its counts."""
     order = np.argsort(keys, kind="stable")
-    firsts = _run_starts(keys[order])
+    firsts = run_starts(keys[order])
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def merged(tallies: Iterable[Tally]) -> Iterator[Tally]:
-    """Add up tallies as far as bounded memory allows. A key may be in several of the results."""
+def merged(tallies: Iterable[Tally], combine: Callable[..., Tally] = added_up) -> Iterator[Tally]:
+    """Combine tallies as far as bounded memory allows. A key may be in several of the results."""
     held: list[Tally] = []
     for tally in tallies:
         held.append(tally)
         if sum(len(keys) for keys, _ in held) > _HELD_KEYS:
-            held = [added_up(*map(np.concatenate, zip(*held)))]
+            held = [combine(*map(np.concatenate, zip(*held)))]
             if len(held[0][0]) > _HELD_KEYS // 2:
                 yield held.pop()
     if held:
-        yield added_up(*map(np.concatenate, zip(*held)))
+        yield combine(*map(np.concatenate, zip(*held)))
 
 
 def as_rows(keys: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One of `TALLY_ROWS` per bucket, in which the keys keep their order."""
     order = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(keys)))
     buckets, order = (order >> 32).astype(np.int32), order & 0xFFFFFFFF
-    firsts = _run_starts(buckets)
+    firsts = run_starts(buckets)
     offsets = np.append(firsts, len(keys))
     columns = buckets[firsts], as_lists(keys[order], offsets), as_lists(counts[order], offsets)
     return pa.record_batch(list(columns), ["bucket", "keys", "counts"])
@@ -55,5 +55,6 @@ def tallies_in(batches: Batches) -> Iterator[Tally]:
         yield batch["keys"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
