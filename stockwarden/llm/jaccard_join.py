@@ -81,14 +81,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of `docs` for each group of `near_duplicate_groups`, with its columns unchanged.
 
-    If the kept document has several rows, a hash of their other columns chooses among them.
+    If the kept document has several rows, a hash of their other columns chooses among them. Only
+    such rows are grouped; all others are just held against the keys of the documents that go.
     """
     groups = near_duplicate_groups(docs, min_percent, shingle_words, fragments)
-    kept = groups.where("kept").select("document_key").distinct()
+    documents = groups.groupBy("document_key", "kept").count()
+    surplus = broadcast_if_small(documents.where(~F.col("kept") | (F.col("count") > 1)))
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document_key"))
-    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
-    once = rows.groupBy("document_key").agg(chosen.alias("row"))
-    return once.join(kept, "document_key", "left_semi").select("row.*")
+    kept = lookup(rows, surplus, "document_key", "left_anti")
+    if not surplus.where("kept").isEmpty():
+        repeated = lookup(rows, surplus.where("kept"), "document_key", "left_semi")
+        chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.unionByName(repeated.groupBy("document_key").agg(chosen.alias("row")))
+    return kept.select("row.*")
 
 
 def _percent_of(size: Column, percent: int) -> Column:
