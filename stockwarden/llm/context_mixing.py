@@ -1,22 +1,25 @@
 """The arithmetic of a bitwise context-mixing model (Mahoney, 2005).
 
-A byte is predicted bit by bit. Each predictor hashes one context, the last one to four bytes or
+A byte is predicted bit by bit. Each predictor maps one context, the last one to four bytes or
 the word so far, to counts of the zeros and ones that followed it. Their log odds are mixed by a
 weight vector that is gated by how often the two longest contexts were seen, and an adaptive map
 over the bits so far refines the result.
 
 All that a prediction depends on is packed into one 64-bit *event*: 24 bits of a hash of the word
 so far, the four bytes before, and the byte itself. So equal events are worked out only once.
+What one predictor sees of an event is a *cell*: its context and the byte. Counters are found by
+the whole cell. A word so far is known by its hash together with its last four bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockwarden.llm.batches import eight_bytes, offsets_of, packed_bytes, scrambled
+from stockwarden.llm.batches import as_lists, eight_bytes, offsets_of, packed_bytes
+from stockwarden.llm.tallies import added_up, run_starts
 
 END = "\n"
 
@@ -24,9 +27,6 @@ END = "\n"
 _CONTEXT_MASKS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF << 40], np.uint64)
 PREDICTORS = len(_CONTEXT_MASKS)
 
-# All counters of one context lie in one block of slots, so blocks can be counted apart.
-BLOCK_BITS = 14
-
 _WORD_BYTES = 16
 _CONFIDENCE_LEVELS = 24
 _MAX_LOGIT = 12
@@ -42,10 +42,8 @@ _BATCH_EVENTS = 2048
 # For each byte and each of its bits: the bit, and the bits before it behind a leading one.
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
 _NODES = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
-# Where a node's counters lie relative to its context's home, those of a half-byte side by side.
-_NODE_SLOTS = np.hstack(
-    [_NODES[:, :4], _NODES[:, 4:5] << 4 | _NODES[np.arange(256) << 4 & 0xFF, :4]]
-)
+# For the exclusive or of two cells, or 256 if their contexts differ: the nodes that they share.
+_SHARED_NODES = np.arange(257)[:, None] >> np.arange(8, 0, -1) == 0
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -79,29 +77,61 @@ def _packed(data: np.ndarray) -> np.ndarray:
     places = np.arange(len(data))
     last_break = np.maximum.accumulate(places * ((data == ord(" ")) | (data == ord(END))))
     in_word = (places - last_break)[_WORD_BYTES - 1 : -1]
-    word = (words[:size] & _LOW_BYTES[:8].take(in_word - 8, mode="clip")) * _ODD_FACTORS[0]
+    word = words[:size] & _LOW_BYTES[:8].take(in_word - 8, mode="clip")
+    # The length tells a word that starts with zero bytes from the same word without them.
+    word = (word << 8 | np.minimum(in_word, _WORD_BYTES - 1).view(np.uint64)) * _ODD_FACTORS[0]
     word += words[8 : size + 8] & _LOW_BYTES.take(in_word, mode="clip")
     return word * _ODD_FACTORS[1] & _CONTEXT_MASKS[-1] | words[9 : size + 9] & _LOW_BYTES[5]
 
 
-def home_slots(events: np.ndarray, slot_bits: int) -> np.ndarray:
-    """Per predictor and event, the slot of its context among that predictor's `2**slot_bits`."""
-    contexts = events.view(np.uint64) & _CONTEXT_MASKS[:, None]
-    slots = (scrambled(contexts) >> 64 - slot_bits).view(np.int64)
-    return slots + (np.arange(PREDICTORS)[:, None] << slot_bits)
+def cells_of(events: np.ndarray) -> np.ndarray:
+    """Per predictor and event, its cell. The lowest values in place of the hash name the order."""
+    events = events.view(np.uint64)
+    orders = np.arange(PREDICTORS - 1, dtype=np.uint64)[:, None] << 40
+    word = np.where(events >> 40 < len(orders), events | len(orders) << 40, events)
+    for back in range(1, 5):
+        word[events >> 8 * back & 0xFF == ord(" ")] &= _CONTEXT_MASKS[-1] | _LOW_BYTES[back]
+    return np.vstack([events & (_CONTEXT_MASKS[:-1, None] | 0xFF) | orders, word]).view(np.int64)
 
 
-def count_block(homes: np.ndarray, byte: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The zeros and ones of each slot of a block, from how often each byte followed each home."""
-    slots = (homes[:, None] ^ _NODE_SLOTS[byte]) & (1 << BLOCK_BITS) - 1
-    cells = 2 * slots + _BITS[byte].astype(np.int64)
-    return np.bincount(cells.ravel(), np.repeat(times, 8), 2 << BLOCK_BITS).reshape(-1, 2)
+@dataclass(frozen=True)
+class Counters:
+    """Sorted `cells`, each with the zeros and ones seen at the eight `nodes` that lead to its byte.
 
+    A node's two counts take four bytes, as the upper halves of floats: exact up to 256.
+    """
 
-def as_counters(counted: np.ndarray) -> np.ndarray:
-    """Each slot's two counts in four bytes, as the upper halves of floats: exact up to 256."""
-    zeros, ones = counted.astype(np.float32).view(np.uint32).T
-    return ones & 0xFFFF0000 | zeros >> 16
+    cells: np.ndarray
+    nodes: np.ndarray
+
+    def along(self, cells: np.ndarray) -> np.ndarray:
+        """The nodes of any `cells`. An unseen one shares the first of them with its neighbour."""
+        if not len(self.cells):
+            return np.zeros((len(cells), 8), np.uint32)
+        after = np.searchsorted(self.cells, cells)
+        neighbours = self.cells.take(np.stack([after - 1, after]), mode="clip")
+        below, above = (neighbours ^ cells).view(np.uint64)
+        nodes = self.nodes.take(after - (below < above), axis=0, mode="clip")
+        apart = np.minimum(below, above)
+        unseen = np.flatnonzero(apart)
+        nodes[unseen] *= _SHARED_NODES[np.minimum(apart[unseen], 256)]
+        return nodes
+
+
+def counters_of(cells: np.ndarray, times: np.ndarray) -> Counters:
+    """The counters of some contexts, from how many `times` each of all their `cells` occurred."""
+    cells, times = added_up(cells, times)
+    nodes = np.empty((len(cells), 8), np.uint32)
+    for depth in range(8):
+        starts = run_starts(cells >> 8 - depth)
+        bits = cells >> 7 - depth & 1
+        zeros, ones = (
+            np.add.reduceat(times * (bits == bit), starts).astype(np.float32).view(np.uint32)
+            for bit in (0, 1)
+        )
+        sizes = np.diff(starts, append=len(cells))
+        nodes[:, depth] = np.repeat(ones & 0xFFFF0000 | zeros >> 16, sizes)
+    return Counters(cells, nodes)
 
 
 class GatedLayer:
@@ -143,13 +173,13 @@ class GatedLayer:
 
 
 class Mixer:
-    """The weights that turn a table of `counts`, packed by `as_counters`, into predictions."""
+    """The weights that turn the `counts` of events' contexts into predictions."""
 
     def __init__(self) -> None:
         self.mixing = GatedLayer(_CONFIDENCE_LEVELS**2, [1 / PREDICTORS] * PREDICTORS)
         self.refining = GatedLayer(256 * _REFINER_STEPS, [0.0, 0.0])
 
-    def bits(self, counts: np.ndarray, events: np.ndarray) -> np.ndarray:
+    def bits(self, counts: Counters, events: np.ndarray) -> np.ndarray:
         """The code length of each event's byte."""
         lengths = np.empty(len(events))
         for start in range(0, len(events), _BATCH_EVENTS):
@@ -160,7 +190,7 @@ class Mixer:
             lengths[start : start + _BATCH_EVENTS] = np.log1p(np.exp(against)).sum(axis=1)
         return lengths / np.log(2)
 
-    def learn(self, counts: np.ndarray, events: np.ndarray, times: np.ndarray) -> None:
+    def learn(self, counts: Counters, events: np.ndarray, times: np.ndarray) -> None:
         """Predict events a batch at a time, and correct the weights after each batch.
 
         An event is predicted from the counts without its own occurrence, as new text would be.
@@ -189,40 +219,45 @@ class Mixer:
 
 
 class Coder:
-    """Measures texts with a frozen model, remembering the code lengths of recent events."""
+    """Measures texts as far as it remembers the code `lengths` of their `events`.
 
-    def __init__(self, mixer: Mixer, counts: np.ndarray) -> None:
-        self._compute = partial(mixer.bits, counts)
-        self._events = np.zeros(1 << _REMEMBERED_BITS, np.int64)
-        self._lengths = np.full(len(self._events), self._compute(self._events[:1]), np.float32)
+    Where two events compete for a place in its memory, the earlier one gets it.
+    """
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The code length of each text."""
+    def __init__(self, events: np.ndarray, lengths: np.ndarray) -> None:
+        self._place_bits = min(len(events).bit_length() + 2, _REMEMBERED_BITS)
+        self._events = np.zeros(1 << self._place_bits, np.int64)
+        # An empty place holds an event that belongs elsewhere, and zero belongs in the first.
+        self._events[0] = 1
+        self._lengths = np.zeros(len(self._events), np.float32)
+        places, firsts = np.unique(self._places(events), return_index=True)
+        self._events[places], self._lengths[places] = events[firsts], lengths[firsts]
+
+    def bits(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Per text, the code length of its remembered events, and the other events as they are."""
         totals = np.zeros(len(texts))
+        others, other_offsets = [np.empty(0, np.int64)], np.zeros(len(texts) + 1, np.int64)
         for events, sizes in events_of(texts, 4 * _CACHED_BYTES):
-            rows = np.flatnonzero(sizes)
-            starts = offsets_of(sizes[rows])[:-1]
-            totals[rows] += np.add.reduceat(self._lengths_of(events), starts, dtype=np.float64)
-        return totals
-
-    def _lengths_of(self, events: np.ndarray) -> np.ndarray:
-        places = (events.view(np.uint64) * _ODD_FACTORS[0] >> 64 - _REMEMBERED_BITS).view(np.int64)
-        lengths = self._lengths.take(places)
-        missed = np.flatnonzero(self._events.take(places) != events)
-        new, repeats = np.unique(events[missed], return_inverse=True)
-        lengths[missed] = self._compute(new)[repeats]
-        self._events[places[missed]] = events[missed]
-        self._lengths[places[missed]] = lengths[missed]
-        return lengths
+            places = self._places(events)
+            lengths = self._lengths.take(places)
+            missed = np.flatnonzero(self._events.take(places) != events)
+            lengths[missed] = 0
+            rows, offsets = np.flatnonzero(sizes), offsets_of(sizes)
+            totals[rows] += np.add.reduceat(lengths, offsets[rows], dtype=np.float64)
+            others.append(events[missed])
+            other_offsets += np.searchsorted(missed, offsets)
+        return totals, as_lists(np.concatenate(others), other_offsets)
+
+    def _places(self, events: np.ndarray) -> np.ndarray:
+        return (events.view(np.uint64) * _ODD_FACTORS[0] >> 64 - self._place_bits).view(np.int64)
 
 
 def _opinions(
-    counts: np.ndarray, events: np.ndarray, leave_out: bool
+    counts: Counters, events: np.ndarray, leave_out: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's log odds for each bit of `events`, and each bit's gate."""
     byte = events & 0xFF
-    homes = home_slots(events, (len(counts) // PREDICTORS).bit_length() - 1)
-    seen = counts.take((homes[:, :, None] ^ _NODE_SLOTS[byte]).reshape(PREDICTORS, -1))
+    seen = counts.along(cells_of(events).ravel()).reshape(PREDICTORS, -1)
     zeros, ones = (seen << 16).view(np.float32), (seen & 0xFFFF0000).view(np.float32)
     if leave_out:
         bits = _BITS[byte].ravel()

@@ -2,17 +2,17 @@
 
 Training reduces the corpus to its distinct events and words with their counts, so a frequent
 phrase or a thousand copies of a text cost one entry. From all of those, Spark sums the predictors'
-counters block by block. The mixing weights are then learned online in shards of the events, and
+counters context by context. The mixing weights are then learned online in lots of the events, and
 averaged. The model is frozen for scoring, so a score does not depend on the order of the rows.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,66 +21,57 @@ from stockwarden.llm.batches import (
     as_lists,
     chunks,
     offsets_of,
-    scrambled,
     split_words,
     sum_per_list,
 )
 from stockwarden.llm.columns import whole_text
-from stockwarden.llm.context_mixing import (
-    BLOCK_BITS,
-    END,
-    PREDICTORS,
-    Coder,
-    Mixer,
-    as_counters,
-    count_block,
-    events_of,
-    home_slots,
-    spelled_out,
-)
-from stockwarden.llm.tallies import TALLY_ROWS, added_up, as_rows, merged, tallies_in
+from stockwarden.llm.context_counts import LOT_EVENTS, event_lots, with_counters
+from stockwarden.llm.context_mixing import END, Coder, Counters, Mixer, events_of, spelled_out
 from stockwarden.scale.joins import lookup
 from stockwarden.session import materialize
 
 # Distinct events grow with the vocabulary, by about a quarter of a million for this much of it.
 _SHARD_WORD_BYTES = 1 << 20
-_ROW_EVENTS = 1 << 16
 _PIECE_BYTES = 5 << 20
 _MAX_COMMON_WORD_BYTES = 64
 _SCORES = (
     "doc_id long, n_words long, n_known long, log_counts double, rare_words array<string>, "
-    "n_bytes long, bits double"
+    "n_bytes long, bits double, rare_events array<long>"
 )
+_LENGTHS = "event array<long>, count array<long>, length array<float>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned from a corpus. `vocabulary` has a `count` per `word`, `END` included."""
+    """What was learned from a corpus.
+
+    `vocabulary` has a `count` per `word`, `END` included, and `counts` has the `event_lots`.
+    """
 
     vocabulary: DataFrame
-    counts: Broadcast
+    counts: DataFrame
     mixer: Mixer
 
 
-def train_language_model(docs: DataFrame, max_slot_bits: int = 21) -> LanguageModel:
+def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the whole `text` of every row, with A to Z in lower case and null as empty.
 
-    The counter tables grow with the corpus up to `2**max_slot_bits` slots per predictor, which is
-    42 MB in all by default. Beyond that more contexts share a slot, but none is left out. Repeated
-    rows count each time. A model of no rows gives every byte eight bits.
+    Every context gets counters of its own, however many there are, and they stay on the cluster.
+    Repeated rows count each time. A model of no rows gives every byte eight bits.
     """
     texts = docs.select(whole_text().alias("text"))
     words = texts.mapInArrow(_word_counts, "word string, count long")
     vocabulary = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
     word_bytes = vocabulary.agg(F.sum(F.octet_length("word"))).first()[0] or 1
-    events = materialize(_event_shards(texts, math.ceil(word_bytes / _SHARD_WORD_BYTES)))
-    slot_bits = max(BLOCK_BITS, min((4 * word_bytes).bit_length(), max_slot_bits))
-    counts = docs.sparkSession.sparkContext.broadcast(_counter_table(events, slot_bits))
-    return LanguageModel(vocabulary, counts, _learn_mixer(events, counts))
+    counts = event_lots(texts, _text_events, math.ceil(word_bytes / _SHARD_WORD_BYTES))
+    return LanguageModel(vocabulary, counts, _learn_mixer(counts))
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, max_common_words: int = 500_000
+    docs: DataFrame,
+    model: LanguageModel,
+    max_common_words: int = 500_000,
+    max_common_events: int = 3_000_000,
 ) -> DataFrame:
     """One row per row of `docs`, with the log10 probability of its whole text under two models.
 
@@ -90,7 +81,8 @@ def score_documents(
     unseen tokens; `n_known` tokens were seen among the `train_tokens`. Null and repeated `doc_id`s
     pass through, other columns are ignored, and no rows give no rows.
 
-    The counts of up to `max_common_words` short words are broadcast, and all others are joined.
+    The counts of up to `max_common_words` short words and the code lengths of up to
+    `max_common_events` events are broadcast. All others are joined, so neither changes a score.
     """
     total, distinct, ends = (
         number or 0
@@ -100,18 +92,19 @@ def score_documents(
     )
     context = docs.sparkSession.sparkContext
     common = context.broadcast(_common_words(model.vocabulary, max_common_words))
-    counts, mixer = model.counts, model.mixer
+    coder = context.broadcast(_common_events(model, max_common_events))
 
     def score(batches: Batches) -> Batches:
-        coder = Coder(mixer, counts.value)
         for chunk in chunks(batches, "text"):
             words = _words(chunk)
             spelled = spelled_out(words)
+            bits, rare_events = coder.value.bits(spelled)
             columns = {
                 "doc_id": chunk["doc_id"],
                 **_unigram_sums(words, common.value),
                 "n_bytes": pc.binary_length(spelled).cast(pa.int64()),
-                "bits": coder.bits(spelled),
+                "bits": bits,
+                "rare_events": rare_events,
             }
             yield pa.record_batch(columns)
 
@@ -126,14 +119,16 @@ def score_documents(
     )
     tokens = F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare") + math.log10(ends + 1)
-    return scored.join(rare_sums, "row", "left").select(
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    joined = scored.join(rare_sums, "row", "left").join(_rare_bits(scored, model), "row", "left")
+    return joined.select(
         "doc_id",
         tokens.alias("n_tokens"),
         (F.col("n_known") + F.zeroifnull("n_rare") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (log_counts - tokens * math.log10(total + distinct + 1)).alias("base_score"),
-        (-math.log10(2) * F.col("bits")).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-math.log10(2) * bits).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -147,71 +142,28 @@ def _word_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"word": [END], "count": [len(chunk)]})
 
 
-def _event_shards(texts: DataFrame, shards: int) -> DataFrame:
-    """The counts of all events, with one partition per shard.
+def _text_events(batches: Batches) -> Iterator[np.ndarray]:
+    for chunk in chunks(batches, "text"):
+        for events, _ in events_of(spelled_out(_words(chunk)), _PIECE_BYTES):
+            yield events
 
-    Shard and order follow a hash of the context, so that its outcomes are learned from together.
-    """
 
-    def context_hash(events: np.ndarray) -> np.ndarray:
-        return scrambled(events.view(np.uint64) >> 8)
-
-    def count(batches: Batches) -> Batches:
-        pieces = (
-            np.unique(events, return_counts=True)
-            for chunk in chunks(batches, "text")
-            for events, _ in events_of(spelled_out(_words(chunk)), _PIECE_BYTES)
-        )
-        for events, times in merged(pieces):
-            yield as_rows(events, times, context_hash(events) % shards)
-
-    def gather(batches: Batches) -> Batches:
-        for events, times in merged(tallies_in(batches)):
-            order = np.argsort(context_hash(events), kind="stable")
-            yield as_rows(events[order], times[order], np.arange(len(order)) // _ROW_EVENTS)
-
-    counted = texts.mapInArrow(count, TALLY_ROWS)
-    return counted.repartitionById(shards, "bucket").mapInArrow(gather, TALLY_ROWS)
-
-
-def _counter_table(events: DataFrame, slot_bits: int) -> np.ndarray:
-    """The counters of every slot, summed block by block. Only the finished table is fetched."""
-
-    def per_block(batches: Batches) -> Batches:
-        for packed, times in tallies_in(batches):
-            for homes in home_slots(packed, slot_bits):
-                cells, totals = added_up(homes << 8 | packed & 0xFF, times)
-                yield as_rows(cells, totals, cells >> 8 + BLOCK_BITS)
-
-    def counters(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        counted = sum(count_block(cells >> 8, cells & 0xFF, n) for cells, n in tallies_in(batches))
-        packed = as_counters(counted).tobytes()
-        yield pa.record_batch({"block": pa.array(key), "counters": [packed]})
-
-    blocks = (
-        events.mapInArrow(per_block, TALLY_ROWS)
-        .groupBy("bucket")
-        .applyInArrow(counters, "block int, counters binary")
-        .toArrow()
-    )
-    table = np.zeros((PREDICTORS << slot_bits - BLOCK_BITS, 1 << BLOCK_BITS), np.uint32)
-    for block, counted in zip(blocks["block"].to_pylist(), blocks["counters"]):
-        table[block] = np.frombuffer(counted.as_buffer(), np.uint32)
-    return table.ravel()
+def _listed_events(batches: Batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch["rare_events"].flatten().to_numpy()
 
 
-def _learn_mixer(events: DataFrame, counts: Broadcast) -> Mixer:
-    """Let a mixer learn online from each shard, and average them by their certainty."""
+def _learn_mixer(counts: DataFrame) -> Mixer:
+    """Let a mixer learn online from each lot, and average them by their certainty."""
 
-    def learn(batches: Batches) -> Batches:
+    def learn(counters: Counters, events: np.ndarray, times: np.ndarray) -> pa.Table:
         learner = Mixer()
-        for packed, times in tallies_in(batches):
-            learner.learn(counts.value, packed, times)
+        learner.learn(counters, events, times)
         evidence = learner.evidence()
-        yield pa.record_batch({"place": np.arange(len(evidence)), "evidence": evidence})
+        return pa.table({"place": np.arange(len(evidence)), "evidence": evidence})
 
     totals = (
-        events.mapInArrow(learn, "place long, evidence double")
+        with_counters(counts, counts, learn, "place long, evidence double")
         .groupBy("place")
         .agg(F.sum("evidence").alias("evidence"))
         .toArrow()
@@ -222,17 +174,57 @@ def _learn_mixer(events: DataFrame, counts: Broadcast) -> Mixer:
     return mixer
 
 
+def _code_lengths(lots: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `event` of `lots` with its `count` and its code `length`."""
+    mixer = model.mixer
+
+    def measure(counters: Counters, events: np.ndarray, times: np.ndarray) -> pa.Table:
+        columns = events, times, mixer.bits(counters, events).astype(np.float32)
+        lists = [as_lists(values, np.array([0, len(events)])) for values in columns]
+        return pa.table(lists, ["event", "count", "length"])
+
+    measured = with_counters(lots, model.counts, measure, _LENGTHS)
+    return measured.select(F.inline(F.arrays_zip(*measured.columns)))
+
+
+def _common_events(model: LanguageModel, limit: int) -> Coder:
+    """A coder for at most `limit` of the events that were most frequent in training."""
+    least = _least_common_count(model.counts.select(F.explode("counts").alias("count")), limit)
+    lots = model.counts.where(F.array_max("counts") >= least).select(
+        "bucket",
+        F.filter("keys", lambda _, i: F.col("counts")[i] >= least).alias("keys"),
+        F.filter("counts", lambda count: count >= least).alias("counts"),
+    )
+    common = _code_lengths(materialize(lots), model).toArrow().sort_by([("count", "descending")])
+    return Coder(common["event"].to_numpy(), common["length"].to_numpy())
+
+
+def _rare_bits(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per `row` that has any `rare_events`, the sum of their code lengths."""
+    total = scored.agg(F.sum(F.size("rare_events"))).first()[0] or 0
+    lots = event_lots(scored.select("rare_events"), _listed_events, math.ceil(total / LOT_EVENTS))
+    rare = scored.select("row", F.explode("rare_events").alias("event"))
+    measured = lookup(rare, _code_lengths(lots, model), "event", "inner")
+    return measured.groupBy("row").agg(F.sum("length").alias("rare_bits"))
+
+
 def _common_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The short words above the lowest power of two in count that leaves `limit` at most."""
+    """At most `limit` of the most frequent short words."""
     short = vocabulary.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    level = F.floor(F.log2("count"))
-    lowest = 64
-    for power, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        limit -= words
+    least = _least_common_count(short, limit)
+    return short.where(F.col("count") >= least).toArrow().combine_chunks()
+
+
+def _least_common_count(rows: DataFrame, limit: int) -> int:
+    """The lowest power of two that the `count` of at most `limit` rows reaches."""
+    lowest = 62
+    levels = rows.groupBy(F.floor(F.log2("count"))).count()
+    for power, size in sorted(levels.collect(), reverse=True):
+        limit -= size
         if limit < 0:
             break
         lowest = power
-    return short.where(level >= lowest).toArrow().combine_chunks()
+    return 1 << lowest
 
 
 def _unigram_sums(words: pa.ListArray, common: pa.Table) -> dict[str, pa.Array | np.ndarray]:

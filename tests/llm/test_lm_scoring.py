@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockwarden.llm import context_mixing, tallies
-from stockwarden.llm.context_mixing import Coder, Mixer, events_of
+from stockwarden.llm import context_counts, context_mixing, tallies
+from stockwarden.llm.context_mixing import PREDICTORS, Mixer, cells_of, counters_of, events_of
 from stockwarden.llm.lm_scoring import LanguageModel, score_documents, train_language_model
 from stockwarden.llm.queries import read_table
 from tests.llm.corpus import documents, lowered, prose, with_odd_rows, words_of
@@ -21,7 +21,56 @@ def corpus(spark, medium):
 
 @pytest.fixture(scope="module")
 def model(corpus) -> LanguageModel:
-    return train_language_model(corpus.where("doc_id % 5 != 0"), max_slot_bits=19)
+    return train_language_model(corpus.where("doc_id % 5 != 0"))
+
+
+def all_counters(model: LanguageModel) -> context_mixing.Counters:
+    lots = tallies.tallies_in(model.counts.toArrow().to_batches())
+    events, times = map(np.concatenate, zip(*lots))
+    return counters_of(cells_of(events).ravel(), np.tile(times, PREDICTORS))
+
+
+def plain_bits(text: str):
+    """Each bit of a text, with what each predictor knows before it."""
+    data = text.encode() + b"\n"
+    for at, byte in enumerate(data):
+        before = bytes(4) + data[:at]
+        contexts = [*(before[-order:] for order in range(1, 5)), data[:at].rpartition(b" ")[2]]
+        for depth, bit in enumerate(bits := f"{byte:08b}"):
+            yield int(bit), [(*context, bits[:depth]) for context in enumerate(contexts)]
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_common_events": 200}, {"max_common_events": 0}])
+def test_mixed_scores_are_those_of_plain_counting(strained, monkeypatch, limits):
+    monkeypatch.setattr(context_counts, "LOT_EVENTS", 500)
+    chance = random.Random(17)
+    words = ["".join(chance.choices("abcdeé\0", k=chance.randint(1, 7))) for _ in range(900)]
+    texts = [" ".join(chance.choices(words, k=chance.randint(0, 60))) for _ in range(40)]
+    seen = Counter(
+        (node, bit) for text in texts[:30] for bit, nodes in plain_bits(text) for node in nodes
+    )
+    # A counter holds eight significant bits.
+    seen = Counter({key: n - n % (1 << max(n.bit_length() - 8, 0)) for key, n in seen.items()})
+
+    def expected(text):
+        against = (
+            math.prod((seen[node, 1 - bit] + 0.2) / (seen[node, bit] + 0.2) for node in nodes)
+            for bit, nodes in plain_bits(text)
+        )
+        return -sum(math.log10(1 + odds ** (1 / PREDICTORS)) for odds in against)
+
+    trained = train_language_model(documents(strained, list(enumerate(texts[:30]))))
+    even = LanguageModel(trained.vocabulary, trained.counts, Mixer())
+    found = score_documents(documents(strained, list(enumerate(texts))), even, **limits).collect()
+    assert [row.score for row in sorted(found)] == pytest.approx(list(map(expected, texts)))
+
+
+def test_words_with_the_same_short_hash_are_counted_apart():
+    chance = random.Random(18)
+    words = {"".join(chance.choices("abcdefghijklmnop", k=9)) for _ in range(50_000)}
+    [(events, _)] = events_of(pa.array([f"{word}\n" for word in words]), 10**6)
+    ends = events[9::10]
+    assert len(set(ends >> 40)) < len(set(cells_of(ends)[-1])) == len(words)
 
 
 def test_unigram_scores_are_those_of_plain_counting(strained):
@@ -46,8 +95,9 @@ def test_unigram_scores_are_those_of_plain_counting(strained):
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     events, _ = next(events_of(pa.array(["the and of zq\n"]), 100))
+    counters = all_counters(model)
     for event in events:
-        bits = model.mixer.bits(model.counts.value, event & ~0xFF | np.arange(256))
+        bits = model.mixer.bits(counters, event & ~0xFF | np.arange(256))
         assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -80,12 +130,13 @@ def test_events_do_not_depend_on_where_a_long_text_is_cut():
     assert np.array_equal(np.concatenate(pieces), whole) and np.array_equal(sum(piece_sizes), sizes)
 
 
-def test_remembered_code_lengths_are_those_computed_afresh(model, monkeypatch):
+def test_remembered_code_lengths_are_those_computed_afresh(spark, model, monkeypatch):
     monkeypatch.setattr(context_mixing, "_REMEMBERED_BITS", 8)
-    texts = pa.array(["\0\0\0 " + prose(random.Random(15), 60_000) + "\n"])
-    [(events, _)] = events_of(texts, 10**6)
-    afresh = model.mixer.bits(model.counts.value, events).sum()
-    assert Coder(model.mixer, model.counts.value).bits(texts) == pytest.approx([afresh])
+    text = " ".join(words_of(lowered("\0\0\0 " + prose(random.Random(15), 60_000))))
+    [(events, _)] = events_of(pa.array([text + "\n"]), 10**6)
+    afresh = model.mixer.bits(all_counters(model), events).sum()
+    found = score_documents(documents(spark, [(1, text)]), model).first()
+    assert found.bits_per_byte * len(events) == pytest.approx(afresh)
 
 
 def test_tallies_that_outgrow_their_memory_lose_no_count(monkeypatch):
