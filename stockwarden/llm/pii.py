@@ -7,7 +7,6 @@ does, so long runs of letters or digits take linear time and no stack.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -225,14 +224,18 @@ def redact_documents(
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) -> Column:
-    """The matches and the gaps between them give all offsets, with no search for each match."""
+    """The matches and the gaps between them give all offsets, with no search for each match.
 
-    def located(matches: Column, gaps: Column) -> Column:
+    A span's context is cut from the whole text, so it reaches past the matches beside it.
+    """
+
+    def located(matches: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            before = F.right(gaps[i], F.lit(_CONTEXT_CHARS))
-            after = F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS))
+            start = end - F.length(matches[i])
+            before = _between(wide, F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start)
+            after = _between(wide, end, end + _CONTEXT_CHARS)
             fields = {
-                "start": end - F.length(matches[i]),
+                "start": start,
                 "rank": F.lit(rank),
                 "end": end,
                 "kind": F.lit(recognizer.kind),
@@ -247,7 +250,11 @@ def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) ->
         return F.filter(spans, lambda found: found["score"] >= lowest)
 
     def confirmed(matches: Column) -> Column:
-        spans = evaluated_once(F.split(text, recognizer.pattern), partial(located, matches))
+        def among(gaps: Column) -> Column:
+            encoded = F.encode(text, "UTF-32")
+            return evaluated_once(encoded, lambda wide: located(matches, gaps, wide))
+
+        spans = evaluated_once(F.split(text, recognizer.pattern), among)
         return F.when(F.size(matches) > 0, spans)
 
     proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
@@ -263,6 +270,12 @@ def _score(context: Column, recognizer: Recognizer) -> Column:
     return F.round(F.greatest(F.least(recognizer.score + shift, F.lit(1.0)), F.lit(0.0)), 2)
 
 
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` up to `end` of a text in UTF-32, as far as it has them."""
+    part = F.substr(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+
 def _replaced(text: Column, spans: Column) -> Column:
     """Cut `text` as UTF-32, where an offset is found at once instead of by counting up to it.
 
@@ -271,17 +284,13 @@ def _replaced(text: Column, spans: Column) -> Column:
     """
 
     def joined(wide: Column, ends: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = F.substr(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
-
         def up_to(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(ends, i - 1), F.lit(0))
             placeholder = F.format_string("<%S>", span["kind"])
-            piece = F.concat(between(covered, span["start"]), placeholder)
+            piece = F.concat(_between(wide, covered, span["start"]), placeholder)
             return F.when(span["start"] >= covered, piece)
 
-        rest = between(F.element_at(ends, -1), F.length(text))
+        rest = _between(wide, F.element_at(ends, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     return evaluated_once(

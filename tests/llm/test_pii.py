@@ -56,6 +56,21 @@ def test_context_moves_the_score_but_never_drops_a_certain_span(spark):
     assert [spans[0].score for spans in found] == [0.95, 0.6, 0.3]
 
 
+def test_context_reaches_forty_characters_past_other_matches(spark):
+    # The numbers are made up for this test.
+    cases = {
+        "SSN: 078-05-1120, 219-09-9999": "SSN: <SSN>, <SSN>",
+        "Phone: 202-555-0100 or 202-555-0101": "Phone: <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "SSN: 666-05-1120, 219-09-9999": "SSN: 666-05-1120, <SSN>",
+        f"SSN 078-05-1120 {'😀' * 23} 219-09-9999": f"SSN <SSN> {'😀' * 23} <SSN>",
+        f"SSN 078-05-1120 {'😀' * 24} 219-09-9999": f"SSN <SSN> {'😀' * 24} 219-09-9999",
+        f"078-05-1120 {'😀' * 24} 219-09-9999 SSN": f"078-05-1120 {'😀' * 24} <SSN> SSN",
+        f"078-05-1120 {'😀' * 23} 219-09-9999 SSN": f"<SSN> {'😀' * 23} <SSN> SSN",
+    }
+    redacted = redact_documents(documents(spark, list(enumerate(cases))))
+    assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
+
+
 def test_long_runs_and_many_spans_are_searched_whole(spark):
     runs = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 150_000, "x@" + "a." * 150_000]
     found = spans_of(spark, [*runs, "é a@b.example " * 30_000])
